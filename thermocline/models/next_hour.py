@@ -1,0 +1,139 @@
+"""Fleet-wide models of a machine's next hour, trained before a cutoff and tested after it."""
+
+import math
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from thermocline.functions.statistics import clamp
+from thermocline.functions.times import DAY, HOUR, elapsed, shift
+from thermocline.models.features import above_usual, in_next_hour, machine_hours
+from thermocline.models.linear import LinearModel, Terms
+from thermocline.operators.rows import require
+from thermocline.session import materialize
+
+# Just enough shrinkage to keep constant or redundant terms solvable.
+_RIDGE = 1e-3
+
+
+class RiskQuality(NamedTuple):
+    examples: int
+    area_under_roc: float | None
+    squared_error: float | None
+
+
+class ForecastQuality(NamedTuple):
+    examples: int
+    root_mean_squared_error: float | None
+    error_of_previous_hour: float | None
+
+
+def error_risk(silver: DataFrame, cutoff: datetime) -> tuple[LinearModel, DataFrame]:
+    """Learn the chance of an error in a machine's next hour, and score the hours from the cutoff."""
+    labelled = machine_hours(silver).withColumn("label", in_next_hour("error_share") > 0)
+    examples = materialize(require(labelled, "label"))
+    # An example's label comes from the next hour, which must end by the cutoff as well.
+    training = examples.where(shift("hour", 2 * HOUR) <= cutoff)
+    total, failed = training.agg(F.count("*"), F.count_if("label")).first()
+
+    terms = _risk_terms()
+    if 0 < failed < total:
+        numeric = training.withColumn("label", F.col("label").cast("double"))
+        model = LinearModel.fit(LogisticRegression(regParam=_RIDGE), numeric, terms)
+    else:
+        model = LinearModel(intercept=math.log((failed + 1) / (total - failed + 1)))
+    risk = 1 / (1 + F.exp(-model.predict(terms)))
+    held_out = examples.where(F.col("hour") >= cutoff)
+    return model, held_out.select("machine_id", "hour", "label", risk.alias("risk"))
+
+
+def risk_quality(scored: DataFrame) -> RiskQuality:
+    """How well ``risk`` ranks and matches ``label``. Risks within 0.0001 count as tied."""
+    label = F.col("label")
+    levels = scored.groupBy(F.round("risk", 4).alias("level")).agg(
+        F.count_if(label).cast("double").alias("failed"),
+        F.count_if(~label).cast("double").alias("fine"),
+        F.sum((F.col("risk") - label.cast("double")) ** 2).alias("squares"),
+    )
+    # The window has at most 10,001 rows.
+    outranked = F.sum("fine").over(Window.orderBy("level")) - F.col("fine") / 2
+    failed, fine = F.sum("failed"), F.sum("fine")
+    figures = levels.withColumn("outranked", outranked).agg(
+        F.zeroifnull(failed + fine).cast("long"),
+        F.try_divide(F.sum(F.col("failed") * F.col("outranked")), failed * fine),
+        F.sum("squares") / (failed + fine),
+    )
+    return RiskQuality(*figures.first())
+
+
+def temperature_forecast(silver: DataFrame, cutoff: datetime) -> tuple[LinearModel, DataFrame]:
+    """Learn a machine's mean temperature one hour ahead, and forecast the hours from the cutoff.
+
+    The model predicts the distance from the machine's usual level, so it also serves machines that
+    it never saw.
+    """
+    hours = require(machine_hours(silver), "actual_temp")
+    level = F.coalesce("usual_temperature_celsius", "mean_temperature_celsius", "actual_temp")
+    labelled = hours.withColumn("next_temp", in_next_hour("actual_temp"))
+    examples = materialize(require(labelled, "next_temp"))
+    training = examples.where(shift("hour", 2 * HOUR) <= cutoff)
+
+    terms = _forecast_terms()
+    if training.isEmpty():
+        model = LinearModel(intercept=0.0)
+    else:
+        target = training.withColumn("label", clamp(F.col("next_temp") - level, -200.0, 200.0))
+        model = LinearModel.fit(LinearRegression(regParam=_RIDGE, solver="normal"), target, terms)
+    forecasts = examples.select(
+        "machine_id",
+        shift("hour", HOUR).alias("hour"),
+        F.col("next_temp").alias("actual_temp"),
+        F.col("actual_temp").alias("previous_temp"),
+        (level + model.predict(terms)).alias("forecast_temp"),
+    )
+    return model, forecasts.where(F.col("hour") >= cutoff)
+
+
+def forecast_quality(forecasts: DataFrame) -> ForecastQuality:
+    """The forecast's error beside that of simply repeating the previous hour."""
+    errors = (F.col(name) - F.col("actual_temp") for name in ("forecast_temp", "previous_temp"))
+    figures = forecasts.agg(F.count("*"), *(F.sqrt(F.avg(error * error)) for error in errors))
+    return ForecastQuality(*figures.first())
+
+
+def _risk_terms() -> Terms:
+    return {
+        "error_share": F.col("error_share"),
+        "warning_share": F.col("warning_share"),
+        "ends_in_error": F.col("ends_in_error"),
+        "ends_in_warning": F.col("ends_in_warning"),
+        "usual_error_share": F.col("usual_error_share"),
+        "log_readings": F.log("readings"),
+        "share_of_hour_run": elapsed("hour", "last_seen") / HOUR,
+        "vibration": F.zeroifnull("mean_vibration_ms2"),
+        "vibration_drift": above_usual("last", "vibration_ms2", -1.0, 1.0),
+        "vibration_surge": above_usual("last", "vibration_ms2", 1.0, 4.0),
+        "temperature_drift": above_usual("mean", "temperature_celsius", -15.0, 15.0),
+    }
+
+
+def _forecast_terms() -> Terms:
+    time_of_day = 2 * math.pi * F.pmod(F.unix_micros("hour"), F.lit(DAY)) / DAY
+    terms = {
+        "ends_in_error": F.col("ends_in_error"),
+        "daily_sine": F.sin(time_of_day),
+        "daily_cosine": F.cos(time_of_day),
+    }
+    for kind in ("mean", "last"):
+        terms |= {
+            f"{kind}_temperature_drift": above_usual(kind, "temperature_celsius", -20.0, 20.0),
+            f"{kind}_temperature_surge": above_usual(kind, "temperature_celsius", 20.0, 150.0),
+            f"{kind}_vibration_drift": above_usual(kind, "vibration_ms2", -1.0, 1.0),
+            f"{kind}_vibration_surge": above_usual(kind, "vibration_ms2", 1.0, 4.0),
+            f"{kind}_pressure_drift": above_usual(kind, "pressure_bar", -2.0, 2.0),
+        }
+    return terms
