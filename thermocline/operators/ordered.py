@@ -81,6 +81,8 @@ def with_running(
         .select(*slicing.columns, F.struct(*other_slices).alias("_across"))
     )
     whole = {name: fold.combine(F.col(name), F.col("_across")[name]) for name, fold, _ in wanted}
+    # A fold over all slices has the row's own slice in it already.
+    whole |= {name: F.coalesce(F.col("_across")[name], name) for name in overall or {}}
     joined = result.join(F.broadcast(across), slicing.columns, "left")
     return joined.withColumns(whole).drop(SLICE, "_across")
 

@@ -86,6 +86,14 @@ def update_gold(lake: Lake, bronze: DataFrame, at: datetime | None = None) -> in
     return lake.gold.replace_days(kept.unionByName(fresh), days)
 
 
+def merge_since(lake: Lake, since: datetime) -> MergeCounts:
+    """Bring silver and gold up to date with the bronze rows ingested at or after ``since``."""
+    recent = lake.bronze.read().where(F.col("ingested_at") >= since)
+    counts = merge_into_silver(lake, recent)
+    update_gold(lake, recent)
+    return counts
+
+
 def _contest(silver: DataFrame, bronze: DataFrame, at: datetime | None = None) -> DataFrame:
     """Per key, the ``stored`` values, the ``winner`` among all copies, and the ``change_type``.
 

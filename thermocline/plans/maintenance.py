@@ -11,6 +11,7 @@ from thermocline.operators.rows import keep_greatest, named
 from thermocline.schema import KEY, PRECEDENCE
 from thermocline.session import small_frame
 from thermocline.sources import files
+from thermocline.sources.lake import Lake
 from thermocline.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -55,24 +56,26 @@ def fingerprint(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first())
 
 
-def archive_before(silver: Table, archive: Table, cutoff: datetime) -> None:
-    """Move the readings before ``cutoff`` to the archive; those without a time stay.
+def archive_before(lake: Lake, cutoff: datetime) -> int:
+    """Move silver's readings before ``cutoff`` to the archive, and return how many left silver.
 
-    The archive is written first and holds each key once, so a run that stops between the two
-    writes is completed by the next one without losing or doubling a row.
+    Readings without a time stay. The archive is written first and holds each key once, so a run
+    that stops between the two writes is completed by the next without losing or doubling a row.
     """
-    expired = F.coalesce(F.col("timestamp") < cutoff, F.lit(False))
-    archive.create(silver.read().schema)
-    days = silver.days_in(silver.read().where(expired))
+    silver, archive = lake.silver, lake.archive
+    expired = F.col("timestamp") < cutoff
+    stored = silver.read()
+    archive.create(stored.schema)
+    days = silver.days_in(stored.where(expired))
     if not days:
-        return
-    rows, archived = silver.read(days), archive.read(days)
+        return 0
+    rows = silver.read(days)
     moved = rows.where(expired)
-    if not archived.isEmpty():
-        both = moved.unionByName(archived, allowMissingColumns=True)
+    if days & archive.day_folders().keys():
+        both = moved.unionByName(archive.read(days), allowMissingColumns=True)
         moved = keep_greatest(both, KEY, PRECEDENCE)
     archive.replace_days(moved, days)
-    silver.replace_days(rows.where(~expired), days)
+    return rows.count() - silver.replace_days(rows.where(~expired), days)
 
 
 def _deal(rows: DataFrame, table: Table, plan: dict[str, int]) -> DataFrame:

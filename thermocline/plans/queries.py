@@ -157,12 +157,11 @@ def silver_retention(
 ) -> DataFrame:
     """Archive the readings before the cutoff, then count each machine's rows in both tables."""
     lake = _lake_with_stored_silver(spark, data_dir)
-    archive = lake.table("silver_archive", day_of="timestamp")
-    maintenance.archive_before(lake.silver, archive, cutoff)
+    log.info("Archived %d readings", maintenance.archive_before(lake, cutoff))
 
     kept, time = F.col("kept"), F.col("timestamp")
     both = lake.silver.read().withColumn("kept", F.lit(True))
-    both = both.unionByName(archive.read().withColumn("kept", F.lit(False)))
+    both = both.unionByName(lake.archive.read().withColumn("kept", F.lit(False)))
     return both.groupBy("machine_id").agg(
         F.count_if(kept).alias("kept_count"),
         F.count_if(~kept).alias("archived_count"),

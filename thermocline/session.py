@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 _SPLIT_SETTING = ("spark.sql.files.openCostInBytes", str(128 * 1024))
 
 
-def build_session(name: str = "thermocline", settings: Mapping[str, str] | None = None):
+def build_session(
+    name: str = "thermocline", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session suited to the lake. Master and resources come from ``spark-submit``."""
     defaults = {
         "spark.ui.enabled": "false",
@@ -22,6 +24,8 @@ def build_session(name: str = "thermocline", settings: Mapping[str, str] | None
         # Unlike the INT96 default, this type has statistics that time filters can skip data by.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Recording the call site of every column expression makes plans slow to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     return prefer_small_splits(builder.getOrCreate())

@@ -17,6 +17,7 @@ class Lake:
         self.bronze = self.table("bronze", day_of="ingested_at")
         self.silver = self.table("silver", day_of="timestamp")
         self.gold = self.table("gold", day_of="hour")
+        self.archive = self.table("silver_archive", day_of="timestamp")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":

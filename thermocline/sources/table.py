@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermocline.functions.times import utc_day
+from thermocline.functions.times import HOUR, truncate, utc_day
 from thermocline.sources import files
 
 DAY_COLUMN = "utc_day"
@@ -28,6 +28,9 @@ NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 # Folders that are not divided by day are listed under this name.
 _ANY_DAY = "*"
 
+# Shorter than a day, so that even a write of one or two days is shared by several tasks.
+_FILE_PERIOD = 6 * HOUR
+
 Marks = Mapping[str, int]
 
 
@@ -150,11 +153,14 @@ class Table:
         return count
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each day's rows together. Spark splits large days, so files come out even."""
+        """Bring rows together by time, so that not every task writes a file for every day.
+
+        Spark splits a period that is too large for one task and combines those that are too small.
+        """
         if self.day_of is None:
             return rows
-        dated = rows.withColumn(DAY_COLUMN, utc_day(self.day_of))
-        return dated.hint("rebalance", DAY_COLUMN).drop(DAY_COLUMN)
+        periods = rows.withColumn("_period", truncate(self.day_of, _FILE_PERIOD))
+        return periods.hint("rebalance", "_period").drop("_period")
 
     def _conform(self, manifest: _Manifest, rows: DataFrame) -> tuple[_Manifest, DataFrame]:
         if manifest.schema is None:

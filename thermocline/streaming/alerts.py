@@ -44,8 +44,7 @@ class OverheatAlerts(StreamJob):
         return require(stream, "timestamp").where(is_hot()).select(*KEY, "temperature_celsius")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.has_applied(self.hot, batch_id):
-            self.hot.append(self.hot.arrange(batch), self.marks(batch_id))
+        self.append_once(self.hot, self.hot.arrange(batch), batch_id)
         days = self._affected(self.hot.days_in(batch))
         hot = self.hot.read(days)
         if self.alerts.exists():

@@ -52,3 +52,7 @@ class StreamJob(ABC):
 
     def has_applied(self, table: Table, batch_id: int) -> bool:
         return table.mark(f"stream/{self.name}") == batch_id
+
+    def append_once(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        if not self.has_applied(table, batch_id):
+            table.append(rows, self.marks(batch_id))

@@ -19,21 +19,18 @@ class BronzeStream(StreamJob):
     name = "bronze"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # In a streaming plan this is the batch's time, and stays the same if the batch is repeated.
-        rows = stream.select(*RAW_COLUMNS, F.current_timestamp().alias("ingested_at"), "source_file")
-        self.lake.bronze.create(rows.schema)
-        return rows
+        self.lake.bronze.create(stream.schema)
+        return stream
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.has_applied(self.lake.bronze, batch_id):
-            self.lake.bronze.append(batch, self.marks(batch_id))
+        self.append_once(self.lake.bronze, batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.lake.bronze.read()
 
 
 def watch_landing(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """A stream of the CSV files in a folder, with the ``source_file`` of each row.
+    """A stream of bronze rows from the CSV files that land in a folder.
 
     No line fails the stream. Blank lines and each file's header are skipped, fields fill the six
     raw columns by position, missing ones are null and extra ones are dropped. ``options`` go to
@@ -65,4 +62,6 @@ def _watch(
 ) -> DataFrame:
     reader = spark.readStream.schema(schema).options(**DIALECT, **options)
     rows = reader.csv(require_location(folder, "landing"), mode="PERMISSIVE")
-    return rows.select(*RAW_COLUMNS, source.alias("source_file"))
+    # In a streaming plan this is the batch's time, and stays the same if the batch is repeated.
+    batch_time = F.current_timestamp()
+    return rows.select(*RAW_COLUMNS, batch_time.alias("ingested_at"), source.alias("source_file"))

@@ -26,9 +26,8 @@ class SilverStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         silver, copies = self.lake.silver, stamp(parse_identified(batch), "processed_at")
-        if not self.has_applied(self.withdrawals, batch_id):
-            withdrawn = copies.where(F.col("temperature_celsius").isNull())
-            self.withdrawals.append(self.withdrawals.arrange(withdrawn), self.marks(batch_id))
+        withdrawn = copies.where(F.col("temperature_celsius").isNull())
+        self.append_once(self.withdrawals, self.withdrawals.arrange(withdrawn), batch_id)
 
         silver.create(copies.schema)
         days = silver.days_in(copies)
@@ -50,3 +49,13 @@ class GoldStream(SilverStream):
 
     def result(self) -> DataFrame:
         return self.lake.gold.read()
+
+
+class RefreshStream(GoldStream):
+    """The continuous form of a refresh: each batch from a landing folder reaches all layers."""
+
+    name = "refresh"
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.append_once(self.lake.bronze, batch, batch_id)
+        super().apply(batch, batch_id)

@@ -158,8 +158,7 @@ class ClosedHours(StreamJob):
         clock = self._clock()
         # Should rows come out of order, an hour that is already published still stays as it is.
         in_time = ingested.between(F.unix_micros("timestamp"), closing) & (closing >= clock)
-        if not self.has_applied(self.diverted, batch_id):
-            self.diverted.append(batch.where(~in_time.eqNullSafe(True)), self.marks(batch_id))
+        self.append_once(self.diverted, batch.where(~in_time.eqNullSafe(True)), batch_id)
 
         accepted = batch.where(in_time).groupBy("machine_id", utc_hour().alias("hour"))
         fresh = accepted.agg(*fold_rows(self.folds))
@@ -169,8 +168,7 @@ class ClosedHours(StreamJob):
 
         (clock,) = batch.agg(F.greatest(F.max(ingested), F.lit(clock))).first()
         is_closed = self._closing(F.col("hour")) < clock
-        if not self.has_applied(self.closed, batch_id):
-            self.closed.append(self._metrics(hours.where(is_closed)), self.marks(batch_id))
+        self.append_once(self.closed, self._metrics(hours.where(is_closed)), batch_id)
         self.open.overwrite(hours.where(~is_closed), {**self.marks(batch_id), "clock": clock})
 
     def finish(self) -> None:
