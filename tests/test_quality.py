@@ -8,10 +8,10 @@ from thermocline.schema import LINEAGE
 from thermocline.sources.datasets import lake_over, load
 
 
-def test_the_gate_puts_every_file_whole_on_one_side(spark, lake, awkward_dir):
-    bronze = load(spark, awkward_dir, "bronze_readings")
+def test_the_gate_puts_every_file_whole_on_one_side(spark, lake, sample_dir):
+    bronze = load(spark, sample_dir, "bronze_readings")
     accepted, held = lake.table("accepted"), lake.table("held")
-    verdicts = deliveries.gate(bronze, accepted, held, tolerated_percent=60)
+    verdicts = deliveries.gate(bronze, accepted, held)
 
     assert_same_rows(accepted.read().union(held.read()), bronze)
     for table, condition in ((held, "held"), (accepted, "NOT held")):

@@ -19,7 +19,9 @@ def parse_instant(text: Column) -> Column:
     has_zone = F.substr(text, F.lit(len("yyyy-MM-ddTHH:mm") + 1)).rlike("[A-Za-z+-]")
     since_epoch = text.try_cast("timestamp_ntz") - F.expr(_EPOCH)
     in_utc = F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
-    return F.when(has_year, F.when(has_zone, text.try_cast("timestamp")).otherwise(in_utc))
+    # Spark accepts a zone only after the seconds.
+    zoned = F.regexp_replace(text, r"^(.{13}:\d\d)(?=[Z+-])", "$1:00").try_cast("timestamp")
+    return F.when(has_year, F.when(has_zone, zoned).otherwise(in_utc))
 
 
 def format_instant(instant: Column | str) -> Column:

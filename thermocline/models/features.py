@@ -9,20 +9,29 @@ from thermocline.functions.times import HOUR, elapsed, utc_hour
 from thermocline.operators.rows import timed
 from thermocline.schema import MEASURES
 
-# The range in which a measure is believed; fault values and garbage lie outside.
-_BELIEVABLE = dict(zip(MEASURES, [(0.0, 199.0), (0.0, 20.0), (0.0, 20.0)], strict=True))
+# The range in which each measure is believed; fault values and garbage lie outside.
+_BELIEVABLE = dict(zip(MEASURES, [(0.0, 500.0), (0.0, 50.0), (0.0, 50.0)], strict=True))
+
+# A machine this many degrees from its usual level is in trouble, not merely under load.
+CALM_DEGREES = 20.0
+
+# An hour in which this share of the readings is hot does not count towards the usual level.
+_TROUBLED_SHARE = 0.1
+
+
+def believed(measure: str) -> Column:
+    return F.when(F.col(measure).between(*_BELIEVABLE[measure]), F.col(measure))
 
 
 def machine_hours(silver: DataFrame) -> DataFrame:
     """One row per machine and hour with readings; no column depends on a later reading.
 
-    For each measure there are the hour's ``mean_``, ``first_`` and ``last_`` believable value, and
-    the machine's ``usual_`` level: the mean of its hours so far in which it was not overheating.
+    For each measure there are the hour's ``mean_`` and ``last_`` believable value, and the
+    machine's ``usual_`` level: the mean of its hours so far in which it was not overheating.
     """
-    believed = {m: F.when(F.col(m).between(*limits), F.col(m)) for m, limits in _BELIEVABLE.items()}
 
-    def seen_at(value: Column) -> Column:
-        return F.when(value.isNotNull(), F.col("micros"))
+    def last(value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.col("micros")))
 
     error, warning = is_error().cast("double"), has_status("WARN").cast("double")
     hours = (
@@ -35,17 +44,17 @@ def machine_hours(silver: DataFrame) -> DataFrame:
             F.avg(error).alias("error_share"),
             F.avg(warning).alias("warning_share"),
             F.avg(is_hot().cast("double")).alias("hot_share"),
-            F.max_by(error, "micros").alias("ends_in_error"),
-            F.max_by(warning, "micros").alias("ends_in_warning"),
-            *(F.avg(value).alias(f"mean_{name}") for name, value in believed.items()),
-            *(F.min_by(v, seen_at(v)).alias(f"first_{name}") for name, v in believed.items()),
-            *(F.max_by(v, seen_at(v)).alias(f"last_{name}") for name, v in believed.items()),
+            last(error).alias("ends_in_error"),
+            last(warning).alias("ends_in_warning"),
+            *(F.avg(believed(name)).alias(f"mean_{name}") for name in MEASURES),
+            *(last(believed(name)).alias(f"last_{name}") for name in MEASURES),
         )
     )
-    calm = {name: F.when(F.col("hot_share") < 0.1, F.col(f"mean_{name}")) for name in MEASURES}
+    is_calm = F.col("hot_share") < _TROUBLED_SHARE
+    levels = {name: F.avg(F.when(is_calm, F.col(f"mean_{name}"))) for name in MEASURES}
     return hours.withColumns(
         {
-            **{f"usual_{name}": F.avg(value).over(by_hour()) for name, value in calm.items()},
+            **{f"usual_{name}": level.over(by_hour()) for name, level in levels.items()},
             "usual_error_share": F.avg("error_share").over(by_hour()),
             "running_hours": F.row_number().over(by_hour()),
         }
@@ -63,9 +72,19 @@ def in_next_hour(value: Column | str) -> Column:
     return F.when(is_adjacent, F.lead(value).over(by_hour()))
 
 
-def above_usual(kind: str, measure: str, low: float, high: float) -> Column:
-    """How far the hour's mean, first or last value is above the usual level, within a range.
+def symptom_terms(kind: str) -> dict[str, Column]:
+    """How far the hour's "mean" or "last" values are from the usual levels; 0 where unknown.
 
-    Several ranges of one difference let a linear model bend where they meet.
+    Everyday drift and a surge beyond it are separate terms, which lets a linear model bend. Pressure
+    stands for load, so that a model can discount the heat and vibration that hard work explains.
     """
-    return clamp(F.zeroifnull(F.col(f"{kind}_{measure}") - F.col(f"usual_{measure}")), low, high)
+    temperature, vibration, load = (
+        F.zeroifnull(F.col(f"{kind}_{name}") - F.col(f"usual_{name}")) for name in MEASURES
+    )
+    return {
+        f"{kind}_temperature_drift": clamp(temperature, -CALM_DEGREES, CALM_DEGREES),
+        f"{kind}_temperature_surge": clamp(temperature - CALM_DEGREES, 0.0, 130.0),
+        f"{kind}_vibration_drift": clamp(vibration, -1.0, 1.0),
+        f"{kind}_vibration_surge": clamp(vibration - 1.0, 0.0, 3.0),
+        f"{kind}_load": clamp(load, -2.0, 2.0),
+    }

@@ -1,28 +1,34 @@
 """Healthy, degrading and faulty as the states of one hidden Markov model for the fleet.
 
-The model observes how far each five-minute slot lies from the machine's own median, so its states
-mean the same on every machine. Statuses are not used, which leaves them as an independent check.
+The model observes how far temperature and vibration lie above what the machine's own level and its
+current load explain. Without the first, states would differ from machine to machine; without the
+second, they would be levels of load. Statuses are not used, which leaves them as a check.
+
 Each step of Baum-Welch is one Spark job: tasks run the forward-backward recursion on machine-days,
-which have 288 slots at most, and Spark adds up their expected counts.
+which have 288 five-minute slots at most, and Spark adds up their expected counts.
 """
 
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermocline.functions.readings import finite
-from thermocline.functions.times import MINUTE, SLOT, round_down, utc_day
+from thermocline.functions.times import DAY, MINUTE, SLOT, round_down
+from thermocline.models.features import CALM_DEGREES, believed
 from thermocline.operators.rows import timed
 from thermocline.schema import MEASURES
 from thermocline.session import materialize, small_frame
 from thermocline.sources.table import Table
 
 STATES = ("healthy", "degrading", "faulty")
+SYMPTOMS = ("temperature_celsius", "vibration_ms2")
+
+# Pressure follows how hard a machine works; the symptoms rise with it harmlessly.
+LOAD = "pressure_bar"
 
 # A sequence starts afresh after a longer silence than this.
 _MAX_GAP = 30 * MINUTE
@@ -30,72 +36,68 @@ _MAX_GAP = 30 * MINUTE
 # A machine with fewer slots is measured against the fleet's level instead of its own.
 _MIN_OWN_SLOTS = 12
 
-# Any state may emit a glitch, such as a lone spike or a fault value, with this density per measure.
-_GLITCH_DENSITY = np.array([1e-5, 1e-4, 1e-4])
+# Any state may emit a glitch, such as a lone spike, with this density per symptom.
+_GLITCH_DENSITY = np.array([1e-5, 1e-4])
 
 # The initial guess counts as this many slots, which keeps a state alive when nothing is in it.
 _PRIOR_SLOTS = 10.0
 
 _DAYS_PER_CHUNK = 1024
 
+_STORED_AS = """start array<double>, moves array<array<double>>, means array<array<double>>,
+    variances array<array<double>>, per_load array<double>, load_variance double"""
+
 
 @dataclass(frozen=True, eq=False)
 class HealthModel:
-    """The chances to start in and move between states, and their normal deviations per measure."""
+    """The chances to start in and move between states, their normal symptoms, and load's effect."""
 
     start: np.ndarray
     moves: np.ndarray
     means: np.ndarray
     variances: np.ndarray
-
-    @classmethod
-    def initial(cls) -> "HealthModel":
-        """What the names mean: a degrading machine vibrates more, and a faulty one runs hot."""
-        return cls(
-            start=np.array([0.9, 0.08, 0.02]),
-            moves=np.array([[0.98, 0.015, 0.005], [0.05, 0.9, 0.05], [0.05, 0.05, 0.9]]),
-            means=np.array([[0.0, 0.0, 0.0], [5.0, 1.2, 0.0], [80.0, 2.0, -0.5]]),
-            variances=np.array([[5.0, 0.4, 0.25], [6.0, 0.5, 0.25], [30.0, 0.8, 0.5]]) ** 2,
-        )
+    per_load: np.ndarray
+    load_variance: np.ndarray
 
     @classmethod
     def load(cls, table: Table) -> "HealthModel":
-        rows = {state: values for state, *values in table.read().collect()}
-        return cls(*map(np.array, zip(*(rows[state] for state in STATES), strict=True)))
+        return cls(*map(np.array, table.read().first()))
 
     def save(self, table: Table) -> None:
-        rows = zip(STATES, *(part.tolist() for part in astuple(self)), strict=True)
-        vectors = (f"{name} array<double>" for name in ("moves", "means", "variances"))
-        table.overwrite(small_frame(table.spark, rows, ", ".join(["state string, start double", *vectors])))
+        row = tuple(part.tolist() for part in astuple(self))
+        table.overwrite(small_frame(table.spark, [row], _STORED_AS))
 
 
 def machine_days(silver: DataFrame) -> DataFrame:
-    """Per machine and day, its usual level of each measure and its ``slots`` in order."""
-    slots = timed(silver).groupBy("machine_id", round_down(F.col("micros"), SLOT).alias("micros"))
+    """Per machine and day, its ``slots`` in order, with each measure's distance from its median."""
+    means = [F.avg(believed(name)).alias(name) for name in MEASURES]
+    fleet = silver.agg(*means).first()
     # Slots, unlike readings, are bounded by the calendar.
     machine = Window.partitionBy("machine_id")
-    levels = {
-        f"usual_{name}": F.when(F.count(name).over(machine) >= _MIN_OWN_SLOTS, F.median(name).over(machine))
-        for name in MEASURES
-    }
-    days = materialize(
-        slots.agg(F.count("*").alias("readings"), *(F.avg(finite(m)).alias(m) for m in MEASURES))
-        .withColumns(levels)
-        .groupBy("machine_id", utc_day(F.timestamp_micros("micros")).alias("day"), *levels)
+
+    def level(name: str) -> Column:
+        own = F.when(F.count(name).over(machine) >= _MIN_OWN_SLOTS, F.median(name).over(machine))
+        return F.coalesce(own, F.lit(fleet[name]))
+
+    return materialize(
+        timed(silver)
+        .groupBy("machine_id", round_down(F.col("micros"), SLOT).alias("micros"))
+        .agg(F.count("*").alias("readings"), *means)
+        .withColumns({name: F.col(name) - level(name) for name in MEASURES})
+        .groupBy("machine_id", round_down(F.col("micros"), DAY).alias("day"))
         .agg(F.sort_array(F.collect_list(F.struct("micros", "readings", *MEASURES))).alias("slots"))
     )
-    fleet = days.agg(*(F.avg(name).alias(name) for name in levels)).first()
-    return days.withColumns({name: F.coalesce(name, F.lit(fleet[name])) for name in levels})
 
 
 def learn_health(days: DataFrame, max_steps: int = 20, tolerance: float = 1e-3) -> HealthModel:
     """Run Baum-Welch until a step gains less than ``tolerance`` of log-likelihood per slot."""
-    model, previous_fit = HealthModel.initial(), -np.inf
+    model = guess = _initial_guess(days)
+    previous_fit = -np.inf
     for _ in range(max_steps):
         expected = _expected_counts(days, model)
         if not expected:
             break
-        model = _most_likely_model(expected)
+        model = _most_likely_model(expected, guess)
         fit = (expected["likelihood"] / expected["slots"]).item()
         if fit - previous_fit < tolerance:
             break
@@ -128,16 +130,7 @@ class _Inference:
 
     def __init__(self, chunk: pa.RecordBatch, model: HealthModel):
         slots, owner = chunk["slots"].flatten(), chunk["slots"].value_parent_indices().to_numpy()
-        values = np.column_stack([slots.field(name) for name in MEASURES])
-        usual = np.column_stack([chunk[f"usual_{name}"] for name in MEASURES])
-        deviations = np.clip(values - usual[owner], -1e6, 1e6)[:, None, :]
-        seen = ~np.isnan(deviations)
-        self.deviations = np.nan_to_num(deviations)
-
-        squares = (self.deviations - model.means) ** 2 / model.variances
-        normal = np.exp(-squares / 2) / np.sqrt(2 * np.pi * model.variances)
-        self.genuine = seen * normal / (normal + _GLITCH_DENSITY)
-        emission = np.where(seen, normal + _GLITCH_DENSITY, 1.0).prod(axis=2)
+        emission = self._observe(slots, model)
 
         continues = (np.diff(owner) == 0) & (np.diff(slots.field("micros")) <= _MAX_GAP)
         self.firsts = np.flatnonzero(np.r_[True, ~continues])
@@ -157,6 +150,20 @@ class _Inference:
             self.moves += model.moves * (forward[at - 1].T @ onward)
         self.chances = np.minimum(forward * backward, 1.0)
 
+    def _observe(self, slots: pa.StructArray, model: HealthModel) -> np.ndarray:
+        """Each slot's likelihood in each state. Arrays are indexed by slot, state and symptom."""
+        symptoms = np.column_stack([slots.field(name) for name in SYMPTOMS])[:, None, :]
+        load = np.asarray(slots.field(LOAD))[:, None, None]
+        self.excess = np.nan_to_num(symptoms) - model.per_load * np.nan_to_num(load)
+        # Where the load is unknown, it widens what each state can explain.
+        variances = model.variances + np.isnan(load) * (model.per_load**2 * model.load_variance)
+        normal = np.exp(-((self.excess - model.means) ** 2) / (2 * variances))
+        normal /= np.sqrt(2 * np.pi * variances)
+
+        seen = ~np.isnan(symptoms)
+        self.genuine = seen * normal / (normal + _GLITCH_DENSITY)
+        return np.where(seen, normal + _GLITCH_DENSITY, 1.0).prod(axis=2)
+
     def expected_counts(self) -> dict[str, np.ndarray]:
         weights = self.chances[:, :, None] * self.genuine
         return {
@@ -165,11 +172,26 @@ class _Inference:
             "start": self.chances[self.firsts].sum(axis=0),
             "moves": self.moves,
             "weight": weights.sum(axis=0),
-            "sum": (weights * self.deviations).sum(axis=0),
-            "squares": (weights * self.deviations**2).sum(axis=0),
+            "sum": (weights * self.excess).sum(axis=0),
+            "squares": (weights * self.excess**2).sum(axis=0),
         }
 
 
+def _initial_guess(days: DataFrame) -> HealthModel:
+    """What the names mean: a degrading machine vibrates more, and a faulty one runs hot too."""
+    calm = days.select(F.inline("slots")).where(F.abs("temperature_celsius") < CALM_DEGREES)
+    slopes = (F.zeroifnull(F.regr_slope(name, LOAD)) for name in SYMPTOMS)
+    per_load, load_variance = calm.agg(F.array(*slopes), F.zeroifnull(F.var_pop(LOAD))).first()
+    return HealthModel(
+        start=np.array([0.9, 0.08, 0.02]),
+        moves=np.array([[0.98, 0.015, 0.005], [0.05, 0.9, 0.05], [0.05, 0.05, 0.9]]),
+        means=np.array([[0.0, 0.0], [0.0, 1.0], [80.0, 3.0]]),
+        variances=np.array([[5.0, 0.3], [5.0, 0.5], [30.0, 1.2]]) ** 2,
+        per_load=np.array(per_load),
+        load_variance=np.array(load_variance),
+    )
+
+
 def _expected_counts(days: DataFrame, model: HealthModel) -> dict[str, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
@@ -189,17 +211,26 @@ def _expected_counts(days: DataFrame, model: HealthModel) -> dict[str, np.ndarra
     }
 
 
-def _most_likely_model(expected: dict[str, np.ndarray]) -> HealthModel:
-    guess = HealthModel.initial()
-
+def _most_likely_model(expected: dict[str, np.ndarray], guess: HealthModel) -> HealthModel:
     def with_prior(name: str, per_slot: np.ndarray) -> np.ndarray:
         return expected[name].reshape(per_slot.shape) + _PRIOR_SLOTS * per_slot
 
+    def symptom_totals(name: str, per_slot: np.ndarray) -> np.ndarray:
+        # Healthy and degrading share one temperature, or else they drift into night and day.
+        totals = with_prior(name, per_slot)
+        totals[:2, 0] = totals[:2, 0].sum()
+        return totals
+
     start, moves = with_prior("start", guess.start), with_prior("moves", guess.moves)
-    weight = with_prior("weight", np.ones_like(guess.means))
-    means = with_prior("sum", guess.means) / weight
-    variances = with_prior("squares", guess.variances + guess.means**2) / weight - means**2
-    return HealthModel(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), means, variances)
+    weight = symptom_totals("weight", np.ones_like(guess.means))
+    means = symptom_totals("sum", guess.means) / weight
+    return replace(
+        guess,
+        start=start / start.sum(),
+        moves=moves / moves.sum(axis=1, keepdims=True),
+        means=means,
+        variances=symptom_totals("squares", guess.variances + guess.means**2) / weight - means**2,
+    )
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

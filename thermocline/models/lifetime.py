@@ -15,7 +15,7 @@ from thermocline.analytics.incidents import overheating
 from thermocline.functions.readings import finite
 from thermocline.functions.statistics import clamp
 from thermocline.functions.times import SLOT, elapsed, utc_hour
-from thermocline.models.features import above_usual, by_hour, machine_hours
+from thermocline.models.features import by_hour, machine_hours, symptom_terms
 from thermocline.models.linear import LinearModel, Terms
 from thermocline.schema import GOLD_KEY, OVERHEAT_LIMIT
 from thermocline.session import materialize
@@ -92,11 +92,9 @@ def _wear_terms() -> Terms:
     headroom = F.zeroifnull(limit - F.col("usual_temperature_celsius"))
     return {
         "usual_vibration": F.zeroifnull("usual_vibration_ms2"),
-        "vibration_drift": above_usual("last", "vibration_ms2", -1.0, 1.0),
-        "vibration_surge": above_usual("last", "vibration_ms2", 1.0, 4.0),
-        "pressure_drift": above_usual("mean", "pressure_bar", -1.0, 1.0),
         "usual_error_share": F.col("usual_error_share"),
         # One day without failures is assumed at the start, which steadies the rate of a newcomer.
         "failures_per_day": 24 * F.col("failure_count") / (F.col("running_hours") + 24),
         "headroom": clamp(headroom, -100.0, 200.0),
+        **symptom_terms("last"),
     }

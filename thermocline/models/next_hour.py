@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from thermocline.functions.statistics import clamp
 from thermocline.functions.times import DAY, HOUR, elapsed, shift
-from thermocline.models.features import above_usual, in_next_hour, machine_hours
+from thermocline.models.features import in_next_hour, machine_hours, symptom_terms
 from thermocline.models.linear import LinearModel, Terms
 from thermocline.operators.rows import require
 from thermocline.session import materialize
@@ -106,34 +106,25 @@ def forecast_quality(forecasts: DataFrame) -> ForecastQuality:
 
 
 def _risk_terms() -> Terms:
+    statuses = ("error_share", "warning_share", "ends_in_error", "ends_in_warning")
     return {
-        "error_share": F.col("error_share"),
-        "warning_share": F.col("warning_share"),
-        "ends_in_error": F.col("ends_in_error"),
-        "ends_in_warning": F.col("ends_in_warning"),
-        "usual_error_share": F.col("usual_error_share"),
+        **{name: F.col(name) for name in (*statuses, "usual_error_share")},
         "log_readings": F.log("readings"),
         "share_of_hour_run": elapsed("hour", "last_seen") / HOUR,
         "vibration": F.zeroifnull("mean_vibration_ms2"),
-        "vibration_drift": above_usual("last", "vibration_ms2", -1.0, 1.0),
-        "vibration_surge": above_usual("last", "vibration_ms2", 1.0, 4.0),
-        "temperature_drift": above_usual("mean", "temperature_celsius", -15.0, 15.0),
+        **symptom_terms("last"),
     }
 
 
 def _forecast_terms() -> Terms:
     time_of_day = 2 * math.pi * F.pmod(F.unix_micros("hour"), F.lit(DAY)) / DAY
-    terms = {
-        "ends_in_error": F.col("ends_in_error"),
+    last = symptom_terms("last")
+    return {
         "daily_sine": F.sin(time_of_day),
         "daily_cosine": F.cos(time_of_day),
+        "ends_in_error": F.col("ends_in_error"),
+        # Unlike a lone spike, real overheating comes with vibration and goes on.
+        "ends_overheating": last["last_temperature_surge"] * F.signum(last["last_vibration_surge"]),
+        **symptom_terms("mean"),
+        **last,
     }
-    for kind in ("mean", "last"):
-        terms |= {
-            f"{kind}_temperature_drift": above_usual(kind, "temperature_celsius", -20.0, 20.0),
-            f"{kind}_temperature_surge": above_usual(kind, "temperature_celsius", 20.0, 150.0),
-            f"{kind}_vibration_drift": above_usual(kind, "vibration_ms2", -1.0, 1.0),
-            f"{kind}_vibration_surge": above_usual(kind, "vibration_ms2", 1.0, 4.0),
-            f"{kind}_pressure_drift": above_usual(kind, "pressure_bar", -2.0, 2.0),
-        }
-    return terms
