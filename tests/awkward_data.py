@@ -59,7 +59,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     silver = _silver(rng)
     keys = [row[:2] for row in rng.sample(silver, 60)]
     for _ in range(250):
-        offset = timedelta(hours=rng.choice([0, 1, 24, 25, 48, 49]), minutes=rng.randrange(0, 60, 10))
+        offset = timedelta(hours=rng.choice([0, 1, 24, 25, 48, 49]), minutes=10 * rng.randrange(6))
         machine = rng.choice(["A", "a", "A ", " ", "cell 1", "NEW", None])
         keys.append((machine, datetime(2026, 4, 2, 23, tzinfo=UTC) + offset))
     keys += keys[-1:] * 150
@@ -72,7 +72,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             (*(text or None for text in _raw(rng, keys)), rng.choice(runs), rng.choice("xyZ"))
             for _ in range(1200)
         ],
-        "raw_readings": [*(_raw(rng, keys) for _ in range(200)), (None,) * 6, ("",) * 6, RAW_COLUMNS],
+        "raw_readings": [_raw(rng, keys) for _ in range(200)]
+        + [(None,) * 6, ("",) * 6, RAW_COLUMNS],
         "raw_readings_wide": [
             (*row, rng.choice(extras), rng.choice(extras))
             for row in [_raw(rng, keys) for _ in range(60)] * 2
@@ -116,7 +117,8 @@ def _silver(rng: random.Random) -> list[tuple]:
     for reading in readings:
         hour = min(reading[1] or _START, _START + timedelta(days=5))
         hour = hour.replace(minute=0, second=0, microsecond=0) if hour.year > 1970 else _START
-        delay = timedelta(hours=rng.choice([0, 1, 1, 1, 1, 2, 3, 7, 7, 50])) + rng.randrange(2) * _TICK
+        delay = timedelta(hours=rng.choice([0, 1, 1, 1, 1, 2, 3, 7, 7, 50]))
+        delay += rng.randrange(2) * _TICK
         rows.append((*reading, hour + delay, "silver.csv", _START))
     rng.shuffle(rows)
     return rows
@@ -125,7 +127,7 @@ def _silver(rng: random.Random) -> list[tuple]:
 def _series(
     rng: random.Random, machine: str, time: datetime, steps: list[timedelta], length: int
 ) -> list[tuple]:
-    """Phases of normal, hot or frozen values, with sticky statuses and occasional special values."""
+    """Phases of normal, hot or frozen values, with sticky statuses and some special values."""
     rows, phase, values, status = [], "normal", [], "OK"
     for _ in range(length):
         if phase != "frozen":
@@ -137,7 +139,8 @@ def _series(
             row[rng.randrange(3)] = rng.choice([NAN, INF, -INF, 150.0, 200.0, 200.0, -99.0, -0.0])
         if phase != "frozen" and rng.random() < 0.3:
             row[rng.randrange(1, 3)] = None
-        rows.append((machine, time, *row, rng.choice(_HARD_TEXTS) if rng.random() < 0.02 else status))
+        text = rng.choice(_HARD_TEXTS) if rng.random() < 0.02 else status
+        rows.append((machine, time, *row, text))
         time += rng.choice(steps)
         if rng.random() < 0.06:
             phase = rng.choice(["normal", "normal", "hot", "frozen"])
@@ -148,13 +151,14 @@ def _series(
 
 def _raw(rng: random.Random, keys: list[tuple]) -> tuple:
     machine, time = rng.choice(keys)
-    unreadable = [None, "", "clock not set", "08/04/2026", "2026-02-30T00:00:00", "2026-04-01T25:00:00"]
+    unreadable = [None, "", "not set", "08/04/2026", "2026-02-30T00:00:00", "2026-04-01T25:00:00"]
     if time is None or rng.random() < 0.05:
         spelled = rng.choice(unreadable)
     else:
         plain = time.replace(tzinfo=None).isoformat()
         zoned = time.astimezone(timezone(timedelta(hours=rng.choice([2, -3.5])))).isoformat()
-        spelled = rng.choice([plain, plain, f" {plain} ", plain.replace("T", " "), f"{plain}Z", zoned])
+        spellings = [plain, plain, f" {plain} ", plain.replace("T", " "), f"{plain}Z", zoned]
+        spelled = rng.choice(spellings)
     temperatures = ["71.5", "+71.5", "7.15e+01", " 80 ", "150.0", "200.0", "NaN", "-Infinity", "60"]
     return (
         machine,

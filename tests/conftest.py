@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import awkward_tables, write_dataset
 from thermocline import Lake, build_session, settings
 
+DATASETS = ("sample", "awkward", "empty")
+
 # Limits so low that a few thousand rows take every path that is meant for huge groups, in a time
 # zone with a half-hour offset and daylight saving.
 STRAINED = {
@@ -46,7 +48,9 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # Thousands of tiny jobs gain nothing from the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -85,7 +89,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=DATASETS)
 def data_dir(request) -> str:
     """Each dataset in turn, the awkward one under strained settings."""
     if request.param == "awkward":

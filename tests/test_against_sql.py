@@ -1,8 +1,12 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
+from tests.conftest import DATASETS, STRAINED
 from thermocline.analytics import queries as analytics
 from thermocline.analytics import sql as analytics_sql
 from thermocline.models import queries as models
@@ -104,8 +108,28 @@ UNPREDICTABLE = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple, Future]]:
+    """Run the selected cases side by side, since one small query leaves most cores idle."""
+    sessions = {dataset: spark.newSession() for dataset in DATASETS}
+    for key, value in STRAINED.items():
+        sessions["awkward"].conf.set(key, value)
+    folders = {dataset: request.getfixturevalue(f"{dataset}_dir") for dataset in DATASETS}
+    selected = (item.callspec for item in request.session.items if item.module is request.module)
+    cases = [(call.params["query"], call.params["dataset"]) for call in selected]
+
+    def run(query, dataset):
+        return query(sessions[dataset], folders[dataset]).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=8)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, data_dir, query):
-    result, unpredictable = query(spark, data_dir).toArrow(), UNPREDICTABLE.get(query, [])
+def test_query_matches_sql(request, results, query, dataset):
+    expected = run_sql(request.getfixturevalue(f"{dataset}_dir"), EXPECTED[query])
+    result, unpredictable = results[query, dataset].result(), UNPREDICTABLE.get(query, [])
     assert all(result[name].null_count == 0 for name in unpredictable)
-    assert_same_rows(result.drop_columns(unpredictable), run_sql(data_dir, EXPECTED[query]))
+    assert_same_rows(result.drop_columns(unpredictable), expected)

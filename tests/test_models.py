@@ -42,8 +42,9 @@ def by_hour(rows):
 
 
 def hourly_temperatures(rows, summary):
-    hours = by_hour(row for row in rows if is_finite(row["temperature_celsius"]))
-    return {key: summary([row["temperature_celsius"] for row in hour]) for key, hour in hours.items()}
+    name = "temperature_celsius"
+    hours = by_hour(row for row in rows if is_finite(row[name]))
+    return {key: summary([row[name] for row in hour]) for key, hour in hours.items()}
 
 
 def assert_rows(spark, result, expected):
@@ -105,7 +106,8 @@ def test_anomaly_scores_match_a_matrix_inverse(spark, data_dir):
             machines[row["machine_id"]].append([row[name] for name in (*KEY, *MEASURES)])
     for rows in machines.values():
         values = np.array([row[2:] for row in rows])
-        if len(rows) < 30 or 0 in np.ptp(values, axis=0) or np.linalg.det(np.corrcoef(values.T)) < 1e-6:
+        is_varied = len(rows) >= 30 and np.ptp(values, axis=0).all()
+        if not is_varied or np.linalg.det(np.corrcoef(values.T)) < 1e-6:
             continue
         centred = values - values.mean(axis=0)
         scores = (centred @ np.linalg.inv(np.cov(values.T)) * centred).sum(axis=1)
@@ -128,7 +130,7 @@ def test_modes_are_settled_ordered_and_better_than_thirds(spark, lake, sample_di
     assert list(centres[:, 0]) == sorted(centres[:, 0])
     assert np.allclose(frame.distance, distances[np.arange(len(own)), own])
     assert (distances.argmin(axis=1) == own).mean() >= 0.99
-    assert (frame.distance**2).sum() <= sum(len(third) * third.var(axis=0).sum() for third in thirds)
+    assert (frame.distance**2).sum() <= sum(len(part) * part.var(axis=0).sum() for part in thirds)
 
     modes.learn_modes(hours.repartition(3)).save(lake.table("modes"))
     assert_same_rows(modes.Modes.load(lake.table("modes")).label(hours), labels)
@@ -176,9 +178,10 @@ def area_under_roc(scores, labels):
 
 
 def test_error_risk_beats_any_constant_on_held_out_hours(spark, lake, medium_dir):
-    model, scored = next_hour.error_risk(load(spark, medium_dir, "silver_readings"), queries.TRAIN_UNTIL)
+    silver = load(spark, medium_dir, "silver_readings")
+    model, scored = next_hour.error_risk(silver, queries.TRAIN_UNTIL)
     frame, quality = scored.toArrow().to_pandas(), next_hour.risk_quality(scored)
-    assert quality.area_under_roc == pytest.approx(area_under_roc(frame.risk, frame.label), abs=1e-3)
+    assert abs(quality.area_under_roc - area_under_roc(frame.risk, frame.label)) <= 1e-3
     assert quality.squared_error == pytest.approx(((frame.risk - frame.label) ** 2).mean())
     assert quality.area_under_roc > 0.7 and quality.squared_error < frame.label.var(ddof=0)
 
@@ -193,7 +196,10 @@ def test_the_forecast_beats_repeating_the_previous_hour(spark, medium_dir):
 
 @pytest.mark.parametrize(
     ("learn", "prediction", "lead"),
-    [(next_hour.error_risk, "risk", HOUR), (next_hour.temperature_forecast, "forecast_temp", 0 * HOUR)],
+    [
+        (next_hour.error_risk, "risk", HOUR),
+        (next_hour.temperature_forecast, "forecast_temp", timedelta(0)),
+    ],
     ids=["risk", "forecast"],
 )
 def test_predictions_do_not_see_the_future(spark, sample_dir, learn, prediction, lead):
@@ -218,7 +224,8 @@ def test_health_states_recover_a_planted_fault_and_ignore_a_lone_spike(spark):
     levels = {"healthy": (70, 2.0, 5), "degrading": (75, 3.5, 5), "faulty": (170, 4.5, 4.2)}
     truth = (["healthy"] * 110 + ["degrading"] * 22 + ["faulty"] * 12) * 4
     values = [[rng.gauss(*pair) for pair in zip(levels[state], (2, 0.2, 0.1))] for state in truth]
-    values[30][0], values[40][1], values[50][2], values[60] = 200.0, -99.0, None, [math.nan, None, None]
+    values[30][0], values[40][1], values[50][2] = 200.0, -99.0, None
+    values[60] = [math.nan, None, None]
 
     days = health.machine_days(series(spark, values, step=timedelta(minutes=5)))
     labels = health.label_slots(days, health.learn_health(days)).orderBy("slot_start").collect()

@@ -83,7 +83,8 @@ def test_trailing_range_includes_its_start_but_not_the_row(rows, groups):
     for row in result:
         values = [x + 1e3 for at, x in groups[row.key] if row.at - 100 <= at < row.at]
         if values:
-            expected = (len(values), statistics.mean(values), len(values) * statistics.pvariance(values))
+            n = len(values)
+            expected = (n, statistics.mean(values), n * statistics.pvariance(values))
             assert tuple(row.seen) == pytest.approx(expected, abs=1e-6)
         else:
             assert row.seen is None
@@ -139,12 +140,14 @@ def test_components_follow_long_shuffled_chains(spark):
     chain, star = nodes[:150], nodes[150:]
     edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), (star[2], star[1])]
     found = connected_components(small_frame(spark, edges * 2, "a long, b long"), "a", "b")
-    assert sorted(found.collect()) == sorted((node, min(part)) for part in (chain, star) for node in part)
+    expected = [(node, min(part)) for part in (chain, star) for node in part]
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_the_greatest_copy_is_kept_whole(spark):
     nan = float("nan")
-    copies = [(None, None, "z"), (None, 1.0, None), ("k", nan, "a"), ("k", nan, "b"), ("k", 9.0, "z")]
-    frame = small_frame(spark, copies, "key string, x double, note string").toDF("key", "x", "a.b`c")
+    copies = [(None, None, "z"), (None, 1.0, None)]
+    copies += [("k", nan, "a"), ("k", nan, "b"), ("k", 9.0, "z")]
+    frame = small_frame(spark, copies, "key string, x double, `a.b``c` string")
     kept = require(keep_greatest(frame, ["key"], ["x"]), "x")
     assert {key: note for key, _, note in kept.collect()} == {None: None, "k": "b"}

@@ -24,7 +24,8 @@ def side_by_side(estimated, exact, *keys):
 
 def test_percentiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     estimated = queries.approx_measure_percentiles(spark, data_dir)
-    for row, exact in side_by_side(estimated, run_sql(data_dir, sql.SORTED_MEASURES), "day", "measure"):
+    sorted_measures = run_sql(data_dir, sql.SORTED_MEASURES)
+    for row, exact in side_by_side(estimated, sorted_measures, "day", "measure"):
         values, n = exact["ascending"], row["value_count"]
         assert n == len(values)
         for name, share in {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}.items():
@@ -52,7 +53,8 @@ def test_heavy_senders_are_reported_and_light_ones_are_not(spark, data_dir):
     keys = ("ingest_day", "machine_id")
     reported = keyed(queries.approx_heavy_senders(spark, data_dir).toArrow(), *keys)
     exact = keyed(run_sql(data_dir, sql.SENDER_ROWS), *keys)
-    assert {key for key, row in exact.items() if row["sent"] >= 0.01 * row["day_rows"]} <= set(reported)
+    heavy = {key for key, row in exact.items() if row["sent"] >= 0.01 * row["day_rows"]}
+    assert heavy <= reported.keys()
     for key, row in reported.items():
         assert row["day_rows"] == exact[key]["day_rows"]
         assert exact[key]["sent"] >= 0.005 * row["day_rows"]

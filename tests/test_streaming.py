@@ -53,7 +53,7 @@ def readings(spark, *minutes):
     ],
     ids=["gold", "sliding", "sessions", "alerts"],
 )
-def test_order_and_repeated_batches_do_not_matter(spark, lake, awkward_dir, job_type, table, expected):
+def test_order_and_repeats_do_not_matter(spark, lake, awkward_dir, job_type, table, expected):
     rows = load(spark, awkward_dir, table)
     for batch_id in (0, 1, 1, 2):
         job = job_type(lake)

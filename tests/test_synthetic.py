@@ -45,7 +45,9 @@ def test_sample_sizes_are_exact_with_halves_to_even(spark, rows, amount, expecte
     assert exact_sample(spark.range(rows), ["id"], 1, **amount).count() == expected
 
 
-@pytest.mark.parametrize("amount", [{}, {"count": 1, "fraction": 0.5}, {"count": -1}, {"fraction": 2}])
+@pytest.mark.parametrize(
+    "amount", [{}, {"count": 1, "fraction": 0.5}, {"count": -1}, {"fraction": 2}]
+)
 def test_impossible_amounts_are_refused(spark, amount):
     with pytest.raises(ValueError):
         exact_sample(spark.range(5), ["id"], 1, **amount)
@@ -93,7 +95,8 @@ def test_spikes_change_only_the_marked_temperatures(spark, data_dir):
     spikes = [row.temperature_celsius for row in damaged.where("spiked").collect()]
     assert spikes == [200.0] * min(10, rows.count())
     assert damaged.where("NOT spiked").drop("spiked").exceptAll(rows).isEmpty()
-    assert_same_rows(damaged.drop("spiked", "temperature_celsius"), rows.drop("temperature_celsius"))
+    untouched = rows.drop("temperature_celsius")
+    assert_same_rows(damaged.select(*untouched.columns), untouched)
 
 
 def test_the_dirty_feed_has_the_standard_shape(spark, sample_dir):
@@ -102,7 +105,8 @@ def test_the_dirty_feed_has_the_standard_shape(spark, sample_dir):
     keys = frame.drop_duplicates(list(KEY))
     assert (len(frame), len(keys)) == (500 * machines + 50, 500 * machines)
     assert set(frame.machine_id) == {f"MACHINE_{n:03d}" for n in range(1, machines + 1)}
-    assert frame.timestamp.agg(["min", "max"]).tolist() == ["2026-01-01T00:00:00", "2026-01-02T17:35:00"]
+    assert frame.timestamp.min() == "2026-01-01T00:00:00"
+    assert frame.timestamp.max() == "2026-01-02T17:35:00"
     assert (frame.temperature_celsius == 200).sum() == 10
     assert 15 * machines - 10 <= keys.temperature_celsius.isna().sum() <= 15 * machines
     assert keys.vibration_ms2.isna().sum() == 10 * machines

@@ -22,7 +22,7 @@ _MIN_CORRELATED_ROWS = 3
 
 
 def daily_spread(silver: DataFrame) -> DataFrame:
-    """Exact percentiles and median absolute deviation of finite values per machine, day, measure."""
+    """Exact percentiles and median deviation of the finite values per machine, day and measure."""
     readings = require(silver, "timestamp").select("machine_id", utc_day().alias("day"), *MEASURES)
     small, large = split_by_size(readings, _MACHINE_DAY)
     spread = _spread_of_arrays(small)
@@ -30,7 +30,7 @@ def daily_spread(silver: DataFrame) -> DataFrame:
 
 
 def correlations(silver: DataFrame) -> DataFrame:
-    """Per machine, Pearson's coefficient of each two measures over the rows where both are finite."""
+    """Per machine, Pearson's coefficient of each two measures, wherever both are finite."""
 
     def of_pair(first: str, second: str) -> Column:
         rows = F.count_if(is_finite(first) & is_finite(second))
@@ -42,7 +42,8 @@ def correlations(silver: DataFrame) -> DataFrame:
         )
 
     pairs = F.array(*(of_pair(*pair) for pair in combinations(MEASURES, 2)))
-    return silver.groupBy("machine_id").agg(pairs.alias("pairs")).select("machine_id", F.inline("pairs"))
+    machines = silver.groupBy("machine_id").agg(pairs.alias("pairs"))
+    return machines.select("machine_id", F.inline("pairs"))
 
 
 def day_to_day_shift(silver: DataFrame, min_readings: int = 12) -> DataFrame:

@@ -25,8 +25,10 @@ def rollup(silver: DataFrame) -> DataFrame:
     )
     counts = {name: F.sum(f"{name}_count") for name in MEASURES}
     means = {name: F.try_divide(F.sum(f"{name}_sum"), counts[name]) for name in MEASURES}
-    levels = [[*period, *owner] for period in (["day"], ["week"], []) for owner in (["machine_id"], [])]
-    grain = F.when(F.grouping("day") == 0, "day").when(F.grouping("week") == 0, "week").otherwise("all")
+    periods = [["day"], ["week"], []]
+    levels = periods + [[*period, "machine_id"] for period in periods]
+    grain = F.when(F.grouping("day") == 0, "day").when(F.grouping("week") == 0, "week")
+    grain = grain.otherwise("all")
     rolled = (
         days.withColumn("week", F.date_sub("day", F.weekday("day")))
         .groupingSets(levels, "day", "week", "machine_id")
@@ -102,7 +104,8 @@ def most_troubled(silver: DataFrame, top: int = 10) -> DataFrame:
     )
     trouble = ("flagged_hours", "error_count", "max_temp")
     # Spark applies the limit in each task before the shuffle, so a day is never sorted whole.
-    rank = F.row_number().over(Window.partitionBy("day").orderBy(*map(F.desc, trouble), "machine_id"))
+    worst_first = Window.partitionBy("day").orderBy(*map(F.desc, trouble), "machine_id")
+    rank = F.row_number().over(worst_first)
     ranked = days.select("day", rank.alias("day_rank"), "machine_id", *trouble)
     return ranked.where(F.col("day_rank") <= top)
 

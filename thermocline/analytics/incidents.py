@@ -119,7 +119,8 @@ def lead_up_to_errors(silver: DataFrame, span: int = HOUR) -> DataFrame:
     }
     readings = timed(silver).withColumns({"is_error": is_error(), "is_warning": has_status("WARN")})
     is_onset = F.col("is_error") & ~F.col("previous.is_error").eqNullSafe(True)
-    marked = with_neighbours(readings, _MACHINE, "micros", "is_error").withColumn("is_onset", is_onset)
+    marked = with_neighbours(readings, _MACHINE, "micros", "is_error")
+    marked = marked.withColumn("is_onset", is_onset)
     return (
         with_trailing(marked, _MACHINE, "micros", span, context)
         .where("is_onset")

@@ -24,7 +24,11 @@ def outliers(
 ) -> DataFrame:
     """Temperatures that are far from the same machine's readings of the preceding ``span``."""
     temperature, baseline = F.col("temperature_celsius"), F.col("baseline")
-    folds = {"baseline": Moments(temperature), "low": Lowest(temperature), "high": Highest(temperature)}
+    folds = {
+        "baseline": Moments(temperature),
+        "low": Lowest(temperature),
+        "high": Highest(temperature),
+    }
     deviation = F.sqrt(F.try_divide(baseline["m2"], baseline["n"] - 1))
     return (
         with_trailing(_temperatures(silver), _MACHINE, "micros", span, folds)
@@ -150,7 +154,7 @@ def smooth(silver: DataFrame, half_life: int = 30 * MINUTE) -> DataFrame:
 def _carried_over(readings: DataFrame) -> DataFrame:
     """Per machine and block, a row before all its readings with what earlier blocks still weigh."""
     recent = Window.partitionBy("machine_id").orderBy("block").rangeBetween(-_REMEMBERED_BLOCKS, -1)
-    summary = F.struct("block", F.sum("weight").alias("weight"), F.sum("weighted").alias("weighted"))
+    summary = F.struct("block", *(F.sum(name).alias(name) for name in ("weight", "weighted")))
     blocks = readings.groupBy("machine_id", "block").agg(summary.alias("summary"))
 
     def faded(name: str) -> Column:

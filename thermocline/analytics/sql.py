@@ -4,7 +4,8 @@ TIMED = """(SELECT *, epoch_us(timestamp) AS us, date_trunc('hour', timestamp) A
     timestamp::DATE AS day FROM silver_readings WHERE timestamp IS NOT NULL)"""
 TEMPERATURES = f"(SELECT * FROM {TIMED} WHERE isfinite(temperature_celsius))"
 IN_ORDER = "(PARTITION BY machine_id ORDER BY us)"
-_LAST_HOUR = "(PARTITION BY machine_id ORDER BY us RANGE BETWEEN 3600000000 PRECEDING AND 1 PRECEDING)"
+_LAST_HOUR = """(PARTITION BY machine_id ORDER BY us
+    RANGE BETWEEN 3600000000 PRECEDING AND 1 PRECEDING)"""
 
 
 def finite(measure: str) -> str:
@@ -18,7 +19,8 @@ def _correlation(x: str, y: str) -> str:
 PERIOD_ROLLUP = f"""
 SELECT grain, period_start, owner AS machine_id, count(*) AS reading_count,
     count(*) FILTER (status = 'ERROR') AS error_count,
-    avg({finite("temperature_celsius")}) AS avg_temp, max({finite("temperature_celsius")}) AS max_temp,
+    avg({finite("temperature_celsius")}) AS avg_temp,
+    max({finite("temperature_celsius")}) AS max_temp,
     avg({finite("vibration_ms2")}) AS avg_vibration,
     count({finite("vibration_ms2")}) AS vibration_count,
     avg({finite("pressure_bar")}) AS avg_pressure, count({finite("pressure_bar")}) AS pressure_count
@@ -94,7 +96,8 @@ shares AS (
     SELECT *, sum(1 - older) OVER upto / sum(1 - older) OVER whole
         - sum(older) OVER upto / sum(older) OVER whole AS difference
     FROM sides
-    WINDOW whole AS (PARTITION BY machine_id, day), upto AS (PARTITION BY machine_id, day ORDER BY x))
+    WINDOW whole AS (PARTITION BY machine_id, day),
+        upto AS (PARTITION BY machine_id, day ORDER BY x))
 SELECT machine_id, day, count(*) FILTER (older = 0) AS day_count,
     count(*) FILTER (older = 1) AS previous_count,
     avg(x) FILTER (older = 0) - avg(x) FILTER (older = 1) AS mean_shift,
@@ -127,7 +130,8 @@ FROM reach GROUP BY machine_id"""
 OVERHEATING_EPISODES = f"""
 WITH steps AS (
     SELECT *, temperature_celsius > 150 AS hot,
-        (lag(temperature_celsius) OVER w > 150 AND us - lag(us) OVER w <= 9e8) IS NOT TRUE AS starts,
+        (lag(temperature_celsius) OVER w > 150 AND us - lag(us) OVER w <= 9e8)
+            IS NOT TRUE AS starts,
         CASE WHEN lead(us) OVER w - us <= 9e8 THEN lead(timestamp) OVER w END AS soon
     FROM {TIMED} WINDOW w AS {IN_ORDER})
 SELECT machine_id, min(timestamp) AS started_at, max(timestamp) AS ended_at,
@@ -187,7 +191,8 @@ SELECT *, (temperature_celsius - baseline_mean) / baseline_sd AS z_score FROM (
         avg(temperature_celsius) OVER w AS baseline_mean,
         stddev_samp(temperature_celsius) OVER w AS baseline_sd
     FROM {TEMPERATURES} WINDOW w AS {_LAST_HOUR}
-    QUALIFY baseline_count >= 6 AND min(temperature_celsius) OVER w < max(temperature_celsius) OVER w)
+    QUALIFY baseline_count >= 6
+        AND min(temperature_celsius) OVER w < max(temperature_celsius) OVER w)
 WHERE abs(z_score) > 4"""
 
 DESPIKED_HOURS = f"""
@@ -198,7 +203,8 @@ SELECT machine_id, hour, count(*) AS reading_count, count(*) FILTER (spike) AS s
         ELSE 'normal' END AS verdict
 FROM (SELECT *, (temperature_celsius > 150
         AND lag(temperature_celsius) OVER w <= 150 AND us - lag(us) OVER w <= 9e8
-        AND lead(temperature_celsius) OVER w <= 150 AND lead(us) OVER w - us <= 9e8) IS TRUE AS spike
+        AND lead(temperature_celsius) OVER w <= 150 AND lead(us) OVER w - us <= 9e8
+    ) IS TRUE AS spike
     FROM {TEMPERATURES} WINDOW w AS {IN_ORDER})
 GROUP BY machine_id, hour"""
 

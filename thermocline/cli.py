@@ -84,7 +84,8 @@ def _backfill(lake: Lake, options: Options) -> str:
 
 def _watch(lake: Lake, options: Options) -> str:
     """Take the files of a landing folder through all layers as they arrive."""
-    RefreshStream(lake).start(watch_landing(lake.spark, options.landing), options.every).awaitTermination()
+    landed = watch_landing(lake.spark, options.landing)
+    RefreshStream(lake).start(landed, options.every).awaitTermination()
     return "caught up"
 
 
@@ -131,7 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable[..., str], *locations: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        summary = run.__doc__
+        added = commands.add_parser(run.__name__.lstrip("_"), help=summary, description=summary)
         added.set_defaults(run=run)
         for name in locations:
             added.add_argument(name, type=_location, required=True, metavar="LOCATION")

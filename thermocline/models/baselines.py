@@ -39,7 +39,8 @@ def clip(silver: DataFrame, sigmas: float = 3.0, max_passes: int = 20) -> DataFr
     if large is None:
         return bands
 
-    values = large.unpivot("machine_id", list(MEASURES), "measure", "value").where(is_finite("value"))
+    values = large.unpivot("machine_id", list(MEASURES), "measure", "value")
+    values = values.where(is_finite("value"))
     few, many = split_by_size(histogram(values, _KEYS, F.col("value")), _KEYS)
     counted = few.groupBy(*_KEYS).agg(F.collect_list(F.struct("value", "weight")).alias("bins"))
     counted = counted.withColumns({"values": F.col("bins.value"), "weights": F.col("bins.weight")})

@@ -75,8 +75,8 @@ def in_next_hour(value: Column | str) -> Column:
 def symptom_terms(kind: str) -> dict[str, Column]:
     """How far the hour's "mean" or "last" values are from the usual levels; 0 where unknown.
 
-    Everyday drift and a surge beyond it are separate terms, which lets a linear model bend. Pressure
-    stands for load, so that a model can discount the heat and vibration that hard work explains.
+    Everyday drift and a surge beyond it are separate terms, which lets a linear model bend.
+    Pressure stands for load, so a model can discount the heat and vibration that work explains.
     """
     temperature, vibration, load = (
         F.zeroifnull(F.col(f"{kind}_{name}") - F.col(f"usual_{name}")) for name in MEASURES

@@ -37,10 +37,11 @@ def life_histories(silver: DataFrame, machines: DataFrame) -> DataFrame:
     age = F.col("running_hours")
     later = Window.partitionBy("machine_id").orderBy(F.desc("hour"))
     later = later.rowsBetween(Window.unboundedPreceding, -1)
-    failing_at, last_age = F.min(F.when(F.col("failures") > 0, age)).over(later), F.max(age).over(later)
+    failing_at = F.min(F.when(F.col("failures") > 0, age)).over(later)
+    failed_until, last_age = F.max("failed_until").over(by_hour()), F.max(age).over(later)
     outlook = {
         "failure_count": F.zeroifnull(F.sum("failures").over(by_hour())),
-        "is_failing": (F.max("failed_until").over(by_hour()) >= F.col("last_seen")).eqNullSafe(True),
+        "is_failing": (failed_until >= F.col("last_seen")).eqNullSafe(True),
         "is_latest": last_age.isNull(),
         "ended": failing_at.isNotNull().cast("double"),
         # On average a failure comes half-way through its hour.

@@ -59,16 +59,14 @@ class Modes:
 
     def standardise(self, hours: DataFrame) -> DataFrame:
         scaling = zip(MEASURES, self.means, self.scales)
-        return hours.withColumns({name: (F.col(name) - mean) * scale for name, mean, scale in scaling})
+        return hours.withColumns({m: (F.col(m) - mean) * scale for m, mean, scale in scaling})
 
     def label(self, hours: DataFrame) -> DataFrame:
         """Each hour's ``mode_id`` and its ``distance`` from that mode's centre."""
         squares = F.array(*map(_squared_distance, self.centres)).cast("array<double>")
-        return (
-            self.standardise(hours)
-            .withColumn("mode_id", _nearest(self.anchors))
-            .select(*GOLD_KEY, "mode_id", F.sqrt(F.get(squares, F.col("mode_id") - 1)).alias("distance"))
-        )
+        distance = F.sqrt(F.get(squares, F.col("mode_id") - 1))
+        labelled = self.standardise(hours).withColumn("mode_id", _nearest(self.anchors))
+        return labelled.select(*GOLD_KEY, "mode_id", distance.alias("distance"))
 
 
 def hourly_points(silver: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ class ForecastQuality(NamedTuple):
 
 
 def error_risk(silver: DataFrame, cutoff: datetime) -> tuple[LinearModel, DataFrame]:
-    """Learn the chance of an error in a machine's next hour, and score the hours from the cutoff."""
+    """Learn the chance of an error in a machine's next hour; score the hours from the cutoff."""
     labelled = machine_hours(silver).withColumn("label", in_next_hour("error_share") > 0)
     examples = materialize(require(labelled, "label"))
     # An example's label comes from the next hour, which must end by the cutoff as well.

@@ -60,7 +60,8 @@ def temperature_models(silver: DataFrame) -> DataFrame:
     v1, v2, c12 = F.var_pop(x1), F.var_pop(x2), F.covar_pop(x1, x2)
     c1, c2 = F.covar_pop(x1, y), F.covar_pop(x2, y)
     determinant = F.when(solvable, v1 * v2 - c12 * c12)
-    b1, b2 = F.try_divide(c1 * v2 - c2 * c12, determinant), F.try_divide(c2 * v1 - c1 * c12, determinant)
+    b1 = F.try_divide(c1 * v2 - c2 * c12, determinant)
+    b2 = F.try_divide(c2 * v1 - c1 * c12, determinant)
     return (
         silver.where(_is_plausible(*MEASURES) & ~is_hot())
         .groupBy("machine_id")

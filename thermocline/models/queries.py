@@ -6,7 +6,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from thermocline.functions.readings import has_sane_clock
-from thermocline.models import baselines, change_points, health, lifetime, modes, next_hour, per_machine
+from thermocline.models import (
+    baselines,
+    change_points,
+    health,
+    lifetime,
+    modes,
+    next_hour,
+    per_machine,
+)
 from thermocline.sources.datasets import load
 from thermocline.sources.lake import Lake
 from thermocline.sources.table import Table
@@ -51,7 +59,9 @@ def operating_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.label(hours)
 
 
-def error_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_UNTIL) -> DataFrame:
+def error_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_UNTIL
+) -> DataFrame:
     """For the hours from the cutoff, the predicted chance of an error in the next hour."""
     model, scored = next_hour.error_risk(load(spark, data_dir, "silver_readings"), cutoff)
     model.save(_model_table(spark, "error_risk"))
@@ -63,7 +73,8 @@ def hourly_temperature_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """For the hours from the cutoff, the mean temperature as forecast an hour earlier."""
-    model, forecasts = next_hour.temperature_forecast(load(spark, data_dir, "silver_readings"), cutoff)
+    silver = load(spark, data_dir, "silver_readings")
+    model, forecasts = next_hour.temperature_forecast(silver, cutoff)
     model.save(_model_table(spark, "temperature_forecast"))
     log.info("Forecast on held-out hours: %s", next_hour.forecast_quality(forecasts))
     return forecasts

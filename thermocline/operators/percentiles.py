@@ -31,8 +31,9 @@ def histogram_percentiles(
     that has at least the given share of the group at or below it.
     """
     weight, n = F.col("weight"), F.col("value_count")
+    size = Total(weight)
     ranked = with_running(
-        counted, keys, "value", before={"_below": Total(weight)}, overall={"value_count": Total(weight)}
+        counted, keys, "value", before={"_below": size}, overall={"value_count": size}
     )
     below = F.coalesce("_below", F.lit(0))
 

@@ -27,7 +27,7 @@ def require(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def timed(rows: DataFrame, instant: str = "timestamp") -> DataFrame:
-    """The rows that have a time, with that time as a number, ``micros``, to order and measure by."""
+    """The rows that have a time, with that time as a number, ``micros``, to order them by."""
     return require(rows, instant).withColumn("micros", F.unix_micros(instant))
 
 

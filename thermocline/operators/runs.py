@@ -53,7 +53,7 @@ def find_runs(
 def _link(
     sliced: DataFrame, slicing: Slicing, tracks: Mapping[str, Column], max_gap: int
 ) -> DataFrame:
-    """One row per row and track, saying whether it shares a run with its neighbours in the slice."""
+    """One row per row and track, saying whether it shares a run with its neighbours."""
     in_slice = Window.partitionBy(*slicing.columns).orderBy(slicing.position)
     at = F.col(slicing.position)
     behind, ahead = F.lag(at).over(in_slice), F.lead(at).over(in_slice)

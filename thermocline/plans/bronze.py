@@ -32,8 +32,8 @@ def next_ingest_time(lake: Lake) -> datetime:
     """Now, or just after the newest stored run if a clock was ahead, so that a delivery wins."""
     if not lake.bronze.exists():
         return now()
-    newest_day = sorted(lake.bronze.day_folders())[-1:]
-    (newest,) = lake.bronze.read(newest_day or None).agg(F.unix_micros(F.max("ingested_at"))).first()
+    ahead = lake.bronze.read().where(F.col("ingested_at") >= now())
+    (newest,) = ahead.agg(F.unix_micros(F.max("ingested_at"))).first()
     return max(now(), _EPOCH + timedelta(microseconds=(newest or 0) + 1))
 
 

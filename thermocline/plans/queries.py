@@ -85,7 +85,8 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into silver, update the gold hours it touches, and return gold."""
-    lake, new_rows = _lake_with_stored_silver(spark, data_dir), load(spark, data_dir, "bronze_readings")
+    lake = _lake_with_stored_silver(spark, data_dir)
+    new_rows = load(spark, data_dir, "bronze_readings")
     gold.rebuild_gold(lake)
     incremental.merge_into_silver(lake, new_rows)
     updated_at = now()
@@ -101,7 +102,7 @@ def gold_day_backfill(
     first: date = date(2026, 4, 3),
     last: date = date(2026, 4, 3),
 ) -> DataFrame:
-    """Store gold as it was at ``built_at``, backfill some days from all of bronze, and return it."""
+    """Store gold as it was at ``built_at``, backfill some days from bronze, and return it."""
     lake = lake_over(spark, data_dir, "bronze")
     gold.replace_gold(lake, silver.clean(lake.bronze.read().where(F.col("ingested_at") < built_at)))
     gold.backfill_gold(lake, first, last)
@@ -121,7 +122,7 @@ def gold_restatements(
 
 def reading_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every reading's history of values and return it."""
-    table = Lake.scratch(spark).table("reading_versions", day_of="timestamp")
+    table = Lake.scratch(spark).table("reading_versions")
     table.overwrite(history.versions(load(spark, data_dir, "bronze_readings")))
     return table.read()
 

@@ -31,7 +31,8 @@ def surviving(copies: str, order: str = BEST_COPY) -> str:
 
 
 def usable(rows: str) -> str:
-    return f"SELECT * FROM ({rows}) WHERE machine_id IS NOT NULL AND temperature_celsius IS NOT NULL"
+    return f"""
+    SELECT * FROM ({rows}) WHERE machine_id IS NOT NULL AND temperature_celsius IS NOT NULL"""
 
 
 def cleaned(bronze: str) -> str:
@@ -137,7 +138,8 @@ UPDATED_GOLD = f"""
 SELECT g.*, t.machine_id IS NOT NULL AS touched
 FROM ({hourly(MERGED_SILVER)}) g
 LEFT JOIN (SELECT DISTINCT machine_id, date_trunc('hour', timestamp) AS hour
-    FROM ({PARSED_BRONZE})) t ON g.machine_id = t.machine_id AND g.hour IS NOT DISTINCT FROM t.hour"""
+    FROM ({PARSED_BRONZE})) t
+    ON g.machine_id = t.machine_id AND g.hour IS NOT DISTINCT FROM t.hour"""
 
 BACKFILLED_GOLD = f"""
 SELECT * FROM ({_gold_before("2026-04-05")}) WHERE hour::DATE IS DISTINCT FROM DATE '2026-04-03'

@@ -32,7 +32,8 @@ def judge_files(bronze: DataFrame, tolerated_percent: int = TOLERATED_PERCENT) -
             F.count_if(bad_id | bad_time | bad_temperature).alias("unusable"),
         )
     )
-    return counts.withColumn("held", F.col("unusable") * 100 > F.col("row_count") * tolerated_percent)
+    too_many = F.col("unusable") * 100 > F.col("row_count") * tolerated_percent
+    return counts.withColumn("held", too_many)
 
 
 def gate(
@@ -66,7 +67,8 @@ def audit_lines(lines: DataFrame) -> DataFrame:
         return F.coalesce(F.min_by(kind, F.when(filled, F.col("line_no"))), F.lit(False))
 
     below_header = (
-        (F.count_if(kind) - of_header(kind).cast("long")).alias(name) for name, kind in kinds.items()
+        (F.count_if(kind) - of_header(kind).cast("long")).alias(name)
+        for name, kind in kinds.items()
     )
     return (
         lines.withColumn("fields", _field_count(text))

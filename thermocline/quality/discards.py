@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline.functions.readings import is_hot
-from thermocline.operators.rows import named, stamp
-from thermocline.plans.silver import clean, parse, parse_identified, parsed_columns
+from thermocline.functions.statistics import varies
+from thermocline.operators.rows import named
+from thermocline.operators.skew import lookup
+from thermocline.plans.silver import parse, parse_identified, parsed_columns, replace_silver
 from thermocline.schema import KEY, LINEAGE, MEASURES, PRECEDENCE, VALUES
+from thermocline.session import materialize
 from thermocline.sources.lake import Lake
 from thermocline.sources.table import Table
 
+# Stands for a null instant in a join, where null would match nothing.
+_NO_TIME = -(2**63)
+
 
 class SplitCounts(NamedTuple):
     kept: int
@@ -31,9 +37,9 @@ def discarded(bronze: DataFrame) -> DataFrame:
     therefore holds all copies of a key.
     """
     typed = parsed_columns()
-    ranking = [typed.get(name, F.col(name)) for name in PRECEDENCE]
+    rank = F.struct(*(typed.get(name, F.col(name)) for name in PRECEDENCE))
     rows = bronze.withColumns(
-        {"_instant": typed["timestamp"], "_rank": F.struct(*ranking), "_heat": F.spark_partition_id()}
+        {"_instant": typed["timestamp"], "_rank": rank, "_heat": F.spark_partition_id()}
     )
     best_first = [F.desc(name) for name in ("_rank", "timestamp", *MEASURES)]
     heat = Window.partitionBy("machine_id", "_instant", "_heat").orderBy(*best_first)
@@ -51,7 +57,9 @@ def discarded(bronze: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def rebuild_with_quarantine(lake: Lake, quarantine: Table, at: datetime | None = None) -> SplitCounts:
+def rebuild_with_quarantine(
+    lake: Lake, quarantine: Table, at: datetime | None = None
+) -> SplitCounts:
     """Rebuild silver, store what it leaves out, and check that the two add up to bronze.
 
     The two sides are computed independently, which is what gives the check its force.
@@ -59,7 +67,7 @@ def rebuild_with_quarantine(lake: Lake, quarantine: Table, at: datetime | None =
     bronze = lake.bronze.read()
     counts = SplitCounts(
         discarded=quarantine.overwrite(discarded(bronze), replace_schema=True),
-        kept=lake.silver.overwrite(stamp(clean(bronze), "processed_at", at), replace_schema=True),
+        kept=replace_silver(lake, bronze, at),
     )
     if sum(counts) != (received := bronze.count()):
         raise RowsUnaccounted(f"Bronze has {received} rows, but the result is {counts}")
@@ -76,7 +84,8 @@ def reconcile_files(bronze: DataFrame) -> DataFrame:
         .groupBy(*KEY, *LINEAGE)
         .agg(F.count("*").alias("copies"), F.max(F.struct(*VALUES)).alias("best"))
     )
-    best_first = Window.partitionBy(*KEY).orderBy(*map(F.desc, ("ingested_at", "best", "source_file")))
+    precedence = map(F.desc, ("ingested_at", "best", "source_file"))
+    best_first = Window.partitionBy(*KEY).orderBy(*precedence)
     ranked = per_file.withColumns(
         {
             "survivors": (F.row_number().over(best_first) == 1).cast("long"),
@@ -101,21 +110,27 @@ def reconcile_files(bronze: DataFrame) -> DataFrame:
 
 
 def conflicts(bronze: DataFrame) -> DataFrame:
-    """Keys whose copies disagree, and whether an arbitrary choice could lose a spike or a value."""
-    variants = (
-        parse_identified(bronze)
-        .groupBy(*KEY, *VALUES, "ingested_at")
-        .agg(F.count("*").alias("copies"))
-    )
+    """Keys whose copies disagree, and whether an arbitrary choice could lose a spike or a value.
+
+    Counting distinct values is costly and conflicts are rare, so a first pass finds the keys whose
+    least and greatest copy differ, and only their copies are examined.
+    """
+    copies, variant = parse_identified(bronze), F.struct(*VALUES)
+    copies = copies.withColumn("_micros", F.coalesce(F.unix_micros("timestamp"), F.lit(_NO_TIME)))
+    key = ["machine_id", "_micros"]
+    disputed = copies.groupBy(*key).agg(varies(variant).alias("_varies")).where("_varies")
+
     temperature = F.col("temperature_celsius")
-    hot = is_hot().eqNullSafe(True)
-    keys = variants.groupBy(*KEY).agg(
-        F.sum("copies").alias("copy_count"),
-        F.count_distinct(F.struct(*VALUES)).alias("variant_count"),
-        F.count_distinct("ingested_at").alias("run_count"),
-        F.min(temperature).alias("min_temp"),
-        F.max(temperature).alias("max_temp"),
-        (F.bool_or(hot) & F.bool_or(~hot)).alias("spike_at_risk"),
-        (F.bool_or(temperature.isNull()) & F.bool_or(temperature.isNotNull())).alias("loss_at_risk"),
+    return (
+        lookup(copies, materialize(disputed.select(*key)), key, "semi")
+        .groupBy(*KEY)
+        .agg(
+            F.count("*").alias("copy_count"),
+            F.count_distinct(variant).alias("variant_count"),
+            F.count_distinct("ingested_at").alias("run_count"),
+            F.min(temperature).alias("min_temp"),
+            F.max(temperature).alias("max_temp"),
+            varies(is_hot().eqNullSafe(True)).alias("spike_at_risk"),
+            varies(temperature.isNull()).alias("loss_at_risk"),
+        )
     )
-    return keys.where(F.col("variant_count") > 1)

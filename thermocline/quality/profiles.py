@@ -1,5 +1,7 @@
 """Descriptions of the raw feed: its columns, its senders and its delays."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +60,15 @@ def lateness(bronze: DataFrame, late_after: int = 6 * HOUR) -> DataFrame:
         .agg(F.min("ingested_at").alias("arrived_at"))
         .withColumn("ingest_day", utc_day("arrived_at"))
     )
-    lags, lag = histogram(arrivals, ["ingest_day"], elapsed("timestamp", "arrived_at")), F.col("value")
+    lags = histogram(arrivals, ["ingest_day"], elapsed("timestamp", "arrived_at"))
+    lag = F.col("value")
     counts = lags.groupBy("ingest_day").agg(
         F.sum("weight").alias("reading_count"),
         _total("weight", lag < 0).alias("future_count"),
         _total("weight", lag > late_after).alias("late_count"),
     )
-    ranked = histogram_percentiles(lags.where(lag >= 0), ["ingest_day"], _LAG_PERCENTS, nearest=True)
+    delays = lags.where(lag >= 0)
+    ranked = histogram_percentiles(delays, ["ingest_day"], _LAG_PERCENTS, nearest=True)
     seconds = ((F.col(name) / SECOND).alias(name) for name in _LAG_PERCENTS)
     return counts.join(ranked.select("ingest_day", *seconds), "ingest_day", "left")
 
@@ -82,7 +86,8 @@ def audit_senders(bronze: DataFrame, machines: DataFrame) -> DataFrame:
         .when(F.col("is_registered"), "reporting")
         .otherwise("unregistered")
     )
-    bare_id = F.lower(F.regexp_replace("machine_id", "[^A-Za-z0-9]", ""))
+    letters_and_digits = F.regexp_replace("machine_id", "[^A-Za-z0-9]", "")
+    bare_id = F.translate(letters_and_digits, ascii_uppercase, ascii_lowercase)
     spellings = (
         machines.where(bare_id != "")
         .groupBy(bare_id.alias("bare_id"))

@@ -36,7 +36,8 @@ def completeness(silver: DataFrame, machines: DataFrame, first: date, last: date
         )
     )
 
-    expected = machines.select("machine_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    period = F.sequence(F.lit(first), F.lit(last))
+    expected = machines.select("machine_id", F.explode(period).alias("day"))
     filled = F.length(F.replace("bits", F.lit("0")))
     empty_runs = F.transform(F.split("bits", "1+"), lambda run: F.length(run))
     return (

@@ -59,7 +59,8 @@ WITH lines AS (
         line_no = min(line_no) FILTER (NOT blank) OVER (PARTITION BY file_name) AS header,
         NOT blank AND NOT header AS data,
         len(string_split(array_to_string(
-            list_filter(string_split(line_text, '"'), lambda part, i: i % 2 = 1), ''), ',')) AS fields
+            list_filter(string_split(line_text, '"'), lambda part, i: i % 2 = 1), ''), ','
+        )) AS fields
     FROM raw_lines)
 SELECT file_name, count(*) FILTER (header AND expected) = 1 AS header_ok,
     count(*) FILTER (blank) AS blank_lines, count(*) FILTER (data) AS data_lines,
@@ -108,13 +109,14 @@ ids AS (
 SELECT *, (
     SELECT min(m.machine_id) FROM machines m
     WHERE finding = 'unregistered' AND upper(regexp_replace(m.machine_id, '[^A-Za-z0-9]', '', 'g'))
-        = nullif(upper(regexp_replace(ids.machine_id, '[^A-Za-z0-9]', '', 'g')), '')) AS suggested_id
+        = nullif(upper(regexp_replace(ids.machine_id, '[^A-Za-z0-9]', '', 'g')), '')
+) AS suggested_id
 FROM ids"""
 
 FILLED_SLOTS = """
 WITH slots AS (
-    SELECT machine_id, timestamp::DATE AS day, hour(timestamp) * 12 + minute(timestamp) // 5 AS slot,
-        count(*) AS n
+    SELECT machine_id, timestamp::DATE AS day,
+        hour(timestamp) * 12 + minute(timestamp) // 5 AS slot, count(*) AS n
     FROM silver_readings GROUP BY ALL),
 days AS (
     SELECT machine_id, day, sum(n) AS n, count(*) AS filled,

@@ -11,9 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermocline.functions.times import utc_hour
 from thermocline.operators.rows import require
+from thermocline.operators.skew import fits_broadcast
 from thermocline.plans.silver import parse_identified
-from thermocline.schema import KEY
+from thermocline.schema import GOLD_KEY, KEY
+from thermocline.session import materialize
 
 # With these, about one absent key in 500 is wrongly reported as present.
 _KEYS_PER_WORD = 3
@@ -44,14 +47,21 @@ class BloomTable:
 
 
 def screen_delivery(raw: DataFrame, bronze: DataFrame) -> DataFrame:
-    """A delivery's keys, with their number of copies and whether bronze may already hold them."""
-    history = BloomTable.of(_keys(bronze), KEY, capacity=bronze.count())
-    delivered = _keys(raw).groupBy(*KEY).agg(F.count("*").alias("copy_count"))
-    return history.test(delivered, "maybe_seen")
+    """A delivery's keys, with their number of copies and whether bronze may already hold them.
+
+    If the machine-hours that the delivery touches can be broadcast, only they enter the filter.
+    """
+    delivered = materialize(_keys(raw).groupBy(*KEY, "hour").agg(F.count("*").alias("copy_count")))
+    touched, history = delivered.select(*GOLD_KEY).distinct(), _keys(bronze)
+    if fits_broadcast(touched):
+        history = history.join(F.broadcast(touched), list(GOLD_KEY), "semi")
+    seen = BloomTable.of(history, KEY, capacity=bronze.count())
+    return seen.test(delivered.drop("hour"), "maybe_seen")
 
 
 def _keys(text_rows: DataFrame) -> DataFrame:
-    return require(parse_identified(text_rows.where(F.col("machine_id") != "")), "timestamp")
+    named = parse_identified(text_rows.where(F.col("machine_id") != ""))
+    return require(named, "timestamp").withColumn("hour", utc_hour())
 
 
 def _word(keys: Sequence[str], word_count: int) -> Column:

@@ -10,7 +10,8 @@ WHERE isfinite(value) GROUP BY measure, ROLLUP (day)"""
 
 DISTINCT_KEYS = f"""
 WITH copies AS (
-    SELECT ingested_at::DATE AS ingest_day, (machine_id, timestamp) AS key FROM ({IDENTIFIED_BRONZE}))
+    SELECT ingested_at::DATE AS ingest_day, (machine_id, timestamp) AS key
+    FROM ({IDENTIFIED_BRONZE}))
 SELECT ingest_day, count(*) AS row_count, count(DISTINCT key) AS day_keys,
     (SELECT count(DISTINCT key) FROM copies c WHERE c.ingest_day <= copies.ingest_day) AS total_keys
 FROM copies GROUP BY ingest_day"""

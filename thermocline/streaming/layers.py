@@ -26,7 +26,7 @@ class SilverStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         silver, copies = self.lake.silver, stamp(parse_identified(batch), "processed_at")
-        withdrawn = copies.where(F.col("temperature_celsius").isNull())
+        withdrawn = survivors(copies.where(F.col("temperature_celsius").isNull()))
         self.append_once(self.withdrawals, self.withdrawals.arrange(withdrawn), batch_id)
 
         silver.create(copies.schema)

@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline.functions.readings import finite, is_error
-from thermocline.functions.times import HOUR, MAX_SILENCE, MINUTE, elapsed, truncate, utc_day, utc_hour
+from thermocline.functions.times import (
+    HOUR,
+    MAX_SILENCE,
+    MINUTE,
+    elapsed,
+    truncate,
+    utc_day,
+    utc_hour,
+)
 from thermocline.operators.folds import Folds, Highest, Lowest, Total, fold_pieces, fold_rows
 from thermocline.operators.rows import require
 from thermocline.plans.gold import MEANS, METRICS, flag_overheating
@@ -62,7 +70,11 @@ class SlidingMetrics(_FoldedByDay):
         self.length, self.slide = length, slide
         self.partials = lake.table("sliding_panes", day_of="pane")
         temperature = finite("temperature_celsius")
-        self.folds = _counts() | _mean_parts("avg_temp", temperature) | {"max_temp": Highest(temperature)}
+        self.folds = {
+            **_counts(),
+            **_mean_parts("avg_temp", temperature),
+            "max_temp": Highest(temperature),
+        }
 
     def summarise(self, readings: DataFrame) -> DataFrame:
         pane = truncate("timestamp", self.slide).alias("pane")

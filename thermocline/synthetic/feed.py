@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.functions.draws import normal, weighted_choice
@@ -42,22 +42,24 @@ def grid(spark: SparkSession, machines: int, readings_each: int) -> DataFrame:
     if machines < 0 or readings_each < 0:
         raise ValueError("The numbers of machines and of readings cannot be negative")
     row_no = F.col("id")
-    machine_no = F.call_function("div", row_no, F.lit(readings_each)) + 1
+    digits = (F.call_function("div", row_no, F.lit(readings_each)) + 1).cast("string")
+    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(3)), "0")
     return spark.range(machines * readings_each).select(
         row_no.alias("row_no"),
-        F.format_string("MACHINE_%03d", machine_no).alias("machine_id"),
+        F.concat(F.lit("MACHINE_"), padded).alias("machine_id"),
         shift(F.lit(FIRST_READING), row_no % readings_each * SLOT).alias("timestamp"),
     )
 
 
 def draw_measures(rows: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Give every row independent, normally distributed measures."""
-    return rows.withColumns(
-        {
-            name: F.bround(normal(spread.mean, spread.deviation, name, *keys), spread.decimals)
-            for name, spread in SPREADS.items()
-        }
-    )
+
+    def draw(name: str, spread: Spread) -> Column:
+        # Several times faster than ``round``, which goes through decimal text.
+        scale = 10**spread.decimals
+        return F.rint(normal(spread.mean, spread.deviation, name, *keys) * scale) / scale
+
+    return rows.withColumns({name: draw(name, spread) for name, spread in SPREADS.items()})
 
 
 def draw_status(rows: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
