@@ -103,6 +103,7 @@ def _silver(rng: random.Random) -> list[tuple]:
         *_series(rng, "😀", datetime(2026, 3, 8, 1, tzinfo=UTC), minutes, 40),
         *_series(rng, "￮", datetime(2026, 3, 29, 22, tzinfo=UTC), minutes, 40),
         ("A", datetime(2036, 3, 28, tzinfo=UTC), 200.0, 1.0, 5.0, "ERROR"),
+        ("CELL-0", _START + timedelta(hours=20), 1e30, 2.0, 5.0, "OK"),
         ("ONE", _START, NAN, None, None, None),
         *((machine, None, 160.0, None, 5.0, "ERROR") for machine in ("A", "RIG", "TIMELESS")),
         *(("FLAT", _START + n * minutes[0], 70.1, 2.2, 5.3, "OK") for n in range(320)),
@@ -183,6 +184,7 @@ def _lines(rng: random.Random) -> list[tuple]:
     }
     contents = {name: header + rng.choices(kinds, k=40) for name, header in headers.items()}
     contents |= {"header only.csv": [HEADER], "blank.csv": ["", " "]}
+    contents |= {"no line breaks.csv": [HEADER, row * 5000]}
     lines = [
         (name, 3 * number - 5, text)
         for name, texts in contents.items()

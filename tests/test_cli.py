@@ -9,7 +9,7 @@ from thermocline.cli import main
 @pytest.fixture
 def run(spark, lake, capsys):
     def command(name: str, *options: object) -> str:
-        place = [] if name == "generate" else ["--lake", lake.location]
+        place = [] if name in ("generate", "query") else ["--lake", lake.location]
         main([name, *place, *map(str, options)], spark)
         return capsys.readouterr().out
 
@@ -40,6 +40,13 @@ def test_commands_build_and_maintain_a_lake(run, tmp_path):
     assert "edition-000001" in run("export", "--to", tmp_path / "export")
 
 
+def test_a_ready_made_query_writes_its_result(run, sample_dir, tmp_path):
+    places = ["--data", sample_dir, "--to", tmp_path / "profile"]
+    assert run("query", "quality.bronze_column_profile", *places).startswith("wrote ")
+    with pytest.raises(SystemExit):
+        run("query", "quality.unheard_of", *places)
+
+
 def test_a_blank_location_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["clean", "--lake", "  "])

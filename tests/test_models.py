@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from thermocline.functions.readings import has_sane_clock, is_error
 from thermocline.functions.times import SLOT, truncate
-from thermocline.models import health, lifetime, modes, next_hour, queries
+from thermocline.models import error_risk, forecast, health, lifetime, modes, queries
 from thermocline.models.linear import LinearModel
+from thermocline.models.store import load_model, save_model
 from thermocline.schema import KEY, MEASURES
 from thermocline.session import small_frame
 from thermocline.sources.datasets import load
@@ -132,8 +133,8 @@ def test_modes_are_settled_ordered_and_better_than_thirds(spark, lake, sample_di
     assert (distances.argmin(axis=1) == own).mean() >= 0.99
     assert (frame.distance**2).sum() <= sum(len(part) * part.var(axis=0).sum() for part in thirds)
 
-    modes.learn_modes(hours.repartition(3)).save(lake.table("modes"))
-    assert_same_rows(modes.Modes.load(lake.table("modes")).label(hours), labels)
+    save_model(lake, "modes", modes.learn_modes(hours.repartition(3)))
+    assert_same_rows(load_model(lake, "modes", modes.Modes).label(hours), labels)
 
 
 @pytest.mark.parametrize(
@@ -177,32 +178,33 @@ def area_under_roc(scores, labels):
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_error_risk_beats_any_constant_on_held_out_hours(spark, lake, medium_dir):
-    silver = load(spark, medium_dir, "silver_readings")
-    model, scored = next_hour.error_risk(silver, queries.TRAIN_UNTIL)
-    frame, quality = scored.toArrow().to_pandas(), next_hour.risk_quality(scored)
+def test_error_risk_beats_any_constant_on_held_out_hours(spark, medium_dir):
+    scored = queries.error_risk_model(spark, medium_dir)
+    frame, quality = scored.toArrow().to_pandas(), error_risk.assess(scored)
     assert abs(quality.area_under_roc - area_under_roc(frame.risk, frame.label)) <= 1e-3
     assert quality.squared_error == pytest.approx(((frame.risk - frame.label) ** 2).mean())
     assert quality.area_under_roc > 0.7 and quality.squared_error < frame.label.var(ddof=0)
 
-    model.save(lake.table("risk"))
-    assert LinearModel.load(lake.table("risk")) == model
+
+def test_the_newest_stored_model_is_loaded(lake):
+    with pytest.raises(FileNotFoundError):
+        load_model(lake, "risk", LinearModel)
+    for model in (LinearModel(0.0), LinearModel(0.1, {"vibration": 1 / 3}, scale=2.0)):
+        save_model(lake, "risk", model, error_risk.Quality(10, 0.7, 0.2))
+        assert load_model(lake, "risk", LinearModel) == model
 
 
 def test_the_forecast_beats_repeating_the_previous_hour(spark, medium_dir):
-    quality = next_hour.forecast_quality(queries.hourly_temperature_forecast(spark, medium_dir))
+    quality = forecast.assess(queries.hourly_temperature_forecast(spark, medium_dir))
     assert quality.root_mean_squared_error < 0.85 * quality.error_of_previous_hour
 
 
 @pytest.mark.parametrize(
-    ("learn", "prediction", "lead"),
-    [
-        (next_hour.error_risk, "risk", HOUR),
-        (next_hour.temperature_forecast, "forecast_temp", timedelta(0)),
-    ],
+    ("method", "prediction", "lead"),
+    [(error_risk, "risk", HOUR), (forecast, "forecast_temp", timedelta(0))],
     ids=["risk", "forecast"],
 )
-def test_predictions_do_not_see_the_future(spark, sample_dir, learn, prediction, lead):
+def test_predictions_do_not_see_the_future(spark, sample_dir, method, prediction, lead):
     silver, moment = load(spark, sample_dir, "silver_readings"), queries.TRAIN_UNTIL + 5 * HOUR
     is_past = F.col("timestamp") < moment
     changes = {"temperature_celsius": 160.0, "vibration_ms2": 9.0, "status": "ERROR"}
@@ -210,10 +212,10 @@ def test_predictions_do_not_see_the_future(spark, sample_dir, learn, prediction,
         {name: F.when(is_past, F.col(name)).otherwise(value) for name, value in changes.items()}
     )
     original, changed = (
-        learn(rows, queries.TRAIN_UNTIL)[1]
+        method.predict(hours, method.learn(hours, queries.TRAIN_UNTIL))
         .where(F.col("hour") <= moment - lead)
         .select("machine_id", "hour", prediction)
-        for rows in (silver, altered)
+        for hours in map(method.examples, (silver, altered))
     )
     assert not original.isEmpty()
     assert_same_rows(changed, original)
@@ -242,8 +244,8 @@ def test_health_states_cover_every_timed_reading(spark, data_dir):
 def test_worse_health_goes_with_more_errors_although_it_never_saw_them(spark, lake, medium_dir):
     silver = load(spark, medium_dir, "silver_readings")
     days = health.machine_days(silver)
-    health.learn_health(days).save(lake.table("health"))
-    labels = health.label_slots(days, health.HealthModel.load(lake.table("health")))
+    save_model(lake, "health", health.learn_health(days))
+    labels = health.label_slots(days, load_model(lake, "health", health.HealthModel))
 
     slots = silver.withColumn("slot_start", truncate("timestamp", SLOT))
     labelled = slots.join(labels, ["machine_id", "slot_start"])

@@ -10,6 +10,8 @@ from thermocline.operators.skew import lookup
 from thermocline.plans.gold import hourly_metrics, summarise_hours
 from thermocline.schema import MEASURES, OVERHEAT_LIMIT
 
+_GARBAGE_DEGREES = 1e6
+
 
 def rollup(silver: DataFrame) -> DataFrame:
     """Figures by day, by week and overall, per machine and for the fleet (null ``machine_id``).
@@ -114,14 +116,21 @@ def against_peers(silver: DataFrame, machines: DataFrame) -> DataFrame:
     """Each machine's hourly temperature against the other machines of its model in that hour.
 
     The peers' mean is the model's total less the machine's own share, so no pairs are formed.
+    Garbage values are totalled apart, as subtracting one would wipe out the digits of the rest.
     """
     usable = require(silver, "timestamp").where(is_finite("temperature_celsius"))
     models = require(machines, "model").select("machine_id", "model")
     hours = require(summarise_hours(usable, ("avg_temp",)), "hour").join(models, "machine_id")
+
+    ordinary = F.when(F.abs("avg_temp") < _GARBAGE_DEGREES, F.col("avg_temp")).otherwise(0.0)
+    garbage = F.col("avg_temp") - ordinary
     totals = hours.groupBy("model", "hour").agg(
-        F.sum("avg_temp").alias("total"), (F.count("*") - 1).alias("peer_count")
+        F.sum(ordinary).alias("ordinary"),
+        F.sum(garbage).alias("garbage"),
+        (F.count("*") - 1).alias("peer_count"),
     )
-    peer_avg = F.try_divide(F.col("total") - F.col("avg_temp"), "peer_count")
+    peer_total = (F.col("ordinary") - ordinary) + (F.col("garbage") - garbage)
+    peer_avg = F.try_divide(peer_total, "peer_count")
     return hours.join(totals, ["model", "hour"]).select(
         "machine_id",
         "hour",

@@ -13,7 +13,7 @@ from thermocline.schema import KEY, MEASURES
 
 _MACHINE = ["machine_id"]
 
-# Smoothing weights are kept relative to the start of a block this many half-lives long, so that
+# Smoothing weights are kept relative to the end of a block this many half-lives long, so that
 # they cannot overflow. After the second number of blocks a weight is below the least double.
 _HALF_LIVES_PER_BLOCK = 48
 _REMEMBERED_BLOCKS = 23
@@ -130,7 +130,7 @@ def smooth(silver: DataFrame, half_life: int = 30 * MINUTE) -> DataFrame:
     the faded totals of the blocks before it.
     """
     width, at = _HALF_LIVES_PER_BLOCK * half_life, F.col("micros")
-    weight = F.pow(2.0, F.pmod(at, F.lit(width)) / half_life)
+    weight = F.pow(0.5, (width - F.pmod(at, F.lit(width))) / half_life)
     readings = _temperatures(silver).withColumns(
         {
             "block": (round_down(at, width) / width).cast("long"),

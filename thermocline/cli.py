@@ -4,8 +4,9 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from thermocline.plans import bronze, export, gold, incremental, maintenance, silver
 from thermocline.plans.refresh import refresh
@@ -35,6 +36,12 @@ def _generate(spark: SparkSession, options: Options) -> str:
     return f"generated {write_csv(rows, options.to)} rows"
 
 
+def _query(spark: SparkSession, options: Options) -> str:
+    """Run a ready-made query on a dataset folder and write its result as Parquet."""
+    options.name(spark, options.data).write.parquet(options.to)
+    return f"wrote {spark.read.parquet(options.to).count()} rows"
+
+
 def _refresh(lake: Lake, options: Options) -> str:
     """Take a CSV delivery through bronze, silver and gold."""
     steps = refresh(
@@ -122,6 +129,14 @@ def _location(text: str) -> str:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _ready_made(text: str) -> Callable[[SparkSession, str], DataFrame]:
+    area, _, name = text.partition(".")
+    try:
+        return getattr(import_module(f"{__package__}.{area}.queries"), name)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"There is no query named {text}") from error
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -144,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--readings", type=int, default=500, help="per machine")
     generate.add_argument("--seed", type=int, default=0)
 
+    query = command(_query, "--data", "--to")
+    query.add_argument("name", type=_ready_made, help="such as analytics.reporting_gaps")
+
     for run in (_refresh, _ingest):
         load = command(run, "--lake", "--delivery")
         load.add_argument("--run-id", help="repeat it to resume a run instead of loading twice")

@@ -1,11 +1,13 @@
 """What is known about a machine at the end of each hour, for models that look ahead."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thermocline.functions.readings import finite, has_status, is_error, is_hot
 from thermocline.functions.statistics import clamp
-from thermocline.functions.times import HOUR, elapsed, utc_hour
+from thermocline.functions.times import HOUR, elapsed, shift, utc_hour
 from thermocline.operators.rows import timed
 from thermocline.schema import MEASURES
 
@@ -72,6 +74,11 @@ def in_next_hour(value: Column | str) -> Column:
     return F.when(is_adjacent, F.lead(value).over(by_hour()))
 
 
+def known_by(cutoff: datetime) -> Column:
+    """The hour and the next one, which supplies its label, both end by the cutoff."""
+    return shift("hour", 2 * HOUR) <= cutoff
+
+
 def symptom_terms(kind: str) -> dict[str, Column]:
     """How far the hour's "mean" or "last" values are from the usual levels; 0 where unknown.
 

@@ -9,7 +9,7 @@ which have 288 five-minute slots at most, and Spark adds up their expected count
 """
 
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -21,8 +21,7 @@ from thermocline.functions.times import DAY, MINUTE, SLOT, round_down
 from thermocline.models.features import CALM_DEGREES, believed
 from thermocline.operators.rows import timed
 from thermocline.schema import MEASURES
-from thermocline.session import materialize, small_frame
-from thermocline.sources.table import Table
+from thermocline.session import materialize
 
 STATES = ("healthy", "degrading", "faulty")
 SYMPTOMS = ("temperature_celsius", "vibration_ms2")
@@ -44,11 +43,8 @@ _PRIOR_SLOTS = 10.0
 
 _DAYS_PER_CHUNK = 1024
 
-_STORED_AS = """start array<double>, moves array<array<double>>, means array<array<double>>,
-    variances array<array<double>>, per_load array<double>, load_variance double"""
 
-
-@dataclass(frozen=True, eq=False)
+@dataclass(eq=False)
 class HealthModel:
     """The chances to start in and move between states, their normal symptoms, and load's effect."""
 
@@ -59,13 +55,9 @@ class HealthModel:
     per_load: np.ndarray
     load_variance: np.ndarray
 
-    @classmethod
-    def load(cls, table: Table) -> "HealthModel":
-        return cls(*map(np.array, table.read().first()))
-
-    def save(self, table: Table) -> None:
-        row = tuple(part.tolist() for part in astuple(self))
-        table.overwrite(small_frame(table.spark, [row], _STORED_AS))
+    def __post_init__(self) -> None:
+        for name, value in vars(self).items():
+            setattr(self, name, np.asarray(value, dtype=float))
 
 
 def machine_days(silver: DataFrame) -> DataFrame:
@@ -183,12 +175,12 @@ def _initial_guess(days: DataFrame) -> HealthModel:
     slopes = (F.zeroifnull(F.regr_slope(name, LOAD)) for name in SYMPTOMS)
     per_load, load_variance = calm.agg(F.array(*slopes), F.zeroifnull(F.var_pop(LOAD))).first()
     return HealthModel(
-        start=np.array([0.9, 0.08, 0.02]),
-        moves=np.array([[0.98, 0.015, 0.005], [0.05, 0.9, 0.05], [0.05, 0.05, 0.9]]),
-        means=np.array([[0.0, 0.0], [0.0, 1.0], [80.0, 3.0]]),
-        variances=np.array([[5.0, 0.3], [5.0, 0.5], [30.0, 1.2]]) ** 2,
-        per_load=np.array(per_load),
-        load_variance=np.array(load_variance),
+        start=[0.9, 0.08, 0.02],
+        moves=[[0.98, 0.015, 0.005], [0.05, 0.9, 0.05], [0.05, 0.05, 0.9]],
+        means=[[0.0, 0.0], [0.0, 1.0], [80.0, 3.0]],
+        variances=np.square([[5.0, 0.3], [5.0, 0.5], [30.0, 1.2]]),
+        per_load=per_load,
+        load_variance=load_variance,
     )
 
 

@@ -1,4 +1,4 @@
-"""Linear predictors that MLlib fits, a table stores, and a plain column expression applies."""
+"""Linear predictors that MLlib fits and a plain column expression applies."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -8,8 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermocline.session import small_frame
-from thermocline.sources.table import Table
+# Just enough shrinkage to keep constant or redundant terms solvable.
+RIDGE = 1e-3
 
 Terms = Mapping[str, Column]
 
@@ -30,15 +30,6 @@ class LinearModel:
         weights = dict(zip(terms, map(float, fitted.coefficients.toArray()), strict=True))
         return cls(fitted.intercept, weights, getattr(fitted, "scale", None))
 
-    @classmethod
-    def load(cls, table: Table) -> "LinearModel":
-        return cls(*table.read().first())
-
-    def save(self, table: Table) -> None:
-        row = (self.intercept, self.weights, self.scale)
-        ddl = "intercept double, weights map<string, double>, scale double"
-        table.overwrite(small_frame(table.spark, [row], ddl))
-
     def predict(self, terms: Terms) -> Column:
         products = (terms[name] * weight for name, weight in self.weights.items())
         return sum(products, F.lit(self.intercept))

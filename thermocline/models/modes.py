@@ -18,8 +18,7 @@ from thermocline.functions.statistics import clamp, varies
 from thermocline.functions.times import utc_hour
 from thermocline.operators.rows import require
 from thermocline.schema import GOLD_KEY, MEASURES
-from thermocline.session import materialize, small_frame
-from thermocline.sources.table import Table
+from thermocline.session import materialize
 
 # Learning ends when a further step would move at most this share of the points.
 _SETTLED_SHARE = 0.005
@@ -28,7 +27,7 @@ _MAX_STEPS = 300
 # A squared distance below this is the rounding error of a mean.
 _SAME_POINT = 1e-20
 
-Point = tuple[float, ...]
+Point = list[float]
 
 
 @dataclass(frozen=True)
@@ -41,21 +40,8 @@ class Modes:
 
     means: Point
     scales: Point
-    anchors: tuple[Point, ...] = ()
-    centres: tuple[Point, ...] = ()
-
-    @classmethod
-    def load(cls, table: Table) -> "Modes":
-        rows = sorted(table.read().collect())
-        means, scales = (rows[0].means, rows[0].scales) if rows else ((), ())
-        anchors = tuple(tuple(row.anchor) for row in rows)
-        return cls(tuple(means), tuple(scales), anchors, tuple(tuple(row.centre) for row in rows))
-
-    def save(self, table: Table) -> None:
-        points = enumerate(zip(self.anchors, self.centres, strict=True), start=1)
-        rows = [(mode_id, *pair, self.means, self.scales) for mode_id, pair in points]
-        vectors = (f"{name} array<double>" for name in ("anchor", "centre", "means", "scales"))
-        table.overwrite(small_frame(table.spark, rows, ", ".join(["mode_id int", *vectors])))
+    anchors: Sequence[Point] = ()
+    centres: Sequence[Point] = ()
 
     def standardise(self, hours: DataFrame) -> DataFrame:
         scaling = zip(MEASURES, self.means, self.scales)
@@ -83,16 +69,14 @@ def learn_modes(hours: DataFrame, count: int = 3) -> Modes:
         F.array(*(F.zeroifnull(F.avg(name)) for name in MEASURES)),
         F.array(*map(F.zeroifnull, inverse_spreads)),
     ).first()
-    modes = Modes(tuple(means), tuple(scales))
+    modes = Modes(means, scales)
     points = modes.standardise(hours).select(*MEASURES).persist()
     try:
         anchors, centres = _settle(points, count)
     finally:
         points.unpersist()
     order = sorted(range(len(centres)), key=centres.__getitem__)
-    return replace(
-        modes, anchors=tuple(anchors[i] for i in order), centres=tuple(centres[i] for i in order)
-    )
+    return replace(modes, anchors=[anchors[i] for i in order], centres=[centres[i] for i in order])
 
 
 def _settle(points: DataFrame, count: int) -> tuple[list[Point], list[Point]]:
@@ -120,7 +104,7 @@ def _step(points: DataFrame, mode: Column, earlier_mode: Column) -> tuple[list[P
         .collect()
     )
     moved_share = sum(group.moved for group in groups) / max(sum(group.size for group in groups), 1)
-    return [tuple(group.centre) for group in sorted(groups)], moved_share
+    return [group.centre for group in sorted(groups)], moved_share
 
 
 def _temperature_band(points: DataFrame, count: int) -> Column:
@@ -138,7 +122,7 @@ def _fill_up(points: DataFrame, centres: list[Point], count: int) -> list[Point]
         ((distance, *farthest),) = points.agg(F.max(F.array(squares, *MEASURES))).first()
         if distance < _SAME_POINT:
             break
-        centres = [*centres, tuple(farthest)]
+        centres = [*centres, farthest]
     return centres
 
 

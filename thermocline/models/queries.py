@@ -1,25 +1,25 @@
 """The models trained and applied on a dataset folder. Fleet models are stored in a scratch lake."""
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermocline.functions.readings import has_sane_clock
 from thermocline.models import (
     baselines,
     change_points,
+    error_risk,
+    forecast,
     health,
     lifetime,
     modes,
-    next_hour,
     per_machine,
 )
+from thermocline.models.store import save_model
+from thermocline.operators.rows import require
 from thermocline.sources.datasets import load
 from thermocline.sources.lake import Lake
-from thermocline.sources.table import Table
-
-log = logging.getLogger(__name__)
 
 TRAIN_UNTIL = datetime(2026, 3, 30, tzinfo=UTC)
 
@@ -55,7 +55,7 @@ def operating_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every machine-hour labelled with one of three learned operating modes."""
     hours = modes.hourly_points(load(spark, data_dir, "silver_readings"))
     model = modes.learn_modes(hours)
-    model.save(_model_table(spark, "operating_modes"))
+    save_model(Lake.scratch(spark), "operating_modes", model)
     return model.label(hours)
 
 
@@ -63,28 +63,29 @@ def error_risk_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """For the hours from the cutoff, the predicted chance of an error in the next hour."""
-    model, scored = next_hour.error_risk(load(spark, data_dir, "silver_readings"), cutoff)
-    model.save(_model_table(spark, "error_risk"))
-    log.info("Error risk on held-out hours: %s", next_hour.risk_quality(scored))
-    return scored
+    hours = error_risk.examples(load(spark, data_dir, "silver_readings"))
+    model = error_risk.learn(hours, cutoff)
+    held_out = require(error_risk.predict(hours, model), "label").where(F.col("hour") >= cutoff)
+    save_model(Lake.scratch(spark), "error_risk", model, error_risk.assess(held_out))
+    return held_out
 
 
 def hourly_temperature_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """For the hours from the cutoff, the mean temperature as forecast an hour earlier."""
-    silver = load(spark, data_dir, "silver_readings")
-    model, forecasts = next_hour.temperature_forecast(silver, cutoff)
-    model.save(_model_table(spark, "temperature_forecast"))
-    log.info("Forecast on held-out hours: %s", next_hour.forecast_quality(forecasts))
-    return forecasts
+    hours = forecast.examples(load(spark, data_dir, "silver_readings"))
+    model = forecast.learn(hours, cutoff)
+    held_out = require(forecast.predict(hours, model), "actual_temp").where(F.col("hour") >= cutoff)
+    save_model(Lake.scratch(spark), "temperature_forecast", model, forecast.assess(held_out))
+    return held_out
 
 
 def hidden_health_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five-minute slot of every machine labelled healthy, degrading or faulty."""
     days = health.machine_days(load(spark, data_dir, "silver_readings"))
     model = health.learn_health(days)
-    model.save(_model_table(spark, "health_states"))
+    save_model(Lake.scratch(spark), "health_states", model)
     return health.label_slots(days, model)
 
 
@@ -94,11 +95,5 @@ def remaining_useful_life(spark: SparkSession, data_dir: str) -> DataFrame:
     histories = lifetime.life_histories(readings, load(spark, data_dir, "machines"))
     model = lifetime.learn_lifetime(histories)
     if model is not None:
-        model.save(_model_table(spark, "lifetime"))
+        save_model(Lake.scratch(spark), "lifetime", model)
     return lifetime.remaining_life(histories, model)
-
-
-def _model_table(spark: SparkSession, name: str) -> Table:
-    table = Lake.scratch(spark).table(f"models/{name}")
-    log.info("Storing the model at %s", table.location)
-    return table

@@ -1,6 +1,5 @@
 """Take a delivery through all three layers, and resume a run that stopped on the way."""
 
-import json
 import logging
 import uuid
 from collections.abc import Callable
@@ -10,6 +9,7 @@ from thermocline.plans.bronze import DEFAULT_SOURCE, ingest, next_ingest_time
 from thermocline.plans.gold import rebuild_gold
 from thermocline.plans.silver import rebuild_silver
 from thermocline.sources import files
+from thermocline.sources.journal import Journal
 from thermocline.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -46,23 +46,31 @@ def refresh(
         at = next_ingest_time(lake)
         return ingest(lake, delivery, source=source, at=at, multiline=multiline, delivery_id=run_id)
 
-    jobs: dict[str, Callable[[], int]] = {
+    jobs = {
         "bronze": ingest_once,
         "silver": lambda: rebuild_silver(lake),
         "gold": lambda: rebuild_gold(lake),
     }
-    steps = recorded_steps(lake, run_id)
-    done = {step.layer for step in steps if step.outcome == "succeeded"}
-    attempt = steps[-1].attempt + 1 if steps else 1
+    return _attempt(jobs, _journal(lake, run_id))
+
+
+def recorded_steps(lake: Lake, run_id: str) -> list[Step]:
+    """The outcomes of every attempt at a run, oldest first."""
+    return [Step(**entry) for entry in _journal(lake, run_id).entries()]
+
+
+def _attempt(jobs: dict[str, Callable[[], int]], journal: Journal) -> list[Step]:
+    earlier = [Step(**entry) for entry in journal.entries()]
+    done = {step.layer for step in earlier if step.outcome == "succeeded"}
+    attempt = earlier[-1].attempt + 1 if earlier else 1
+    steps = []
 
     def record(layer: str, outcome: str, rows_written: int | None = None) -> None:
         steps.append(Step(attempt, layer, outcome, rows_written))
-        text = json.dumps(steps[-1]._asdict())
-        files.publish_text(lake.spark, _run_folder(lake, run_id), f"{len(steps):06d}.json", text)
-        log.info("Refresh %s: %s", run_id, text)
+        journal.add(steps[-1]._asdict())
+        log.info("%s, recorded in %s", steps[-1], journal.folder)
 
-    for layer in list(jobs):
-        job = jobs.pop(layer)
+    for layer, job in jobs.items():
         if layer in done:
             record(layer, "skipped")
             continue
@@ -70,19 +78,12 @@ def refresh(
             rows_written = job()
         except Exception:
             record(layer, "failed")
-            for later in jobs:
+            for later in list(jobs)[len(steps) :]:
                 record(later, "not_run")
             raise
         record(layer, "succeeded", rows_written)
-    return [step for step in steps if step.attempt == attempt]
-
-
-def recorded_steps(lake: Lake, run_id: str) -> list[Step]:
-    """The outcomes of every attempt at a run, oldest first."""
-    folder = _run_folder(lake, run_id)
-    names = files.children(lake.spark, folder)
-    return [Step(**json.loads(files.read_text(lake.spark, f"{folder}/{name}"))) for name in names]
+    return steps
 
 
-def _run_folder(lake: Lake, run_id: str) -> str:
-    return lake.folder(f"runs/{files.safe_name(run_id)}")
+def _journal(lake: Lake, run_id: str) -> Journal:
+    return Journal(lake.spark, lake.folder(f"runs/{files.safe_name(run_id)}"))

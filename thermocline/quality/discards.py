@@ -16,6 +16,8 @@ from thermocline.session import materialize
 from thermocline.sources.lake import Lake
 from thermocline.sources.table import Table
 
+_HEATS = 16_384
+
 # Stands for a null instant in a join, where null would match nothing.
 _NO_TIME = -(2**63)
 
@@ -30,17 +32,16 @@ class RowsUnaccounted(RuntimeError):
 
 
 def discarded(bronze: DataFrame) -> DataFrame:
-    """The rows that cleaning drops, in their original text, with the ``reason``.
+    """The rows of a stored table that cleaning drops, in their original text, with the ``reason``.
 
     Losers are the output here, so they cannot be aggregated away. Copies compete in heats instead,
-    one per input partition, and only the winners of the heats meet in a key's final. No task
-    therefore holds all copies of a key.
+    drawn by their place in the file, and only the winners of the heats meet in a key's final. No
+    task therefore holds all copies of a key, even if they are identical.
     """
     typed = parsed_columns()
     rank = F.struct(*(typed.get(name, F.col(name)) for name in PRECEDENCE))
-    rows = bronze.withColumns(
-        {"_instant": typed["timestamp"], "_rank": rank, "_heat": F.spark_partition_id()}
-    )
+    drawn = F.col("_metadata.row_index") % _HEATS
+    rows = bronze.withColumns({"_instant": typed["timestamp"], "_rank": rank, "_heat": drawn})
     best_first = [F.desc(name) for name in ("_rank", "timestamp", *MEASURES)]
     heat = Window.partitionBy("machine_id", "_instant", "_heat").orderBy(*best_first)
     wins = F.row_number().over(heat) == 1

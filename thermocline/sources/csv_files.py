@@ -13,6 +13,10 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Even a permissive read fails on a line with more fields than Spark has made room for, as when a
+# gateway drops its line breaks.
+LENIENT = {"mode": "PERMISSIVE", "maxColumns": 1_000_000}
+
 
 def read_csv(spark: SparkSession, location: str, *, multiline: bool = False) -> DataFrame:
     """Read a file or folder with names from the header and every column as text.
@@ -22,7 +26,8 @@ def read_csv(spark: SparkSession, location: str, *, multiline: bool = False) ->
     so it suits deliveries of many files only.
     """
     location = files.require_location(location, "CSV")
-    return spark.read.options(**DIALECT).csv(location, enforceSchema=False, multiLine=multiline)
+    reader = spark.read.options(**DIALECT, **LENIENT)
+    return reader.csv(location, enforceSchema=False, multiLine=multiline)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

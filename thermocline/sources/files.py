@@ -4,6 +4,7 @@ import uuid
 from typing import NamedTuple
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -89,6 +90,6 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
     move(spark, draft, f"{folder}/{name}")
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -8,7 +8,6 @@ manifest that lists the live folders is added once the write has succeeded. Noth
 A table takes one writer at a time. A writer that has been overtaken fails when it publishes.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
@@ -17,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermocline.functions.times import HOUR, truncate, utc_day
+from thermocline.functions.times import utc_day
+from thermocline.operators.rows import named
 from thermocline.sources import files
+from thermocline.sources.journal import Journal
 
 DAY_COLUMN = "utc_day"
 
@@ -28,8 +29,8 @@ NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 # Folders that are not divided by day are listed under this name.
 _ANY_DAY = "*"
 
-# Shorter than a day, so that even a write of one or two days is shared by several tasks.
-_FILE_PERIOD = 6 * HOUR
+# Even a write of a single day is shared by this many tasks.
+_LANES_PER_DAY = 4
 
 Marks = Mapping[str, int]
 
@@ -67,6 +68,7 @@ class Table:
         self.spark = spark
         self.location = files.require_location(location, "table")
         self.day_of = day_of
+        self._manifests = Journal(spark, self._locate("manifests"))
 
     def exists(self) -> bool:
         return self._manifest().schema is not None
@@ -153,14 +155,15 @@ class Table:
         return count
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring rows together by time, so that not every task writes a file for every day.
+        """Bring each day's rows together, so that not every task writes a file for every day.
 
-        Spark splits a period that is too large for one task and combines those that are too small.
+        Spark splits a lane that is too large for one task and combines those that are too small.
         """
         if self.day_of is None:
             return rows
-        periods = rows.withColumn("_period", truncate(self.day_of, _FILE_PERIOD))
-        return periods.hint("rebalance", "_period").drop("_period")
+        lane = F.pmod(F.hash(named(rows.columns[0]), self.day_of), F.lit(_LANES_PER_DAY))
+        places = {DAY_COLUMN: utc_day(self.day_of), "_lane": lane}
+        return rows.withColumns(places).hint("rebalance", *places).drop(*places)
 
     def _conform(self, manifest: _Manifest, rows: DataFrame) -> tuple[_Manifest, DataFrame]:
         if manifest.schema is None:
@@ -220,22 +223,19 @@ class Table:
         return name if ":/" in name else f"{self.location}/{name}"
 
     def _manifest(self) -> _Manifest:
-        names = files.children(self.spark, self._locate("manifests"))
-        if not names:
+        stored = self._manifests.latest()
+        if stored is None:
             return _Manifest()
-        stored = json.loads(files.read_text(self.spark, self._locate(f"manifests/{names[-1]}")))
         return _Manifest(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
     def _publish(self, manifest: _Manifest, marks: Marks | None = None) -> None:
-        version = manifest.version + 1
         stored = {
-            "version": version,
+            "version": manifest.version + 1,
             "schema": manifest.schema.toNullable().jsonValue(),
             "folders": manifest.folders,
             "marks": {**manifest.marks, **(marks or {})},
         }
-        folder = self._locate("manifests")
-        files.publish_text(self.spark, folder, f"{version:010d}.json", json.dumps(stored))
+        self._manifests.add(stored, number=stored["version"])
 
 
 def conform(rows: DataFrame, schema: StructType, target: str) -> DataFrame:

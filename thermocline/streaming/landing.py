@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructType
 
 from thermocline.plans.bronze import file_name
 from thermocline.schema import RAW_COLUMNS, RAW_SCHEMA
-from thermocline.sources.csv_files import DIALECT
+from thermocline.sources.csv_files import DIALECT, LENIENT
 from thermocline.sources.files import require_location
 from thermocline.streaming.job import StreamJob
 
@@ -60,8 +60,8 @@ def restore_files(lines: DataFrame, folder: str) -> DataFrame:
 def _watch(
     spark: SparkSession, folder: str, schema: StructType, source: Column, options: dict
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema).options(**DIALECT, **options)
-    rows = reader.csv(require_location(folder, "landing"), mode="PERMISSIVE")
+    reader = spark.readStream.schema(schema).options(**DIALECT, **LENIENT, **options)
+    rows = reader.csv(require_location(folder, "landing"))
     # In a streaming plan this is the batch's time, and stays the same if the batch is repeated.
     batch_time = F.current_timestamp()
     return rows.select(*RAW_COLUMNS, batch_time.alias("ingested_at"), source.alias("source_file"))
