@@ -1,15 +1,20 @@
-"""Parsing, formatting and clock arithmetic, in a session whose time zone is not UTC."""
+"""Parsing, formatting and clock arithmetic give the same results in any session time zone."""
 
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import configured
 from thermocline.functions.text import format_instant, parse_instant, parse_measure
 from thermocline.functions.times import utc_day, utc_hour
 from thermocline.session import small_frame
 
-pytestmark = pytest.mark.usefixtures("strained")
+
+@pytest.fixture(autouse=True, params=["UTC", "America/St_Johns"])
+def session_zone(request, spark):
+    with configured(spark, {"spark.sql.session.timeZone": request.param}):
+        yield
 
 
 def evaluate(spark, texts, expression):

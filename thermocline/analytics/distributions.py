@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from thermocline.functions.readings import finite, is_finite
 from thermocline.functions.statistics import array_percentile, correlation
 from thermocline.functions.times import utc_day
-from thermocline.operators.folds import Total
-from thermocline.operators.ordered import with_running
 from thermocline.operators.percentiles import histogram, histogram_percentiles
 from thermocline.operators.rows import require
 from thermocline.operators.skew import lookup, split_by_size
+from thermocline.operators.two_samples import compare_samples
 from thermocline.schema import MEASURES
 from thermocline.session import materialize
 
@@ -48,39 +47,15 @@ def correlations(silver: DataFrame) -> DataFrame:
 
 def day_to_day_shift(silver: DataFrame, min_readings: int = 12) -> DataFrame:
     """The change in mean and the Kolmogorov-Smirnov distance from each machine's previous day."""
-    temperature, is_previous = F.col("temperature_celsius"), F.col("days_later") == 1
     compared = (
         require(silver, "timestamp")
-        .where(is_finite(temperature))
-        .withColumn("days_later", F.explode(F.lit([0, 1])))
-        .withColumn("day", F.date_add(utc_day(), "days_later"))
+        .where(is_finite("temperature_celsius"))
+        .withColumn("is_previous", F.explode(F.lit([False, True])))
+        .withColumn("day", F.date_add(utc_day(), F.col("is_previous").cast("int")))
     )
-    steps = compared.groupBy(*_MACHINE_DAY, temperature).agg(
-        F.count_if(~is_previous).alias("own"), F.count_if(is_previous).alias("previous")
-    )
-    sides = ("own", "previous")
-    ranked = with_running(
-        steps,
-        _MACHINE_DAY,
-        "temperature_celsius",
-        before={f"{side}_below": Total(F.col(side)) for side in sides},
-        overall={f"{side}_count": Total(F.col(side)) for side in sides},
-        sized_like=compared,
-    )
-
-    def share(side: str) -> Column:
-        return (F.zeroifnull(f"{side}_below") + F.col(side)) / F.col(f"{side}_count")
-
-    def mean(side: str) -> Column:
-        return F.sum(temperature * F.col(side)) / F.sum(side)
-
-    return (
-        ranked.where(F.least("own_count", "previous_count") >= min_readings)
-        .groupBy(*_MACHINE_DAY, F.col("own_count").alias("day_count"), "previous_count")
-        .agg(
-            (mean("own") - mean("previous")).alias("mean_shift"),
-            F.max(F.abs(share("own") - share("previous"))).alias("ks_distance"),
-        )
+    shifts = compare_samples(compared, _MACHINE_DAY, "temperature_celsius", "is_previous")
+    return shifts.where(F.least("count", "base_count") >= min_readings).withColumnsRenamed(
+        {"count": "day_count", "base_count": "previous_count"}
     )
 
 

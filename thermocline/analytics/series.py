@@ -8,7 +8,7 @@ from thermocline.functions.statistics import interpolate
 from thermocline.functions.times import HOUR, MAX_SILENCE, MINUTE, SLOT, round_down, utc_hour
 from thermocline.operators.folds import Highest, Lowest, Moments, Total
 from thermocline.operators.ordered import with_neighbours, with_running, with_trailing
-from thermocline.operators.rows import timed
+from thermocline.operators.rows import computed_once, timed
 from thermocline.schema import KEY, MEASURES
 
 _MACHINE = ["machine_id"]
@@ -103,19 +103,21 @@ def resample(silver: DataFrame, step: int = SLOT, max_gap: int = 30 * MINUTE) ->
     since = F.when(at - F.col("previous") <= max_gap, F.col("previous")).otherwise(at - 1)
     first_mark, last_mark = round_down(since, step) + step, round_down(at, step)
     marks = F.when(first_mark <= last_mark, F.sequence(first_mark, last_mark, F.lit(step)))
+    from_here = {f"right_{m}": F.coalesce(_point(m), f"right_{m}") for m in MEASURES}
 
     def value_at_mark(name: str) -> Column:
-        left, right = F.col(f"left_{name}"), F.coalesce(_point(name), F.col(f"right_{name}"))
+        left, right = F.col(f"left_{name}"), F.col(f"right_{name}")
         gap = right["micros"] - left["micros"]
         between = interpolate(left["value"], right["value"], (mark - left["micros"]) / gap)
         return F.when(right["micros"] == mark, right["value"]).when(gap <= max_gap, between)
 
     return (
-        readings.withColumn("mark", F.explode(marks))
+        readings.withColumns(from_here)
+        .withColumn("mark", F.explode(marks))
         .select(
             "machine_id",
             F.timestamp_micros(mark).alias("mark"),
-            *(value_at_mark(name).alias(name) for name in MEASURES),
+            computed_once(*(value_at_mark(name).alias(name) for name in MEASURES)),
             (mark == at).alias("observed"),
         )
         .where(F.coalesce(*MEASURES).isNotNull())

@@ -16,12 +16,9 @@ def parse_instant(text: Column) -> Column:
     text = F.trim(text)
     # Without a four-digit year, Spark would read "12:00" as today and "202604" as a year.
     has_year = F.substring(text, 5, 1) == "-"
-    has_zone = F.substr(text, F.lit(len("yyyy-MM-ddTHH:mm") + 1)).rlike("[A-Za-z+-]")
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr(_EPOCH)
-    in_utc = F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
-    # Spark accepts a zone only after the seconds.
-    zoned = F.regexp_replace(text, r"^(.{13}:\d\d)(?=[Z+-])", "$1:00").try_cast("timestamp")
-    return F.when(has_year, F.when(has_zone, zoned).otherwise(in_utc))
+    # A plain cast is twice as fast, but assumes the session's zone. The optimizer settles this.
+    quickly = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text.try_cast("timestamp"))
+    return F.when(has_year, F.coalesce(quickly, _parse_in_any_session(text)))
 
 
 def format_instant(instant: Column | str) -> Column:
@@ -35,3 +32,12 @@ def format_instant(instant: Column | str) -> Column:
 def is_blank(text: Column | str) -> Column:
     """True for null, empty text and text of spaces only."""
     return F.coalesce(F.trim(text) == "", F.lit(True))
+
+
+def _parse_in_any_session(text: Column) -> Column:
+    has_zone = F.substr(text, F.lit(len("yyyy-MM-ddTHH:mm") + 1)).rlike("[A-Za-z+-]")
+    # Spark accepts a zone only after the seconds.
+    zoned = F.regexp_replace(text, r"^(.{13}:\d\d)(?=[Z+-])", "$1:00").try_cast("timestamp")
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr(_EPOCH)
+    in_utc = F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
+    return F.when(has_zone, zoned).otherwise(in_utc)

@@ -55,7 +55,7 @@ def learn_lifetime(histories: DataFrame) -> LinearModel | None:
     examples = histories.where(~F.col("is_failing") & ~F.col("is_latest"))
     if examples.where((F.col("ended") == 1) & (F.col("hours_left") < 1)).count() < _MIN_FAILURES:
         return None
-    estimator = AFTSurvivalRegression(labelCol="hours_left", censorCol="ended")
+    estimator = AFTSurvivalRegression(labelCol="hours_left", censorCol="ended", tol=1e-4)
     return LinearModel.fit(estimator, examples, _wear_terms())
 
 

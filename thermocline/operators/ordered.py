@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from thermocline.functions.times import round_down
 from thermocline.operators.folds import Folds, fold_rows
+from thermocline.operators.rows import computed_once
 from thermocline.operators.slicing import SLICE, Slicing
 
 
@@ -111,7 +112,7 @@ def with_trailing(
         fold.combine(F.col(f"_tail_{name}"), F.col(f"_head_{name}")).alias(name)
         for name, fold in folds.items()
     )
-    return halves.where(echo == 0).select(*rows.columns, *whole)
+    return halves.where(echo == 0).select(*rows.columns, computed_once(*whole))
 
 
 def _before(partition: Sequence[str], order: str) -> WindowSpec:

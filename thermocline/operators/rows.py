@@ -14,6 +14,15 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def computed_once(*columns: Column) -> Column:
+    """Select named columns so that Spark evaluates each a single time per row.
+
+    Spark copies a plain column's expression into every later filter that mentions it. With large
+    expressions that repeats work, and can make the generated code too big to run compiled.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def stamp(rows: DataFrame, name: str, at: datetime | None = None) -> DataFrame:
     """Record the time of the run as a constant, so that it is the same in every evaluation."""
     return rows.withColumn(name, F.lit(at or now()))

@@ -1,9 +1,10 @@
 """Account for every bronze row that does not reach silver."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline.functions.readings import is_hot
@@ -18,9 +19,6 @@ from thermocline.sources.table import Table
 
 _HEATS = 16_384
 
-# Stands for a null instant in a join, where null would match nothing.
-_NO_TIME = -(2**63)
-
 
 class SplitCounts(NamedTuple):
     kept: int
@@ -39,9 +37,14 @@ def discarded(bronze: DataFrame) -> DataFrame:
     task therefore holds all copies of a key, even if they are identical.
     """
     typed = parsed_columns()
-    rank = F.struct(*(typed.get(name, F.col(name)) for name in PRECEDENCE))
     drawn = F.col("_metadata.row_index") % _HEATS
-    rows = bronze.withColumns({"_instant": typed["timestamp"], "_rank": rank, "_heat": drawn})
+    unusable = F.col("machine_id").isNull() | typed["temperature_celsius"].isNull()
+    rows = _copies_where(
+        bronze.withColumns({"_instant": typed["timestamp"], "_heat": drawn}),
+        ["machine_id", "_instant"],
+        (F.count("*") > 1) | F.bool_or(unusable),
+    ).withColumn("_rank", F.struct(*(typed.get(name, F.col(name)) for name in PRECEDENCE)))
+
     best_first = [F.desc(name) for name in ("_rank", "timestamp", *MEASURES)]
     heat = Window.partitionBy("machine_id", "_instant", "_heat").orderBy(*best_first)
     wins = F.row_number().over(heat) == 1
@@ -111,27 +114,29 @@ def reconcile_files(bronze: DataFrame) -> DataFrame:
 
 
 def conflicts(bronze: DataFrame) -> DataFrame:
-    """Keys whose copies disagree, and whether an arbitrary choice could lose a spike or a value.
-
-    Counting distinct values is costly and conflicts are rare, so a first pass finds the keys whose
-    least and greatest copy differ, and only their copies are examined.
-    """
-    copies, variant = parse_identified(bronze), F.struct(*VALUES)
-    copies = copies.withColumn("_micros", F.coalesce(F.unix_micros("timestamp"), F.lit(_NO_TIME)))
-    key = ["machine_id", "_micros"]
-    disputed = copies.groupBy(*key).agg(varies(variant).alias("_varies")).where("_varies")
-
+    """Keys whose copies disagree, and whether an arbitrary choice could lose a spike or a value."""
     temperature = F.col("temperature_celsius")
     return (
-        lookup(copies, materialize(disputed.select(*key)), key, "semi")
+        _copies_where(parse_identified(bronze), KEY, F.count("*") > 1)
         .groupBy(*KEY)
         .agg(
             F.count("*").alias("copy_count"),
-            F.count_distinct(variant).alias("variant_count"),
+            F.count_distinct(F.struct(*VALUES)).alias("variant_count"),
             F.count_distinct("ingested_at").alias("run_count"),
             F.min(temperature).alias("min_temp"),
             F.max(temperature).alias("max_temp"),
             varies(is_hot().eqNullSafe(True)).alias("spike_at_risk"),
             varies(temperature.isNull()).alias("loss_at_risk"),
         )
+        .where(F.col("variant_count") > 1)
     )
+
+
+def _copies_where(rows: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+    """All copies of the keys that meet an aggregate condition, so costly work can skip the rest.
+
+    Only hashes of the keys are shuffled. A collision can let a further key through, whole.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    wanted = hashed.groupBy("_key").agg(condition.alias("_wanted")).where("_wanted").select("_key")
+    return lookup(hashed, materialize(wanted), ["_key"], "semi").drop("_key")

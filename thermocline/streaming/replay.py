@@ -24,7 +24,11 @@ def replay_runs(job: StreamJob, rows: DataFrame, batches: int = BATCHES) -> Data
         reader = rows.sparkSession.readStream.schema(rows.schema)
         return reader.parquet(folder, recursiveFileLookup=True)
 
-    return _replay(job, rows, part, lambda staged: staged.write.format("parquet"), watch)
+    def writer(staged: DataFrame) -> DataFrameWriter:
+        # Small row groups let every core share a batch, even if it has only a few files.
+        return staged.write.format("parquet").option("parquet.block.row.count.limit", 30_000)
+
+    return _replay(job, rows, part, writer, watch)
 
 
 def replay_as_csv(job: StreamJob, raw: DataFrame, batches: int = BATCHES) -> DataFrame:
