@@ -25,6 +25,7 @@ EXPECTED = {
     plans.gold_hourly_metrics: plans_sql.HOURLY_METRICS,
     plans.full_refresh: plans_sql.REFRESHED_GOLD,
     plans.bronze_compaction: plans_sql.INGEST_DAY_COUNTS,
+    plans.incremental_refresh: plans_sql.REFRESHED_GOLD,
     plans.refresh_rerun_counts: plans_sql.RERUN_COUNTS,
     plans.silver_schema_widening: plans_sql.WIDENED_SILVER,
     plans.silver_upsert: plans_sql.MERGED_SILVER,
@@ -87,6 +88,7 @@ EXPECTED = {
     models.temperature_imputation: models_sql.IMPUTED_TEMPERATURES,
     streaming.stream_silver_upsert: plans_sql.CLEANED_BRONZE,
     streaming.stream_gold_hourly: plans_sql.GOLD_FROM_BRONZE,
+    streaming.stream_full_refresh: streaming_sql.GOLD_FROM_LANDING,
     streaming.stream_closed_hours: streaming_sql.HOURS_WITHIN_GRACE,
     streaming.stream_overheat_alerts: streaming_sql.ALERTS,
     streaming.stream_sliding_metrics: streaming_sql.SLIDING_WINDOWS,

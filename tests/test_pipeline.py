@@ -16,7 +16,7 @@ from thermocline.schema import RAW_COLUMNS
 from thermocline.session import small_frame
 from thermocline.sources.csv_files import read_csv
 from thermocline.sources.datasets import load
-from thermocline.sources.table import SchemaMismatch
+from thermocline.sources.table import NO_DAY, SchemaMismatch
 
 # Made-up readings, each damaged in its own way.
 EDGE_CASES = """\
@@ -114,6 +114,19 @@ def test_a_delivery_outranks_a_stored_run_from_the_future(lake, deliver):
     assert lake.silver.read().where("machine_id = 'E'").first().temperature_celsius == 72.0
 
 
+def test_an_incremental_refresh_resumes_and_leaves_other_days_alone(lake, deliver, monkeypatch):
+    refresh(lake, deliver(EDGE_CASES), incremental=True)
+    timeless, later = lake.gold.day_folders()[NO_DAY], deliver(CORRECTIONS, "later.csv")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(lake.gold, "replace_days", fail)
+        refresh(lake, later, run_id="later", incremental=True)
+    refresh(lake, later, run_id="later", incremental=True)
+
+    rebuilt = gold.hourly_metrics(silver.clean(lake.bronze.read()))
+    assert_same_rows(lake.gold.read().drop("aggregated_at"), rebuilt)
+    assert lake.gold.day_folders()[NO_DAY] == timeless
+
+
 def test_a_failed_refresh_resumes_from_stored_state(spark, lake, deliver, monkeypatch):
     refresh(lake, deliver(EDGE_CASES))
     later, run_id = deliver(CORRECTIONS + "G,,1,1,1,OK\n", "later.csv"), "2026-01-03T06:00/../a"

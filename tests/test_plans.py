@@ -29,7 +29,7 @@ def shuffles(plan: str) -> list[str]:
     ("job", "table"),
     [
         (silver.clean, "bronze_readings"),
-        (deliveries.judge_files, "bronze_readings"),
+        (deliveries.assess_files, "bronze_readings"),
         (deliveries.audit_lines, "raw_lines"),
         (gold.hourly_metrics, "silver_readings"),
     ],

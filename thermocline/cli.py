@@ -50,6 +50,7 @@ def _refresh(lake: Lake, options: Options) -> str:
         run_id=options.run_id,
         source=options.source,
         multiline=options.multiline,
+        incremental=options.incremental,
     )
     return "\n".join(
         f"{step.layer}: {step.outcome}, {step.rows_written or 0} rows written" for step in steps
@@ -162,8 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, "--data", "--to")
     query.add_argument("name", type=_ready_made, help="such as analytics.reporting_gaps")
 
-    for run in (_refresh, _ingest):
-        load = command(run, "--lake", "--delivery")
+    chain, ingest = (command(run, "--lake", "--delivery") for run in (_refresh, _ingest))
+    chain.add_argument("--incremental", action="store_true", help="merge instead of rebuilding")
+    for load in (chain, ingest):
         load.add_argument("--run-id", help="repeat it to resume a run instead of loading twice")
         load.add_argument("--source", default=bronze.DEFAULT_SOURCE, help="label for source_file")
         load.add_argument("--multiline", action="store_true", help="allow quoted line breaks")

@@ -1,6 +1,6 @@
 """UTC clock arithmetic. Durations are whole microseconds, so comparisons are exact."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ DAY = 24 * HOUR
 SLOT = 5 * MINUTE
 MAX_SILENCE = 15 * MINUTE
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 def now() -> datetime:
     return datetime.now(UTC)
@@ -23,6 +25,14 @@ def midnight(day: date) -> datetime:
     return datetime(day.year, day.month, day.day, tzinfo=UTC)
 
 
+def to_micros(moment: datetime) -> int:
+    return (moment.astimezone(UTC) - _EPOCH) // timedelta(microseconds=1)
+
+
+def from_micros(micros: int) -> datetime:
+    return _EPOCH + timedelta(microseconds=micros)
+
+
 def round_down(micros: Column, width: int) -> Column:
     """The greatest multiple of ``width`` that is not above ``micros``, also before 1970."""
     return micros - F.pmod(micros, F.lit(width))

@@ -1,11 +1,11 @@
 """Bronze: every delivered row, still as text, with where and when it arrived."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermocline.functions.times import now
+from thermocline.functions.times import from_micros, now, to_micros
 from thermocline.operators.rows import stamp
 from thermocline.sources.csv_files import read_csv
 from thermocline.sources.lake import Lake
@@ -13,8 +13,6 @@ from thermocline.sources.lake import Lake
 # The source recorded for a delivery that is not given a label of its own.
 DEFAULT_SOURCE = "sensor_data_raw.csv"
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 def file_name() -> Column:
     """The name of the file that a row was read from. Spark reports it percent-encoded."""
@@ -32,9 +30,14 @@ def next_ingest_time(lake: Lake) -> datetime:
     """Now, or just after the newest stored run if a clock was ahead, so that a delivery wins."""
     if not lake.bronze.exists():
         return now()
-    ahead = lake.bronze.read().where(F.col("ingested_at") >= now())
-    (newest,) = ahead.agg(F.unix_micros(F.max("ingested_at"))).first()
-    return max(now(), _EPOCH + timedelta(microseconds=(newest or 0) + 1))
+    (ahead,) = lake.bronze.read_since(now()).agg(F.unix_micros(F.max("ingested_at"))).first()
+    return now() if ahead is None else from_micros(ahead + 1)
+
+
+def ingest_time_of(lake: Lake, delivery_id: str) -> datetime | None:
+    """When bronze took the delivery with this id, if it has."""
+    micros = lake.bronze.mark(f"delivery/{delivery_id}")
+    return None if micros is None else from_micros(micros)
 
 
 def ingest(
@@ -50,9 +53,8 @@ def ingest(
 
     Ingesting again appends again, except under a ``delivery_id`` that bronze has already taken.
     """
-    mark = f"delivery/{delivery_id}"
-    if delivery_id is not None and lake.bronze.mark(mark):
+    if delivery_id and ingest_time_of(lake, delivery_id):
         return 0
-    raw = read_csv(lake.spark, delivery, multiline=multiline)
-    marks = None if delivery_id is None else {mark: 1}
+    raw, at = read_csv(lake.spark, delivery, multiline=multiline), at or now()
+    marks = {f"delivery/{delivery_id}": to_micros(at)} if delivery_id else None
     return lake.bronze.append(with_lineage(raw, source, at), marks)

@@ -80,15 +80,13 @@ def update_gold(lake: Lake, bronze: DataFrame, at: datetime | None = None) -> in
     else:
         # Summing first is cheaper than shuffling readings to find out which are wanted.
         fresh = hourly_metrics(silver).join(touched, matches(F.col("hour")), "semi")
-    fresh = stamp(fresh, "aggregated_at", at)
-    lake.gold.create(fresh.schema)
     kept = lake.gold.read(days).join(touched, matches(F.col("hour")), "anti")
-    return lake.gold.replace_days(kept.unionByName(fresh), days)
+    return lake.gold.replace_days(kept.unionByName(stamp(fresh, "aggregated_at", at)), days)
 
 
 def merge_since(lake: Lake, since: datetime) -> MergeCounts:
     """Bring silver and gold up to date with the bronze rows ingested at or after ``since``."""
-    recent = lake.bronze.read().where(F.col("ingested_at") >= since)
+    recent = lake.bronze.read_since(since)
     counts = merge_into_silver(lake, recent)
     update_gold(lake, recent)
     return counts

@@ -29,7 +29,8 @@ def day_usage(table: Table) -> dict[str, files.Usage]:
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the days that have more files than their size calls for, and return those days.
 
-    The new files replace the old ones only once they are found to hold the same rows.
+    The new files replace the old ones only once they are found to hold the same rows. Adopted data
+    that is not divided by day is left as it is.
     """
     usage = day_usage(table)
     needed = {day: math.ceil(used.size / target_bytes) for day, used in usage.items()}

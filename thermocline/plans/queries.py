@@ -48,6 +48,15 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read()
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the raw delivery into a lake that was up to date, and return gold."""
+    lake = lake_over(spark, data_dir, "bronze")
+    silver.rebuild_silver(lake)
+    gold.rebuild_gold(lake)
+    refresh(lake, deliver(spark, data_dir), multiline=True, incremental=True)
+    return lake.gold.read().drop("aggregated_at")
+
+
 def refresh_rerun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the layers of a new lake after each of two refreshes: only bronze may grow."""
     lake, delivery = Lake.scratch(spark), deliver(spark, data_dir)

@@ -5,8 +5,11 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from thermocline.plans.bronze import DEFAULT_SOURCE, ingest, next_ingest_time
+from pyspark.sql import DataFrame
+
+from thermocline.plans.bronze import DEFAULT_SOURCE, ingest, ingest_time_of, next_ingest_time
 from thermocline.plans.gold import rebuild_gold
+from thermocline.plans.incremental import merge_into_silver, update_gold
 from thermocline.plans.silver import rebuild_silver
 from thermocline.sources import files
 from thermocline.sources.journal import Journal
@@ -31,6 +34,7 @@ def refresh(
     run_id: str | None = None,
     source: str = DEFAULT_SOURCE,
     multiline: bool = False,
+    incremental: bool = False,
 ) -> list[Step]:
     """Append a CSV delivery to bronze, then rebuild silver, then gold.
 
@@ -38,6 +42,9 @@ def refresh(
     are stored in the lake, so calling again with the same ``run_id``, from any process, resumes at
     the failed step. The delivery is ingested once per ``run_id``, even if the run died between the
     append and the record of it.
+
+    An ``incremental`` refresh merges the delivery instead of rebuilding, so its cost does not grow
+    with the history. It gives the same layers, provided that they were up to date before.
     """
     delivery = files.require_location(delivery, "delivery")
     run_id = run_id or uuid.uuid4().hex
@@ -46,11 +53,17 @@ def refresh(
         at = next_ingest_time(lake)
         return ingest(lake, delivery, source=source, at=at, multiline=multiline, delivery_id=run_id)
 
+    def delivered() -> DataFrame:
+        return lake.bronze.read_since(ingest_time_of(lake, run_id))
+
     jobs = {
         "bronze": ingest_once,
         "silver": lambda: rebuild_silver(lake),
         "gold": lambda: rebuild_gold(lake),
     }
+    if incremental and lake.gold.exists():
+        jobs["silver"] = lambda: sum(merge_into_silver(lake, delivered()))
+        jobs["gold"] = lambda: update_gold(lake, delivered())
     return _attempt(jobs, _journal(lake, run_id))
 
 

@@ -17,7 +17,7 @@ TOLERATED_PERCENT = 10
 _EXPECTED_HEADER = ",".join(RAW_COLUMNS)
 
 
-def judge_files(bronze: DataFrame, tolerated_percent: int = TOLERATED_PERCENT) -> DataFrame:
+def assess_files(bronze: DataFrame, tolerated_percent: int = TOLERATED_PERCENT) -> DataFrame:
     """Count each file's unusable rows; a file with more than the tolerated share is ``held``."""
     bad_id, bad_time = is_blank("machine_id"), F.col("timestamp").isNull()
     bad_temperature = finite("temperature_celsius").isNull()
@@ -40,7 +40,7 @@ def gate(
     bronze: DataFrame, accepted: Table, held: Table, tolerated_percent: int = TOLERATED_PERCENT
 ) -> DataFrame:
     """Store the rows of passing and of held files separately, and return the verdicts."""
-    verdicts = materialize(judge_files(bronze, tolerated_percent))
+    verdicts = materialize(assess_files(bronze, tolerated_percent))
     held_files = verdicts.where("held").select(*LINEAGE)
     for table, how in ((accepted, "anti"), (held, "semi")):
         rows = lookup(bronze, held_files, LINEAGE, how).select(*map(named, bronze.columns))

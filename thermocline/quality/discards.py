@@ -57,8 +57,8 @@ def discarded(bronze: DataFrame) -> DataFrame:
         .when(F.col("temperature_celsius").isNull(), "missing_temperature")
         .when(typed["temperature_celsius"].isNull(), "unreadable_temperature")
     )
-    judged = finalists.select(*map(named, bronze.columns), reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    decided = finalists.select(*map(named, bronze.columns), reason.alias("reason"))
+    return decided.where(F.col("reason").isNotNull())
 
 
 def rebuild_with_quarantine(

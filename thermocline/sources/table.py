@@ -5,12 +5,13 @@ and its append accepts any schema. Here Spark writes every change to a new folde
 manifest that lists the live folders is added once the write has succeeded. Nothing is deleted:
 ``Table.unused_folders`` names what a storage lifecycle rule may remove.
 
-A table takes one writer at a time. A writer that has been overtaken fails when it publishes.
+A table takes one writer at a time. A write that another one overtakes fails when it publishes.
 """
 
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ _ANY_DAY = "*"
 _LANES_PER_DAY = 4
 
 Marks = Mapping[str, int]
+_Folders = dict[str, list[str]]
 
 
 class SchemaMismatch(ValueError):
@@ -43,10 +45,10 @@ class SchemaMismatch(ValueError):
 class _Manifest:
     version: int = 0
     schema: StructType | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: _Folders = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
-    def plus(self, added: dict[str, list[str]]) -> "_Manifest":
+    def plus(self, added: _Folders) -> "_Manifest":
         grown = {day: self.folders.get(day, []) + more for day, more in added.items()}
         return replace(self, folders=self.folders | grown)
 
@@ -77,10 +79,16 @@ class Table:
         """The current rows, or those of some days only. Later writes do not affect the result."""
         return self._read(self._manifest(), days)
 
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The rows whose ``day_of`` is at or after a moment; earlier days are not opened."""
+        manifest, first = self._manifest(), str(moment.astimezone(UTC).date())
+        earlier = [day for day in manifest.folders if day != _ANY_DAY and day < first]
+        return self._read(manifest.without(earlier), None).where(F.col(self.day_of) >= moment)
+
     def mark(self, name: str) -> int | None:
         return self._manifest().marks.get(name)
 
-    def day_folders(self) -> dict[str, list[str]]:
+    def day_folders(self) -> _Folders:
         """The folders that hold each stored day."""
         folders = self._manifest().without([_ANY_DAY]).folders
         return {day: [self._locate(name) for name in names] for day, names in folders.items()}
@@ -93,7 +101,7 @@ class Table:
         """Folders of replaced or failed writes, and of a write that is running right now."""
         live = {name for names in self._manifest().folders.values() for name in names}
         writes = files.children(self.spark, self._locate("data"))
-        found = (name for write in writes for (name,) in self._list(f"data/{write}").values())
+        found = (name for write in writes for (name,) in self._contents(f"data/{write}").values())
         return [self._locate(name) for name in found if name not in live]
 
     def create(self, schema: StructType) -> None:
@@ -104,7 +112,7 @@ class Table:
     def adopt(self, parquet: str, schema: StructType | None = None) -> None:
         """Start from existing Parquet data, which stays where it is and is never modified."""
         schema = schema or self.spark.read.parquet(parquet, recursiveFileLookup=True).schema
-        folders = self._list(files.absolute(self.spark, parquet))
+        folders = self._contents(files.absolute(self.spark, parquet))
         self._publish(_Manifest(schema=schema, folders=folders))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
@@ -194,26 +202,27 @@ class Table:
         folders = map(self._locate, names)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame) -> tuple[int, dict[str, list[str]]]:
+    def _write(self, rows: DataFrame) -> tuple[int, _Folders]:
         name = f"data/{uuid.uuid4().hex}"
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if self.day_of is None:
             rows.write.parquet(self._locate(name))
-        else:
-            dated = rows.withColumn(DAY_COLUMN, utc_day(self.day_of))
-            dated.write.partitionBy(DAY_COLUMN).parquet(self._locate(name))
-        folders = self._list(name) if written.get["rows"] else {}
-        return written.get["rows"], folders
+            return written.get["rows"], {_ANY_DAY: [name]}
+        dated = rows.withColumn(DAY_COLUMN, utc_day(self.day_of))
+        dated.write.partitionBy(DAY_COLUMN).parquet(self._locate(name))
+        return written.get["rows"], self._days_under(name)
+
+    def _contents(self, name: str) -> _Folders:
+        return self._days_under(name) or {_ANY_DAY: [name]}
 
-    def _list(self, name: str) -> dict[str, list[str]]:
+    def _days_under(self, name: str) -> _Folders:
         prefix = f"{DAY_COLUMN}="
-        days = {
+        return {
             child.removeprefix(prefix): [f"{name}/{child}"]
             for child in files.children(self.spark, self._locate(name))
             if child.startswith(prefix)
         }
-        return days or {_ANY_DAY: [name]}
 
     def _day_name(self) -> Column:
         return F.coalesce(utc_day(self.day_of).cast("string"), F.lit(NO_DAY))

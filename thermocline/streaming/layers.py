@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.operators.rows import require, stamp
+from thermocline.plans.gold import hourly_metrics
 from thermocline.plans.incremental import update_gold
 from thermocline.plans.silver import parse_identified, survivors
 from thermocline.sources.lake import Lake
@@ -43,6 +44,11 @@ class GoldStream(SilverStream):
 
     name = "gold"
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        metrics = hourly_metrics(parse_identified(stream))
+        self.lake.gold.create(stamp(metrics, "aggregated_at").schema)
+        return stream
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
         update_gold(self.lake, batch)

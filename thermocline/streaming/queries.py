@@ -10,7 +10,7 @@ from thermocline.sources.datasets import load
 from thermocline.sources.lake import Lake
 from thermocline.streaming.alerts import OverheatAlerts
 from thermocline.streaming.landing import BronzeStream, restore_files
-from thermocline.streaming.layers import GoldStream, SilverStream
+from thermocline.streaming.layers import GoldStream, RefreshStream, SilverStream
 from thermocline.streaming.machine_state import MachineState
 from thermocline.streaming.replay import replay_as_csv, replay_runs
 from thermocline.streaming.windows import ClosedHours, RunSessions, SlidingMetrics
@@ -42,6 +42,14 @@ def stream_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_runs(job, load(spark, data_dir, "bronze_readings")).drop("aggregated_at")
 
 
+def stream_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after one job has taken a landing folder of CSV files through all three layers."""
+    landing = restore_files(load(spark, data_dir, "raw_lines"), scratch_folder(spark, "landing"))
+    job = RefreshStream(Lake.scratch(spark))
+    job.catch_up(landing)
+    return job.result().drop("aggregated_at")
+
+
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine-hours as published once after six hours of grace."""
     job = ClosedHours(Lake.scratch(spark))

@@ -1,7 +1,7 @@
 """What the streaming jobs end with, stated as batch queries in DuckDB's SQL."""
 
 from thermocline.analytics.sql import IN_ORDER, TIMED, finite
-from thermocline.plans.sql import RAW, VALUES, hourly
+from thermocline.plans.sql import RAW, VALUES, cleaned, hourly
 
 _FIELDS = ", ".join(f"fields[{n}] AS {name}" for n, name in enumerate(RAW.split(", "), start=1))
 
@@ -14,6 +14,8 @@ WITH lines AS (
     QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) > 1)
 SELECT {_FIELDS}, file_name AS source_file FROM lines"""
 
+GOLD_FROM_LANDING = hourly(cleaned(f"SELECT *, 0 AS ingested_at FROM ({LANDED_ROWS})"))
+
 HOURS_WITHIN_GRACE = hourly(
     """FROM silver_readings
     WHERE ingested_at BETWEEN timestamp AND date_trunc('hour', timestamp) + INTERVAL 7 HOUR"""
