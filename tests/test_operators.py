@@ -78,10 +78,10 @@ def test_running_folds_cover_the_whole_group(rows, groups):
 
 
 def test_trailing_range_includes_its_start_but_not_the_row(rows, groups):
-    result = with_trailing(rows, ["key"], "at", 100, {"seen": Moments(F.col("x") + 1e3)}).collect()
+    result = with_trailing(rows, ["key"], "at", 100, {"seen": Moments(F.col("x") + 1e6)}).collect()
     assert len(result) == rows.count()
     for row in result:
-        values = [x + 1e3 for at, x in groups[row.key] if row.at - 100 <= at < row.at]
+        values = [x + 1e6 for at, x in groups[row.key] if row.at - 100 <= at < row.at]
         if values:
             n = len(values)
             expected = (n, statistics.mean(values), n * statistics.pvariance(values))

@@ -188,6 +188,14 @@ def test_compaction_merges_files_only_if_it_keeps_every_row(lake, deliver, monke
     assert maintenance.compact(lake.bronze) == []
 
 
+def test_a_day_above_the_target_size_keeps_several_files(spark, lake, sample_dir):
+    rows = load(spark, sample_dir, "raw_readings").repartition(30)
+    lake.bronze.append(bronze.with_lineage(rows, at=MIDNIGHT))
+    size = maintenance.day_usage(lake.bronze)["2026-01-01"].size
+    maintenance.compact(lake.bronze, target_bytes=size // 2 + 1)
+    assert maintenance.day_usage(lake.bronze)["2026-01-01"].files == 2
+
+
 def test_archiving_resumes_without_losing_or_doubling_rows(lake, deliver, monkeypatch):
     refresh(lake, deliver(EDGE_CASES))
     original, cutoff = lake.silver.read(), MIDNIGHT + timedelta(minutes=5)

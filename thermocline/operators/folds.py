@@ -66,10 +66,13 @@ class Moments(Fold):
         return _moments(n, _over(F.avg(self.value), window), m2)
 
     def of_pieces(self, piece: Column, window: WindowSpec | None = None) -> Column:
-        n = _over(F.sum(piece["n"]), window)
-        mean = _over(F.sum(piece["n"] * piece["mean"]), window) / n
-        squares = _over(F.sum(piece["n"] * piece["mean"] * piece["mean"]), window)
-        between = F.greatest(squares - n * mean * mean, F.lit(0.0))
+        size, centre = piece["n"], piece["mean"]
+        n = _over(F.sum(size), window)
+        mean = _over(F.sum(size * centre), window) / n
+        # The sum of size * (centre - mean) ** 2, from covariances so that no squares cancel.
+        spread = _over(F.covar_pop(size * centre, centre), window)
+        spread -= mean * _over(F.covar_pop(size, centre), window)
+        between = F.greatest(spread * _over(F.count(size), window), F.lit(0.0))
         return _moments(n, mean, _over(F.sum(piece["m2"]), window) + between)
 
     def combine(self, first: Column, second: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,15 +86,14 @@ def _deal(rows: DataFrame, table: Table, plan: dict[str, int]) -> DataFrame:
     Whole splits move together, which keeps neighbouring rows, and so the compression, intact.
     """
     # One row per calendar day.
-    quotas = F.broadcast(small_frame(table.spark, plan.items(), "_day string, _files long"))
+    shares = zip(plan, plan.values(), accumulate(plan.values(), initial=0))
+    quotas = F.broadcast(small_frame(table.spark, shares, "_day string, _files int, _first int"))
     placed = rows.withColumns(
         {
             "_day": utc_day(table.day_of).cast("string"),
-            "_split": F.xxhash64("_metadata.file_path", "_metadata.file_block_start"),
+            "_split": F.hash("_metadata.file_path", "_metadata.file_block_start"),
         }
     )
-    return (
-        placed.join(quotas, "_day")
-        .repartition(sum(plan.values()), "_day", F.pmod("_split", "_files"))
-        .drop("_day", "_split", "_files")
-    )
+    file_no = F.col("_first") + F.pmod("_split", "_files")
+    dealt = placed.join(quotas, "_day").repartitionById(sum(plan.values()), file_no)
+    return dealt.select(*map(named, rows.columns))
