@@ -1,6 +1,7 @@
 """What the layer jobs return, stated in DuckDB's SQL, without columns that hold a run's time.
 
-The functions wrap a query in one step of the pipeline; other packages build on them.
+The functions wrap a query in one step of the pipeline; other packages build on them. All of this
+SQL expects a connection whose time zone is UTC.
 """
 
 RAW = "machine_id, timestamp, temperature_celsius, vibration_ms2, pressure_bar, status"
