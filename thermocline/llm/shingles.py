@@ -80,7 +80,7 @@ class Similarity:
 
     def reached(self, overlap: np.ndarray | int, total: np.ndarray | int) -> np.ndarray | bool:
         """Whether two sets link, given their overlap and the sum of their sizes."""
-        return 100 * overlap >= self.percent * (total - overlap)
+        return (overlap > 0) & (100 * overlap >= self.percent * (total - overlap))
 
     def largest_partner(self, sizes: np.ndarray) -> np.ndarray:
         return sizes * 100 // self.percent
