@@ -9,10 +9,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from thermocline.functions.readings import has_sane_clock, is_error
+from thermocline.functions.readings import is_error
 from thermocline.functions.times import SLOT, truncate
 from thermocline.models import error_risk, forecast, health, lifetime, modes, queries
 from thermocline.models.linear import LinearModel
@@ -229,8 +230,8 @@ def test_health_states_recover_a_planted_fault_and_ignore_a_lone_spike(spark):
     values[30][0], values[40][1], values[50][2] = 200.0, -99.0, None
     values[60] = [math.nan, None, None]
 
-    days = health.machine_days(series(spark, values, step=timedelta(minutes=5)))
-    labels = health.label_slots(days, health.learn_health(days)).orderBy("slot_start").collect()
+    histories = health.machine_histories(series(spark, values, step=timedelta(minutes=5)))
+    labels = health.label_slots(histories, health.learn_health(histories)).orderBy("slot_start").collect()
     assert [row.state for row in labels] == truth
 
 
@@ -243,9 +244,9 @@ def test_health_states_cover_every_timed_reading(spark, data_dir):
 
 def test_worse_health_goes_with_more_errors_although_it_never_saw_them(spark, lake, medium_dir):
     silver = load(spark, medium_dir, "silver_readings")
-    days = health.machine_days(silver)
-    save_model(lake, "health", health.learn_health(days))
-    labels = health.label_slots(days, load_model(lake, "health", health.HealthModel))
+    histories = health.machine_histories(silver)
+    save_model(lake, "health", health.learn_health(histories))
+    labels = health.label_slots(histories, load_model(lake, "health", health.HealthModel))
 
     slots = silver.withColumn("slot_start", truncate("timestamp", SLOT))
     labelled = slots.join(labels, ["machine_id", "slot_start"])
@@ -255,7 +256,7 @@ def test_worse_health_goes_with_more_errors_although_it_never_saw_them(spark, la
 
 def test_every_machine_gets_an_outlook_on_its_life(spark, data_dir):
     outlooks = queries.remaining_useful_life(spark, data_dir).collect()
-    machines = load(spark, data_dir, "silver_readings").where(has_sane_clock()).select("machine_id")
+    machines = load(spark, data_dir, "silver_readings").dropna(subset="timestamp").select("machine_id")
     assert sorted(row[:1] for row in outlooks) == sorted(machines.distinct().collect())
     for row in outlooks:
         assert 0 <= row.low_hours <= row.remaining_hours <= row.high_hours < math.inf
@@ -263,7 +264,7 @@ def test_every_machine_gets_an_outlook_on_its_life(spark, data_dir):
 
 
 def test_a_short_remaining_life_foretells_failures_that_were_held_out(spark, medium_dir):
-    silver = load(spark, medium_dir, "silver_readings").where(has_sane_clock())
+    silver = load(spark, medium_dir, "silver_readings")
     machines, moment = load(spark, medium_dir, "machines"), datetime(2026, 3, 29, tzinfo=UTC)
     past = lifetime.life_histories(silver.where(F.col("timestamp") < moment), machines)
     model = lifetime.learn_lifetime(past)
@@ -274,3 +275,60 @@ def test_a_short_remaining_life_foretells_failures_that_were_held_out(spark, med
     outcomes = later.selectExpr("machine_id", "last_seen AS as_of", "hours_left < 3 AS failed")
     frame = outlooks.join(outcomes, ["machine_id", "as_of"]).toArrow().to_pandas()
     assert area_under_roc(-frame.remaining_hours, frame.failed) > 0.65
+
+    followed = F.max("running_hours").over(Window.partitionBy("machine_id")) - F.col("running_hours")
+    hours = lifetime.life_histories(silver, machines).withColumn("followed", followed)
+    hours = hours.where((F.col("hour") >= moment) & ~F.col("is_failing") & (F.col("followed") >= 24))
+    risks = lifetime.remaining_life(hours.withColumn("is_latest", F.lit(True)), model)
+    (predicted,) = risks.agg(F.avg("risk_in_24_hours")).first()
+    (observed,) = hours.agg(F.avg((F.col("hours_left") < 24).cast("int"))).first()
+    assert predicted == pytest.approx(observed, abs=0.05)
+
+
+def fleet_of(spark, temperatures, starts=None, delay=HOUR):
+    """Readings five minutes apart, with ordinary vibration and pressure."""
+    rows = [
+        (name, (starts or {}).get(name, START) + step * HOUR / 12, float(value))
+        for name, values in temperatures.items()
+        for step, value in enumerate(values)
+    ]
+    frame = small_frame(spark, rows, "machine_id string, timestamp timestamp, temperature_celsius double")
+    constants = {"vibration_ms2": F.lit(2.5), "pressure_bar": F.lit(5.0), "status": F.lit("OK")}
+    return frame.withColumns(constants | {"ingested_at": F.col("timestamp") + delay})
+
+
+def test_hotter_is_never_healthier_at_any_length_or_time_of_day(spark):
+    temperatures = {f"spell {heat}": [75] * 99 + [heat] * 24 + [75] * 99 for heat in (170, 300, 600, "nan")}
+    temperatures |= {f"always {count}": [170] * count for count in (11, 12, 500)}
+    truth = {
+        name: ["healthy" if value == 75 else "faulty" for value in values]
+        for name, values in temperatures.items()
+    }
+    temperatures |= {"spike": [75] * 50 + [600] + [75] * 50}
+    temperatures |= dict.fromkeys(("noon", "midnight"), [75] * 143 + [170] * 2 + [75] * 20)
+    histories = health.machine_histories(fleet_of(spark, temperatures, {"midnight": START + 12 * HOUR}))
+    model = health.learn_health(histories)
+
+    states, chances = defaultdict(list), defaultdict(list)
+    for row in health.label_slots(histories, model).orderBy("slot_start").collect():
+        states[row.machine_id].append(row.state)
+        chances[row.machine_id].append(row.probability)
+    assert {name: states[name] for name in truth} == truth and set(states["spike"]) == {"healthy"}
+    assert chances["midnight"] == pytest.approx(chances["noon"], abs=1e-9)
+    assert model.converged and not health.learn_health(histories, max_steps=1).converged
+
+
+def test_lifetimes_are_finite_with_any_number_of_failures_in_a_backfilled_history(spark, empty_dir):
+    medians = []
+    for failures in (0, 1, 9, 10):
+        temperatures = {
+            f"M{n}": [75] * (30 + 40 * n) + [170 if n < failures else 75] * 3 + [75] * (500 - 40 * n)
+            for n in range(12)
+        }
+        silver = fleet_of(spark, temperatures, delay=timedelta(days=90))
+        histories = lifetime.life_histories(silver, load(spark, empty_dir, "machines"))
+        outlooks = lifetime.remaining_life(histories, lifetime.learn_lifetime(histories)).collect()
+        assert len(outlooks) == 12 and sum(row.failure_count for row in outlooks) == failures
+        assert all(0 < row.remaining_hours < math.inf for row in outlooks)
+        medians.append(max(outlooks, key=lambda row: int(row.machine_id[1:])).remaining_hours)
+    assert medians == sorted(medians, reverse=True)

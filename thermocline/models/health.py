@@ -2,27 +2,34 @@
 
 The model observes how far temperature and vibration lie above what the machine's own level and its
 current load explain. Without the first, states would differ from machine to machine; without the
-second, they would be levels of load. Statuses are not used, which leaves them as a check.
+second, they would be levels of load. A slot that is mostly overheating counts just as that, however
+hot it is, so hotter is never healthier. Statuses are not used, which leaves them as a check.
 
-Each step of Baum-Welch is one Spark job: tasks run the forward-backward recursion on machine-days,
-which have 288 five-minute slots at most, and Spark adds up their expected counts.
+Each step of Baum-Welch is one Spark job: tasks run the forward-backward recursion over machines'
+five-minute slots, whose number the calendar bounds, and Spark adds up their expected counts.
 """
 
-from collections.abc import Iterator
+import logging
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermocline.functions.times import DAY, MINUTE, SLOT, round_down
-from thermocline.models.features import CALM_DEGREES, believed
+from thermocline.functions.readings import is_hot
+from thermocline.functions.statistics import clamp
+from thermocline.functions.times import MINUTE, SLOT, round_down
+from thermocline.models.features import CALM_DEGREES
+from thermocline.operators.arrays import sum_batches
 from thermocline.operators.rows import timed
 from thermocline.schema import MEASURES
 from thermocline.session import materialize
 
+log = logging.getLogger(__name__)
+
 STATES = ("healthy", "degrading", "faulty")
 SYMPTOMS = ("temperature_celsius", "vibration_ms2")
 
@@ -32,16 +39,28 @@ LOAD = "pressure_bar"
 # A sequence starts afresh after a longer silence than this.
 _MAX_GAP = 30 * MINUTE
 
-# A machine with fewer slots is measured against the fleet's level instead of its own.
-_MIN_OWN_SLOTS = 12
+# Each measure's level in a sound machine, and how far from it a slot can be and still be calm.
+_NOMINAL = dict(zip(MEASURES, [(75.0, 75.0), (2.5, 10.0), (5.0, 5.0)], strict=True))
+
+# Beyond this many bars from its level, pressure explains no more heat or vibration.
+_MAX_LOAD = 3.0
+
+# In each state, the chance that a slot is overheating. For the first two that is a sensor's spike.
+_HOT_CHANCE = np.array([0.001, 0.001, 0.8])
+
+# The share of faulty slots that vibrate like healthy ones.
+_QUIET_FAULTS = 0.05
 
-# Any state may emit a glitch, such as a lone spike, with this density per symptom.
+# Per state and symptom, the deviations above the mean from which more is no less likely.
+_SATURATION = np.array([[np.inf, np.inf], [np.inf, 2.0], [0.0, 0.0]])
+
+# Any state may emit a glitch, such as a fault value, with this density per symptom.
 _GLITCH_DENSITY = np.array([1e-5, 1e-4])
 
-# The initial guess counts as this many slots, which keeps a state alive when nothing is in it.
+# An assumed level or initial guess counts as this many slots.
 _PRIOR_SLOTS = 10.0
 
-_DAYS_PER_CHUNK = 1024
+_SLOTS_PER_CHUNK = 50_000
 
 
 @dataclass(eq=False)
@@ -54,54 +73,60 @@ class HealthModel:
     variances: np.ndarray
     per_load: np.ndarray
     load_variance: np.ndarray
+    converged: bool = False
 
     def __post_init__(self) -> None:
-        for name, value in vars(self).items():
-            setattr(self, name, np.asarray(value, dtype=float))
-
+        for name in vars(self).keys() - {"converged"}:
+            setattr(self, name, np.asarray(getattr(self, name), dtype=float))
 
-def machine_days(silver: DataFrame) -> DataFrame:
-    """Per machine and day, its ``slots`` in order, with each measure's distance from its median."""
-    means = [F.avg(believed(name)).alias(name) for name in MEASURES]
-    fleet = silver.agg(*means).first()
-    # Slots, unlike readings, are bounded by the calendar.
-    machine = Window.partitionBy("machine_id")
 
-    def level(name: str) -> Column:
-        own = F.when(F.count(name).over(machine) >= _MIN_OWN_SLOTS, F.median(name).over(machine))
-        return F.coalesce(own, F.lit(fleet[name]))
+def machine_histories(silver: DataFrame) -> DataFrame:
+    """Per machine, its ``slots`` in order, with each measure's distance from the machine's level.
 
-    return materialize(
+    That level is the median of its calm slots, shrunk towards the fleet's, which in turn is shrunk
+    towards the nominal one. A machine that is always hot therefore does not become its own norm.
+    """
+    hot = (F.avg(is_hot().cast("double")) >= 0.5).alias("hot")
+    slots = materialize(
         timed(silver)
         .groupBy("machine_id", round_down(F.col("micros"), SLOT).alias("micros"))
-        .agg(F.count("*").alias("readings"), *means)
-        .withColumns({name: F.col(name) - level(name) for name in MEASURES})
-        .groupBy("machine_id", round_down(F.col("micros"), DAY).alias("day"))
-        .agg(F.sort_array(F.collect_list(F.struct("micros", "readings", *MEASURES))).alias("slots"))
+        .agg(F.count("*").alias("readings"), hot, *(_slot_mean(name) for name in MEASURES))
     )
+    fleet = slots.agg(*(_shrunk(name, F.avg, _NOMINAL[name][0]) for name in MEASURES)).first()
+
+    def relative(slot: Column) -> Column:
+        distances = ((slot[name] - F.col(name)).alias(name) for name in MEASURES)
+        return F.struct(*(slot[name].alias(name) for name in ("micros", "readings", "hot")), *distances)
 
+    ordered = F.sort_array(F.collect_list(F.struct("micros", "readings", "hot", *MEASURES)))
+    levels = (_shrunk(name, F.median, fleet[name]) for name in MEASURES)
+    machines = slots.groupBy("machine_id").agg(ordered.alias("slots"), *levels)
+    return materialize(machines.select("machine_id", F.transform("slots", relative).alias("slots")))
 
-def learn_health(days: DataFrame, max_steps: int = 20, tolerance: float = 1e-3) -> HealthModel:
-    """Run Baum-Welch until a step gains less than ``tolerance`` of log-likelihood per slot."""
-    model = guess = _initial_guess(days)
+
+def learn_health(histories: DataFrame, max_steps: int = 50, tolerance: float = 1e-3) -> HealthModel:
+    """Run Baum-Welch until a step changes the log-likelihood per slot by less than ``tolerance``.
+
+    The model records whether that happened within ``max_steps``, and a warning is logged if not.
+    """
+    model = guess = _initial_guess(histories)
     previous_fit = -np.inf
     for _ in range(max_steps):
-        expected = _expected_counts(days, model)
-        if not expected:
-            break
+        expected = _expected_counts(histories, model)
         model = _most_likely_model(expected, guess)
-        fit = (expected["likelihood"] / expected["slots"]).item()
-        if fit - previous_fit < tolerance:
-            break
+        fit = expected["likelihood"] / max(expected["slots"], 1)
+        if abs(fit - previous_fit) < tolerance:
+            return replace(model, converged=True)
         previous_fit = fit
+    log.warning("The health model has not converged in %d steps", max_steps)
     return model
 
 
-def label_slots(days: DataFrame, model: HealthModel) -> DataFrame:
+def label_slots(histories: DataFrame, model: HealthModel) -> DataFrame:
     """The most probable ``state`` of every five-minute slot with readings, and its probability."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
+        for chunk in (chunk for batch in batches for chunk in _chunks(batch)):
             slots, chances = chunk["slots"].flatten(), _Inference(chunk, model).chances
             columns = {
                 "machine_id": chunk["machine_id"].take(chunk["slots"].value_parent_indices()),
@@ -113,99 +138,137 @@ def label_slots(days: DataFrame, model: HealthModel) -> DataFrame:
             yield pa.RecordBatch.from_pydict(columns)
 
     ddl = "machine_id string, micros long, reading_count long, state string, probability double"
-    labels = days.mapInArrow(label, ddl).withColumn("micros", F.timestamp_micros("micros"))
+    labels = histories.mapInArrow(label, ddl).withColumn("micros", F.timestamp_micros("micros"))
     return labels.withColumnRenamed("micros", "slot_start")
 
 
+_COUNTS = np.dtype(
+    [
+        ("slots", float),
+        ("likelihood", float),
+        ("start", float, len(STATES)),
+        ("moves", float, (len(STATES), len(STATES))),
+        *((name, float, (len(STATES), len(SYMPTOMS))) for name in ("weight", "sum", "squares")),
+    ]
+)
+
+
 class _Inference:
-    """The scaled forward-backward recursion, advancing all sequences of a chunk together."""
+    """The forward-backward recursion over all slots of some machines.
+
+    Each slot has a matrix of the chances to move into it and emit its symptoms. Where a sequence
+    begins, every row holds the start chances, so the machines form one chain that forgets there.
+    """
 
     def __init__(self, chunk: pa.RecordBatch, model: HealthModel):
         slots, owner = chunk["slots"].flatten(), chunk["slots"].value_parent_indices().to_numpy()
         emission = self._observe(slots, model)
-
         continues = (np.diff(owner) == 0) & (np.diff(slots.field("micros")) <= _MAX_GAP)
-        self.firsts = np.flatnonzero(np.r_[True, ~continues])
-        lengths = np.diff(self.firsts, append=len(owner))
-        steps = [self.firsts[lengths > step] + step for step in range(lengths.max())]
-
-        forward, self.scale = np.empty_like(emission), np.empty((len(owner), 1))
-        for step, at in enumerate(steps):
-            joint = (forward[at - 1] @ model.moves if step else model.start) * emission[at]
-            self.scale[at] = joint.sum(axis=1, keepdims=True)
-            forward[at] = joint / self.scale[at]
-
-        backward, self.moves = np.ones_like(emission), np.zeros_like(model.moves)
-        for at in reversed(steps[1:]):
-            onward = emission[at] * backward[at] / self.scale[at]
-            backward[at - 1] = onward @ model.moves.T
-            self.moves += model.moves * (forward[at - 1].T @ onward)
-        self.chances = np.minimum(forward * backward, 1.0)
+        self.begins = np.r_[True, ~continues]
+        steps = np.where(self.begins[:, None, None], model.start, model.moves) * emission[:, None, :]
+
+        before = _leading_products(steps)
+        after = _leading_products(steps[::-1].transpose(0, 2, 1))[::-1]
+        reached = before[:, :, None] * steps
+        self.likelihood = np.log(np.einsum("tij->t", reached)).sum()
+        pairs = reached * after[:, None, :]
+        self.pairs = pairs / np.einsum("tij->t", pairs)[:, None, None]
+        self.chances = np.minimum(np.einsum("tij->tj", self.pairs), 1.0)
 
     def _observe(self, slots: pa.StructArray, model: HealthModel) -> np.ndarray:
         """Each slot's likelihood in each state. Arrays are indexed by slot, state and symptom."""
         symptoms = np.column_stack([slots.field(name) for name in SYMPTOMS])[:, None, :]
-        load = np.asarray(slots.field(LOAD))[:, None, None]
+        hot = np.asarray(slots.field("hot").fill_null(False))
+        symptoms[hot, :, 0] = np.nan
+        load = np.clip(np.asarray(slots.field(LOAD)), -_MAX_LOAD, _MAX_LOAD)[:, None, None]
         self.excess = np.nan_to_num(symptoms) - model.per_load * np.nan_to_num(load)
         # Where the load is unknown, it widens what each state can explain.
-        variances = model.variances + np.isnan(load) * (model.per_load**2 * model.load_variance)
-        normal = np.exp(-((self.excess - model.means) ** 2) / (2 * variances))
-        normal /= np.sqrt(2 * np.pi * variances)
+        spread = np.sqrt(model.variances + np.isnan(load) * (model.per_load**2 * model.load_variance))
+        deviations = (self.excess - model.means) / spread
 
-        seen = ~np.isnan(symptoms)
+        seen, normal = ~np.isnan(symptoms), _bell(deviations) / spread
         self.genuine = seen * normal / (normal + _GLITCH_DENSITY)
-        return np.where(seen, normal + _GLITCH_DENSITY, 1.0).prod(axis=2)
+        density = np.where(deviations > _SATURATION, _bell(_SATURATION) / spread, normal)
+        density[:, 2, 1] += _QUIET_FAULTS * (density[:, 0, 1] - density[:, 2, 1])
+        density = np.where(seen, density + _GLITCH_DENSITY, 1.0)
+        return density[..., 0] * density[..., 1] * np.where(hot[:, None], _HOT_CHANCE, 1 - _HOT_CHANCE)
 
-    def expected_counts(self) -> dict[str, np.ndarray]:
+    def expected_counts(self) -> np.ndarray:
         weights = self.chances[:, :, None] * self.genuine
-        return {
-            "slots": np.float64(len(self.chances)),
-            "likelihood": np.log(self.scale).sum(),
-            "start": self.chances[self.firsts].sum(axis=0),
-            "moves": self.moves,
-            "weight": weights.sum(axis=0),
-            "sum": (weights * self.excess).sum(axis=0),
-            "squares": (weights * self.excess**2).sum(axis=0),
-        }
-
-
-def _initial_guess(days: DataFrame) -> HealthModel:
+        counts = (
+            len(self.chances),
+            self.likelihood,
+            self.chances[self.begins].sum(axis=0),
+            self.pairs[~self.begins].sum(axis=0),
+            *((weights * self.excess**power).sum(axis=0) for power in range(3)),
+        )
+        return np.array([counts], _COUNTS).view(float)
+
+
+def _leading_products(matrices: np.ndarray) -> np.ndarray:
+    """For each matrix, a row of ones times all matrices before it, scaled to sum to one.
+
+    The chain is cut into about as many pieces as each is long. All pieces are multiplied out side
+    by side, and then linked by their totals.
+    """
+    side, states = math.isqrt(len(matrices)) + 1, matrices.shape[1]
+    products = np.tile(np.eye(states), (side * side, 1, 1))
+    products[1 : len(matrices)] = matrices[:-1]
+    products = products.reshape(side, side, states, states)
+    for step in range(1, side):
+        longer = products[:, step - 1] @ products[:, step]
+        products[:, step] = longer / np.einsum("pij->p", longer)[:, None, None]
+    entering = np.ones((side, states))
+    for piece in range(1, side):
+        entering[piece] = entering[piece - 1] @ products[piece - 1, -1] / entering[piece - 1].sum()
+    rows = np.einsum("pi,psij->psj", entering, products).reshape(-1, states)[: len(matrices)]
+    return rows / np.einsum("tj->t", rows)[:, None]
+
+
+def _bell(deviations: np.ndarray) -> np.ndarray:
+    return np.exp(-(deviations**2) / 2) / math.sqrt(2 * math.pi)
+
+
+def _slot_mean(name: str) -> Column:
+    """Infinities count as very large values. Hot readings show in the slot's ``hot`` instead."""
+    usable = ~is_hot() if name == "temperature_celsius" else ~F.isnan(name)
+    return F.avg(F.when(usable, clamp(F.col(name), -1e6, 1e6))).alias(name)
+
+
+def _shrunk(name: str, centre: Callable[[Column], Column], assumed: float) -> Column:
+    """The centre of a measure's calm slots, drawn towards an assumed level while they are few."""
+    nominal, reach = _NOMINAL[name]
+    calm = F.when(~F.col("hot") & (F.abs(F.col(name) - nominal) <= reach), F.col(name))
+    total = F.zeroifnull(centre(calm)) * F.count(calm) + assumed * _PRIOR_SLOTS
+    return (total / (F.count(calm) + _PRIOR_SLOTS)).alias(name)
+
+
+def _initial_guess(histories: DataFrame) -> HealthModel:
     """What the names mean: a degrading machine vibrates more, and a faulty one runs hot too."""
-    calm = days.select(F.inline("slots")).where(F.abs("temperature_celsius") < CALM_DEGREES)
+    calm = histories.select(F.inline("slots")).where(F.abs("temperature_celsius") < CALM_DEGREES)
+    calm = calm.where((F.abs(LOAD) <= _MAX_LOAD) & (F.abs("vibration_ms2") <= _NOMINAL["vibration_ms2"][1]))
     slopes = (F.zeroifnull(F.regr_slope(name, LOAD)) for name in SYMPTOMS)
     per_load, load_variance = calm.agg(F.array(*slopes), F.zeroifnull(F.var_pop(LOAD))).first()
     return HealthModel(
         start=[0.9, 0.08, 0.02],
         moves=[[0.98, 0.015, 0.005], [0.05, 0.9, 0.05], [0.05, 0.05, 0.9]],
-        means=[[0.0, 0.0], [0.0, 1.0], [80.0, 3.0]],
-        variances=np.square([[5.0, 0.3], [5.0, 0.5], [30.0, 1.2]]),
+        means=[[0.0, 0.0], [0.0, 1.0], [60.0, 3.0]],
+        variances=np.square([[5.0, 0.3], [5.0, 0.5], [25.0, 1.2]]),
         per_load=per_load,
         load_variance=load_variance,
     )
 
 
-def _expected_counts(days: DataFrame, model: HealthModel) -> dict[str, np.ndarray]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"name": name, "place": place, "value": value}
-                    for name, values in _Inference(chunk, model).expected_counts().items()
-                    for place, value in enumerate(values.ravel())
-                ]
-            )
+def _expected_counts(histories: DataFrame, model: HealthModel) -> np.void:
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(_Inference(chunk, model).expected_counts() for chunk in _chunks(batch))
 
-    cells = days.mapInArrow(count, "name string, place long, value double")
-    totals = sorted(cells.groupBy("name", "place").agg(F.sum("value")).collect())
-    return {
-        name: np.array([value for _, _, value in group])
-        for name, group in groupby(totals, key=lambda cell: cell["name"])
-    }
+    return sum_batches(histories, count, _COUNTS.itemsize // 8).view(_COUNTS)[0]
 
 
-def _most_likely_model(expected: dict[str, np.ndarray], guess: HealthModel) -> HealthModel:
+def _most_likely_model(expected: np.void, guess: HealthModel) -> HealthModel:
     def with_prior(name: str, per_slot: np.ndarray) -> np.ndarray:
-        return expected[name].reshape(per_slot.shape) + _PRIOR_SLOTS * per_slot
+        return expected[name] + _PRIOR_SLOTS * per_slot
 
     def symptom_totals(name: str, per_slot: np.ndarray) -> np.ndarray:
         # Healthy and degrading share one temperature, or else they drift into night and day.
@@ -225,7 +288,8 @@ def _most_likely_model(expected: dict[str, np.ndarray], guess: HealthModel) -> H
     )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for offset in range(0, batch.num_rows, _DAYS_PER_CHUNK):
-            yield batch.slice(offset, _DAYS_PER_CHUNK)
+def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of whole machines with about ``_SLOTS_PER_CHUNK`` slots."""
+    numbers = batch["slots"].offsets.to_numpy()[:-1] // _SLOTS_PER_CHUNK
+    _, starts, lengths = np.unique(numbers, return_index=True, return_counts=True)
+    return map(batch.slice, starts, lengths)

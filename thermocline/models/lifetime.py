@@ -3,11 +3,15 @@
 The data has no repair log, so a machine counts as needing repair when it overheats for five
 minutes or more. Every running hour is an example of how many more running hours that took; if it
 has not happened yet, the example says only that it takes longer.
+
+Normal priors keep the fit finite with any number of failures, none included. They say that a
+machine lasts about a month whatever its symptoms, and fade as the fleet's history grows.
 """
 
 import math
 
-from pyspark.ml.regression import AFTSurvivalRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,14 +21,28 @@ from thermocline.functions.statistics import clamp
 from thermocline.functions.times import SLOT, elapsed, utc_hour
 from thermocline.models.features import by_hour, machine_hours, symptom_terms
 from thermocline.models.linear import LinearModel, Terms
+from thermocline.operators.arrays import sum_batches
 from thermocline.schema import GOLD_KEY, OVERHEAT_LIMIT
 from thermocline.session import materialize
 
-_MIN_FAILURES = 10
+# Neighbouring hours look ahead to the same failure, so this many examples count as one.
+_HOURS_PER_DAY = 24
+
+# Mean and deviation of the priors: a standardised term's effect on the log hazard, the log of the
+# hazard over one day, and the Weibull shape.
+_EFFECT_PRIOR, _HAZARD_PRIOR, _SHAPE_PRIOR = (0.0, 0.5), (math.log(1 / 30), 2.0), (1.0, 0.3)
+
+_TOLERANCE = 1e-4
 
 
 def life_histories(silver: DataFrame, machines: DataFrame) -> DataFrame:
-    """Every machine-hour with its signs of wear, the ``hours_left`` and whether they ``ended``."""
+    """Every machine-hour with its signs of wear, the ``hours_left`` and whether they ``ended``.
+
+    Readings count however late they arrived. One from a clock that ran ahead counts as taken when
+    it was ingested, or it would remain the machine's latest for years.
+    """
+    taken = F.when(F.col("timestamp") > F.col("ingested_at"), F.col("ingested_at"))
+    silver = silver.withColumn("timestamp", F.coalesce(taken, "timestamp"))
     failures = (
         overheating(silver)
         .where(elapsed("started_at", "ended_at") >= SLOT)
@@ -50,25 +68,29 @@ def life_histories(silver: DataFrame, machines: DataFrame) -> DataFrame:
     return materialize(hours.withColumns(outlook).join(register, "machine_id", "left"))
 
 
-def learn_lifetime(histories: DataFrame) -> LinearModel | None:
-    """Fit the logarithm of the hours left; ``None`` if too few failures have been seen."""
-    examples = histories.where(~F.col("is_failing") & ~F.col("is_latest"))
-    if examples.where((F.col("ended") == 1) & (F.col("hours_left") < 1)).count() < _MIN_FAILURES:
-        return None
-    estimator = AFTSurvivalRegression(labelCol="hours_left", censorCol="ended", tol=1e-4)
-    return LinearModel.fit(estimator, examples, _wear_terms())
+def learn_lifetime(histories: DataFrame) -> LinearModel:
+    """Fit the logarithm of the hours left."""
+    terms = _wear_terms()
+    examples = histories.where(~F.col("is_failing") & ~F.col("is_latest")).select(
+        "ended", "hours_left", *(term.cast("double").alias(name) for name, term in terms.items())
+    )
+    moments = (F.array(*(F.zeroifnull(of(name)) for name in terms)) for of in (F.avg, F.stddev_pop))
+    centre, spread = np.array(examples.agg(*moments).first())
+    spread = np.maximum(spread, 0.1)
+
+    *effects, hazard, shape = _most_probable(examples, centre, spread).tolist()
+    weights = -np.array(effects) / spread / shape
+    intercept = math.log(_HOURS_PER_DAY) - hazard / shape - float(weights @ centre)
+    return LinearModel(intercept, dict(zip(terms, weights.tolist(), strict=True)), 1 / shape)
 
 
-def remaining_life(histories: DataFrame, model: LinearModel | None) -> DataFrame:
+def remaining_life(histories: DataFrame, model: LinearModel) -> DataFrame:
     """Each machine's outlook as of its latest reading, in running hours.
 
     ``remaining_hours`` is the median, and four machines in five fail between ``low_hours`` and
-    ``high_hours``. A machine that is overheating has none left. Without a model the rest are null.
+    ``high_hours``. A machine that is overheating has none left.
     """
-    if model is None:
-        typical, scale = F.lit(None).cast("double"), 1.0
-    else:
-        typical, scale = F.exp(clamp(model.predict(_wear_terms()), -20.0, 20.0)), model.scale
+    typical, scale = F.exp(clamp(model.predict(_wear_terms()), -20.0, 20.0)), model.scale
 
     def hours_until(share_failed: float) -> Column:
         hours = typical * (-math.log(1 - share_failed)) ** scale
@@ -88,6 +110,49 @@ def remaining_life(histories: DataFrame, model: LinearModel | None) -> DataFrame
     )
 
 
+def _most_probable(examples: DataFrame, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Newton's method on the concave log posterior, with one Spark job for each step."""
+    priors = [*[_EFFECT_PRIOR] * len(centre), _HAZARD_PRIOR, _SHAPE_PRIOR]
+    expected, deviations = np.array(priors).T
+    best, best_fit, step = expected, -np.inf, np.zeros(len(priors))
+    while True:
+        trial = best + step
+        fit, slope, curvature = _log_likelihood(examples, trial, centre, spread)
+        fit -= np.square((trial - expected) / deviations).sum() / 2
+        if fit > best_fit:
+            best, best_fit = trial, fit
+            slope -= (best - expected) / deviations**2
+            step = np.linalg.solve(curvature + np.diag(deviations**-2), slope)
+            # Long steps overshoot the exponential, and the shape has to stay positive.
+            step /= max(1, np.abs(step).max() / 2, -2 * step[-1] / best[-1])
+        else:
+            step /= 2
+        if np.abs(step).max() < _TOLERANCE:
+            return best
+
+
+def _log_likelihood(
+    examples: DataFrame, parameters: np.ndarray, centre: np.ndarray, spread: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """Its value, gradient and negated Hessian. The log cumulative hazard is linear in ``inputs``."""
+    size, shape = len(parameters), parameters[-1]
+
+    def derivatives(batch: pa.RecordBatch) -> np.ndarray:
+        ended, hours, *terms = (column.to_numpy() for column in batch.columns)
+        standardised = (np.column_stack(terms) - centre) / spread
+        inputs = np.column_stack([standardised, np.ones(len(hours)), np.log(hours / _HOURS_PER_DAY)])
+        log_hazards = inputs @ parameters
+        hazards = np.exp(np.minimum(log_hazards, 50))
+        fit = ended @ (log_hazards + math.log(shape)) - hazards.sum()
+        slope, curvature = (ended - hazards) @ inputs, (inputs.T * hazards) @ inputs
+        slope[-1] += ended.sum() / shape
+        curvature[-1, -1] += ended.sum() / shape**2
+        return np.concatenate([[fit], slope, curvature.ravel()])
+
+    totals = sum_batches(examples, derivatives, 1 + size + size**2) / _HOURS_PER_DAY
+    return totals[0], totals[1 : 1 + size], totals[1 + size :].reshape(size, size)
+
+
 def _wear_terms() -> Terms:
     limit = F.coalesce("limit", F.lit(OVERHEAT_LIMIT))
     headroom = F.zeroifnull(limit - F.col("usual_temperature_celsius"))

@@ -28,7 +28,7 @@ class LinearModel:
         features = array_to_vector(F.array(*(term.cast("double") for term in terms.values())))
         fitted: Model = estimator.fit(examples.withColumn("features", features))
         weights = dict(zip(terms, map(float, fitted.coefficients.toArray()), strict=True))
-        return cls(fitted.intercept, weights, getattr(fitted, "scale", None))
+        return cls(fitted.intercept, weights)
 
     def predict(self, terms: Terms) -> Column:
         products = (terms[name] * weight for name, weight in self.weights.items())

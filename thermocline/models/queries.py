@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.functions.readings import has_sane_clock
 from thermocline.models import (
     baselines,
     change_points,
@@ -83,17 +82,16 @@ def hourly_temperature_forecast(
 
 def hidden_health_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five-minute slot of every machine labelled healthy, degrading or faulty."""
-    days = health.machine_days(load(spark, data_dir, "silver_readings"))
-    model = health.learn_health(days)
+    histories = health.machine_histories(load(spark, data_dir, "silver_readings"))
+    model = health.learn_health(histories)
     save_model(Lake.scratch(spark), "health_states", model)
-    return health.label_slots(days, model)
+    return health.label_slots(histories, model)
 
 
 def remaining_useful_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running hours that each machine probably has left before it needs repair."""
-    readings = load(spark, data_dir, "silver_readings").where(has_sane_clock())
-    histories = lifetime.life_histories(readings, load(spark, data_dir, "machines"))
+    silver, machines = load(spark, data_dir, "silver_readings"), load(spark, data_dir, "machines")
+    histories = lifetime.life_histories(silver, machines)
     model = lifetime.learn_lifetime(histories)
-    if model is not None:
-        save_model(Lake.scratch(spark), "lifetime", model)
+    save_model(Lake.scratch(spark), "lifetime", model)
     return lifetime.remaining_life(histories, model)

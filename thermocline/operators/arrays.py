@@ -1,9 +1,10 @@
-"""Cut gathered, ordered arrays at places that only a sequential rule can find."""
+"""The two ways in which jobs hand work to NumPy: cutting gathered arrays, and summing vectors."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -31,3 +32,19 @@ def split_arrays(
         .withColumn(part, F.explode(parts))
         .drop(array, "_bounds")
     )
+
+
+def sum_batches(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """Add up the vector of ``size`` numbers that a kernel makes of each batch of rows."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partial = sum((kernel(batch) for batch in batches if len(batch)), np.zeros(size))
+        yield pa.record_batch({"place": np.arange(size), "value": partial})
+
+    total = np.zeros(size)
+    partials = rows.mapInArrow(add_up, "place long, value double")
+    for place, value in partials.groupBy("place").agg(F.sum("value")).collect():
+        total[place] = value
+    return total
