@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_data import awkward_tables, write_dataset
+from tests.awkward_data import HEADER, awkward_tables, write_dataset
 from thermocline import Lake, build_session, settings
 
 DATASETS = ("sample", "awkward", "empty")
@@ -19,10 +19,15 @@ STRAINED = {
     settings.GROUP_ROWS.key: "45",
     settings.BROADCAST_BYTES.key: "300",
     settings.TILE_MACHINES.key: "2",
+    settings.AMENDMENTS.key: "1",
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 
 
+def folder_named_by(variable: str) -> str:
+    return os.environ.get(variable) or pytest.skip(f"{variable} is not set")
+
+
 @contextmanager
 def configured(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
@@ -63,6 +68,15 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def deliver(tmp_path):
+    def write(lines: str, name: str = "delivery.csv", header: str = HEADER) -> str:
+        (tmp_path / name).write_text(f"{header}\n{lines}")
+        return str(tmp_path / name)
+
+    return write
+
+
 @pytest.fixture
 def strained(spark) -> Iterator[None]:
     with configured(spark, STRAINED):
@@ -71,12 +85,12 @@ def strained(spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{folder_named_by('TEST_DATA_DIR')}/sf0.001"
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{folder_named_by('TEST_DATA_DIR')}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -36,6 +36,10 @@ EXPECTED = {
     plans.reading_versions: plans_sql.READING_VERSIONS,
     plans.silver_as_of: plans_sql.PAST_SILVER,
     plans.silver_retention: plans_sql.RETENTION_COUNTS,
+    plans.lake_outside_read: plans_sql.OUTSIDE_COUNTS,
+    plans.lake_format_migration: plans_sql.MIGRATED_GOLD,
+    plans.delivery_rollback: plans_sql.ROLLED_BACK_SILVER,
+    plans.machine_id_repair: plans_sql.REPAIRED_SILVER,
     steps.csv_scan: plans_sql.DELIVERED_TEXT,
     steps.layer_scan: plans_sql.STORED_SILVER,
     steps.layer_append: plans_sql.BOTH_DELIVERIES,

@@ -18,6 +18,7 @@ def run(spark, lake, capsys):
 
 def test_commands_build_and_maintain_a_lake(run, tmp_path):
     feed, landing = tmp_path / "feed", tmp_path / "landing"
+    run("generate", "--to", feed, "--machines", 1)
     assert run("generate", "--to", feed) == "generated 5050 rows\n"
     assert "gold: succeeded, 420 rows" in run("refresh", "--delivery", feed, "--run-id", "first")
     assert "bronze: 0 rows" in run("ingest", "--delivery", feed, "--run-id", "first")
@@ -37,7 +38,10 @@ def test_commands_build_and_maintain_a_lake(run, tmp_path):
     assert run("counts") == counts
 
     assert "1 readings archived" in run("archive", "--before", "2026-01-01")
-    assert "edition-000001" in run("export", "--to", tmp_path / "export")
+    assert "exported 4850 rows" in run("export", "--to", tmp_path / "export")
+    assert "/current/gold" in run("publish")
+    assert "gold: 421 rows copied" in run("migrate", "--to", tmp_path / "new", "--to-format", "orc")
+    assert "0 rows withdrawn" in run("withdraw", "--source", "none.csv", "--ingested-at", "2026-01-01")
 
 
 def test_a_ready_made_query_writes_its_result(run, sample_dir, tmp_path):

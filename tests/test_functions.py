@@ -57,3 +57,8 @@ def test_hours_and_days_round_down_before_1970(spark):
         "1969-12-31T23:59:59.5": "1969-12-31 1969-12-31T23:00:00",
         "2026-04-08T00:00:00": "2026-04-08 2026-04-08T00:00:00",
     }
+
+
+def test_a_unit_or_a_hexadecimal_literal_is_no_number(spark):
+    expected = {"160F": None, "71.5d ": None, "7.f": None, "0x1p3": None, "-inf": -math.inf}
+    assert evaluate(spark, expected, parse_measure(F.col("text"))) == expected

@@ -4,7 +4,8 @@ import math
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.awkward_data import HEADER
 from tests.compare import assert_same_rows
@@ -14,7 +15,6 @@ from thermocline.plans.refresh import recorded_steps, refresh
 from thermocline.plans.step_queries import audit_stamp, source_lineage
 from thermocline.schema import RAW_COLUMNS
 from thermocline.session import small_frame
-from thermocline.sources.csv_files import read_csv
 from thermocline.sources.datasets import load
 from thermocline.sources.table import NO_DAY, SchemaMismatch
 
@@ -45,15 +45,6 @@ F,2026-01-03T00:00:00,60.0,1.0,5.0,OK
 MIDNIGHT = datetime(2026, 1, 1, tzinfo=UTC)
 
 
-@pytest.fixture
-def deliver(tmp_path):
-    def write(lines: str, name: str = "delivery.csv", header: str = HEADER) -> str:
-        (tmp_path / name).write_text(f"{header}\n{lines}")
-        return str(tmp_path / name)
-
-    return write
-
-
 def counts(lake):
     return [table.read().count() for table in lake.layers.values()]
 
@@ -214,11 +205,20 @@ def test_an_export_reads_back_as_exactly_its_readings(spark, data_dir):
     assert restored.exceptAll(original).isEmpty() and original.exceptAll(restored).isEmpty()
 
 
-def test_only_a_complete_export_replaces_the_earlier_one(spark, sample_dir, tmp_path):
-    readings, location = load(spark, sample_dir, "silver_readings"), str(tmp_path)
+def test_only_a_complete_export_replaces_the_earlier_one(spark, lake, sample_dir, tmp_path):
+    readings, location = load(spark, sample_dir, "silver_readings"), str(tmp_path / "export")
     assert [export.export_readings(readings.limit(n), location) for n in (5, 3)] == [5, 3]
-    (tmp_path / "edition-000003").mkdir()
-    assert read_csv(spark, export.current_export(spark, location)).count() == 3
+    failing = readings.withColumn("status", F.raise_error("lost task").cast("string"))
+    with pytest.raises(SparkRuntimeException, match="lost task"):
+        export.export_readings(failing, location)
+    assert spark.read.csv(location, header=True).count() == bronze.ingest(lake, location) == 3
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, sample_dir, deliver, tmp_path):
+    deliver(EDGE_CASES)
+    with pytest.raises(FileExistsError, match="delivery.csv"):
+        export.export_readings(load(spark, sample_dir, "silver_readings"), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["delivery.csv"]
 
 
 def test_lineage_names_the_real_file(lake, deliver):

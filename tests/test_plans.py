@@ -5,10 +5,11 @@ import re
 import pytest
 
 from tests.conftest import configured
-from thermocline.analytics import fleet, incidents, series
-from thermocline.plans import gold, silver
+from thermocline.analytics import cells, fleet, incidents, series
+from thermocline.plans import gold, incremental, silver
 from thermocline.quality import deliveries
-from thermocline.sources.datasets import load
+from thermocline.sources.datasets import lake_over, load
+from thermocline.sources.table import Table
 
 
 @pytest.fixture
@@ -61,3 +62,27 @@ def test_readings_are_shuffled_once_and_by_slice(plan, job):
     (keys,) = shuffles(path_of_the_readings)
     assert "machine_id" in keys and "_slice" in keys
     assert "source_file" not in text
+
+
+def test_the_frames_that_the_layer_jobs_write_are_shuffled_once(spark, sample_dir, capsys, monkeypatch):
+    write = Table._write
+
+    def explained(table, rows):
+        rows.explain()
+        return write(table, rows)
+
+    def merge(lake):
+        incremental.merge_into_silver(lake, lake.bronze.read())
+
+    monkeypatch.setattr(Table, "_write", explained)
+    lake = lake_over(spark, sample_dir, "bronze")
+    for job in (silver.rebuild_silver, gold.rebuild_gold, merge):
+        job(lake)
+        assert len(shuffles(capsys.readouterr().out)) == 1
+
+
+def test_cell_mates_are_paired_by_week(spark, sample_dir, plan):
+    machines = load(spark, sample_dir, "machines")
+    text = plan(lambda rows: cells.peak_correlations(rows, machines), "silver_readings")
+    (pairing,) = re.findall(r"Join \[cell_id.*tile.*", text)
+    assert "week" in pairing and "hour" not in pairing

@@ -25,3 +25,4 @@ def test_a_row_that_is_neither_kept_nor_discarded_is_noticed(spark, awkward_dir,
     monkeypatch.setattr(discards, "discarded", lambda bronze: discarded(bronze).offset(1))
     with pytest.raises(discards.RowsUnaccounted):
         discards.rebuild_with_quarantine(lake, lake.table("quarantine"))
+    assert not lake.silver.exists() and not lake.table("quarantine").exists()

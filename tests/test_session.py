@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from thermocline.session import scratch_folder
+from thermocline.sources.datasets import load
 from thermocline.sources.journal import Journal
 
 
@@ -39,3 +40,11 @@ def test_a_journal_is_found_at_any_length_by_old_and_new_readers(spark, tmp_path
         writer.add({"number": number})
         assert reader.latest() == Journal(spark, str(tmp_path)).latest() == {"number": number}
     assert [entry["number"] for entry in reader.entries()] == list(range(1, 20))
+
+
+def test_loading_leaves_the_session_as_it_is(spark, empty_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    before = session.conf.getAll
+    load(session, empty_dir, "machines")
+    assert session.conf.getAll == before

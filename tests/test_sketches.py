@@ -5,9 +5,11 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
+from tests.conftest import STRAINED, configured
 from thermocline.sketches import estimates, queries, sql
-from thermocline.sketches.membership import BloomTable
+from thermocline.sketches.membership import SeenKeys
+from thermocline.sources.datasets import load
 
 
 def keyed(table, *keys):
@@ -78,8 +80,25 @@ def test_no_seen_key_is_missed(spark, data_dir):
     assert sum(alarms) <= 0.01 * len(alarms) + 5
 
 
-def test_a_full_filter_rarely_errs(spark):
-    bloom = BloomTable.of(spark.range(100_000), ["id"], capacity=100_000)
-    found = bloom.test(spark.range(200_000), "found").where("found")
-    assert found.where("id < 100000").count() == 100_000
-    assert found.where("id >= 100000").count() < 500
+def test_a_stored_filter_grows_with_each_delivery_and_rarely_errs(spark, lake, empty_dir):
+    def delivery(start, stop, step):
+        time = F.timestamp_seconds(F.col("id") * 10).cast("string").alias("timestamp")
+        keys = spark.range(start, stop, step).select(F.lit("A").alias("machine_id"), time)
+        return keys.to(load(spark, empty_dir, "raw_readings").schema)
+
+    def seen(rows):
+        return SeenKeys(lake).screen(rows).where("maybe_seen")
+
+    SeenKeys(lake).remember(delivery(0, 200_000, 2))
+    assert seen(delivery(0, 200_000, 2)).count() == 100_000
+    assert seen(delivery(1, 200_000, 2)).count() == 0
+    SeenKeys(lake).remember(delivery(1, 1_000, 2))
+    again = seen(delivery(0, 2_000, 1))
+    assert again.count() == 1_500
+    assert again.inputFiles() and all("1970-01-01" in file for file in again.inputFiles())
+
+
+def test_screening_does_not_depend_on_size_limits(spark, sample_dir):
+    usual = queries.approx_seen_keys(spark, sample_dir).toArrow()
+    with configured(spark, STRAINED):
+        assert_same_rows(queries.approx_seen_keys(spark, sample_dir), usual)

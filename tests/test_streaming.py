@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import HEADER
 from tests.compare import assert_same_rows, run_sql
+from tests.conftest import configured
 from thermocline.plans import sql as plans_sql
+from thermocline.quality.deliveries import audit_lines
+from thermocline.schema import RAW_COLUMNS
 from thermocline.session import small_frame
 from thermocline.sources.datasets import load
 from thermocline.streaming import sql
-from thermocline.streaming.alerts import OverheatAlerts
+from thermocline.streaming.alerts import OverheatAlerts, raise_alerts
 from thermocline.streaming.landing import BronzeStream, watch_landing
 from thermocline.streaming.layers import GoldStream
 from thermocline.streaming.machine_state import MachineState
 from thermocline.streaming.queries import stream_bronze_ingest
+from thermocline.streaming.replay import replay_runs
 from thermocline.streaming.windows import ClosedHours, RunSessions, SlidingMetrics
 
 MIDNIGHT = datetime(2026, 1, 2, tzinfo=UTC)
@@ -133,3 +137,68 @@ def test_an_alert_of_an_untouched_day_goes_on_suppressing(spark, lake):
     job.apply(job.prepare(readings(spark, (-10, 0), (10, 0))), 0)
     job.apply(job.prepare(readings(spark, (36 * 60, 0))), 1)
     assert sorted(row.suppressed_count for row in job.result().collect()) == [0, 1]
+
+
+def test_a_late_reading_recomputes_only_its_own_machine(spark, lake, monkeypatch):
+    job, days = OverheatAlerts(lake), [(day * 24 * 60, 0) for day in range(4)]
+    other = readings(spark, *days).withColumn("machine_id", F.lit("B"))
+    job.apply(job.prepare(readings(spark, *days).union(other)), 0)
+
+    recomputed = []
+
+    def watched(hot, quiet):
+        recomputed.extend(row.machine_id for row in hot.collect())
+        return raise_alerts(hot, quiet)
+
+    monkeypatch.setattr("thermocline.streaming.alerts.raise_alerts", watched)
+    job.apply(job.prepare(readings(spark, (2 * 24 * 60 + 59, 0))), 1)
+    assert recomputed == ["A"] * 3
+    assert rows_on_disk(job.alerts) == 9 and job.result().count() == 8
+
+
+def rows_on_disk(table):
+    return table.spark.read.parquet(f"{table.location}/data", recursiveFileLookup=True).count()
+
+
+def test_many_batches_write_little_more_than_the_live_rows(spark, lake, sample_dir):
+    gold = replay_runs(GoldStream(lake), load(spark, sample_dir, "bronze_readings"), batches=14)
+    assert_same_rows(gold.drop("aggregated_at"), run_sql(sample_dir, plans_sql.GOLD_FROM_BRONZE))
+    for table in (lake.silver, lake.gold):
+        assert rows_on_disk(table) <= 2 * table.read().count()
+
+
+def test_a_single_run_is_replayed_in_several_batches(spark, lake):
+    job = SlidingMetrics(lake)
+    replay_runs(job, readings(spark, *((minute, 0) for minute in range(30))))
+    assert job.has_applied(job.partials, batch_id=2)
+
+
+def test_no_landed_line_is_lost_or_fails_the_stream(spark, lake, tmp_path):
+    # Made-up files with damaged lines.
+    contents = {
+        "tab.csv": [HEADER, "\t", '"A,1","say ""hi""",,"'],
+        "tab first.csv": ["\t", "B,t,1,2,3,OK"],
+        "endless.csv": [HEADER, "C" + ",x" * 1_100_000, '"D"' + ',"y"' * 1_100_000],
+        "split.csv": [" " * 99] * 3_000 + [HEADER] + [f"E,{'t' * 99}"] * 5_000,
+    }
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, lines in contents.items():
+        (landing / name).write_text("\n".join(lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        BronzeStream(lake).catch_up(watch_landing(spark, str(landing)))
+
+    bronze = lake.bronze.read()
+    assert sorted(bronze.select(*RAW_COLUMNS).distinct().collect()) == [
+        ("\t", None, None, None, None, None),
+        ("A,1", 'say "hi"', None, '"', None, None),
+        ("B", "t", "1", "2", "3", "OK"),
+        ("C", *"xxxxx"),
+        ("D", *"yyyyy"),
+        ("E", "t" * 99, None, None, None, None),
+    ]
+    lines = [(name, *line) for name, texts in contents.items() for line in enumerate(texts)]
+    audit = audit_lines(small_frame(spark, lines, "file_name string, line_no long, line_text string"))
+    loaded = dict(bronze.groupBy("source_file").count().collect())
+    assert loaded == dict(audit.select("file_name", "data_lines").collect())
+    assert bronze.where("machine_id = 'E'").select("_metadata.file_path").distinct().count() > 1

@@ -116,7 +116,6 @@ def test_the_dirty_feed_has_the_standard_shape(spark, sample_dir):
 
 def test_an_empty_register_gives_an_empty_feed(spark, empty_dir):
     assert queries.dirty_feed(spark, empty_dir).isEmpty()
-    assert queries.time_grid(spark, empty_dir).isEmpty()
 
 
 def test_a_feed_is_repeatable_for_one_seed(spark):

@@ -1,30 +1,38 @@
 """Machines of one production cell that heat up together, which points to a shared cause."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.functions.readings import is_finite, is_hot
 from thermocline.functions.statistics import correlation
-from thermocline.functions.times import utc_hour
+from thermocline.functions.times import DAY, HOUR, shift, truncate, utc_hour
 from thermocline.operators.components import connected_components
 from thermocline.operators.rows import require
 from thermocline.plans.gold import summarise_hours
 from thermocline.session import materialize
 from thermocline.settings import TILE_MACHINES
 
+_WEEK = 7 * DAY
+
 
 def peak_correlations(silver: DataFrame, machines: DataFrame, min_hours: int = 12) -> DataFrame:
     """The correlation of hourly peak temperatures between cell mates that ran at the same time."""
     usable = require(silver, "timestamp").where(is_finite("temperature_celsius"))
-    peaks = summarise_hours(usable, ("max_temp",)).join(_members(machines), "machine_id")
+    weeks = (
+        summarise_hours(usable, ("max_temp",))
+        .groupBy("machine_id", truncate("hour", _WEEK).alias("week"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "max_temp"))).alias("by_hour"))
+    )
+    offsets = F.sequence(F.lit(0), F.lit(_WEEK - HOUR), F.lit(HOUR))
+    peaks = F.transform(offsets, lambda offset: F.try_element_at("by_hour", shift("week", offset)))
     return (
-        _meetings(peaks, ["max_temp"])
+        _meetings(weeks.withColumn("peak", peaks).join(_members(machines), "machine_id"), "peak")
+        .select("machine_a", "machine_b", "cell_id", F.inline(F.arrays_zip("peak_a", "peak_b")))
+        .transform(require, "peak_a", "peak_b")
         .groupBy("machine_a", "machine_b", "cell_id")
         .agg(
             F.count("*").alias("shared_hours"),
-            correlation(F.col("max_temp_a"), F.col("max_temp_b")).alias("correlation"),
+            correlation(F.col("peak_a"), F.col("peak_b")).alias("correlation"),
         )
         .where(F.col("shared_hours") >= min_hours)
     )
@@ -48,11 +56,16 @@ def overheating_groups(silver: DataFrame, machines: DataFrame, min_hours: int =
     alike = patterns.groupBy("cell_id", "tiles", "hours").agg(
         F.min("machine_id").alias("machine_id"), F.count("*").alias("size")
     )
+    hot_weeks = F.array_distinct(F.transform("hours", lambda hour: truncate(hour, _WEEK)))
+    weeks = alike.withColumn("week", F.explode(hot_weeks)).withColumn(
+        "hours", F.filter("hours", lambda hour: truncate(hour, _WEEK) == F.col("week"))
+    )
     links = materialize(
-        _meetings(alike.withColumn("hour", F.explode("hours")), ["size"])
+        _meetings(weeks, "size", "hours")
+        .where(F.arrays_overlap("hours_a", "hours_b"))
         .groupBy("machine_a", "machine_b", "size_a", "size_b")
-        .count()
-        .where(F.col("count") >= min_hours)
+        .agg(F.sum(F.size(F.array_intersect("hours_a", "hours_b"))).alias("shared"))
+        .where(F.col("shared") >= min_hours)
     )
 
     ends = links.select(F.stack(F.lit(2), "machine_a", "size_b", "machine_b", "size_a"))
@@ -77,9 +90,10 @@ def _members(machines: DataFrame) -> DataFrame:
     return members.join(members.groupBy("cell_id").agg(tiles.alias("tiles")), "cell_id")
 
 
-def _meetings(hours: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Match machine-hours with those of cell mates in the same hour, the lower id as ``machine_a``.
+def _meetings(weeks: DataFrame, *values: str) -> DataFrame:
+    """Match machine-weeks with those of cell mates in the same week, the lower id as ``machine_a``.
 
+    A week's hours travel in one array, so a pair forms once a week and not once an hour.
     Each machine belongs to one tile of its cell and visits all of them, so an unusually large cell
     is matched by many tasks.
     """
@@ -87,9 +101,9 @@ def _meetings(hours: DataFrame, values: Sequence[str]) -> DataFrame:
     def side(suffix: str, tile: Column) -> DataFrame:
         own = (F.col(name).alias(f"{name}_{suffix}") for name in values)
         machine = F.col("machine_id").alias(f"machine_{suffix}")
-        return hours.select("cell_id", "hour", tile.alias("tile"), machine, *own)
+        return weeks.select("cell_id", "week", tile.alias("tile"), machine, *own)
 
     hosts = side("a", F.pmod(F.xxhash64("machine_id"), "tiles"))
     visitors = side("b", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    met = hosts.join(visitors, ["cell_id", "hour", "tile"])
+    met = hosts.join(visitors, ["cell_id", "week", "tile"])
     return met.where(F.col("machine_a") < F.col("machine_b"))

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermocline.functions.draws import ticket
 from thermocline.functions.readings import finite, is_error, is_finite, is_hot
 from thermocline.functions.times import utc_day, utc_hour
+from thermocline.operators.folds import Total
+from thermocline.operators.ordered import with_running
 from thermocline.operators.rows import require
 from thermocline.operators.skew import lookup
 from thermocline.plans.gold import hourly_metrics, summarise_hours
 from thermocline.schema import MEASURES, OVERHEAT_LIMIT
-
-_GARBAGE_DEGREES = 1e6
+from thermocline.session import materialize
 
 
 def rollup(silver: DataFrame) -> DataFrame:
@@ -115,28 +117,31 @@ def most_troubled(silver: DataFrame, top: int = 10) -> DataFrame:
 def against_peers(silver: DataFrame, machines: DataFrame) -> DataFrame:
     """Each machine's hourly temperature against the other machines of its model in that hour.
 
-    The peers' mean is the model's total less the machine's own share, so no pairs are formed.
-    Garbage values are totalled apart, as subtracting one would wipe out the digits of the rest.
+    The peers' total is that of the machines before plus that of those after, in an arbitrary order.
+    No pairs are formed, and no huge value is subtracted, which would wipe out the others' digits.
     """
     usable = require(silver, "timestamp").where(is_finite("temperature_celsius"))
     models = require(machines, "model").select("machine_id", "model")
     hours = require(summarise_hours(usable, ("avg_temp",)), "hour").join(models, "machine_id")
-
-    ordinary = F.when(F.abs("avg_temp") < _GARBAGE_DEGREES, F.col("avg_temp")).otherwise(0.0)
-    garbage = F.col("avg_temp") - ordinary
-    totals = hours.groupBy("model", "hour").agg(
-        F.sum(ordinary).alias("ordinary"),
-        F.sum(garbage).alias("garbage"),
-        (F.count("*") - 1).alias("peer_count"),
+    hours = materialize(hours.withColumn("place", ticket("peers", "machine_id")))
+
+    total = Total(F.col("avg_temp"))
+    summed = with_running(
+        hours,
+        ["model", "hour"],
+        "place",
+        before={"before": total},
+        after={"after": total},
+        overall={"machines": Total(F.lit(1))},
     )
-    peer_total = (F.col("ordinary") - ordinary) + (F.col("garbage") - garbage)
-    peer_avg = F.try_divide(peer_total, "peer_count")
-    return hours.join(totals, ["model", "hour"]).select(
+    peer_count = F.col("machines") - 1
+    peer_avg = F.try_divide(total.combine(F.col("before"), F.col("after")), peer_count)
+    return summed.select(
         "machine_id",
         "hour",
         "model",
         "avg_temp",
-        "peer_count",
+        peer_count.alias("peer_count"),
         peer_avg.alias("peer_avg"),
         (F.col("avg_temp") - peer_avg).alias("deviation"),
     )

@@ -8,9 +8,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermocline.plans import bronze, export, gold, incremental, maintenance, silver
+from thermocline.plans import bronze, corrections, export, gold, incremental, maintenance, silver
+from thermocline.plans.publishing import layer_path, publish_layers
 from thermocline.plans.refresh import refresh
-from thermocline.session import build_session
+from thermocline.session import build_session, small_frame
 from thermocline.sources.csv_files import write_csv
 from thermocline.sources.files import require_location
 from thermocline.sources.lake import Lake
@@ -27,7 +28,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session(f"thermocline {options.command}")
-    print(options.run(Lake(spark, options.lake) if "lake" in options else spark, options))
+    subject = Lake(spark, options.lake, options.format) if "lake" in options else spark
+    print(options.run(subject, options))
 
 
 def _generate(spark: SparkSession, options: Options) -> str:
@@ -109,8 +111,32 @@ def _archive(lake: Lake, options: Options) -> str:
 
 def _export(lake: Lake, options: Options) -> str:
     """Write silver as CSV in the raw layout."""
-    count = export.export_readings(lake.silver.read(), options.to)
-    return f"exported {count} rows to {export.current_export(lake.spark, options.to)}"
+    return f"exported {export.export_readings(lake.silver.read(), options.to)} rows"
+
+
+def _publish(lake: Lake, options: Options) -> str:
+    """Offer the current rows of each layer to other tools, at a path that stays the same."""
+    publish_layers(lake)
+    return "\n".join(layer_path(lake, layer) for layer in lake.layers)
+
+
+def _migrate(lake: Lake, options: Options) -> str:
+    """Copy the layers to a new lake in another format."""
+    counts = maintenance.migrate(lake, Lake(lake.spark, options.to, options.to_format))
+    return "\n".join(f"{name}: {count} rows copied" for name, count in counts.items())
+
+
+def _withdraw(lake: Lake, options: Options) -> str:
+    """Take a loaded file out of all layers, as if it had never come."""
+    file = [(options.ingested_at, options.source)]
+    named = small_frame(lake.spark, file, "ingested_at timestamp, source_file string")
+    return f"bronze: {corrections.withdraw_files(lake, named).count()} rows withdrawn"
+
+
+def _repair(lake: Lake, options: Options) -> str:
+    """Move readings from misspelt ids to the machines of a Parquet register."""
+    repairs = corrections.repair_machine_ids(lake, lake.spark.read.parquet(options.machines))
+    return f"silver: {repairs.count()} readings repaired so far"
 
 
 def _counts(lake: Lake, options: Options) -> str:
@@ -119,8 +145,8 @@ def _counts(lake: Lake, options: Options) -> str:
 
 
 def _unused(lake: Lake, options: Options) -> str:
-    """List the folders of the layers that hold replaced data."""
-    return "\n".join(folder for layer in lake.layers.values() for folder in layer.unused_folders())
+    """List the folders of all tables that hold replaced data."""
+    return "\n".join(lake.unused_folders())
 
 
 def _location(text: str) -> str:
@@ -153,6 +179,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for name in locations:
             added.add_argument(name, type=_location, required=True, metavar="LOCATION")
+        if "--lake" in locations:
+            added.add_argument("--format", default="parquet", help="of new tables, such as orc")
         return added
 
     generate = command(_generate, "--to")
@@ -170,11 +198,17 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--source", default=bronze.DEFAULT_SOURCE, help="label for source_file")
         load.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
 
-    for run in (_clean, _aggregate, _compact, _counts, _unused):
+    for run in (_clean, _aggregate, _compact, _counts, _unused, _publish):
         command(run, "--lake")
     command(_export, "--lake", "--to")
     command(_merge, "--lake").add_argument("--since", type=_moment, required=True)
     command(_archive, "--lake").add_argument("--before", type=_moment, required=True)
+    command(_migrate, "--lake", "--to").add_argument("--to-format", required=True)
+    command(_repair, "--lake", "--machines")
+
+    withdraw = command(_withdraw, "--lake")
+    withdraw.add_argument("--source", required=True, help="the file's source_file")
+    withdraw.add_argument("--ingested-at", type=_moment, required=True)
 
     backfill = command(_backfill, "--lake")
     backfill.add_argument("--first", type=date.fromisoformat, required=True)

@@ -8,7 +8,8 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def parse_measure(text: Column) -> Column:
     """A decimal number; padding, a sign, an exponent, NaN and Infinity are allowed."""
-    return text.try_cast("double")
+    # The cast alone would take Java's literals too, and read "160F" as 160 and "0x1p3" as 8.
+    return F.when(~text.rlike("[0-9.][DFXdfx]"), text.try_cast("double"))
 
 
 def parse_instant(text: Column) -> Column:
@@ -34,6 +35,23 @@ def is_blank(text: Column | str) -> Column:
     return F.coalesce(F.trim(text) == "", F.lit(True))
 
 
+def csv_fields(line: Column, count: int) -> Column:
+    """An array that starts with the first ``count`` fields of a line, however many it has.
+
+    A field in double quotes loses them, and may hold commas and doubled quotes. A missing field is
+    empty or beyond the end of the array.
+    """
+    field = r'(?:"((?:[^"]++|"")*+)"(?:,|\z)|([^,]*+),?)'
+    pattern = "^" + field * count
+
+    def extract(number: int) -> Column:
+        quoted, plain = (F.regexp_extract(line, pattern, 2 * number + group) for group in (1, 2))
+        return F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
+
+    unquoted = F.array(*map(extract, range(count)))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", count + 1))
+
+
 def _parse_in_any_session(text: Column) -> Column:
     has_zone = F.substr(text, F.lit(len("yyyy-MM-ddTHH:mm") + 1)).rlike("[A-Za-z+-]")
     # Spark accepts a zone only after the seconds.

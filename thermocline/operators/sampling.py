@@ -27,7 +27,7 @@ def sample_condition(
 
     A ``fraction`` of the rows may be given instead; it is rounded with halves going to even.
     ``keys`` must identify a row. Each pass reads only the keys and narrows the search 4,096-fold,
-    so ten million rows take two passes and a hundred trillion four.
+    so ten million rows take two passes and a hundred trillion four. A small count takes one.
     """
     if (count is None) == (fraction is None):
         raise ValueError("Give either a count or a fraction")
@@ -35,6 +35,14 @@ def sample_condition(
         raise ValueError("A count cannot be negative, and a fraction lies between 0 and 1")
 
     drawn = ticket(seed, *keys)
+    if count is not None and count < 2**_BITS_PER_PASS:
+        lowest = [row[0] for row in rows.select(drawn.alias("ticket")).sort("ticket").take(count + 1)]
+        if len(lowest) <= count:
+            return F.lit(True)
+        if lowest.index(lowest[count]) < count:
+            raise ValueError(f"The columns {list(keys)} do not identify a row")
+        return drawn < lowest[count]
+
     low_bits = TICKET_BITS - _BITS_PER_PASS
     histogram = _histogram(rows, drawn, low_bits)
     total = sum(size for _, size in histogram)

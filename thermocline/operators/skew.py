@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.session import materialize
@@ -53,3 +53,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if fits_broadcast(entries):
         entries = F.broadcast(entries)
     return joined.unionByName(large.join(entries, keys, how))
+
+
+class KeySet:
+    """Distinct keys, stored and measured once, by which to pick rows. Nulls match nulls.
+
+    Rows hold the key in columns of the same names, or else in expressions given by those names.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self.keys = materialize(keys.distinct())
+        self.is_small = fits_broadcast(self.keys)
+
+    def among(self, rows: DataFrame, **expressions: Column) -> DataFrame:
+        return self._join(rows, expressions, "semi")
+
+    def outside(self, rows: DataFrame, **expressions: Column) -> DataFrame:
+        return self._join(rows, expressions, "anti")
+
+    def _join(self, rows: DataFrame, expressions: dict[str, Column], how: str) -> DataFrame:
+        names = self.keys.columns
+        wanted = self.keys.toDF(*(f"_wanted_{name}" for name in names))
+        equal = [F.col(f"_wanted_{name}").eqNullSafe(expressions.get(name, F.col(name))) for name in names]
+        return rows.join(F.broadcast(wanted) if self.is_small else wanted, equal, how)

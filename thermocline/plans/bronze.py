@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from thermocline.functions.times import from_micros, now, to_micros
 from thermocline.operators.rows import stamp
+from thermocline.sources import files
 from thermocline.sources.csv_files import read_csv
 from thermocline.sources.lake import Lake
 
 # The source recorded for a delivery that is not given a label of its own.
 DEFAULT_SOURCE = "sensor_data_raw.csv"
 
+_DELIVERY_MARK = "delivery/"
+
 
 def file_name() -> Column:
     """The name of the file that a row was read from. Spark reports it percent-encoded."""
@@ -36,7 +39,10 @@ def next_ingest_time(lake: Lake) -> datetime:
 
 def ingest_time_of(lake: Lake, delivery_id: str) -> datetime | None:
     """When bronze took the delivery with this id, if it has."""
-    micros = lake.bronze.mark(f"delivery/{delivery_id}")
+    micros = lake.bronze.mark(_DELIVERY_MARK + delivery_id)
+    receipt = lake.folder(f"receipts/{files.safe_name(delivery_id)}")
+    if micros is None and files.exists(lake.spark, receipt):
+        micros = int(files.read_text(lake.spark, receipt))
     return None if micros is None else from_micros(micros)
 
 
@@ -56,5 +62,22 @@ def ingest(
     if delivery_id and ingest_time_of(lake, delivery_id):
         return 0
     raw, at = read_csv(lake.spark, delivery, multiline=multiline), at or now()
-    marks = {f"delivery/{delivery_id}": to_micros(at)} if delivery_id else None
+    marks = _file_receipts(lake)
+    if delivery_id:
+        marks[_DELIVERY_MARK + delivery_id] = to_micros(at)
     return lake.bronze.append(with_lineage(raw, source, at), marks)
+
+
+def _file_receipts(lake: Lake) -> dict[str, int | None]:
+    """Give earlier deliveries a file each, and return their marks cleared.
+
+    Bronze thus carries only its latest delivery's mark, however long its history is.
+    """
+    cleared = {}
+    for mark, micros in lake.bronze.marks().items():
+        if mark.startswith(_DELIVERY_MARK):
+            name = files.safe_name(mark.removeprefix(_DELIVERY_MARK))
+            if not files.exists(lake.spark, lake.folder(f"receipts/{name}")):
+                files.publish_text(lake.spark, lake.folder("receipts"), name, str(micros))
+            cleared[mark] = None
+    return cleared

@@ -1,15 +1,11 @@
 """Write typed readings back out as CSV that ingestion accepts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from thermocline.functions.text import format_instant
 from thermocline.schema import RAW_COLUMNS
-from thermocline.sources import files
 from thermocline.sources.csv_files import write_csv
 
-_EDITION = "edition-"
-_COMPLETE = "_COMPLETE"
-
 
 def to_raw_layout(readings: DataFrame) -> DataFrame:
     """The six raw columns, with the time as text. Spark prints doubles without losing a bit."""
@@ -17,31 +13,5 @@ def to_raw_layout(readings: DataFrame) -> DataFrame:
 
 
 def export_readings(readings: DataFrame, location: str) -> int:
-    """Export readings, replacing the export at ``location``, and return their number.
-
-    Each export is a numbered folder that takes over once it is complete, so a recipient who is
-    still copying the previous one is not disturbed. ``current_export`` finds it.
-    """
-    spark, location = readings.sparkSession, files.require_location(location, "export")
-    folder = _folder(location, max(_editions(spark, location), default=0) + 1)
-    count = write_csv(to_raw_layout(readings), folder)
-    files.publish_text(spark, folder, _COMPLETE, f"{count} rows\n")
-    return count
-
-
-def current_export(spark: SparkSession, location: str) -> str:
-    """The folder with the CSV files of the newest complete export."""
-    location = files.require_location(location, "export")
-    for edition in sorted(_editions(spark, location), reverse=True):
-        if files.exists(spark, f"{_folder(location, edition)}/{_COMPLETE}"):
-            return _folder(location, edition)
-    raise FileNotFoundError(f"There is no complete export at {location}")
-
-
-def _editions(spark: SparkSession, location: str) -> list[int]:
-    names = files.children(spark, location)
-    return [int(name.removeprefix(_EDITION)) for name in names if name.startswith(_EDITION)]
-
-
-def _folder(location: str, edition: int) -> str:
-    return f"{location}/{_EDITION}{edition:06d}"
+    """Export readings, replacing an earlier export at ``location``, and return their number."""
+    return write_csv(to_raw_layout(readings), location)

@@ -48,7 +48,8 @@ def hourly_metrics(silver: DataFrame, limit: float = OVERHEAT_LIMIT) -> DataFram
 
 def replace_gold(lake: Lake, silver: DataFrame, at: datetime | None = None) -> int:
     """Overwrite gold, keeping its stored schema, and return the number of machine-hours."""
-    return lake.gold.overwrite(stamp(hourly_metrics(silver), "aggregated_at", at))
+    hours = stamp(hourly_metrics(silver), "aggregated_at", at)
+    return lake.gold.overwrite(hours, arranged=lake.gold.few_files())
 
 
 def rebuild_gold(lake: Lake, at: datetime | None = None) -> int:
@@ -67,4 +68,5 @@ def backfill_gold(lake: Lake, first: date, last: date, at: datetime | None = Non
     days = [str(first + timedelta(days=n)) for n in range((last - first).days + 1)]
     copies = parse_identified(lake.bronze.read()).where(utc_day().between(first, last))
     metrics = hourly_metrics(require(survivors(copies), "temperature_celsius"))
-    return lake.gold.replace_days(stamp(metrics, "aggregated_at", at), days)
+    hours = stamp(metrics, "aggregated_at", at)
+    return lake.gold.replace_days(hours, days, arranged=lake.gold.few_files(days))

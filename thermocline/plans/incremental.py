@@ -3,16 +3,15 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from thermocline.functions.times import utc_hour
 from thermocline.operators.rows import named, require, stamp
-from thermocline.operators.skew import fits_broadcast
+from thermocline.operators.skew import KeySet
 from thermocline.plans.gold import hourly_metrics
 from thermocline.plans.silver import parse_identified
 from thermocline.schema import KEY, PRECEDENCE, VALUES
-from thermocline.session import materialize
 from thermocline.sources.lake import Lake
 from thermocline.sources.table import conform
 
@@ -50,38 +49,55 @@ def merge_into_silver(lake: Lake, bronze: DataFrame, at: datetime | None = None)
     Silver does not remember a withdrawn key, so runs must be merged in the order of their
     ingestion; ``streaming.layers`` has a merge without that condition.
     """
-    days = lake.silver.days_in(parse_identified(bronze))
-    contested = lake.silver.arrange(_contest(lake.silver.read(days), bronze, at).drop("stored"))
+    touched = touched_hours(parse_identified(bronze))
+    days = lake.gold.days_in(touched.keys)
+    stored = lake.silver.read(days)
+    if touched.is_small:
+        # Readings of other machine-hours go straight from the scan to the new files.
+        bystanders = touched.outside(stored, hour=utc_hour())
+        stored = touched.among(stored, hour=utc_hour())
+    else:
+        bystanders = stored.limit(0)
+
+    contested = _contest(stored, bronze, at).drop("stored")
+    if not lake.silver.few_files(days):
+        contested = lake.silver.arrange(contested)
     # Observed in the writing stage, where a retried task is counted only once.
     changes = Observation()
     counts = (F.count_if(F.col("change_type") == kind).alias(kind) for kind in _CHANGE_TYPES)
-    winners = contested.observe(changes, *counts).select(*KEY, "winner.*").drop("_is_stored")
-    lake.silver.replace_days(require(winners, "temperature_celsius"), days, arranged=True)
+    winners = contested.select(*KEY, "winner.*", "change_type").drop("_is_stored")
+    rows = winners.unionByName(bystanders, allowMissingColumns=True).observe(changes, *counts)
+    merged = require(rows.drop("change_type"), "temperature_celsius")
+    lake.silver.replace_days(merged, days, arranged=True)
     return MergeCounts(*(changes.get[kind] for kind in _CHANGE_TYPES))
 
 
+def touched_hours(readings: DataFrame) -> KeySet:
+    return KeySet(readings.select("machine_id", utc_hour().alias("hour")))
+
+
 def update_gold(lake: Lake, bronze: DataFrame, at: datetime | None = None) -> int:
-    """Recompute from stored silver the machine-hours that these merged bronze rows touch.
+    """Recompute from stored silver the machine-hours that these merged bronze rows touch."""
+    touched = touched_hours(parse_identified(bronze))
+    days = lake.gold.days_in(touched.keys)
+    return replace_hours(lake, touched, days, lake.silver.read(days), at)
+
+
+def replace_hours(
+    lake: Lake, touched: KeySet, days: set[str], silver: DataFrame, at: datetime | None = None
+) -> int:
+    """Recompute some machine-hours of gold from the readings of their ``days``.
 
     Hours left without readings disappear, and untouched hours keep their ``aggregated_at``.
     Returns the number of rows in the rewritten days.
     """
-    hours = parse_identified(bronze).select("machine_id", utc_hour().alias("hour"))
-    touched = materialize(hours.distinct())
-    days = lake.gold.days_in(touched)
-    silver, touched = lake.silver.read(days), touched.toDF("_machine_id", "_hour")
-
-    def matches(hour: Column) -> Column:
-        return (F.col("machine_id") == F.col("_machine_id")) & hour.eqNullSafe(F.col("_hour"))
-
-    if fits_broadcast(touched):
-        touched = F.broadcast(touched)
-        fresh = hourly_metrics(silver.join(touched, matches(utc_hour()), "semi"))
+    if touched.is_small:
+        fresh = hourly_metrics(touched.among(silver, hour=utc_hour()))
     else:
         # Summing first is cheaper than shuffling readings to find out which are wanted.
-        fresh = hourly_metrics(silver).join(touched, matches(F.col("hour")), "semi")
-    kept = lake.gold.read(days).join(touched, matches(F.col("hour")), "anti")
-    return lake.gold.replace_days(kept.unionByName(stamp(fresh, "aggregated_at", at)), days)
+        fresh = touched.among(hourly_metrics(silver))
+    hours = touched.outside(lake.gold.read(days)).unionByName(stamp(fresh, "aggregated_at", at))
+    return lake.gold.replace_days(hours, days, arranged=lake.gold.few_files(days))
 
 
 def merge_since(lake: Lake, since: datetime) -> MergeCounts:

@@ -1,4 +1,4 @@
-"""Housekeeping: merge the small files of bronze, and move old readings out of silver."""
+"""Housekeeping: merge small files, move old readings out of silver, and move a whole lake."""
 
 import math
 from datetime import datetime
@@ -13,7 +13,7 @@ from thermocline.schema import KEY, PRECEDENCE
 from thermocline.session import small_frame
 from thermocline.sources import files
 from thermocline.sources.lake import Lake
-from thermocline.sources.table import Table
+from thermocline.sources.table import Check, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -33,6 +33,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     The new files replace the old ones only once they are found to hold the same rows. Adopted data
     that is not divided by day is left as it is.
     """
+    table.settle()
     usage = day_usage(table)
     needed = {day: math.ceil(used.size / target_bytes) for day, used in usage.items()}
     plan = {day: count for day, count in needed.items() if usage[day].files > count}
@@ -40,14 +41,29 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         return []
 
     rows = table.read(plan.keys())
-    expected = fingerprint(rows)
+    check = _holds_exactly(rows, table)
+    table.replace_days(_deal(rows, table, plan), plan.keys(), arranged=True, check=check)
+    return sorted(plan)
 
-    def verify(rewritten: DataFrame) -> None:
-        if fingerprint(rewritten) != expected:
-            raise ContentChanged(f"Compacting {table.location} would have changed its rows")
 
-    table.replace_days(_deal(rows, table, plan), plan.keys(), arranged=True, check=verify)
-    return sorted(plan)
+def migrate(source: Lake, target: Lake) -> dict[str, int]:
+    """Copy the layers and the archive to a lake in another format or place, and count their rows.
+
+    Each copy is published only once it has its original's schema and rows. The source is not
+    changed. A table that the target has already is never replaced, so a stopped run can be repeated.
+    """
+    counts = {}
+    originals, copies = (lake.layers | {"archive": lake.archive} for lake in (source, target))
+    for name, original in originals.items():
+        if not original.exists():
+            continue
+        rows, copy = original.read(), copies[name]
+        if copy.exists():
+            _holds_exactly(rows, copy)(copy.read())
+        else:
+            is_by_day = bool(original.day_folders())
+            counts[name] = copy.overwrite(rows, arranged=is_by_day, check=_holds_exactly(rows, copy))
+    return counts
 
 
 def fingerprint(rows: DataFrame) -> tuple:
@@ -67,7 +83,7 @@ def archive_before(lake: Lake, cutoff: datetime) -> int:
     silver, archive = lake.silver, lake.archive
     expired = F.col("timestamp") < cutoff
     stored = silver.read()
-    archive.create(stored.schema)
+    archive.widen(stored.schema)
     days = silver.days_in(stored.where(expired))
     if not days:
         return 0
@@ -80,6 +96,16 @@ def archive_before(lake: Lake, cutoff: datetime) -> int:
     return rows.count() - silver.replace_days(rows.where(~expired), days)
 
 
+def _holds_exactly(rows: DataFrame, table: Table) -> Check:
+    def verify(written: DataFrame) -> None:
+        some_files = written.inputFiles()[:1]
+        layouts = (table.spark.read.load(file, table.file_format).dtypes for file in some_files)
+        if fingerprint(written) != fingerprint(rows) or any(own != rows.dtypes for own in layouts):
+            raise ContentChanged(f"{table.location} would not hold the rows that it was made from")
+
+    return verify
+
+
 def _deal(rows: DataFrame, table: Table, plan: dict[str, int]) -> DataFrame:
     """Deal each day's input splits out to its planned number of files.
 

@@ -2,16 +2,29 @@
 
 import logging
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thermocline.functions.times import now, utc_day
-from thermocline.plans import bronze, export, gold, history, incremental, maintenance, silver
+from thermocline.plans import (
+    bronze,
+    corrections,
+    export,
+    gold,
+    history,
+    incremental,
+    maintenance,
+    publishing,
+    silver,
+)
 from thermocline.plans.refresh import refresh
-from thermocline.schema import LINEAGE
-from thermocline.session import scratch_folder, small_frame
-from thermocline.sources.csv_files import read_csv
+from thermocline.quality.deliveries import assess_files
+from thermocline.schema import LINEAGE, RAW_COLUMNS
+from thermocline.session import materialize, scratch_folder, small_frame
+from thermocline.sources.csv_files import read_csv, write_csv
 from thermocline.sources.datasets import deliver, lake_over, load
 from thermocline.sources.lake import Lake
 from thermocline.sources.table import DAY_COLUMN
@@ -50,9 +63,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw delivery into a lake that was up to date, and return gold."""
-    lake = lake_over(spark, data_dir, "bronze")
-    silver.rebuild_silver(lake)
-    gold.rebuild_gold(lake)
+    lake = _built_lake(spark, data_dir)
     refresh(lake, deliver(spark, data_dir), multiline=True, incremental=True)
     return lake.gold.read().drop("aggregated_at")
 
@@ -184,7 +195,67 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export silver as CSV in the raw layout and return the files' text."""
     location = scratch_folder(spark, "export")
     export.export_readings(load(spark, data_dir, "silver_readings"), location)
-    return read_csv(spark, export.current_export(spark, location), multiline=True)
+    return read_csv(spark, location, multiline=True)
+
+
+def lake_outside_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each of two refreshes, count each machine's rows as a tool that knows only paths does."""
+    lake, raw = lake_over(spark, data_dir, "bronze"), scratch_folder(spark, "raw")
+
+    def refresh_and_look(run_no: int, table: str) -> DataFrame:
+        write_csv(load(spark, data_dir, table).select(*RAW_COLUMNS), raw)
+        refresh(lake, raw, multiline=True, publish=True)
+        seen = {name: spark.read.parquet(publishing.layer_path(lake, name)) for name in lake.layers}
+        counts = _rows_per_machine(raw=read_csv(spark, raw, multiline=True), **seen)
+        return materialize(counts.select(F.lit(run_no).alias("run_no"), "*"))
+
+    return refresh_and_look(1, "raw_readings").union(refresh_and_look(2, "raw_readings_wide"))
+
+
+def lake_format_migration(spark: SparkSession, data_dir: str, file_format: str = "orc") -> DataFrame:
+    """Copy a lake to another format and refresh the copy; return gold before, after and as left."""
+    old, new = _built_lake(spark, data_dir), Lake(spark, scratch_folder(spark, "lake"), file_format)
+
+    def gold_of(lake: Lake, stage: str) -> DataFrame:
+        labels = F.lit(stage).alias("stage"), F.lit(lake.gold.file_format).alias("stored_format")
+        return lake.gold.read().select(*labels, "*").drop("aggregated_at")
+
+    log.info("Copied these rows: %s", maintenance.migrate(old, new))
+    copied = gold_of(new, "copied")
+    refresh(new, deliver(spark, data_dir), multiline=True)
+    return copied.union(gold_of(new, "refreshed")).union(gold_of(old, "old"))
+
+
+def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the files that the quality gate would hold, and return silver afterwards."""
+    lake = _built_lake(spark, data_dir)
+    withdrawn = corrections.withdraw_files(lake, assess_files(lake.bronze.read()).where("held"))
+    return corrections.mark_restored(lake.silver.read().drop("processed_at"), withdrawn)
+
+
+def machine_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move readings from misspelt ids to their registered machines, and return silver afterwards."""
+    lake = _lake_with_stored_silver(spark, data_dir)
+    gold.rebuild_gold(lake)
+    repairs = corrections.repair_machine_ids(lake, load(spark, data_dir, "machines"))
+    return corrections.mark_repaired(lake.silver.read().drop("processed_at"), repairs)
+
+
+def _built_lake(spark: SparkSession, data_dir: str) -> Lake:
+    lake = lake_over(spark, data_dir, "bronze")
+    silver.rebuild_silver(lake)
+    gold.rebuild_gold(lake)
+    return lake
+
+
+def _rows_per_machine(**tables: DataFrame) -> DataFrame:
+    wanted = StructType.fromDDL("machine_id string, reading_count long, anomaly_flag boolean")
+    tagged = (rows.to(wanted).withColumn("table", F.lit(name)) for name, rows in tables.items())
+    return reduce(DataFrame.union, tagged).groupBy("machine_id").agg(
+        *(F.count_if(F.col("table") == name).alias(f"{name}_rows") for name in tables),
+        F.zeroifnull(F.sum("reading_count")).alias("gold_readings"),
+        F.count_if("anomaly_flag").alias("flagged_hours"),
+    )
 
 
 def _lake_with_stored_silver(spark: SparkSession, data_dir: str) -> Lake:

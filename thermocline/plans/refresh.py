@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from thermocline.plans.bronze import DEFAULT_SOURCE, ingest, ingest_time_of, next_ingest_time
 from thermocline.plans.gold import rebuild_gold
 from thermocline.plans.incremental import merge_into_silver, update_gold
+from thermocline.plans.publishing import is_published, publish_layers
 from thermocline.plans.silver import rebuild_silver
 from thermocline.sources import files
 from thermocline.sources.journal import Journal
@@ -35,6 +36,7 @@ def refresh(
     source: str = DEFAULT_SOURCE,
     multiline: bool = False,
     incremental: bool = False,
+    publish: bool = False,
 ) -> list[Step]:
     """Append a CSV delivery to bronze, then rebuild silver, then gold.
 
@@ -45,6 +47,8 @@ def refresh(
 
     An ``incremental`` refresh merges the delivery instead of rebuilding, so its cost does not grow
     with the history. It gives the same layers, provided that they were up to date before.
+
+    With ``publish``, this and every later refresh ends by offering the layers to other tools.
     """
     delivery = files.require_location(delivery, "delivery")
     run_id = run_id or uuid.uuid4().hex
@@ -64,7 +68,10 @@ def refresh(
     if incremental and lake.gold.exists():
         jobs["silver"] = lambda: sum(merge_into_silver(lake, delivered()))
         jobs["gold"] = lambda: update_gold(lake, delivered())
-    return _attempt(jobs, _journal(lake, run_id))
+    steps = _attempt(jobs, _journal(lake, run_id))
+    if publish or is_published(lake):
+        publish_layers(lake)
+    return steps
 
 
 def recorded_steps(lake: Lake, run_id: str) -> list[Step]:

@@ -9,6 +9,7 @@ from thermocline.functions.text import parse_instant, parse_measure
 from thermocline.operators.rows import keep_greatest, require, stamp
 from thermocline.schema import KEY, MEASURES, PRECEDENCE
 from thermocline.sources.lake import Lake
+from thermocline.sources.table import Check
 
 
 def parsed_columns() -> dict[str, Column]:
@@ -41,9 +42,12 @@ def clean(bronze: DataFrame) -> DataFrame:
     return require(survivors(parse_identified(bronze)), "temperature_celsius")
 
 
-def replace_silver(lake: Lake, bronze: DataFrame, at: datetime | None = None) -> int:
+def replace_silver(
+    lake: Lake, bronze: DataFrame, at: datetime | None = None, check: Check | None = None
+) -> int:
     """Overwrite silver, schema included, with the cleaned rows, and return their number."""
-    return lake.silver.overwrite(stamp(clean(bronze), "processed_at", at), replace_schema=True)
+    rows, as_they_are = stamp(clean(bronze), "processed_at", at), lake.silver.few_files()
+    return lake.silver.overwrite(rows, replace_schema=True, arranged=as_they_are, check=check)
 
 
 def rebuild_silver(lake: Lake, *more: DataFrame, at: datetime | None = None) -> int:

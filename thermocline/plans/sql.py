@@ -186,3 +186,61 @@ SELECT machine_id, count(*) FILTER (NOT expired) AS kept_count,
     max(timestamp) FILTER (expired) AS newest_archived
 FROM (SELECT *, coalesce(timestamp < '2026-03-28', false) AS expired FROM silver_readings)
 GROUP BY ALL"""
+
+
+def _seen_from_outside(run_no: int, bronze: str, delivery: str) -> str:
+    return f"""
+    SELECT {run_no} AS run_no, machine_id,
+        count(*) FILTER (layer = 'raw') AS raw_rows,
+        count(*) FILTER (layer = 'bronze') AS bronze_rows,
+        count(*) FILTER (layer = 'silver') AS silver_rows,
+        count(*) FILTER (layer = 'gold') AS gold_rows,
+        coalesce(sum(reading_count), 0)::BIGINT AS gold_readings,
+        count(*) FILTER (anomaly_flag) AS flagged_hours
+    FROM (
+        SELECT 'raw' AS layer, nullif(machine_id, '') AS machine_id FROM {delivery}
+        UNION ALL BY NAME SELECT 'bronze' AS layer, machine_id FROM ({bronze})
+        UNION ALL BY NAME SELECT 'silver' AS layer, machine_id FROM ({cleaned(bronze)})
+        UNION ALL BY NAME SELECT 'gold' AS layer, * FROM ({hourly(cleaned(bronze))}))
+    GROUP BY ALL"""
+
+
+_WITH_TWO_DELIVERIES = f"""
+FROM ({_with_delivery("raw_readings")}) UNION ALL BY NAME
+SELECT nullif(COLUMNS(*), ''), TIMESTAMPTZ '9999-01-02' AS ingested_at, '' AS source_file
+FROM (SELECT {RAW} FROM raw_readings_wide)"""
+
+OUTSIDE_COUNTS = f"""
+{_seen_from_outside(1, _with_delivery("raw_readings"), "raw_readings")}
+UNION ALL {_seen_from_outside(2, _WITH_TWO_DELIVERIES, "raw_readings_wide")}"""
+
+MIGRATED_GOLD = f"""
+SELECT 'copied' AS stage, 'orc' AS stored_format, * FROM ({GOLD_FROM_BRONZE})
+UNION ALL SELECT 'refreshed', 'orc', * FROM ({REFRESHED_GOLD})
+UNION ALL SELECT 'old', 'parquet', * FROM ({GOLD_FROM_BRONZE})"""
+
+ROLLED_BACK_SILVER = f"""
+WITH judged AS (
+    SELECT *, 10 * count(*) FILTER (
+        coalesce(trim(machine_id, ' '), '') = '' OR timestamp IS NULL
+        OR isfinite(temperature_celsius) IS NOT TRUE) OVER file > count(*) OVER file AS held
+    FROM ({PARSED_BRONZE}) WINDOW file AS (PARTITION BY ingested_at, source_file)),
+marked AS (
+    SELECT *, first(held) OVER (PARTITION BY machine_id, timestamp ORDER BY {BEST_COPY}) AS restored
+    FROM judged)
+SELECT * EXCLUDE (held) FROM ({usable(surviving("FROM marked WHERE NOT held"))})"""
+
+_BARE_ID = "nullif(upper(regexp_replace(machine_id, '[^A-Za-z0-9]', '', 'g')), '')"
+REPAIRED_SILVER = f"""
+WITH spellings AS (SELECT {_BARE_ID} AS bare, min(machine_id) AS intended FROM machines GROUP BY ALL),
+moved AS (
+    SELECT silver_readings.* EXCLUDE (processed_at) REPLACE (
+        CASE WHEN machine_id IN (SELECT machine_id FROM machines) THEN machine_id
+            ELSE coalesce(intended, machine_id) END AS machine_id),
+        silver_readings.machine_id AS sent_as
+    FROM silver_readings LEFT JOIN spellings ON bare = {_BARE_ID})
+SELECT * EXCLUDE (sent_as), nullif(sent_as, machine_id) AS original_id,
+    count(*) OVER (PARTITION BY machine_id, timestamp) AS merged_rows
+FROM moved
+QUALIFY row_number() OVER (PARTITION BY machine_id, timestamp ORDER BY {BEST_COPY}, sent_as DESC) = 1
+"""

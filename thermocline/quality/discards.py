@@ -33,11 +33,11 @@ def discarded(bronze: DataFrame) -> DataFrame:
     """The rows of a stored table that cleaning drops, in their original text, with the ``reason``.
 
     Losers are the output here, so they cannot be aggregated away. Copies compete in heats instead,
-    drawn by their place in the file, and only the winners of the heats meet in a key's final. No
+    drawn by their place in the scan, and only the winners of the heats meet in a key's final. No
     task therefore holds all copies of a key, even if they are identical.
     """
     typed = parsed_columns()
-    drawn = F.col("_metadata.row_index") % _HEATS
+    drawn = F.monotonically_increasing_id() % _HEATS
     unusable = F.col("machine_id").isNull() | typed["temperature_celsius"].isNull()
     rows = _copies_where(
         bronze.withColumns({"_instant": typed["timestamp"], "_heat": drawn}),
@@ -66,16 +66,24 @@ def rebuild_with_quarantine(
 ) -> SplitCounts:
     """Rebuild silver, store what it leaves out, and check that the two add up to bronze.
 
-    The two sides are computed independently, which is what gives the check its force.
+    The two sides are computed independently, which is what gives the check its force. If it fails,
+    neither table changes.
     """
     bronze = lake.bronze.read()
-    counts = SplitCounts(
-        discarded=quarantine.overwrite(discarded(bronze), replace_schema=True),
-        kept=replace_silver(lake, bronze, at),
-    )
-    if sum(counts) != (received := bronze.count()):
-        raise RowsUnaccounted(f"Bronze has {received} rows, but the result is {counts}")
-    return counts
+    received, kept = bronze.count(), 0
+
+    def write_silver(quarantined: DataFrame) -> None:
+        nonlocal kept
+
+        def adds_up(silver: DataFrame) -> None:
+            counts = SplitCounts(silver.count(), quarantined.count())
+            if sum(counts) != received:
+                raise RowsUnaccounted(f"Bronze has {received} rows, but the result is {counts}")
+
+        kept = replace_silver(lake, bronze, at, check=adds_up)
+
+    dropped = quarantine.overwrite(discarded(bronze), replace_schema=True, check=write_silver)
+    return SplitCounts(kept, dropped)
 
 
 def reconcile_files(bronze: DataFrame) -> DataFrame:
@@ -89,7 +97,9 @@ def reconcile_files(bronze: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.max(F.struct(*VALUES)).alias("best"))
     )
     precedence = map(F.desc, ("ingested_at", "best", "source_file"))
-    best_first = Window.partitionBy(*KEY).orderBy(*precedence)
+    # Rows without a machine need no rank, and every file may have some, so they stay with their file.
+    apart = F.when(F.col("machine_id").isNull(), F.xxhash64(*LINEAGE))
+    best_first = Window.partitionBy(*KEY, apart).orderBy(*precedence)
     ranked = per_file.withColumns(
         {
             "survivors": (F.row_number().over(best_first) == 1).cast("long"),

@@ -86,17 +86,9 @@ def audit_senders(bronze: DataFrame, machines: DataFrame) -> DataFrame:
         .when(F.col("is_registered"), "reporting")
         .otherwise("unregistered")
     )
-    letters_and_digits = F.regexp_replace("machine_id", "[^A-Za-z0-9]", "")
-    bare_id = F.translate(letters_and_digits, ascii_uppercase, ascii_lowercase)
-    spellings = (
-        machines.where(bare_id != "")
-        .groupBy(bare_id.alias("bare_id"))
-        .agg(F.min("machine_id").alias("intended"))
-    )
     return (
         senders.join(register, "machine_id", "full")
-        .withColumn("bare_id", bare_id)
-        .join(spellings, "bare_id", "left")
+        .transform(with_intended_id, machines)
         .select(
             "machine_id",
             finding.alias("finding"),
@@ -109,3 +101,15 @@ def audit_senders(bronze: DataFrame, machines: DataFrame) -> DataFrame:
 
 def _total(weight: str, condition: Column) -> Column:
     return F.sum(F.when(condition, F.col(weight)).otherwise(0))
+
+
+def with_intended_id(senders: DataFrame, machines: DataFrame) -> DataFrame:
+    """Add ``intended``: the first registered id with the same ASCII letters and digits, or null."""
+    letters_and_digits = F.regexp_replace("machine_id", "[^A-Za-z0-9]", "")
+    bare_id = F.translate(letters_and_digits, ascii_uppercase, ascii_lowercase)
+    spellings = (
+        machines.where(bare_id != "")
+        .groupBy(bare_id.alias("bare_id"))
+        .agg(F.min("machine_id").alias("intended"))
+    )
+    return senders.withColumn("bare_id", bare_id).join(spellings, "bare_id", "left").drop("bare_id")

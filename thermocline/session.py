@@ -9,10 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Readings compress to a few bytes each, so Spark's smallest default split of 4 MB would hand more
-# than half a million of them to one task while other cores idle.
-_SPLIT_SETTING = ("spark.sql.files.openCostInBytes", str(128 * 1024))
-
 
 def build_session(
     name: str = "thermocline", settings: Mapping[str, str] | None = None
@@ -23,21 +19,20 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # Unlike the INT96 default, this type has statistics that time filters can skip data by.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Readings compress to a few bytes each, so Spark's smallest default split of 4 MB would
+        # hand more than half a million of them to one task while other cores idle.
+        "spark.sql.files.openCostInBytes": str(128 * 1024),
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the call site of every column expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
-    return prefer_small_splits(builder.getOrCreate())
+    return builder.getOrCreate()
 
 
-def prefer_small_splits(spark: SparkSession) -> SparkSession:
-    """Let small inputs use every core, unless the session has chosen its own split size."""
-    key, value = _SPLIT_SETTING
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
-    return spark
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -25,5 +25,8 @@ GROUP_ROWS = Setting("spark.thermocline.groupRows", 100_000)
 # The largest measured table that may be broadcast.
 BROADCAST_BYTES = Setting("spark.thermocline.broadcastBytes", 64 * 1024 * 1024)
 
-# A production cell with more machines than this is compared in several tasks per hour.
+# A production cell with more machines than this is compared in several tasks.
 TILE_MACHINES = Setting("spark.thermocline.tileMachines", 256)
+
+# A day of a table is rewritten once streams have amended it this many times.
+AMENDMENTS = Setting("spark.thermocline.amendments", 100)

@@ -1,75 +1,61 @@
-"""A Bloom filter that is a table, and so can outgrow any one machine.
+"""A stored filter of the keys that the lake has seen, against which deliveries are screened.
 
-All bits of a key lie in one 64-bit word. The filter is built by a grouped OR and asked by a join
-on the word's number; both are spread evenly by the hash, whatever the keys are.
+A key is one bit of a 64-bit word. The word stands for a machine, four hours and an offset from the
+five-minute marks, and the bit for one slot in those hours, so a steady sender fills a word with 48
+keys before any shuffle. Words are addressed by a hash, whose collisions are the only false alarms.
+The filter has no capacity to outgrow: each delivery adds its words, and equal addresses are ORed.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermocline.functions.times import utc_hour
+from thermocline.functions.times import HOUR, SLOT, truncate
 from thermocline.operators.rows import require
-from thermocline.operators.skew import fits_broadcast
 from thermocline.plans.silver import parse_identified
-from thermocline.schema import GOLD_KEY, KEY
+from thermocline.schema import KEY
 from thermocline.session import materialize
+from thermocline.sources.lake import Lake
 
-# With these, about one absent key in 500 is wrongly reported as present.
-_KEYS_PER_WORD = 3
-_BITS_PER_KEY = 6
-
+_PERIOD = 4 * HOUR
+_ADDRESS = ["period", "word"]
 
-@dataclass(frozen=True)
-class BloomTable:
-    keys: Sequence[str]
-    word_count: int
-    words: DataFrame
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], capacity: int) -> "BloomTable":
-        """Summarise the keys of ``rows``, of which at most ``capacity`` are different."""
-        word_count = capacity // _KEYS_PER_WORD + 1
-        words = rows.groupBy(_word(keys, word_count)).agg(F.bit_or(_mask(keys)).alias("_bits"))
-        return cls(keys, word_count, words)
+class SeenKeys:
+    """Keys of raw or bronze rows. Rows without a machine id or a readable time have none."""
 
-    def test(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a column that is false only for rows whose key is certainly absent."""
-        mask = _mask(self.keys)
-        return (
-            rows.select("*", _word(self.keys, self.word_count))
-            .join(self.words, "_word", "left")
-            .select(*rows.columns, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask).alias(name))
-        )
+    def __init__(self, lake: Lake):
+        self.words = lake.table("seen_keys", day_of="period", resolve=_united)
 
+    def remember(self, rows: DataFrame) -> None:
+        """Add the keys of a delivery, or of all history to begin with. Repeating it is harmless."""
+        words = _united(_keys(rows).withColumns(_places()))
+        self.words.amend(words if self.words.few_files() else self.words.arrange(words))
 
-def screen_delivery(raw: DataFrame, bronze: DataFrame) -> DataFrame:
-    """A delivery's keys, with their number of copies and whether bronze may already hold them.
+    def screen(self, delivery: DataFrame) -> DataFrame:
+        """A delivery's keys, with their ``copy_count`` and whether they were ``maybe_seen``.
 
-    If the machine-hours that the delivery touches can be broadcast, only they enter the filter.
-    """
-    delivered = materialize(_keys(raw).groupBy(*KEY, "hour").agg(F.count("*").alias("copy_count")))
-    touched, history = delivered.select(*GOLD_KEY).distinct(), _keys(bronze)
-    if fits_broadcast(touched):
-        history = history.join(F.broadcast(touched), list(GOLD_KEY), "semi")
-    seen = BloomTable.of(history, KEY, capacity=bronze.count())
-    return seen.test(delivered.drop("hour"), "maybe_seen")
+        Only the filter's words for the delivery's own days are read.
+        """
+        counted = _keys(delivery).groupBy(*KEY).agg(F.count("*").alias("copy_count"))
+        keys = materialize(counted.withColumns(_places()))
+        self.words.create(keys.select(*_ADDRESS, "bits").schema)
+        known = self.words.read(self.words.days_in(keys)).withColumnRenamed("bits", "known")
+        is_set = F.col("known").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
+        return keys.join(known, _ADDRESS, "left").select(*counted.columns, is_set.alias("maybe_seen"))
 
 
 def _keys(text_rows: DataFrame) -> DataFrame:
-    named = parse_identified(text_rows.where(F.col("machine_id") != ""))
-    return require(named, "timestamp").withColumn("hour", utc_hour())
+    return require(parse_identified(text_rows.where(F.col("machine_id") != "")), "timestamp")
 
 
-def _word(keys: Sequence[str], word_count: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(word_count)).alias("_word")
+def _places() -> dict[str, Column]:
+    within = F.pmod(F.unix_micros("timestamp"), F.lit(_PERIOD))
+    return {
+        "period": truncate("timestamp", _PERIOD),
+        "word": F.xxhash64("machine_id", within % SLOT),
+        "bits": F.call_function("shiftleft", F.lit(1).cast("long"), (within / SLOT).cast("int")),
+    }
 
 
-def _mask(keys: Sequence[str]) -> Column:
-    drawn = F.xxhash64(F.xxhash64(*keys))
-    places = (F.shiftright(drawn, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+def _united(words: DataFrame) -> DataFrame:
+    return words.groupBy(*_ADDRESS).agg(F.bit_or("bits").alias("bits"))

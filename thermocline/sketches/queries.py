@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermocline.sketches import estimates, membership
 from thermocline.sources.datasets import load
+from thermocline.sources.lake import Lake
 
 
 def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,6 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw delivery's keys, screened against bronze so that new ones can skip the merge."""
-    return membership.screen_delivery(
-        load(spark, data_dir, "raw_readings"), load(spark, data_dir, "bronze_readings")
-    )
+    seen = membership.SeenKeys(Lake.scratch(spark))
+    seen.remember(load(spark, data_dir, "bronze_readings"))
+    return seen.screen(load(spark, data_dir, "raw_readings"))

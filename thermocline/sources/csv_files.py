@@ -1,5 +1,7 @@
 """CSV as gateways send it: a header, commas, doubled quotes, and an empty field for null."""
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,21 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def write_csv(rows: DataFrame, folder: str) -> int:
-    """Write a new folder of files, each with a header, and return the number of rows."""
-    folder = files.require_location(folder, "CSV")
+    """Make ``rows`` the content of a folder of files with headers, and return their number.
+
+    An earlier output stays in place until the new one is written. It is then kept under
+    ``_replaced``, which readers skip. A folder that holds anything but such output is refused.
+    """
+    spark, folder = rows.sparkSession, files.require_location(folder, "CSV")
     written = Observation()
-    csv_writer(rows.observe(written, F.count("*").alias("rows"))).save(folder)
+    writer = csv_writer(rows.observe(written, F.count("*").alias("rows")))
+    if not files.exists(spark, folder):
+        writer.save(folder)
+        return written.get["rows"]
+
+    earlier, edition = files.children(spark, folder), uuid.uuid4().hex
+    if strangers := [name for name in earlier if not name.startswith("part-")]:
+        raise FileExistsError(f"{folder} holds {strangers[0]}, which is no earlier output")
+    writer.save(f"{folder}/_staged/{edition}")
+    files.exchange(spark, folder, earlier, f"{folder}/_staged/{edition}", f"{folder}/_replaced/{edition}")
     return written.get["rows"]

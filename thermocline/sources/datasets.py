@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermocline.session import prefer_small_splits, scratch_folder
+from thermocline.session import scratch_folder
 from thermocline.sources.csv_files import write_csv
 from thermocline.sources.files import require_location
 from thermocline.sources.lake import Lake
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return prefer_small_splits(spark).read.parquet(_locate(data_dir, table))
+    return spark.read.parquet(_locate(data_dir, table))
 
 
 def lake_over(spark: SparkSession, data_dir: str, *layers: str) -> Lake:
     """A scratch lake whose given layers start as the dataset's, without copying or changing it."""
-    lake = Lake.scratch(prefer_small_splits(spark))
+    lake = Lake.scratch(spark)
     for layer in layers:
         lake.layers[layer].adopt(_locate(data_dir, f"{layer}_readings"))
     return lake

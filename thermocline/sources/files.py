@@ -1,6 +1,7 @@
 """Folder listings and small marker files, on whatever file system the session can reach."""
 
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -69,6 +70,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def exchange(spark: SparkSession, folder: str, stale: Iterable[str], staged: str, kept: str) -> None:
+    """Put the entries of ``staged`` into a folder, after setting its ``stale`` ones aside in ``kept``."""
+    for place in (folder, kept):
+        make_folder(spark, place)
+    for name in stale:
+        move(spark, f"{folder}/{name}", f"{kept}/{name}")
+    for name in children(spark, staged):
+        move(spark, f"{staged}/{name}", f"{folder}/{name}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     system, path = _resolve(spark, location)
     stream = system.open(path)

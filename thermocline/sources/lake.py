@@ -3,21 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermocline.operators.rows import keep_greatest, require
+from thermocline.schema import GOLD_KEY, KEY, PRECEDENCE
 from thermocline.session import scratch_folder
-from thermocline.sources.files import require_location
-from thermocline.sources.table import Table
+from thermocline.sources import files
+from thermocline.sources.table import Step, Table
 
 
 class Lake:
-    """Bronze holds deliveries as text, silver one typed row per reading, gold hourly metrics."""
+    """Bronze holds deliveries as text, silver one typed row per reading, gold hourly metrics.
 
-    def __init__(self, spark: SparkSession, location: str):
+    New tables are stored in ``file_format``, such as ``"parquet"`` or ``"orc"``.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
         self.spark = spark
-        self.location = require_location(location, "lake")
+        self.location = files.require_location(location, "lake")
+        self.file_format = file_format
         self.bronze = self.table("bronze", day_of="ingested_at")
-        self.silver = self.table("silver", day_of="timestamp")
-        self.gold = self.table("gold", day_of="hour")
+        self.silver = self.table("silver", day_of="timestamp", resolve=_winning_copies)
+        self.gold = self.table("gold", day_of="hour", resolve=_latest_hours)
         self.archive = self.table("silver_archive", day_of="timestamp")
+        self.withdrawals = self.table("silver_withdrawals", "timestamp", resolve=_greatest_copies)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -31,8 +38,14 @@ class Lake:
     def folder(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def table(self, name: str, day_of: str | None = None) -> Table:
-        return Table(self.spark, self.folder(name), day_of)
+    def table(self, name: str, day_of: str | None = None, resolve: Step | None = None) -> Table:
+        location = self.folder(name)
+        return Table(self.spark, location, day_of, file_format=self.file_format, resolve=resolve)
+
+    def unused_folders(self) -> list[str]:
+        """What no table of the lake needs any more, and what publishing has set aside."""
+        tables = map(self.table, files.children(self.spark, self.location))
+        return [folder for table in tables for folder in table.unused_folders()]
 
     def layer_counts(self) -> DataFrame:
         """The number of rows that each layer stores at the time of the call."""
@@ -41,3 +54,16 @@ class Lake:
             for name, table in self.layers.items()
         )
         return bronze.union(silver).union(gold)
+
+
+def _greatest_copies(copies: DataFrame) -> DataFrame:
+    return keep_greatest(copies, KEY, PRECEDENCE)
+
+
+def _winning_copies(silver: DataFrame) -> DataFrame:
+    return require(_greatest_copies(silver), "temperature_celsius")
+
+
+def _latest_hours(gold: DataFrame) -> DataFrame:
+    """A version without a count says that the hour has lost all its readings."""
+    return require(keep_greatest(gold, GOLD_KEY, ["aggregated_at"]), "reading_count")

@@ -1,4 +1,4 @@
-"""Parquet tables that are written first and published afterwards.
+"""Tables that are written first and published afterwards.
 
 Spark's own overwrite deletes a folder before it fills it again, so a failed job loses the table,
 and its append accepts any schema. Here Spark writes every change to a new folder, and a small
@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from thermocline.functions.times import utc_day
 from thermocline.operators.rows import named
+from thermocline.session import shuffle_partitions
+from thermocline.settings import AMENDMENTS
 from thermocline.sources import files
 from thermocline.sources.journal import Journal
 
@@ -33,7 +35,12 @@ _ANY_DAY = "*"
 # Even a write of a single day is shared by this many tasks.
 _LANES_PER_DAY = 4
 
-Marks = Mapping[str, int]
+# With at most this many days, or tasks, a file for every day and task is not too many.
+_FEW = 16
+
+Marks = Mapping[str, int | None]
+Check = Callable[[DataFrame], None]
+Step = Callable[[DataFrame], DataFrame]
 _Folders = dict[str, list[str]]
 
 
@@ -47,6 +54,8 @@ class _Manifest:
     schema: StructType | None = None
     folders: _Folders = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    file_format: str = "parquet"
+    amended: list[str] = field(default_factory=list)
 
     def plus(self, added: _Folders) -> "_Manifest":
         grown = {day: self.folders.get(day, []) + more for day, more in added.items()}
@@ -54,7 +63,7 @@ class _Manifest:
 
     def without(self, days: Collection[str]) -> "_Manifest":
         kept = {day: folders for day, folders in self.folders.items() if day not in days}
-        return replace(self, folders=kept)
+        return replace(self, folders=kept, amended=[day for day in self.amended if day in kept])
 
 
 class Table:
@@ -62,22 +71,43 @@ class Table:
 
     Every write returns the number of rows written. It may carry ``marks``: named numbers, such as
     a stream's batch id, that are published with the rows, so that a restarted job can tell
-    whether the write happened. Replacing writes ``arrange`` their rows, unless told that they
-    are ``arranged`` already.
+    whether the write happened; ``None`` clears one. Replacing writes ``arrange`` their rows, unless
+    told that they are ``arranged`` already. A ``check`` sees the written rows before they are
+    published, and can prevent that by raising.
+
+    ``file_format`` is passed to Spark's reader and writer; a stored table keeps the one it has.
+    ``resolve`` turns all stored versions of some rows into the current ones, for ``amend``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, day_of: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        day_of: str | None = None,
+        *,
+        file_format: str = "parquet",
+        resolve: Step | None = None,
+    ):
         self.spark = spark
         self.location = files.require_location(location, "table")
         self.day_of = day_of
+        self._resolve = resolve
+        self._empty = _Manifest(file_format=file_format)
         self._manifests = Journal(spark, self._locate("manifests"))
 
+    @property
+    def file_format(self) -> str:
+        return self._manifest().file_format
+
     def exists(self) -> bool:
         return self._manifest().schema is not None
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some days only. Later writes do not affect the result."""
-        return self._read(self._manifest(), days)
+    def read(self, days: Collection[str] | None = None, only: Step | None = None) -> DataFrame:
+        """The current rows, or those of some days only. Later writes do not affect the result.
+
+        ``only`` picks rows by their keys, before the versions in amended days are resolved.
+        """
+        return self._read(self._manifest(), days, only)
 
     def read_since(self, moment: datetime) -> DataFrame:
         """The rows whose ``day_of`` is at or after a moment; earlier days are not opened."""
@@ -88,6 +118,20 @@ class Table:
     def mark(self, name: str) -> int | None:
         return self._manifest().marks.get(name)
 
+    def marks(self) -> dict[str, int]:
+        return self._manifest().marks
+
+    def layout(self) -> dict:
+        """A small record of the current state, for ``days_changed_since``."""
+        manifest = self._manifest()
+        return {"schema": manifest.schema.json(), **manifest.folders}
+
+    def days_changed_since(self, layout: dict) -> set[str] | None:
+        """The days that were written or emptied since then; ``None`` if it may be any day."""
+        current = self.layout()
+        changed = {name for name in current | layout if current.get(name) != layout.get(name)}
+        return None if changed & {"schema", _ANY_DAY} else changed
+
     def day_folders(self) -> _Folders:
         """The folders that hold each stored day."""
         folders = self._manifest().without([_ANY_DAY]).folders
@@ -107,13 +151,21 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Start as an empty table, unless the table exists."""
         if not self.exists():
-            self._publish(_Manifest(schema=schema))
-
-    def adopt(self, parquet: str, schema: StructType | None = None) -> None:
-        """Start from existing Parquet data, which stays where it is and is never modified."""
-        schema = schema or self.spark.read.parquet(parquet, recursiveFileLookup=True).schema
-        folders = self._contents(files.absolute(self.spark, parquet))
-        self._publish(_Manifest(schema=schema, folders=folders))
+            self._publish(replace(self._empty, schema=schema))
+
+    def widen(self, schema: StructType) -> None:
+        """Gain the columns of ``schema`` that are missing; they are null in the stored rows."""
+        self.create(schema)
+        manifest = self._manifest()
+        known = {name.lower() for name in manifest.schema.names}
+        if added := [column for column in schema if column.name.lower() not in known]:
+            self._publish(replace(manifest, schema=StructType([*manifest.schema, *added])))
+
+    def adopt(self, data: str, schema: StructType | None = None) -> None:
+        """Start from existing files in the table's format, which are never moved or modified."""
+        schema = schema or self.spark.read.load(data, self.file_format, recursiveFileLookup=True).schema
+        folders = self._contents(files.absolute(self.spark, data))
+        self._publish(replace(self._empty, schema=schema, folders=folders))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Add rows without shuffling them, creating the table on first use."""
@@ -122,6 +174,26 @@ class Table:
         self._publish(manifest.plus(written), marks)
         return count
 
+    def amend(self, rows: DataFrame, marks: Marks | None = None) -> int:
+        """Append new versions of rows, which readers ``resolve`` against the earlier ones.
+
+        The cost is that of ``rows`` alone, except that a day is rewritten when it has gathered
+        ``AMENDMENTS`` writes.
+        """
+        manifest, rows = self._conform(self._manifest(), rows)
+        count, written = self._write(rows)
+        manifest = self._divided(manifest).plus(written)
+        self._publish(replace(manifest, amended=sorted({*manifest.amended, *written})), marks)
+        limit = AMENDMENTS.of(self.spark)
+        self.settle([day for day in written if len(manifest.folders[day]) > limit])
+        return count
+
+    def settle(self, days: Collection[str] | None = None) -> None:
+        """Rewrite amended days, or all of them, so that reading needs no resolving."""
+        days = self._manifest().amended if days is None else days
+        if days:
+            self.replace_days(self.read(days), days, arranged=self.few_files(days))
+
     def overwrite(
         self,
         rows: DataFrame,
@@ -129,13 +201,16 @@ class Table:
         *,
         replace_schema: bool = False,
         arranged: bool = False,
+        check: Check | None = None,
     ) -> int:
         """Replace all rows, and the stored schema too if that is asked for."""
-        manifest = replace(self._manifest(), folders={})
+        manifest = replace(self._manifest(), folders={}, amended=[])
         if replace_schema:
             manifest = replace(manifest, schema=None)
         manifest, rows = self._conform(manifest, rows)
         count, written = self._write(rows if arranged else self.arrange(rows))
+        if check:
+            check(self._read(manifest.plus(written), None))
         self._publish(manifest.plus(written), marks)
         return count
 
@@ -146,12 +221,9 @@ class Table:
         marks: Marks | None = None,
         *,
         arranged: bool = False,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
     ) -> int:
-        """Make ``rows`` the whole content of ``days``; a day without rows is emptied.
-
-        ``check`` sees the written days before they are published, and can prevent that by raising.
-        """
+        """Make ``rows`` the whole content of ``days``; a day without rows is emptied."""
         manifest, rows = self._conform(self._manifest(), rows)
         count, written = self._write(rows if arranged else self.arrange(rows))
         if strays := sorted(written.keys() - set(days)):
@@ -173,6 +245,10 @@ class Table:
         places = {DAY_COLUMN: utc_day(self.day_of), "_lane": lane}
         return rows.withColumns(places).hint("rebalance", *places).drop(*places)
 
+    def few_files(self, days: Collection[str] | None = None) -> bool:
+        """Whether rows that come out of a shuffle may be written as they are, without another."""
+        return shuffle_partitions(self.spark) <= _FEW or (days is not None and len(days) <= _FEW)
+
     def _conform(self, manifest: _Manifest, rows: DataFrame) -> tuple[_Manifest, DataFrame]:
         if manifest.schema is None:
             return replace(manifest, schema=rows.schema), rows
@@ -182,35 +258,46 @@ class Table:
         """File adopted rows by day; this happens once, before the first change to single days."""
         if _ANY_DAY not in manifest.folders:
             return manifest
-        adopted = self._scan(manifest.schema, manifest.folders[_ANY_DAY])
+        adopted = self._scan(manifest, [_ANY_DAY])
         return manifest.without([_ANY_DAY]).plus(self._write(self.arrange(adopted))[1])
 
-    def _read(self, manifest: _Manifest, days: Collection[str] | None) -> DataFrame:
+    def _read(
+        self, manifest: _Manifest, days: Collection[str] | None, only: Step | None = None
+    ) -> DataFrame:
         if manifest.schema is None:
             raise FileNotFoundError(f"There is no table at {self.location}")
         if days is not None:
             manifest = manifest.without(manifest.folders.keys() - {*days, _ANY_DAY})
-        names = [name for names in manifest.folders.values() for name in names]
-        rows = self._scan(manifest.schema, names)
+
+        def scan(wanted: Collection[str]) -> DataFrame:
+            rows = self._scan(manifest, wanted)
+            return only(rows) if only else rows
+
+        rows = scan(manifest.without(manifest.amended).folders)
         if days is not None and _ANY_DAY in manifest.folders:
-            return rows.where(self._day_name().isin(*days))
+            rows = rows.where(self._day_name().isin(*days))
+        if manifest.amended:
+            if self._resolve is None:
+                raise ValueError(f"{self.location} is amended, and needs a rule to resolve it")
+            rows = rows.unionByName(self._resolve(scan(manifest.amended)))
         return rows
 
-    def _scan(self, schema: StructType, names: list[str]) -> DataFrame:
-        if not names:
-            return self.spark.createDataFrame([], schema).limit(0)
-        folders = map(self._locate, names)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+    def _scan(self, manifest: _Manifest, days: Collection[str]) -> DataFrame:
+        folders = [self._locate(name) for day in days for name in manifest.folders[day]]
+        if not folders:
+            return self.spark.createDataFrame([], manifest.schema).limit(0)
+        reader = self.spark.read.schema(manifest.schema)
+        return reader.load(folders, manifest.file_format, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame) -> tuple[int, _Folders]:
         name = f"data/{uuid.uuid4().hex}"
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if self.day_of is None:
-            rows.write.parquet(self._locate(name))
+            rows.write.save(self._locate(name), self.file_format)
             return written.get["rows"], {_ANY_DAY: [name]}
         dated = rows.withColumn(DAY_COLUMN, utc_day(self.day_of))
-        dated.write.partitionBy(DAY_COLUMN).parquet(self._locate(name))
+        dated.write.partitionBy(DAY_COLUMN).save(self._locate(name), self.file_format)
         return written.get["rows"], self._days_under(name)
 
     def _contents(self, name: str) -> _Folders:
@@ -234,15 +321,15 @@ class Table:
     def _manifest(self) -> _Manifest:
         stored = self._manifests.latest()
         if stored is None:
-            return _Manifest()
+            return self._empty
         return _Manifest(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
     def _publish(self, manifest: _Manifest, marks: Marks | None = None) -> None:
-        stored = {
+        marks = {**manifest.marks, **(marks or {})}
+        stored = vars(manifest) | {
             "version": manifest.version + 1,
             "schema": manifest.schema.toNullable().jsonValue(),
-            "folders": manifest.folders,
-            "marks": {**manifest.marks, **(marks or {})},
+            "marks": {name: value for name, value in marks.items() if value is not None},
         }
         self._manifests.add(stored, number=stored["version"])
 

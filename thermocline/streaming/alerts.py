@@ -3,15 +3,25 @@
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thermocline.functions.readings import is_hot
-from thermocline.functions.times import DAY, HOUR, utc_day
+from thermocline.functions.times import DAY, HOUR, elapsed
 from thermocline.operators.debounce import debounce
-from thermocline.operators.rows import require, timed
+from thermocline.operators.rows import keep_greatest, require, timed
+from thermocline.operators.skew import lookup
 from thermocline.schema import KEY
+from thermocline.session import materialize
 from thermocline.sources.lake import Lake
+from thermocline.sources.table import Table
 from thermocline.streaming.job import StreamJob
 
+_ALERT_KEY = ("machine_id", "alert_at")
+_STORED = (
+    "machine_id string, alert_at timestamp, temperature_celsius double, suppressed_count long, "
+    "peak_temp double, revision long"
+)
+
 
 def raise_alerts(hot: DataFrame, quiet: int = HOUR) -> DataFrame:
     """One alert per machine and quiet period, with the hot readings that it stands for."""
@@ -27,7 +37,8 @@ def raise_alerts(hot: DataFrame, quiet: int = HOUR) -> DataFrame:
 class OverheatAlerts(StreamJob):
     """Keep an alert table current. A late reading can move an alert, and with it the next ones.
 
-    The hot readings are therefore stored too, and the days that a batch can affect are recomputed.
+    The hot readings are therefore stored too. A batch recomputes only its own machines, from the
+    alert that could cover their earliest new reading, and stores only the alerts that changed.
     """
 
     name = "overheat_alerts"
@@ -38,32 +49,56 @@ class OverheatAlerts(StreamJob):
         super().__init__(lake)
         self.quiet = quiet
         self.hot = lake.table("hot_readings", day_of="timestamp")
-        self.alerts = lake.table("alerts", day_of="alert_at")
+        self.alerts = lake.table("alerts", day_of="alert_at", resolve=_latest_alerts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return require(stream, "timestamp").where(is_hot()).select(*KEY, "temperature_celsius")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.has_applied(self.alerts, batch_id):
+            return
         self.append_once(self.hot, self.hot.arrange(batch), batch_id)
-        days = self._affected(self.hot.days_in(batch))
-        hot = self.hot.read(days)
-        if self.alerts.exists():
-            # Alerts of the day before stand, but may still be suppressing readings after midnight.
-            standing = self.alerts.read({_shift(day, -1) for day in days} - days)
-            hot = hot.union(standing.select("machine_id", "alert_at", "temperature_celsius"))
-        alerts = raise_alerts(hot, self.quiet)
-        self.alerts.replace_days(alerts.where(utc_day("alert_at").cast("string").isin(*days)), days)
+        self.alerts.create(StructType.fromDDL(_STORED))
+        firsts = materialize(batch.groupBy("machine_id").agg(F.min("timestamp").alias("since")))
+        touched = self.hot.days_in(firsts.withColumnRenamed("since", "timestamp"))
+        if not touched:
+            return
+        first_day = _shift(min(touched), -1)
+
+        def reopened(alerts: DataFrame) -> DataFrame:
+            own = lookup(alerts, firsts, ["machine_id"])
+            return own.where(elapsed("alert_at", "since") < self.quiet).drop("since")
+
+        stale = self.alerts.read(_days_from(self.alerts, first_day), only=reopened)
+        stale = materialize(stale.drop("revision"))
+        starts = firsts.union(stale.select("machine_id", "alert_at"))
+        starts = materialize(starts.groupBy("machine_id").agg(F.min("since").alias("since")))
+        hot = lookup(self.hot.read(_days_from(self.hot, first_day)), starts, ["machine_id"])
+        fresh = raise_alerts(hot.where(F.col("timestamp") >= F.col("since")), self.quiet)
+        changes = _changes(stale, fresh).withColumn("revision", F.lit(batch_id).cast("long"))
+        self.alerts.amend(changes, self.marks(batch_id))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _affected(self, touched: set[str]) -> set[str]:
-        """A reading can join an alert of the day before, and shift alerts until a day has none."""
-        days = touched | {_shift(day, -1) for day in touched}
-        for day in sorted(self.hot.day_folders()):
-            if _shift(day, -1) in days:
-                days.add(day)
-        return days
+        return self.alerts.read().drop("revision")
+
+
+def _changes(stale: DataFrame, fresh: DataFrame) -> DataFrame:
+    """New and altered alerts, and a row without figures for each one that is gone."""
+    both = stale.withColumn("is_fresh", F.lit(False)).union(fresh.withColumn("is_fresh", F.lit(True)))
+    figures = F.struct(*fresh.drop(*_ALERT_KEY).columns)
+    versions = both.groupBy(*_ALERT_KEY).agg(
+        F.max(F.when(~F.col("is_fresh"), figures)).alias("old"),
+        F.max(F.when(F.col("is_fresh"), figures)).alias("new"),
+    )
+    return versions.where(~F.col("old").eqNullSafe(F.col("new"))).select(*_ALERT_KEY, "new.*")
+
+
+def _latest_alerts(versions: DataFrame) -> DataFrame:
+    return require(keep_greatest(versions, _ALERT_KEY, ["revision"]), "suppressed_count")
+
+
+def _days_from(table: Table, first: str) -> list[str]:
+    return [day for day in table.day_folders() if day >= first]
 
 
 def _shift(day: str, by: int) -> str:

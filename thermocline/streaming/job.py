@@ -56,3 +56,7 @@ class StreamJob(ABC):
     def append_once(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         if not self.has_applied(table, batch_id):
             table.append(rows, self.marks(batch_id))
+
+    def amend_once(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        if not self.has_applied(table, batch_id):
+            table.amend(rows, self.marks(batch_id))

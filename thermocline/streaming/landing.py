@@ -1,11 +1,19 @@
-"""From a landing folder of CSV files to bronze, each file exactly once."""
+"""From a landing folder of CSV files to bronze, each file exactly once.
+
+Gateways' files are read as lines of text and split with built-in functions. Spark's CSV reader would
+skip a line of tabs and fail on one with too many fields; this way no line is lost, none fails the
+stream, and a large file is still shared among tasks.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
+from thermocline.functions.text import csv_fields, is_blank
+from thermocline.operators.rows import computed_once
+from thermocline.operators.skew import lookup
 from thermocline.plans.bronze import file_name
-from thermocline.schema import RAW_COLUMNS, RAW_SCHEMA
+from thermocline.schema import BRONZE_SCHEMA, LINEAGE, RAW_COLUMNS, RAW_SCHEMA
+from thermocline.session import materialize
 from thermocline.sources.csv_files import DIALECT, LENIENT
 from thermocline.sources.files import require_location
 from thermocline.streaming.job import StreamJob
@@ -13,13 +21,13 @@ from thermocline.streaming.job import StreamJob
 _SENT_AS = "sent_as"
 
 
-class BronzeStream(StreamJob):
-    """Append the rows of a watched landing folder to bronze. The checkpoint remembers the files."""
+class DeliveryStream(StreamJob):
+    """Append the rows of ``watch_deliveries`` to bronze. The checkpoint remembers the files."""
 
     name = "bronze"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        self.lake.bronze.create(stream.schema)
+        self.lake.bronze.create(BRONZE_SCHEMA)
         return stream
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -29,14 +37,42 @@ class BronzeStream(StreamJob):
         return self.lake.bronze.read()
 
 
+class BronzeStream(DeliveryStream):
+    """The same for the lines of ``watch_landing``."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(bronze_rows(batch), batch_id)
+
+
 def watch_landing(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """A stream of bronze rows from the CSV files that land in a folder.
+    """A stream of the lines of the files that land in a folder, for ``bronze_rows`` to read.
+
+    ``options`` go to Spark's reader, for example ``maxFilesPerTrigger``.
+    """
+    lines = spark.readStream.options(**options).text(require_location(folder, "landing"))
+    return _located(lines, file_name())
 
-    No line fails the stream. Blank lines and each file's header are skipped, fields fill the six
-    raw columns by position, missing ones are null and extra ones are dropped. ``options`` go to
-    Spark's reader, for example ``maxFilesPerTrigger``.
+
+def watch_deliveries(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """A stream of bronze rows from well-formed CSV files whose quoted fields may span lines."""
+    reader = spark.readStream.schema(RAW_SCHEMA).options(**DIALECT, **LENIENT, **options)
+    rows = reader.csv(require_location(folder, "landing"), multiLine=True)
+    return rows.select(*RAW_COLUMNS, *_lineage(file_name()))
+
+
+def bronze_rows(lines: DataFrame) -> DataFrame:
+    """One row for each line of a batch, except for blank lines and each file's first other one.
+
+    Fields fill the six raw columns by position; missing ones are null and extra ones are dropped.
     """
-    return _watch(spark, folder, RAW_SCHEMA, file_name(), options)
+    # A split is read in order by one task, so these numbers rise within it, also in a retry.
+    filled = lines.where(~is_blank("line")).withColumn("number", F.monotonically_increasing_id())
+    first = filled.groupBy("file").agg(F.min(F.struct("split", "number")).alias("place"))
+    headers = materialize(first.select("file", "place.*"))
+    data = lookup(filled, headers, headers.columns, "anti")
+    fields = computed_once(csv_fields(F.col("line"), len(RAW_COLUMNS)).alias("fields"))
+    values = (F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(RAW_COLUMNS))
+    return data.select(fields, *LINEAGE).select(*values, *LINEAGE)
 
 
 def restore_files(lines: DataFrame, folder: str) -> DataFrame:
@@ -52,16 +88,19 @@ def restore_files(lines: DataFrame, folder: str) -> DataFrame:
         .write.partitionBy(_SENT_AS)
         .text(folder)
     )
-    schema = StructType(list(RAW_SCHEMA)).add(_SENT_AS, StringType())
-    original_name = F.url_decode(F.coalesce(_SENT_AS, F.lit("")))
-    return _watch(lines.sparkSession, folder, schema, original_name, {})
+    landed = lines.sparkSession.readStream.schema(f"value string, {_SENT_AS} string").text(folder)
+    return _located(landed, F.url_decode(F.coalesce(_SENT_AS, F.lit(""))))
+
+
+def _located(lines: DataFrame, source: Column) -> DataFrame:
+    return lines.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        *_lineage(source),
+    )
 
 
-def _watch(
-    spark: SparkSession, folder: str, schema: StructType, source: Column, options: dict
-) -> DataFrame:
-    reader = spark.readStream.schema(schema).options(**DIALECT, **LENIENT, **options)
-    rows = reader.csv(require_location(folder, "landing"))
+def _lineage(source: Column) -> tuple[Column, Column]:
     # In a streaming plan this is the batch's time, and stays the same if the batch is repeated.
-    batch_time = F.current_timestamp()
-    return rows.select(*RAW_COLUMNS, batch_time.alias("ingested_at"), source.alias("source_file"))
+    return F.current_timestamp().alias("ingested_at"), source.alias("source_file")

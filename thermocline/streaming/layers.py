@@ -1,39 +1,46 @@
-"""Silver and gold kept equal to a batch rebuild, from bronze rows that come in any order."""
+"""Silver and gold kept equal to a batch rebuild, from bronze rows that come in any order.
+
+A batch writes only its own winning copies and the hours that they touch. These amend the layers,
+whose readers resolve them against what was stored before.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermocline.operators.rows import require, stamp
+from thermocline.functions.times import from_micros, now, to_micros, utc_hour
+from thermocline.operators.rows import keep_greatest, stamp
+from thermocline.operators.skew import KeySet
 from thermocline.plans.gold import hourly_metrics
-from thermocline.plans.incremental import update_gold
+from thermocline.plans.incremental import touched_hours
 from thermocline.plans.silver import parse_identified, survivors
-from thermocline.sources.lake import Lake
+from thermocline.schema import BRONZE_SCHEMA, GOLD_KEY
+from thermocline.session import materialize
 from thermocline.streaming.job import StreamJob
+from thermocline.streaming.landing import bronze_rows
 
 
 class SilverStream(StreamJob):
     """Insert, update and delete rows of silver after each batch.
 
-    Copies without a temperature are kept in a side table and go on competing, so that an older
-    copy which arrives afterwards cannot bring a withdrawn reading back. Keeping the greatest copy
-    is idempotent, which makes a repeated batch harmless.
+    A winning copy without a temperature deletes its key. It is also kept in a side table and goes
+    on competing, so that an older copy which arrives after silver has dropped both cannot bring the
+    reading back.
     """
 
     name = "silver"
 
-    def __init__(self, lake: Lake):
-        super().__init__(lake)
-        self.withdrawals = lake.table("silver_withdrawals", day_of="timestamp")
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        silver, copies = self.lake.silver, stamp(parse_identified(batch), "processed_at")
-        withdrawn = survivors(copies.where(F.col("temperature_celsius").isNull()))
-        self.append_once(self.withdrawals, self.withdrawals.arrange(withdrawn), batch_id)
-
-        silver.create(copies.schema)
-        days = silver.days_in(copies)
-        contenders = copies.unionByName(silver.read(days)).unionByName(self.withdrawals.read(days))
-        silver.replace_days(require(survivors(contenders), "temperature_celsius"), days)
+        winners = materialize(stamp(survivors(parse_identified(batch)), "processed_at"))
+        self.lake.withdrawals.widen(winners.schema)
+        self.store(winners, self.lake.silver.days_in(winners), batch_id)
+
+    def store(self, winners: DataFrame, days: set[str], batch_id: int) -> None:
+        keys = winners.select(F.col("machine_id").alias("_machine"), F.col("timestamp").alias("_time"))
+        same_key = [F.col("machine_id") == F.col("_machine"), F.col("timestamp").eqNullSafe(F.col("_time"))]
+        rivals = self.lake.withdrawals.read(days, only=lambda rows: rows.join(keys, same_key, "semi"))
+        contenders = winners.unionByName(rivals, allowMissingColumns=True)
+        self.amend_once(self.lake.silver, contenders, batch_id)
+        self.amend_once(self.lake.withdrawals, winners.where("temperature_celsius IS NULL"), batch_id)
 
     def result(self) -> DataFrame:
         return self.lake.silver.read()
@@ -45,23 +52,39 @@ class GoldStream(SilverStream):
     name = "gold"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        metrics = hourly_metrics(parse_identified(stream))
+        metrics = hourly_metrics(parse_identified(self.lake.spark.createDataFrame([], BRONZE_SCHEMA)))
         self.lake.gold.create(stamp(metrics, "aggregated_at").schema)
         return stream
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
-        update_gold(self.lake, batch)
+    def store(self, winners: DataFrame, days: set[str], batch_id: int) -> None:
+        super().store(winners, days, batch_id)
+        gold = self.lake.gold
+        if not self.has_applied(gold, batch_id):
+            # The latest version of an hour wins, so this time must rise even if a clock does not.
+            micros = max(to_micros(now()), (gold.mark("aggregated_at") or 0) + 1)
+            hours = stamp(self._recompute(touched_hours(winners), days), "aggregated_at", from_micros(micros))
+            gold.amend(hours, {**self.marks(batch_id), "aggregated_at": micros})
 
     def result(self) -> DataFrame:
         return self.lake.gold.read()
 
+    def _recompute(self, touched: KeySet, days: set[str]) -> DataFrame:
+        """A row for every touched hour; one without metrics deletes its hour."""
+        readings = self.lake.silver.read(days, only=lambda rows: touched.among(rows, hour=utc_hour()))
+        hours = hourly_metrics(readings).unionByName(touched.keys, allowMissingColumns=True)
+        return keep_greatest(hours, GOLD_KEY, ["reading_count"])
+
 
 class RefreshStream(GoldStream):
     """The continuous form of a refresh: each batch from a landing folder reaches all layers."""
 
     name = "refresh"
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        self.lake.bronze.create(BRONZE_SCHEMA)
+        return super().prepare(stream)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.append_once(self.lake.bronze, batch, batch_id)
-        super().apply(batch, batch_id)
+        rows = bronze_rows(batch)
+        self.append_once(self.lake.bronze, rows, batch_id)
+        super().apply(rows, batch_id)

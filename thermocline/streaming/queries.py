@@ -9,7 +9,7 @@ from thermocline.session import scratch_folder
 from thermocline.sources.datasets import load
 from thermocline.sources.lake import Lake
 from thermocline.streaming.alerts import OverheatAlerts
-from thermocline.streaming.landing import BronzeStream, restore_files
+from thermocline.streaming.landing import BronzeStream, DeliveryStream, restore_files
 from thermocline.streaming.layers import GoldStream, RefreshStream, SilverStream
 from thermocline.streaming.machine_state import MachineState
 from thermocline.streaming.replay import replay_as_csv, replay_runs
@@ -27,7 +27,7 @@ def csv_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the raw delivery has landed as waves of CSV files."""
-    return replay_as_csv(BronzeStream(Lake.scratch(spark)), load(spark, data_dir, "raw_readings"))
+    return replay_as_csv(DeliveryStream(Lake.scratch(spark)), load(spark, data_dir, "raw_readings"))
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,21 @@ from thermocline.session import scratch_folder
 from thermocline.sources import files
 from thermocline.sources.csv_files import csv_writer
 from thermocline.streaming.job import StreamJob
-from thermocline.streaming.landing import watch_landing
+from thermocline.streaming.landing import watch_deliveries
 
 BATCHES = 3
 
 
 def replay_runs(job: StreamJob, rows: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Stream rows in order of ``ingested_at``, in equal spans of time, and return the result."""
+    """Stream rows in order of ``ingested_at``, in equal spans of time, and return the result.
+
+    Rows that all came in one run are divided by their hashes instead.
+    """
     ingested = F.unix_micros("ingested_at")
     first, last = rows.agg(F.zeroifnull(F.min(ingested)), F.zeroifnull(F.max(ingested))).first()
     part = F.floor((ingested - first) / (last - first + 1) * batches)
+    if first == last:
+        part = F.pmod(F.xxhash64("*"), F.lit(batches))
 
     def watch(folder: str) -> DataFrame:
         reader = rows.sparkSession.readStream.schema(rows.schema)
@@ -37,7 +42,7 @@ def replay_as_csv(job: StreamJob, raw: DataFrame, batches: int = BATCHES) -> Dat
     spread = raw.repartition(batches * spark.sparkContext.defaultParallelism)
 
     def watch(folder: str) -> DataFrame:
-        return watch_landing(spark, folder, multiLine=True, recursiveFileLookup=True)
+        return watch_deliveries(spark, folder, recursiveFileLookup=True)
 
     return _replay(job, spread, F.spark_partition_id() % batches, csv_writer, watch)
 

@@ -1,6 +1,6 @@
 """Sliding, closing and session windows over a stream of silver readings.
 
-Each job stores partial aggregates, never readings, and folds a batch's partials into them.
+Each job stores partial aggregates, never readings.
 """
 
 from abc import abstractmethod
@@ -29,7 +29,7 @@ from thermocline.streaming.job import StreamJob
 
 
 class _FoldedByDay(StreamJob):
-    """A job whose whole state is one table of partial aggregates."""
+    """A job whose whole state is one table of partial aggregates, to which each batch adds its own."""
 
     partials: Table
 
@@ -45,13 +45,7 @@ class _FoldedByDay(StreamJob):
         return require(stream, "timestamp")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.has_applied(self.partials, batch_id):
-            return
-        fresh = materialize(self.summarise(batch))
-        self.partials.create(fresh.schema)
-        days = self.partials.days_in(fresh)
-        merged = self.merge(self.partials.read(days).unionByName(fresh))
-        self.partials.replace_days(merged, days, self.marks(batch_id))
+        self.amend_once(self.partials, self.summarise(batch), batch_id)
 
 
 class SlidingMetrics(_FoldedByDay):
@@ -68,7 +62,7 @@ class SlidingMetrics(_FoldedByDay):
             raise ValueError("A window's length must be a multiple of its slide")
         super().__init__(lake)
         self.length, self.slide = length, slide
-        self.partials = lake.table("sliding_panes", day_of="pane")
+        self.partials = lake.table("sliding_panes", day_of="pane", resolve=self.merge)
         temperature = finite("temperature_celsius")
         self.folds = {
             **_counts(),
@@ -100,7 +94,7 @@ class SlidingMetrics(_FoldedByDay):
 class RunSessions(_FoldedByDay):
     """Each machine's operating runs, separated by more than ``max_gap`` of silence.
 
-    Runs are stored cut at midnight, so a late reading rewrites its own day however long the run
+    Runs are stored cut at midnight, so a late reading amends its own day however long the run
     that it extends or unites. They are joined up again on reading.
     """
 
@@ -109,7 +103,7 @@ class RunSessions(_FoldedByDay):
     def __init__(self, lake: Lake, max_gap: int = MAX_SILENCE):
         super().__init__(lake)
         self.max_gap = max_gap
-        self.partials = lake.table("daily_runs", day_of="started_at")
+        self.partials = lake.table("daily_runs", day_of="started_at", resolve=self.merge)
         self.folds = {
             "started_at": Lowest(F.col("timestamp")),
             "ended_at": Highest(F.col("timestamp")),
@@ -121,7 +115,7 @@ class RunSessions(_FoldedByDay):
         # No run can end inside a period as short as the gap. One row per period therefore loses
         # nothing, and bounds the windows below by the calendar instead of by the rate of readings.
         periods = readings.groupBy("machine_id", utc_day(), truncate("timestamp", self.max_gap))
-        return periods.agg(*fold_rows(self.folds)).select("machine_id", *self.folds)
+        return self.merge(periods.agg(*fold_rows(self.folds)).select("machine_id", *self.folds))
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return self._join_up(partials.withColumn("day", utc_day("started_at")), "day")

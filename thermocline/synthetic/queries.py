@@ -46,11 +46,6 @@ def dirty_feed(spark: SparkSession, data_dir: str, readings_each: int = 500) ->
     return read_csv(spark, folder).withColumns({name: typed[name] for name in MEASURES})
 
 
-def time_grid(spark: SparkSession, data_dir: str, readings_each: int = 500) -> DataFrame:
-    """The keys of a generated feed for a fleet as large as the register."""
-    return feed.grid(spark, load(spark, data_dir, "machines").count(), readings_each).select(*KEY)
-
-
 def normal_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's keys with drawn measures: real reporting patterns without real values."""
     return feed.draw_measures(_readings(spark, data_dir).select(*KEY))
