@@ -1,7 +1,6 @@
 """The lattice against an enumeration of segmentations, and the baseline against plain counting."""
 
 import math
-import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -11,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import configured
+from tests.conftest import configured, folder_named_by
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, words_of
 from thermocline.llm import likelihood, queries
 from thermocline.llm.lattice import Lattice, Trie, Vocabulary
@@ -63,7 +62,7 @@ def test_a_very_long_word_does_not_underflow():
 
 
 def test_merge_ranks_become_a_distribution():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    path = f"{folder_named_by('TOKENIZER_DIR')}/piece_bpe_32k.model"
     vocabulary = Vocabulary.from_sentencepiece(path)
     scores = dict(zip(vocabulary.pieces, vocabulary.scores))
     assert np.exp(vocabulary.scores).sum() == pytest.approx(1)

@@ -1,6 +1,5 @@
 """Token ids against the tokenizer itself, and packings against optimal ones."""
 
-import os
 import random
 import zlib
 from collections import defaultdict
@@ -15,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tests.conftest import folder_named_by
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from thermocline.llm import packing, queries
 from thermocline.llm.bins import best_fit_decreasing, lower_bound
@@ -27,7 +27,7 @@ FRAGMENTS += ["the", "ll", "42", "!?", "🙂", "—", "<|endoftext|>"]
 
 
 def vocabulary(name: str = "byte_bpe_50k.json") -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return f"{folder_named_by('TOKENIZER_DIR')}/{name}"
 
 
 def plain_ids(texts: list[str | None], name: str = "byte_bpe_50k.json") -> list[list[int]]:

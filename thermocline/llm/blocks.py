@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermocline.llm import ragged
-from thermocline.llm.batches import ROW_BYTES, shuffle_partitions
+from thermocline.llm.batches import ROW_BYTES
+from thermocline.session import shuffle_partitions
 from thermocline.settings import Setting
 
 # The text in a block of documents, on average.
@@ -47,8 +48,8 @@ class Blocks:
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
         (size,) = rows.agg(F.sum(row_bytes)).first()
         needed = math.ceil((size or 0) / BLOCK_BYTES.of(rows.sparkSession))
-        count = max(needed, shuffle_partitions(rows))
-        self._buckets = max(needed // 2, shuffle_partitions(rows))
+        count = max(needed, shuffle_partitions(rows.sparkSession))
+        self._buckets = max(needed // 2, shuffle_partitions(rows.sparkSession))
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
 
     def apply(

@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline.llm import ragged
-from thermocline.llm.batches import shuffle_partitions
-from thermocline.session import materialize
+from thermocline.session import materialize, shuffle_partitions
 from thermocline.settings import Setting
 
 # The components in one approximation file or one block of queries, on average.
@@ -160,7 +159,7 @@ def _block_count(vectors: DataFrame) -> int:
     """Enough blocks to bound their size, and more, while they stay worthwhile, to use all tasks."""
     rows, components = vectors.agg(F.count("*"), F.sum(F.size("vector").cast("long") + 1)).first()
     needed = math.ceil((components or 1) / FILE_COMPONENTS.of(vectors.sparkSession))
-    return max(needed, min(rows // _LEAST_FILE_VECTORS, shuffle_partitions(vectors)))
+    return max(needed, min(rows // _LEAST_FILE_VECTORS, shuffle_partitions(vectors.sparkSession)))
 
 
 def _matrix(vectors: ragged.Column, width: int | None = None) -> np.ndarray:
