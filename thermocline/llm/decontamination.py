@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,10 @@ from thermocline.llm.subsequences import common_subsequence, longest_common_run
 from thermocline.session import materialize
 from thermocline.settings import Setting
 
-# The benchmark text that travels to the tasks at once. A larger one takes a scan for each block.
-BENCHMARK_BYTES = Setting("spark.thermocline.llm.benchmarkBytes", 4 << 20)
+# A latent space can tell only so many passages apart, so each block of this much benchmark text
+# gets its own. The spaces that travel to the tasks at once are bounded, and more take another scan.
+BENCHMARK_BYTES = Setting("spark.thermocline.llm.benchmarkBytes", 80 << 10)
+_SPACES_PER_SCAN = 16
 
 # Documents' passages are twice as long as items', so a copied one lies wholly within one of them.
 _ITEM_WORDS = 16
@@ -89,22 +92,29 @@ def find_leaks(
     row_bytes = F.octet_length("text").cast("long") + F.octet_length("answer") + ROW_BYTES
     (size,) = items.agg(F.sum(row_bytes)).first()
     blocks = math.ceil((size or 1) / BENCHMARK_BYTES.of(docs.sparkSession))
+
+    def matcher(number: int) -> _Matcher:
+        block = items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == number).distinct()
+        return _Matcher(block.toArrow(), fit_space(block, _ITEM_WORDS, idf, rank), evidence)
+
     scans = []
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).distinct()
-        space = fit_space(block, _ITEM_WORDS, idf, rank)
-        scans.append(materialize(_scan(texts, _Matcher(block.toArrow(), space, evidence))))
+    for first in range(0, blocks, _SPACES_PER_SCAN):
+        numbers = range(first, min(first + _SPACES_PER_SCAN, blocks))
+        scans.append(materialize(_scan(texts, list(map(matcher, numbers)))))
 
     matches = F.sort_array(F.array_distinct(F.flatten(F.collect_set("matches"))))
     found = reduce(DataFrame.union, scans).groupBy("doc_id").agg(matches.alias("matches"))
     return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
-def _scan(texts: DataFrame, matcher: "_Matcher") -> DataFrame:
+def _scan(texts: DataFrame, matchers: list["_Matcher"]) -> DataFrame:
     kind = to_arrow_type(DataType.fromDDL(_MATCHES))
 
     def match(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], "matches": pa.array(matcher.match(batch["text"]), kind)}
+        spelling = Spelling.of(batch["text"])
+        per_row = zip(*(matcher.match(spelling) for matcher in matchers), strict=True)
+        matches = [list(chain.from_iterable(found)) for found in per_row]
+        return {"doc_id": batch["doc_id"], "matches": pa.array(matches, kind)}
 
     return map_slices(texts, match, f"doc_id long, matches {_MATCHES}")
 
@@ -122,9 +132,8 @@ class _Matcher:
         retained = np.maximum(np.square(vectors).sum(1, keepdims=True), np.float32(1e-12))
         self._probes = np.ascontiguousarray((vectors / retained).T)
 
-    def match(self, texts: pa.Array) -> list[list[dict]]:
-        spelling = Spelling.of(texts)
-        found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
+    def match(self, spelling: Spelling) -> list[list[dict]]:
+        found: list[dict[int, dict]] = [{} for _ in spelling.bounds[1:]]
         for row, item, start, stop, cosine in self._candidates(spelling):
             if item not in found[row]:
                 words = spelling.words(row)[start:stop]
