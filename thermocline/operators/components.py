@@ -1,12 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). No step
-adds edges, and a chain of n nodes takes about log n steps.
+adds edges, and a chain of n nodes takes about log n steps. A hub's edges stay spread over
+the tasks while they look up its lowest neighbour.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermocline.operators.skew import lookup
 from thermocline.session import materialize
 
 
@@ -15,7 +17,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     ends = F.greatest(source, target).alias("high"), F.least(source, target).alias("low")
     edges = materialize(edges.select(*ends).where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)
@@ -23,19 +25,21 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's higher neighbours to its lowest neighbour, if that is below the node."""
-    lowest = edges.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("lowest"))
-    moved = edges.join(lowest, F.col("low") == F.col("via"), "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    moved = lookup(edges, _lowest_neighbours(edges).toDF("low", "lowest"), ["low"], "left")
+    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and its lower neighbours, to the lowest of them."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(lowest, "high")
+    moved = lookup(edges, _lowest_neighbours(edges), ["high"])
     return moved.select(attached.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("high").agg(F.min("low").alias("lowest")))
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """True when a node with a lower neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))

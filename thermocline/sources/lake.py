@@ -9,6 +9,9 @@ from thermocline.session import scratch_folder
 from thermocline.sources import files
 from thermocline.sources.table import Step, Table
 
+# Folders of the lake that hold jobs' records under names of the caller's choosing.
+_RECORDS = ("checkpoints", "models", "receipts", "runs")
+
 
 class Lake:
     """Bronze holds deliveries as text, silver one typed row per reading, gold hourly metrics.
@@ -44,7 +47,8 @@ class Lake:
 
     def unused_folders(self) -> list[str]:
         """What no table of the lake needs any more, and what publishing has set aside."""
-        tables = map(self.table, files.children(self.spark, self.location))
+        names = files.children(self.spark, self.location)
+        tables = (self.table(name) for name in names if name not in _RECORDS)
         return [folder for table in tables for folder in table.unused_folders()]
 
     def layer_counts(self) -> DataFrame:
