@@ -57,8 +57,12 @@ def test_no_text_can_forge_a_turn(turns):
 
 def test_odd_rows_and_an_oversized_conversation_read_back(spark):
     rows = [(1, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
-    rows += [(2, None, "user", "last"), (2, 5, None, None), (2, 5, "user", "b"), (2, 5, "user", "a")]
-    rows += [(None, 0, "user", "lost")] * 2 + [(0, 0, "user", "zero"), (4, 0, "user", "long " * 500_000)]
+    rows += [
+        (2, None, "user", "last"), (2, 5, None, None), (2, 5, "user", "b"), (2, 5, "user", "a")
+    ]
+    rows += [(None, 0, "user", "lost")] * 2 + [
+        (0, 0, "user", "zero"), (4, 0, "user", "long " * 500_000)
+    ]
     rows += [(3, turn // 2, ("user", "assistant")[turn % 2], f"t{turn}") for turn in range(2_000)]
     limits = {chat.CHAT_BYTES.key: "20000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with configured(spark, limits):

@@ -23,7 +23,9 @@ ITEMS = "item_id long, text string, answer string"
 def reworded(text: str, replaced: str) -> str:
     """Replace the words at which a repeating pattern has an x."""
     words = enumerate(text.split())
-    return " ".join(f"other{at}" if replaced[at % len(replaced)] == "x" else word for at, word in words)
+    return " ".join(
+        f"other{at}" if replaced[at % len(replaced)] == "x" else word for at, word in words
+    )
 
 
 @settings(deadline=None, database=None)
@@ -71,7 +73,9 @@ def test_planted_items_are_found_and_the_rest_is_left_alone(spark, block_bytes):
         " ".join(random.Random(0).sample(items[6].split(), 40)),
         "quoth the zyzzyva nevermore forty two",
     ]
-    rows = [(key, f"{prose(50 + key, 7 * key)} {text} {prose(70, 9)}") for key, text in planted.items()]
+    rows = [
+        (key, f"{prose(50 + key, 7 * key)} {text} {prose(70, 9)}") for key, text in planted.items()
+    ]
     rows += [(7, f"{prose(30, 30_000)} {items[7]}"), rows[0], (None, items[8])]
     rows += enumerate([*harmless, *ODD_TEXTS, *(prose(s, 300) for s in range(200, 230))], 100)
     benchmark = [(key, text, "forty two" if key == 3 else None) for key, text in enumerate(items)]
@@ -81,7 +85,9 @@ def test_planted_items_are_found_and_the_rest_is_left_alone(spark, block_bytes):
         table = with_clashes(small_frame(spark, benchmark, ITEMS))
         found = find_leaks(documents(spark, rows), table).collect()
     assert len(found) == len(rows) - 1
-    leaks = {row.doc_id: [match.item_id for match in row.matches] for row in found if row.contaminated}
+    leaks = {
+        row.doc_id: [match.item_id for match in row.matches] for row in found if row.contaminated
+    }
     assert leaks == {key: [key] for key in [*planted, 7]} | {None: [8]}
 
 
@@ -99,7 +105,9 @@ def test_the_query_finds_what_an_exhaustive_search_does(spark, medium_dir):
         wanted = set().union(*(phrases(item.text, length) for item in benchmark))
         return {doc.doc_id for doc in docs if not wanted.isdisjoint(phrases(doc.text, length))}
 
-    docs, benchmark = (load(spark, medium_dir, name).collect() for name in ("documents", "benchmark"))
+    docs, benchmark = (
+        load(spark, medium_dir, name).collect() for name in ("documents", "benchmark")
+    )
     found = queries.benchmark_leaks(spark, medium_dir).collect()
     flagged = {row.doc_id for row in found if row.contaminated}
     assert len(found) == len(docs) and flagged and quoting(13) <= flagged <= quoting(6)

@@ -25,7 +25,9 @@ def test_gram_counts_match_a_plain_count():
 
 
 def test_the_score_is_the_out_of_place_distance(spark):
-    training = [("aaabbc", "abc"), ("cccbba", "cba"), ("aaabbc", "tie"), ("zzz", None), (None, "none")]
+    training = [
+        ("aaabbc", "abc"), ("cccbba", "cba"), ("aaabbc", "tie"), ("zzz", None), (None, "none")
+    ]
     labelled = with_clashes(small_frame(spark, training, "text string, lang string"))
     profiles = language.learn_profiles(labelled, size=10, longest=1)
     assert list(profiles.grams) == ["abc", "cba", "tie"]

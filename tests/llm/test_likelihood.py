@@ -16,7 +16,9 @@ from thermocline.llm import likelihood, queries
 from thermocline.llm.lattice import Lattice, Trie, Vocabulary
 from thermocline.sources.datasets import load
 
-SMALL = Vocabulary.of({b" ": -2, b" a": -1, b"a": -1.5, b"b": -2, b"ab": -1, b"bab": -3, b"\xc3\xa9": -4})
+SMALL = Vocabulary.of(
+    {b" ": -2, b" a": -1, b"a": -1.5, b"b": -2, b"ab": -1, b"bab": -3, b"\xc3\xa9": -4}
+)
 
 
 def segmentations(word: bytes) -> Iterator[list[int]]:
@@ -71,7 +73,9 @@ def test_merge_ranks_become_a_distribution():
 
 @pytest.mark.parametrize(("common_words", "last_trained"), [("30", 14), ("1000000", -1)])
 def test_odd_documents_are_scored_like_by_hand(spark, common_words, last_trained):
-    texts = [*ODD_TEXTS, "AB ab É é", *(prose(seed, 300, 400) for seed in range(6)), prose(9, 30_000)]
+    texts = [
+        *ODD_TEXTS, "AB ab É é", *(prose(seed, 300, 400) for seed in range(6)), prose(9, 30_000)
+    ]
     rows = [*enumerate(texts), (12, texts[12]), (None, "ab unseen")]
     docs = documents(spark, rows)
     with configured(spark, {likelihood.COMMON_WORDS.key: common_words}):

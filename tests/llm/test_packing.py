@@ -22,7 +22,9 @@ from thermocline.llm.tokens import Encoder, cut_pieces
 from thermocline.session import small_frame
 from thermocline.sources.datasets import load
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "'s", "'", "é", "漢"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "'s", "'", "é", "漢"
+]
 FRAGMENTS += ["the", "ll", "42", "!?", "🙂", "—", "<|endoftext|>"]
 
 
@@ -88,7 +90,9 @@ def test_an_item_takes_the_fullest_bin_with_room():
 def test_exchanges_close_gaps(spark):
     draw = random.Random(0)
     rows = [(draw.choice([19, 23, 27, 31, 37, 44]),) for _ in range(1_500)]
-    pieces = with_clashes(small_frame(spark, rows, "length long")).withColumn("offset", F.lit("old"))
+    pieces = with_clashes(
+        small_frame(spark, rows, "length long")
+    ).withColumn("offset", F.lit("old"))
     alone, exchanged = (packing.pack(pieces, 100, 150, exchanges) for exchanges in (0, 3))
     assert exchanged.lower_bound <= exchanged.sequences < alone.sequences
     placed = exchanged.pieces.collect()

@@ -56,7 +56,9 @@ def test_odd_rows_get_scores_and_junk_is_rejected(spark):
     labels += [(0, 1), (1, None), (None, 0), (40, 1), (999, 0)]
     long = prose(1, 20_000) + " SHOUT!!" * 100_000
     rows = [*enumerate(texts + ODD_TEXTS), (1, texts[1]), (None, texts[1]), (100, long)]
-    judged = quality.classify(documents(spark, rows), with_clashes(small_frame(spark, labels, LABELS)))
+    judged = quality.classify(
+        documents(spark, rows), with_clashes(small_frame(spark, labels, LABELS))
+    )
 
     found = judged.collect()
     assert len(found) == len(rows) and all(row.predicted == (row.score >= 0.7) for row in found)
@@ -74,6 +76,7 @@ def test_without_bad_examples_every_text_passes(spark):
 
 def test_held_out_labels_are_predicted(spark, medium_dir):
     labels = load(spark, medium_dir, "labels")
-    found = queries.quality_scores(spark, medium_dir).where("held_out").join(labels, "doc_id").collect()
+    held_out = queries.quality_scores(spark, medium_dir).where("held_out")
+    found = held_out.join(labels, "doc_id").collect()
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in found if row.quality == label]) > 0.9

@@ -48,7 +48,9 @@ def test_a_lone_vector_has_no_neighbours(spark):
 
 def test_few_exact_vectors_are_read(spark):
     vectors = np.random.default_rng(0).integers(-500, 500, (1_500, 32)).tolist()
-    index = search.build_index(small_frame(spark, enumerate(vectors), "vec_id long, vector array<long>"))
+    index = search.build_index(
+        small_frame(spark, enumerate(vectors), "vec_id long, vector array<long>")
+    )
     file = search.ApproximationFile(index.files.toArrow())
     file.search(pa.table({"vec_id": range(20), "vector": vectors[:20]}), k=10)
     assert index.count == 1 and file.reads < 0.03 * 20 * len(vectors)

@@ -65,7 +65,9 @@ def test_the_query_lists_every_document_without_python(spark, sample_dir):
     found, docs = result.collect(), load(spark, sample_dir, "documents").collect()
     assert_even_and_gapless(found, 24)
     assert sorted(row[:4] for row in found) == sorted(
-        (doc.doc_id, len(doc.text.encode()) + 8, zlib.crc32(doc.text.encode()), "rows") for doc in docs
+        (
+            doc.doc_id, len(doc.text.encode()) + 8, zlib.crc32(doc.text.encode()), "rows"
+        ) for doc in docs
     )
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|RDD|SinglePartition", plan)

@@ -56,7 +56,9 @@ def test_removal_matches_brute_force(spark, window):
     texts += [prose(seed, 200, vocabulary=2) for seed in range(20)]
     for seed in range(90):
         quoted = passage[seed % 9 :][: draw.choice([window - 1, window, window + 1, 70])]
-        texts.append(f"{prose(100 + seed, seed % 7)}\n{'  '.join(quoted)} {prose(200 + seed, seed % 3)}")
+        texts.append(
+            f"{prose(100 + seed, seed % 7)}\n{'  '.join(quoted)} {prose(200 + seed, seed % 3)}"
+        )
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
     with configured(spark, {BLOCK_BYTES.key: "20000"}):
         found = remove_repeats(documents(spark, rows), window).collect()

@@ -41,4 +41,6 @@ def test_slices_keep_every_row_whole_and_in_order():
 
 
 def test_empty_arrays_sum_to_zero():
-    assert ragged.sums(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 3, 0]
+    assert ragged.sums(
+        np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])
+    ).tolist() == [0, 3, 0, 3, 0]

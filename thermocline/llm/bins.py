@@ -6,7 +6,7 @@ _STAIRCASES = 20
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each item. Longest first, an item goes into the fullest bin that has room for it."""
+    """The bin of each item. Longest first, an item goes into the fullest bin that has room."""
     bins = np.empty(len(lengths), np.int64)
     with_room: list[list[int]] = [[] for _ in range(capacity)]
     # Bit r is set while some bin has exactly r to spare.

@@ -113,8 +113,9 @@ def format_chats(turns: DataFrame, template: Template = Template()) -> DataFrame
 def audit(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     """Read formatted conversations back, and digest their turns and the text under their masks.
 
-    ``turns_sha256`` covers role, line feed, text and line feed of each turn. A digest is sequential,
-    so the parts of an oversized conversation stream through one task, a slice at a time.
+    ``turns_sha256`` covers role, line feed, text and line feed of each turn. A digest is
+    sequential, so the parts of an oversized conversation stream through one task, a slice at a
+    time.
     """
     schema = to_arrow_schema(StructType.fromDDL(_AUDIT))
 

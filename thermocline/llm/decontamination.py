@@ -1,9 +1,9 @@
 """Find documents that contain benchmark items, verbatim, in part or paraphrased.
 
 Documents and items are cut into overlapping passages, weighted by TF-IDF over the whole corpus. The
-latent space is fitted to the items' passages, because only their directions can make a cosine with an
-item large. Every passage of the corpus is projected into it and compared with theirs. The text around
-each close passage is then checked word by word. Documents are only scanned, never shuffled.
+latent space is fitted to the items' passages, because only their directions can make a cosine with
+an item large. Every passage of the corpus is projected into it and compared with theirs. The text
+around each close passage is then checked word by word. Documents are only scanned, never shuffled.
 """
 
 import math
@@ -54,11 +54,11 @@ _MATCHES = (
 class Evidence:
     """What counts as a leak.
 
-    A passage is a candidate if its cosine with an item's passage is at least ``closeness`` times what
-    a verbatim copy would score there. The text around it is a leak if it has ``run`` consecutive
-    words of the item, or a common subsequence of the share ``shared`` of the item's words, or of the
-    share ``shared_if_answered`` together with the item's answer. A subsequence of fewer than
-    ``least_words`` words can be chance, so a shorter item has to appear unchanged.
+    A passage is a candidate if its cosine with an item's passage is at least ``closeness`` times
+    what a verbatim copy would score there. The text around it is a leak if it has ``run``
+    consecutive words of the item, or a common subsequence of the share ``shared`` of the item's
+    words, or of the share ``shared_if_answered`` together with the item's answer. A subsequence of
+    fewer than ``least_words`` words can be chance, so a shorter item has to appear unchanged.
     """
 
     closeness: float = 0.4
@@ -75,14 +75,14 @@ class Evidence:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence(), rank: int = 192
 ) -> DataFrame:
-    """For each ``doc_id``: whether it is ``contaminated``, and its ``matches``, one per leaked item.
+    """For each ``doc_id``: whether it is ``contaminated``, and its ``matches``, one per item.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; an item's closing words stand in
-    for a missing answer. A match has the range of words that was checked, the cosine that led there,
-    and the outcome of the checks. Case and ASCII punctuation are ignored.
+    for a missing answer. A match has the range of words that was checked, the cosine that led
+    there, and the outcome of the checks. Case and ASCII punctuation are ignored.
 
-    Texts that are null or have no words match nothing, on either side. Rows that share a ``doc_id``,
-    null included, give one result with the matches of all. Other columns are not read.
+    Texts that are null or have no words match nothing, on either side. Rows that share a
+    ``doc_id``, null included, give one result with the matches of all. Other columns are not read.
     """
     texts = docs.select(doc_id(), valid_text())
     answer = valid_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
@@ -160,7 +160,7 @@ class _Matcher:
         items = self._passages.rows[probe]
         before = self._passages.starts[probe]
         after = np.maximum(np.diff(self._items.bounds)[items] - before - _ITEM_WORDS, 0)
-        # A paraphrase may be a quarter longer, and its passage may stick out of the one that it hit.
+        # A paraphrase may be a quarter longer, and may stick out of the passage that was hit.
         starts = np.maximum(passages.starts[passage] - before * 5 // 4 - _ITEM_WORDS // 2, 0)
         stops = passages.starts[passage] + _DOCUMENT_WORDS + after * 5 // 4 + _ITEM_WORDS // 2
         order = np.argsort(-cosines, kind="stable")

@@ -1,8 +1,8 @@
 """Language identification by rank-order profiles.
 
-The method is from Cavnar and Trenkle, "N-Gram-Based Text Categorization" (1994). A profile lists the
-most frequent character n-grams in order. A text belongs to the language in whose profile its own
-n-grams are least out of place.
+The method is from Cavnar and Trenkle, "N-Gram-Based Text Categorization" (1994). A profile lists
+the most frequent character n-grams in order. A text belongs to the language in whose profile its
+own n-grams are least out of place.
 """
 
 from dataclasses import dataclass
@@ -49,7 +49,9 @@ def learn_profiles(docs: DataFrame, size: int = 400, longest: int = 4) -> Profil
 
     def count(batch: pa.RecordBatch) -> dict:
         languages = batch["lang"].dictionary_encode()
-        owners, grams, counts = _count_grams(batch["text"], ragged.numbers(languages.indices), longest)
+        owners, grams, counts = _count_grams(
+            batch["text"], ragged.numbers(languages.indices), longest
+        )
         return {"lang": languages.dictionary.take(owners), "gram": grams, "count": counts}
 
     labelled = require(docs.select(F.col("lang").cast("string"), valid_text()), "lang")

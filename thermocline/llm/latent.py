@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from thermocline.llm import ragged
@@ -55,8 +56,8 @@ class Passages(NamedTuple):
         counts = np.where(lengths > 0, -(-last // stride) + 1, 0)
         rows = ragged.owners(counts)
         starts = np.minimum(ragged.ranges(0, counts) * stride, last[rows])
-        terms = np.append((spelling.names & TERMS - 1).astype(np.int32) + 1, np.zeros(width, np.int32))
-        terms = np.lib.stride_tricks.sliding_window_view(terms, width)[spelling.bounds[rows] + starts]
+        in_order = np.pad((spelling.names & TERMS - 1).astype(np.int32) + 1, (0, width))
+        terms = sliding_window_view(in_order, width)[spelling.bounds[rows] + starts]
         terms[np.arange(width) >= lengths[rows, None]] = 0
         terms.sort()
         terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = 0
@@ -65,7 +66,7 @@ class Passages(NamedTuple):
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``basis[columns[term]]`` is a term's weighted direction; row 0, for unknown terms, is zero."""
+    """``basis[columns[term]]`` is a term's weighted direction, and zero for an unknown term."""
 
     idf: np.ndarray
     columns: np.ndarray

@@ -45,7 +45,8 @@ class Vocabulary:
     @classmethod
     def of(cls, scores: dict[bytes, float]) -> "Vocabulary":
         """Complete log scores with the missing bytes, and scale them to sum to one."""
-        scores = dict.fromkeys((bytes([byte]) for byte in range(256)), min(scores.values())) | scores
+        lowest = min(scores.values())
+        scores = {bytes([byte]): lowest for byte in range(256)} | scores
         values = np.array(list(scores.values()))
         return cls(list(scores), values - np.logaddexp.reduce(values))
 
@@ -68,7 +69,7 @@ class Trie:
         self._before = ragged.bounds_of(np.bitwise_count(self._children))
 
     def matches(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The start, end and number of each piece in ``data`` that ends within its start's limit."""
+        """The start, end and number of each piece that ends within its start's limit."""
         starts = ends = np.arange(len(data))
         nodes, found = np.zeros(len(data), np.int64), [(starts[:0],) * 3]
         while len(starts):
@@ -102,7 +103,8 @@ class Lattice(NamedTuple):
         owners = ragged.owners(np.diff(bounds))
         starts, ends, pieces = trie.matches(data, bounds[1:][owners])
         word, numbers = owners[starts], np.arange(len(words))
-        return cls(bounds[:-1] + numbers, bounds[1:] + numbers, word, starts + word, ends + word, pieces)
+        first_nodes, last_nodes = bounds[:-1] + numbers, bounds[1:] + numbers
+        return cls(first_nodes, last_nodes, word, starts + word, ends + word, pieces)
 
     def log_likelihoods(self, scores: np.ndarray) -> np.ndarray:
         return self._forward(scores)[self.last_nodes]

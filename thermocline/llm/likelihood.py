@@ -1,7 +1,8 @@
 """Score documents by their marginal probability under a subword unigram model.
 
-Pieces never span words, so a document's lattice is the chain of its words' lattices and each distinct
-word is solved once. The same table of words gives a smoothed word-unigram score as a baseline.
+Pieces never span words, so a document's lattice is the chain of its words' lattices and each
+distinct word is solved once. The same table of words gives a smoothed word-unigram score as a
+baseline.
 
 Letters A to Z are lower-cased, words are separated by ASCII white space, and every document closes
 with one end token. A null text is empty. Columns other than those named are not read.
@@ -23,8 +24,8 @@ from thermocline.llm.words import Words
 from thermocline.session import materialize
 from thermocline.settings import Setting
 
-# Words with more than this fraction's inverse of all occurrences travel to every task, so there are
-# fewer than this many. The others, of which none is frequent, meet their scores in a join.
+# A word that makes up more than one in this many of all words travels to every task, so fewer than
+# this many do. The others meet their scores in a join.
 COMMON_WORDS = Setting("spark.thermocline.llm.commonWords", 1 << 22)
 _COMMON_WORD_BYTES = 24
 
@@ -37,7 +38,7 @@ _SUMS = ("n_known", "base_score", "score")
 
 @dataclass(frozen=True)
 class WordCounts:
-    """A stored ``table`` of each distinct word (``text``), with its ``uses`` and training ``count``."""
+    """A stored ``table`` with each distinct word's ``text``, ``uses`` and training ``count``."""
 
     table: DataFrame
     uses: int
@@ -64,12 +65,13 @@ class SubwordModel:
 
 
 def count_words(docs: DataFrame, training: Column) -> WordCounts:
-    """Count the words of all rows, and separately those of the rows for which ``training`` holds."""
+    """Count the words of all rows, and separately those of the ``training`` rows."""
 
     def count(batch: pa.RecordBatch) -> dict:
         words, codes, counts = _distinct_words(batch["text"])
         learning = ragged.numbers(batch["training"])
         learned = np.bincount(codes[np.repeat(learning, counts)], minlength=len(words))
+        # The end token is counted under the one spelling that no word has.
         return {
             "text": pa.concat_arrays([words, pa.array([b""])]),
             "uses": np.append(np.bincount(codes), len(batch)),
@@ -105,11 +107,11 @@ def fit(counts: WordCounts, vocabulary: Vocabulary, steps: int = 2) -> SubwordMo
 
 
 def score(docs: DataFrame, counts: WordCounts, model: SubwordModel) -> DataFrame:
-    """Score the documents that ``counts`` was taken from.
+    """Score the documents that ``counts`` was taken from. The model may come from another corpus.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), and two log10
-    probabilities: ``base_score`` by word counts and ``score`` by the lattice. Rows that are equal in
-    ``doc_id`` and text give one result, and a null ``doc_id`` is an id like any other.
+    probabilities: ``base_score`` by word counts and ``score`` by the lattice. Rows that are equal
+    in ``doc_id`` and text give one result, and a null ``doc_id`` is an id like any other.
     """
     scored = materialize(_score_words(counts, model))
     frequent = F.col("uses") > counts.uses / COMMON_WORDS.of(docs.sparkSession)
@@ -121,16 +123,15 @@ def score(docs: DataFrame, counts: WordCounts, model: SubwordModel) -> DataFrame
     rare = partial.select(*identity, F.explode("rare").alias("text"))
     rare = rare.join(scored.where(~is_common), "text").select(*identity, *_SUMS)
     terms = partial.drop("rare").unionByName(rare, allowMissingColumns=True)
-    per_copy = {name: F.sum(name) / F.count("n_words") for name in _SUMS}
-    return (
-        terms.groupBy(identity)
-        .agg(
-            (F.max("n_words") + 1).alias("n_tokens"),
-            (per_copy["n_known"].cast("long") + int(counts.training_docs > 0)).alias("n_known"),
-            (per_copy["base_score"] + counts.baseline(F.lit(counts.training_docs))).alias("base_score"),
-            (per_copy["score"] + model.end_score / math.log(10)).alias("score"),
-        )
-        .drop("version")
+    # Only a document's own row has n_words, so counting those undoes repeated rows.
+    per_copy = ((F.sum(name) / F.count("n_words")).alias(name) for name in _SUMS)
+    totals = terms.groupBy(identity).agg(F.max("n_words").alias("n_words"), *per_copy)
+    return totals.select(
+        "doc_id",
+        (F.col("n_words") + 1).alias("n_tokens"),
+        (F.col("n_known").cast("long") + int(counts.training_docs > 0)).alias("n_known"),
+        (F.col("base_score") + counts.baseline(F.lit(counts.training_docs))).alias("base_score"),
+        (F.col("score") + model.end_score / math.log(10)).alias("score"),
     )
 
 

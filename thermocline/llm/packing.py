@@ -1,8 +1,9 @@
 """Pack pieces into few sequences of a fixed capacity, and certify how few are possible.
 
 Pieces are dealt into partitions of bounded size, and each is packed by best-fit decreasing. A
-partition whose number of sequences meets its lower bound is optimal, and final. The others deal their
-unfilled sequences out anew and pack the pieces again; a new packing is kept only if it is no worse.
+partition whose number of sequences meets its lower bound is optimal, and final. The others deal
+their unfilled sequences out anew and pack the pieces again; a new packing is kept only if it is no
+worse.
 """
 
 import math

@@ -2,7 +2,8 @@
 
 A document's *strength* is linear in its features, and the odds that it is preferred to another are
 the exponential of the difference in strength. Training is thus logistic regression on feature
-differences. Preferences fix an order but no zero, so the cut is a quantile of the corpus' strengths.
+differences. Preferences fix an order but no zero, so the cut is a quantile of the corpus'
+strengths.
 """
 
 import math
@@ -123,9 +124,9 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = 5_000) -> DataFra
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and judge every row of ``docs``.
 
     Returns ``doc_id``, ``strength``, ``score`` and ``predicted``. The weights are fitted on at most
-    ``sample`` documents per label; the cut uses all documents and labels. A text that is null, empty
-    or blank scores 0, null labels are ignored, and without a bad example all other texts pass.
-    Repeated rows are each returned, and other columns are not read.
+    ``sample`` documents per label; the cut uses all documents and labels. A text that is null,
+    empty or blank scores 0, null labels are ignored, and without a bad example all other texts
+    pass. Repeated rows are each returned, and other columns are not read.
     """
     described = describe(docs)
     ranked = strengths(described, learn_weights(described, preferences_from(labels, sample)))

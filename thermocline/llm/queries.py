@@ -1,7 +1,7 @@
 """Ready-made jobs that apply each operator to the tables of a dataset folder.
 
-They read ``documents``, ``labels``, ``benchmark`` and ``embeddings``. Vocabulary files come from the
-folder that the environment variable ``TOKENIZER_DIR`` names.
+They read ``documents``, ``labels``, ``benchmark`` and ``embeddings``. Vocabulary files come from
+the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -43,8 +43,8 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its log10 probability, learning from nine tenths of them."""
     docs, held_out = load(spark, data_dir, "documents"), _in_fold(0, of=10)
     counts = likelihood.count_words(docs, training=~held_out)
-    model = likelihood.fit(counts, Vocabulary.from_sentencepiece(_vocabulary("piece_bpe_32k.model")))
-    return likelihood.score(docs, counts, model).select(
+    vocabulary = Vocabulary.from_sentencepiece(_vocabulary("piece_bpe_32k.model"))
+    return likelihood.score(docs, counts, likelihood.fit(counts, vocabulary)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -1,6 +1,7 @@
 """Many short arrays held as one flat NumPy array, with ``bounds`` that say where each starts.
 
-Array ``i`` is ``values[bounds[i]:bounds[i + 1]]``, which is also how Arrow lays out lists and texts.
+Array ``i`` is ``values[bounds[i]:bounds[i + 1]]``, which is also how Arrow lays out lists and
+texts.
 """
 
 import numpy as np

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, over vector-approximation files.
 
 The method is from Weber, Schek and Blott, "A Quantitative Analysis and Performance Study for
-Similarity-Search Methods in High-Dimensional Spaces" (1998). Each vector is approximated by the grid
-cell that it lies in, and a scan of the cells bounds every score from both sides. Exact vectors are
-then read, the most promising first, until no unread one can reach the k-th score.
+Similarity-Search Methods in High-Dimensional Spaces" (1998). Each vector is approximated by the
+grid cell that it lies in, and a scan of the cells bounds every score from both sides. Exact vectors
+are then read, the most promising first, until no unread one can reach the k-th score.
 
 Vectors are whole numbers, so scores and ties are exact. Shorter vectors are padded with zeros.
 """
@@ -45,8 +45,8 @@ class Index(NamedTuple):
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
-    Rows take no part if their id or vector is null, a component is null or not finite, or the vector
-    is so long that a score could overflow. Other columns are not read.
+    Rows take no part if their id or vector is null, a component is null or not finite, or the
+    vector is so long that a score could overflow. Other columns are not read.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
@@ -77,16 +77,18 @@ def build_index(vectors: DataFrame) -> Index:
         )
 
     count = _block_count(vectors)
-    dealt = vectors.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("file"))
+    dealt = vectors.select(
+        "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("file")
+    )
     return Index(materialize(dealt.groupBy("file").applyInArrow(approximate, _FILE)), count)
 
 
 def top_k(index: Index, queries: DataFrame, k: int = 10) -> DataFrame:
     """For each query, its ``k`` best rows of the index, or all if there are fewer.
 
-    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id, and
-    rows with the query's own id are passed over. Repeated rows of the index each take a rank, and
-    queries that share an id are ranked together. Every block of queries meets every file once.
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id,
+    and rows with the query's own id are passed over. Repeated rows of the index each take a rank,
+    and queries that share an id are ranked together. Every block of queries meets every file once.
     """
 
     def search(file: pa.Table, block: pa.Table) -> pa.Table:
@@ -126,7 +128,9 @@ class ApproximationFile:
 
     def search(self, queries: pa.Table, k: int) -> list[np.ndarray]:
         """For each query, three rows: its id, its best ids here, and their scores."""
-        ids, vectors = ragged.numbers(queries["vec_id"]), _matrix(queries["vector"], self._exact.shape[1])
+        ids, vectors = ragged.numbers(queries["vec_id"]), _matrix(
+            queries["vector"], self._exact.shape[1]
+        )
         hits, step = [], max(_BOUNDS_AT_ONCE // len(self.ids), 1)
         for start in range(0, len(ids), step):
             part = slice(start, start + step)

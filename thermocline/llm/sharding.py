@@ -22,7 +22,7 @@ from thermocline.operators.rows import named
 def shuffle_into_shards(
     rows: DataFrame, shards: int, key: str = "doc_id", seed: int = 0, max_partitions: int = 1024
 ) -> DataFrame:
-    """Add ``shard``, from 0, and ``slot``, the row's gapless place in it; such columns are replaced.
+    """Add ``shard``, from 0, and ``slot``, the gapless place in it; such columns are replaced.
 
     The result depends on the keys and the seed, not on how ``rows`` is partitioned, so retried
     tasks agree. ``max_partitions`` bounds both sides of the matrix, which is drawn on the driver
@@ -99,11 +99,11 @@ def _permute(rows: DataFrame, partition: str, key: str, seed: str) -> DataFrame:
 
 def _content(rows: DataFrame) -> Column:
     """A hash of the whole row. Spark hashes no maps, so fields that hold one are read as text."""
-    fields = (
-        F.col("row")[field.name].cast("string" if "map<" in field.simpleString() else field.dataType)
-        for field in rows.schema["row"].dataType
-    )
-    return F.xxhash64(*fields)
+    values = []
+    for field in rows.schema["row"].dataType:
+        value = F.col("row")[field.name]
+        values.append(value.cast("string") if "map<" in field.simpleString() else value)
+    return F.xxhash64(*values)
 
 
 def _choose_targets(ranked: DataFrame, matrix: np.ndarray) -> DataFrame:

@@ -63,7 +63,8 @@ class Encoder:
             self._forget()
         wanted = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
-        places[ragged.numbers(wanted.drop_null())] = np.flatnonzero(ragged.numbers(wanted.is_valid()))
+        remembered = np.flatnonzero(ragged.numbers(wanted.is_valid()))
+        places[ragged.numbers(wanted.drop_null())] = remembered
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._ids = pa.concat_arrays([self._ids, self._tokenize_words(words.take(new))])
@@ -78,7 +79,8 @@ class Encoder:
         joins &= np.diff(bounds) > 1
         joins[::_WORDS_PER_TEXT] = False
         ids, _ = self._tokenize(ragged.to_texts(data, bounds[np.append(~joins, True)]))
-        return ragged.to_lists(ids, np.searchsorted(ragged.bounds_of(self._token_bytes[ids]), bounds))
+        token_bounds = ragged.bounds_of(self._token_bytes[ids])
+        return ragged.to_lists(ids, np.searchsorted(token_bounds, bounds))
 
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
@@ -87,12 +89,13 @@ class Encoder:
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
-    """Tokenize every ``text``, close it with ``end_id``, and cut it only if it exceeds ``capacity``.
+    """Tokenize every ``text``, close it with ``end_id``, and cut it if it exceeds ``capacity``.
 
     ``tokenizer`` is a JSON file that the driver can read. Returns ``doc_id``, ``piece`` (from 0),
-    ``start`` (the document's ids before the piece), ``length``, and ``ids`` as little-endian unsigned
-    32-bit numbers. All pieces but a document's first are full. A null text is empty and gives the end
-    id alone. Every row is cut on its own, whatever its ``doc_id``; other columns are not read.
+    ``start`` (the document's ids before the piece), ``length``, and ``ids`` as little-endian
+    unsigned 32-bit numbers. All pieces but a document's first are full. A null text is empty and
+    gives the end id alone. Every row is cut on its own, whatever its ``doc_id``; other columns are
+    not read.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
@@ -101,12 +104,15 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
         for batch in slices(batches, _SLICE_BYTES):
             encoder = encoder or Encoder(definition)
             ids, bounds = encoder.encode(batch["text"])
-            yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+            closed = np.insert(ids, bounds[1:], end_id)
+            yield _pieces(batch["doc_id"], closed, np.diff(bounds) + 1, capacity)
 
     return docs.select(doc_id(), valid_text()).mapInArrow(cut, _PIECES)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     counts = -(-totals.astype(np.int64) // capacity)
     rows, numbers = ragged.owners(counts), ragged.ranges(0, counts)
     stops = totals[rows] - (counts[rows] - 1 - numbers) * capacity

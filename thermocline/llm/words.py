@@ -59,7 +59,7 @@ def alphanumeric(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, as ranges of their bytes. ``bounds`` divides them among the texts."""
+    """The words of some texts, as ranges of their bytes. ``bounds`` divides them by text."""
 
     data: np.ndarray
     text_bounds: np.ndarray
@@ -109,6 +109,6 @@ class Words:
         return names
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each sequence of ``length`` words of one text starts, and how many each text has."""
+        """Where each run of ``length`` words of one text starts, and how many each text has."""
         counts = np.maximum(self.counts - length + 1, 0)
         return ragged.ranges(self.bounds[:-1], counts), counts
