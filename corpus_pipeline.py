@@ -79,4 +79,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = materialize(dropped.select("doc_id"))
-    return lookup(require(docs, "doc_id"), ids, ["doc_id"], "anti").select(*map(named, docs.columns))
+    kept = lookup(require(docs, "doc_id"), ids, ["doc_id"], "anti")
+    return kept.select(*map(named, docs.columns))
