@@ -1,4 +1,4 @@
-"""Reports on a few made-up rows that lie exactly on their limits, against results worked out by hand."""
+"""Reports on made-up rows that lie exactly on their limits, against results worked out by hand."""
 
 import math
 from collections.abc import Iterator
@@ -50,7 +50,9 @@ COPIES = [
     sent("A", "2026-03-26T01:00:00+02:00", "150.0", run=180, file="y"),
     sent("D", -60, "NaN", run=180, file="y"),
 ]
-REASONS = ["superseded", "superseded", "no_machine", "missing_temperature", "unreadable_temperature"]
+REASONS = [
+    "superseded", "superseded", "no_machine", "missing_temperature", "unreadable_temperature"
+]
 ONLY_TEMPERATURE = {"vibration": None, "pressure": None}
 
 CASES = {
@@ -175,7 +177,9 @@ CASES = {
         ],
     ),
     analytics.reporting_gaps: case(
-        silver=[reading(-30), reading(-15, 70, "WARN"), reading(5, 70, None), reading(21), reading(None)],
+        silver=[
+            reading(-30), reading(-15, 70, "WARN"), reading(5, 70, None), reading(21), reading(None)
+        ],
         expected=[
             ("A", at(-15), at(5), 1200, 3, "WARN", None),
             ("A", at(5), at(21), 960, 3, None, "OK"),
@@ -237,7 +241,9 @@ CASES = {
         ],
     ),
     analytics.smoothed_temperature: case(
-        silver=[reading(-30, 60), reading(-10, NAN), reading(0, 90), reading(30, 45), reading(None)],
+        silver=[
+            reading(-30, 60), reading(-10, NAN), reading(0, 90), reading(30, 45), reading(None)
+        ],
         expected=[("A", at(-30), 60, 60), ("A", at(0), 90, 80), ("A", at(30), 45, 60)],
     ),
     quality.silver_quarantine: case(
@@ -269,7 +275,10 @@ CASES = {
     ),
     quality.csv_file_audit: case(
         lines=[
-            *(("x", n, text) for n, text in enumerate([" ", HEADER, HEADER, '"a,b",,,,', ",,,,,,"])),
+            *(
+                ("x", n, text)
+                for n, text in enumerate([" ", HEADER, HEADER, '"a,b",,,,', ",,,,,,"])
+            ),
             *(("y", 0, "\t"), ("y", 1, HEADER), ("z", 0, "")),
         ],
         expected=[
@@ -279,7 +288,9 @@ CASES = {
         ],
     ),
     quality.arrival_lateness: case(
-        bronze=[*(sent("A", time, run=360) for time in (-1, 0, 360, 361, "soon")), sent("A", 0, run=DAY)],
+        bronze=[
+            *(sent("A", time, run=360) for time in (-1, 0, 360, 361, "soon")), sent("A", 0, run=DAY)
+        ],
         expected=[(TODAY, 4, 1, 1, 21_600, 21_660, 21_660)],
     ),
     quality.machine_id_audit: case(
@@ -302,7 +313,9 @@ CASES = {
         ],
     ),
     quality.stuck_sensors: case(
-        silver=[reading(minute, vibration=NAN, pressure=None) for minute in (-15, 0, 15, 31, 46, 60)],
+        silver=[
+            reading(minute, vibration=NAN, pressure=None) for minute in (-15, 0, 15, 31, 46, 60)
+        ],
         expected=[("A", "temperature_celsius", at(-15), at(15), 70, 3)],
     ),
     models.vibration_wear_trend: case(

@@ -41,7 +41,9 @@ def test_commands_build_and_maintain_a_lake(run, tmp_path):
     assert "exported 4850 rows" in run("export", "--to", tmp_path / "export")
     assert "/current/gold" in run("publish")
     assert "gold: 421 rows copied" in run("migrate", "--to", tmp_path / "new", "--to-format", "orc")
-    assert "0 rows withdrawn" in run("withdraw", "--source", "none.csv", "--ingested-at", "2026-01-01")
+    assert "0 rows withdrawn" in run(
+        "withdraw", "--source", "none.csv", "--ingested-at", "2026-01-01"
+    )
 
 
 def test_a_ready_made_query_writes_its_result(run, sample_dir, tmp_path):

@@ -15,7 +15,9 @@ from thermocline.session import small_frame
 
 
 def assert_gold_follows_silver(lake):
-    assert_same_rows(lake.gold.read().drop("aggregated_at"), gold.hourly_metrics(lake.silver.read()))
+    assert_same_rows(
+        lake.gold.read().drop("aggregated_at"), gold.hourly_metrics(lake.silver.read())
+    )
 
 
 def test_other_tools_see_exactly_the_current_rows_after_every_refresh(spark, lake, deliver):
@@ -38,7 +40,9 @@ def test_other_tools_see_exactly_the_current_rows_after_every_refresh(spark, lak
     assert before & set(outside.inputFiles()), "an untouched day was copied again"
 
 
-def test_a_migrated_lake_stays_in_its_format_and_is_never_overwritten(spark, lake, deliver, tmp_path):
+def test_a_migrated_lake_stays_in_its_format_and_is_never_overwritten(
+    spark, lake, deliver, tmp_path
+):
     refresh(lake, deliver(EDGE_CASES))
     moved = Lake(spark, str(tmp_path / "moved"), "orc")
     assert maintenance.migrate(lake, moved) == {"bronze": 15, "silver": 8, "gold": 6}
@@ -86,14 +90,18 @@ def test_a_repair_resumes_and_can_be_repeated(spark, lake, deliver, monkeypatch)
         repairs = corrections.repair_machine_ids(lake, machines)
         marked = corrections.mark_repaired(lake.silver.read(), repairs)
         rows = marked.select("machine_id", "temperature_celsius", "original_id", "merged_rows")
-        assert sorted(rows.collect()) == [("P-1", 60, "p1", 1), ("P-1", 80, "p1", 3), ("X", 50, None, 1)]
+        assert sorted(rows.collect()) == [
+            ("P-1", 60, "p1", 1), ("P-1", 80, "p1", 3), ("X", 50, None, 1)
+        ]
     assert_gold_follows_silver(lake)
 
 
 def test_the_archive_gains_the_columns_that_silver_has_gained(spark, lake, deliver):
     refresh(lake, deliver(EDGE_CASES))
     assert maintenance.archive_before(lake, MIDNIGHT + timedelta(minutes=5)) == 4
-    wide = spark.read.csv(deliver("W,2026-01-01,70,2,5,OK,41", header=f"{HEADER},humidity"), header=True)
+    wide = spark.read.csv(
+        deliver("W,2026-01-01,70,2,5,OK,41", header=f"{HEADER},humidity"), header=True
+    )
     silver.rebuild_silver(lake, bronze.with_lineage(wide))
     assert maintenance.archive_before(lake, MIDNIGHT + timedelta(minutes=5)) == 5
     humidity = dict(lake.archive.read().select("machine_id", "humidity").collect())

@@ -231,7 +231,9 @@ def test_health_states_recover_a_planted_fault_and_ignore_a_lone_spike(spark):
     values[60] = [math.nan, None, None]
 
     histories = health.machine_histories(series(spark, values, step=timedelta(minutes=5)))
-    labels = health.label_slots(histories, health.learn_health(histories)).orderBy("slot_start").collect()
+    labels = health.label_slots(
+        histories, health.learn_health(histories)
+    ).orderBy("slot_start").collect()
     assert [row.state for row in labels] == truth
 
 
@@ -256,7 +258,9 @@ def test_worse_health_goes_with_more_errors_although_it_never_saw_them(spark, la
 
 def test_every_machine_gets_an_outlook_on_its_life(spark, data_dir):
     outlooks = queries.remaining_useful_life(spark, data_dir).collect()
-    machines = load(spark, data_dir, "silver_readings").dropna(subset="timestamp").select("machine_id")
+    machines = load(
+        spark, data_dir, "silver_readings"
+    ).dropna(subset="timestamp").select("machine_id")
     assert sorted(row[:1] for row in outlooks) == sorted(machines.distinct().collect())
     for row in outlooks:
         assert 0 <= row.low_hours <= row.remaining_hours <= row.high_hours < math.inf
@@ -276,9 +280,13 @@ def test_a_short_remaining_life_foretells_failures_that_were_held_out(spark, med
     frame = outlooks.join(outcomes, ["machine_id", "as_of"]).toArrow().to_pandas()
     assert area_under_roc(-frame.remaining_hours, frame.failed) > 0.65
 
-    followed = F.max("running_hours").over(Window.partitionBy("machine_id")) - F.col("running_hours")
+    followed = F.max("running_hours").over(
+        Window.partitionBy("machine_id")
+    ) - F.col("running_hours")
     hours = lifetime.life_histories(silver, machines).withColumn("followed", followed)
-    hours = hours.where((F.col("hour") >= moment) & ~F.col("is_failing") & (F.col("followed") >= 24))
+    hours = hours.where(
+        (F.col("hour") >= moment) & ~F.col("is_failing") & (F.col("followed") >= 24)
+    )
     risks = lifetime.remaining_life(hours.withColumn("is_latest", F.lit(True)), model)
     (predicted,) = risks.agg(F.avg("risk_in_24_hours")).first()
     (observed,) = hours.agg(F.avg((F.col("hours_left") < 24).cast("int"))).first()
@@ -292,13 +300,17 @@ def fleet_of(spark, temperatures, starts=None, delay=HOUR):
         for name, values in temperatures.items()
         for step, value in enumerate(values)
     ]
-    frame = small_frame(spark, rows, "machine_id string, timestamp timestamp, temperature_celsius double")
+    frame = small_frame(
+        spark, rows, "machine_id string, timestamp timestamp, temperature_celsius double"
+    )
     constants = {"vibration_ms2": F.lit(2.5), "pressure_bar": F.lit(5.0), "status": F.lit("OK")}
     return frame.withColumns(constants | {"ingested_at": F.col("timestamp") + delay})
 
 
 def test_hotter_is_never_healthier_at_any_length_or_time_of_day(spark):
-    temperatures = {f"spell {heat}": [75] * 99 + [heat] * 24 + [75] * 99 for heat in (170, 300, 600, "nan")}
+    temperatures = {
+        f"spell {heat}": [75] * 99 + [heat] * 24 + [75] * 99 for heat in (170, 300, 600, "nan")
+    }
     temperatures |= {f"always {count}": [170] * count for count in (11, 12, 500)}
     truth = {
         name: ["healthy" if value == 75 else "faulty" for value in values]
@@ -306,7 +318,9 @@ def test_hotter_is_never_healthier_at_any_length_or_time_of_day(spark):
     }
     temperatures |= {"spike": [75] * 50 + [600] + [75] * 50}
     temperatures |= dict.fromkeys(("noon", "midnight"), [75] * 143 + [170] * 2 + [75] * 20)
-    histories = health.machine_histories(fleet_of(spark, temperatures, {"midnight": START + 12 * HOUR}))
+    histories = health.machine_histories(
+        fleet_of(spark, temperatures, {"midnight": START + 12 * HOUR})
+    )
     model = health.learn_health(histories)
 
     states, chances = defaultdict(list), defaultdict(list)
@@ -322,7 +336,9 @@ def test_lifetimes_are_finite_with_any_number_of_failures_in_a_backfilled_histor
     medians = []
     for failures in (0, 1, 9, 10):
         temperatures = {
-            f"M{n}": [75] * (30 + 40 * n) + [170 if n < failures else 75] * 3 + [75] * (500 - 40 * n)
+            f"M{n}": [75] * (30 + 40 * n) + [
+                170 if n < failures else 75
+            ] * 3 + [75] * (500 - 40 * n)
             for n in range(12)
         }
         silver = fleet_of(spark, temperatures, delay=timedelta(days=90))

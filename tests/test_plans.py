@@ -64,7 +64,9 @@ def test_readings_are_shuffled_once_and_by_slice(plan, job):
     assert "source_file" not in text
 
 
-def test_the_frames_that_the_layer_jobs_write_are_shuffled_once(spark, sample_dir, capsys, monkeypatch):
+def test_the_frames_that_the_layer_jobs_write_are_shuffled_once(
+    spark, sample_dir, capsys, monkeypatch
+):
     write = Table._write
 
     def explained(table, rows):

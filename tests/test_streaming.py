@@ -198,7 +198,9 @@ def test_no_landed_line_is_lost_or_fails_the_stream(spark, lake, tmp_path):
         ("E", "t" * 99, None, None, None, None),
     ]
     lines = [(name, *line) for name, texts in contents.items() for line in enumerate(texts)]
-    audit = audit_lines(small_frame(spark, lines, "file_name string, line_no long, line_text string"))
+    audit = audit_lines(
+        small_frame(spark, lines, "file_name string, line_no long, line_text string")
+    )
     loaded = dict(bronze.groupBy("source_file").count().collect())
     assert loaded == dict(audit.select("file_name", "data_lines").collect())
     assert bronze.where("machine_id = 'E'").select("_metadata.file_path").distinct().count() > 1

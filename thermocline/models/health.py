@@ -96,7 +96,9 @@ def machine_histories(silver: DataFrame) -> DataFrame:
 
     def relative(slot: Column) -> Column:
         distances = ((slot[name] - F.col(name)).alias(name) for name in MEASURES)
-        return F.struct(*(slot[name].alias(name) for name in ("micros", "readings", "hot")), *distances)
+        return F.struct(
+            *(slot[name].alias(name) for name in ("micros", "readings", "hot")), *distances
+        )
 
     ordered = F.sort_array(F.collect_list(F.struct("micros", "readings", "hot", *MEASURES)))
     levels = (_shrunk(name, F.median, fleet[name]) for name in MEASURES)
@@ -165,7 +167,8 @@ class _Inference:
         emission = self._observe(slots, model)
         continues = (np.diff(owner) == 0) & (np.diff(slots.field("micros")) <= _MAX_GAP)
         self.begins = np.r_[True, ~continues]
-        steps = np.where(self.begins[:, None, None], model.start, model.moves) * emission[:, None, :]
+        moves = np.where(self.begins[:, None, None], model.start, model.moves)
+        steps = moves * emission[:, None, :]
 
         before = _leading_products(steps)
         after = _leading_products(steps[::-1].transpose(0, 2, 1))[::-1]
@@ -183,7 +186,9 @@ class _Inference:
         load = np.clip(np.asarray(slots.field(LOAD)), -_MAX_LOAD, _MAX_LOAD)[:, None, None]
         self.excess = np.nan_to_num(symptoms) - model.per_load * np.nan_to_num(load)
         # Where the load is unknown, it widens what each state can explain.
-        spread = np.sqrt(model.variances + np.isnan(load) * (model.per_load**2 * model.load_variance))
+        spread = np.sqrt(
+            model.variances + np.isnan(load) * (model.per_load**2 * model.load_variance)
+        )
         deviations = (self.excess - model.means) / spread
 
         seen, normal = ~np.isnan(symptoms), _bell(deviations) / spread
@@ -191,7 +196,8 @@ class _Inference:
         density = np.where(deviations > _SATURATION, _bell(_SATURATION) / spread, normal)
         density[:, 2, 1] += _QUIET_FAULTS * (density[:, 0, 1] - density[:, 2, 1])
         density = np.where(seen, density + _GLITCH_DENSITY, 1.0)
-        return density[..., 0] * density[..., 1] * np.where(hot[:, None], _HOT_CHANCE, 1 - _HOT_CHANCE)
+        heat = np.where(hot[:, None], _HOT_CHANCE, 1 - _HOT_CHANCE)
+        return heat * density[..., 0] * density[..., 1]
 
     def expected_counts(self) -> np.ndarray:
         weights = self.chances[:, :, None] * self.genuine
@@ -246,7 +252,9 @@ def _shrunk(name: str, centre: Callable[[Column], Column], assumed: float) -> Co
 def _initial_guess(histories: DataFrame) -> HealthModel:
     """What the names mean: a degrading machine vibrates more, and a faulty one runs hot too."""
     calm = histories.select(F.inline("slots")).where(F.abs("temperature_celsius") < CALM_DEGREES)
-    calm = calm.where((F.abs(LOAD) <= _MAX_LOAD) & (F.abs("vibration_ms2") <= _NOMINAL["vibration_ms2"][1]))
+    calm = calm.where(
+        (F.abs(LOAD) <= _MAX_LOAD) & (F.abs("vibration_ms2") <= _NOMINAL["vibration_ms2"][1])
+    )
     slopes = (F.zeroifnull(F.regr_slope(name, LOAD)) for name in SYMPTOMS)
     per_load, load_variance = calm.agg(F.array(*slopes), F.zeroifnull(F.var_pop(LOAD))).first()
     return HealthModel(

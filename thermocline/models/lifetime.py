@@ -134,13 +134,15 @@ def _most_probable(examples: DataFrame, centre: np.ndarray, spread: np.ndarray)
 def _log_likelihood(
     examples: DataFrame, parameters: np.ndarray, centre: np.ndarray, spread: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """Its value, gradient and negated Hessian. The log cumulative hazard is linear in ``inputs``."""
+    """Its value, gradient and negated Hessian. The log cumulative hazard is linear."""
     size, shape = len(parameters), parameters[-1]
 
     def derivatives(batch: pa.RecordBatch) -> np.ndarray:
         ended, hours, *terms = (column.to_numpy() for column in batch.columns)
         standardised = (np.column_stack(terms) - centre) / spread
-        inputs = np.column_stack([standardised, np.ones(len(hours)), np.log(hours / _HOURS_PER_DAY)])
+        inputs = np.column_stack(
+            [standardised, np.ones(len(hours)), np.log(hours / _HOURS_PER_DAY)]
+        )
         log_hazards = inputs @ parameters
         hazards = np.exp(np.minimum(log_hazards, 50))
         fit = ended @ (log_hazards + math.log(shape)) - hazards.sum()

@@ -36,7 +36,9 @@ def sample_condition(
 
     drawn = ticket(seed, *keys)
     if count is not None and count < 2**_BITS_PER_PASS:
-        lowest = [row[0] for row in rows.select(drawn.alias("ticket")).sort("ticket").take(count + 1)]
+        lowest = [
+            row[0] for row in rows.select(drawn.alias("ticket")).sort("ticket").take(count + 1)
+        ]
         if len(lowest) <= count:
             return F.lit(True)
         if lowest.index(lowest[count]) < count:

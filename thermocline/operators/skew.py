@@ -74,5 +74,8 @@ class KeySet:
     def _join(self, rows: DataFrame, expressions: dict[str, Column], how: str) -> DataFrame:
         names = self.keys.columns
         wanted = self.keys.toDF(*(f"_wanted_{name}" for name in names))
-        equal = [F.col(f"_wanted_{name}").eqNullSafe(expressions.get(name, F.col(name))) for name in names]
+        equal = [
+            F.col(f"_wanted_{name}").eqNullSafe(expressions.get(name, F.col(name)))
+            for name in names
+        ]
         return rows.join(F.broadcast(wanted) if self.is_small else wanted, equal, how)

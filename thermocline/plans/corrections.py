@@ -23,10 +23,10 @@ _REPAIRS = "machine_id string, timestamp timestamp, original_id string, merged_r
 def withdraw_files(lake: Lake, files: DataFrame) -> DataFrame:
     """Leave the layers as if some files had never come, and return those files' rows.
 
-    ``files`` names them by ``ingested_at`` and ``source_file``. Their rows move, still as text, from
-    bronze to the table ``bronze_withdrawn``, so no rebuild brings them back. Their keys are then
-    decided again among the copies that remain. Those may have arrived at any time, so bronze is
-    scanned, but only they are shuffled.
+    ``files`` names them by ``ingested_at`` and ``source_file``. Their rows move, still as text,
+    from bronze to the table ``bronze_withdrawn``, so no rebuild brings them back. Their keys are
+    then decided again among the copies that remain. Those may have arrived at any time, so bronze
+    is scanned, but only they are shuffled.
     """
     files, store = KeySet(files.select(*LINEAGE)), lake.table("bronze_withdrawn", "ingested_at")
     store.widen(lake.bronze.read().schema)
@@ -68,7 +68,8 @@ def repair_machine_ids(lake: Lake, machines: DataFrame) -> DataFrame:
     """
     repairs = lake.table("id_repairs", day_of="timestamp")
     repairs.create(StructType.fromDDL(_REPAIRS))
-    unregistered = lake.silver.read().select("machine_id").distinct().join(machines, "machine_id", "anti")
+    senders = lake.silver.read().select("machine_id").distinct()
+    unregistered = senders.join(machines, "machine_id", "anti")
     misspelt = materialize(with_intended_id(unregistered, machines).where("intended IS NOT NULL"))
     strays = materialize(lookup(lake.silver.read(), misspelt, ["machine_id"]))
     days = lake.silver.days_in(strays)
@@ -77,7 +78,9 @@ def repair_machine_ids(lake: Lake, machines: DataFrame) -> DataFrame:
 
     affected = KeySet(strays.select(*KEY).union(strays.select("intended", "timestamp")))
     stored = lake.silver.read(days)
-    merged = materialize(_merge_spellings(lookup(affected.among(stored), misspelt, ["machine_id"], "left")))
+    merged = materialize(
+        _merge_spellings(lookup(affected.among(stored), misspelt, ["machine_id"], "left"))
+    )
     repaired = affected.outside(stored).unionByName(merged.select(*map(named, stored.columns)))
 
     # Silver comes last: as long as it holds the strays, another run repeats every step.
@@ -88,7 +91,7 @@ def repair_machine_ids(lake: Lake, machines: DataFrame) -> DataFrame:
 
 
 def mark_repaired(silver: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Add each reading's ``original_id`` and ``merged_rows``, which is 1 if no repair touched it."""
+    """Add each reading's ``original_id`` and ``merged_rows``, which is 1 without a repair."""
     return _beside(silver, repairs).fillna({"merged_rows": 1})
 
 

@@ -50,7 +50,8 @@ def migrate(source: Lake, target: Lake) -> dict[str, int]:
     """Copy the layers and the archive to a lake in another format or place, and count their rows.
 
     Each copy is published only once it has its original's schema and rows. The source is not
-    changed. A table that the target has already is never replaced, so a stopped run can be repeated.
+    changed. A table that the target has already is never replaced, so a stopped run can be
+    repeated.
     """
     counts = {}
     originals, copies = (lake.layers | {"archive": lake.archive} for lake in (source, target))
@@ -62,7 +63,9 @@ def migrate(source: Lake, target: Lake) -> dict[str, int]:
             _holds_exactly(rows, copy)(copy.read())
         else:
             is_by_day = bool(original.day_folders())
-            counts[name] = copy.overwrite(rows, arranged=is_by_day, check=_holds_exactly(rows, copy))
+            counts[name] = copy.overwrite(
+                rows, arranged=is_by_day, check=_holds_exactly(rows, copy)
+            )
     return counts
 
 

@@ -1,8 +1,8 @@
 """Offer each layer at one path, as plain files that any tool can read.
 
 A table's own folder also holds replaced data, so the current rows are mirrored into a folder with
-one ``utc_day=`` partition per day. Only the days that changed are copied. They are written first and
-exchanged afterwards; a reader who lists the folder during that exchange may miss one of them.
+one ``utc_day=`` partition per day. Only the days that changed are copied. They are written first
+and exchanged afterwards; a reader who lists the folder during that exchange may miss one of them.
 """
 
 import uuid

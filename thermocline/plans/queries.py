@@ -199,7 +199,7 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_outside_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After each of two refreshes, count each machine's rows as a tool that knows only paths does."""
+    """After each of two refreshes, count each machine's rows by path, as another tool would."""
     lake, raw = lake_over(spark, data_dir, "bronze"), scratch_folder(spark, "raw")
 
     def refresh_and_look(run_no: int, table: str) -> DataFrame:
@@ -212,7 +212,9 @@ def lake_outside_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_and_look(1, "raw_readings").union(refresh_and_look(2, "raw_readings_wide"))
 
 
-def lake_format_migration(spark: SparkSession, data_dir: str, file_format: str = "orc") -> DataFrame:
+def lake_format_migration(
+    spark: SparkSession, data_dir: str, file_format: str = "orc"
+) -> DataFrame:
     """Copy a lake to another format and refresh the copy; return gold before, after and as left."""
     old, new = _built_lake(spark, data_dir), Lake(spark, scratch_folder(spark, "lake"), file_format)
 
@@ -234,7 +236,7 @@ def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def machine_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move readings from misspelt ids to their registered machines, and return silver afterwards."""
+    """Move readings from misspelt ids to their registered machines, and return silver."""
     lake = _lake_with_stored_silver(spark, data_dir)
     gold.rebuild_gold(lake)
     repairs = corrections.repair_machine_ids(lake, load(spark, data_dir, "machines"))

@@ -232,7 +232,8 @@ SELECT * EXCLUDE (held) FROM ({usable(surviving("FROM marked WHERE NOT held"))})
 
 _BARE_ID = "nullif(upper(regexp_replace(machine_id, '[^A-Za-z0-9]', '', 'g')), '')"
 REPAIRED_SILVER = f"""
-WITH spellings AS (SELECT {_BARE_ID} AS bare, min(machine_id) AS intended FROM machines GROUP BY ALL),
+WITH spellings AS (
+    SELECT {_BARE_ID} AS bare, min(machine_id) AS intended FROM machines GROUP BY ALL),
 moved AS (
     SELECT silver_readings.* EXCLUDE (processed_at) REPLACE (
         CASE WHEN machine_id IN (SELECT machine_id FROM machines) THEN machine_id
@@ -242,5 +243,5 @@ moved AS (
 SELECT * EXCLUDE (sent_as), nullif(sent_as, machine_id) AS original_id,
     count(*) OVER (PARTITION BY machine_id, timestamp) AS merged_rows
 FROM moved
-QUALIFY row_number() OVER (PARTITION BY machine_id, timestamp ORDER BY {BEST_COPY}, sent_as DESC) = 1
-"""
+QUALIFY row_number() OVER (
+    PARTITION BY machine_id, timestamp ORDER BY {BEST_COPY}, sent_as DESC) = 1"""

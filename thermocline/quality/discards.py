@@ -97,7 +97,7 @@ def reconcile_files(bronze: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.max(F.struct(*VALUES)).alias("best"))
     )
     precedence = map(F.desc, ("ingested_at", "best", "source_file"))
-    # Rows without a machine need no rank, and every file may have some, so they stay with their file.
+    # Rows without a machine need no rank, and would all meet if they left their files.
     apart = F.when(F.col("machine_id").isNull(), F.xxhash64(*LINEAGE))
     best_first = Window.partitionBy(*KEY, apart).orderBy(*precedence)
     ranked = per_file.withColumns(

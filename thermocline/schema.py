@@ -10,7 +10,9 @@ LINEAGE = ("ingested_at", "source_file")
 GOLD_KEY = ("machine_id", "hour")
 
 RAW_SCHEMA = StructType([StructField(name, StringType()) for name in RAW_COLUMNS])
-BRONZE_SCHEMA = StructType([*RAW_SCHEMA, *map(StructField, LINEAGE, (TimestampType(), StringType()))])
+BRONZE_SCHEMA = StructType(
+    [*RAW_SCHEMA, *map(StructField, LINEAGE, (TimestampType(), StringType()))]
+)
 
 # Of several copies of a key, the greatest in this order survives: the newest run wins, and within
 # a run a spike is never hidden. Null sorts lowest and NaN highest.

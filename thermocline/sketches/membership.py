@@ -41,7 +41,8 @@ class SeenKeys:
         self.words.create(keys.select(*_ADDRESS, "bits").schema)
         known = self.words.read(self.words.days_in(keys)).withColumnRenamed("bits", "known")
         is_set = F.col("known").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
-        return keys.join(known, _ADDRESS, "left").select(*counted.columns, is_set.alias("maybe_seen"))
+        asked = keys.join(known, _ADDRESS, "left")
+        return asked.select(*counted.columns, is_set.alias("maybe_seen"))
 
 
 def _keys(text_rows: DataFrame) -> DataFrame:

@@ -53,5 +53,7 @@ def write_csv(rows: DataFrame, folder: str) -> int:
     if strangers := [name for name in earlier if not name.startswith("part-")]:
         raise FileExistsError(f"{folder} holds {strangers[0]}, which is no earlier output")
     writer.save(f"{folder}/_staged/{edition}")
-    files.exchange(spark, folder, earlier, f"{folder}/_staged/{edition}", f"{folder}/_replaced/{edition}")
+    files.exchange(
+        spark, folder, earlier, f"{folder}/_staged/{edition}", f"{folder}/_replaced/{edition}"
+    )
     return written.get["rows"]

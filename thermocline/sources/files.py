@@ -70,8 +70,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def exchange(spark: SparkSession, folder: str, stale: Iterable[str], staged: str, kept: str) -> None:
-    """Put the entries of ``staged`` into a folder, after setting its ``stale`` ones aside in ``kept``."""
+def exchange(
+    spark: SparkSession, folder: str, stale: Iterable[str], staged: str, kept: str
+) -> None:
+    """Set a folder's ``stale`` entries aside in ``kept``, and put those of ``staged`` into it."""
     for place in (folder, kept):
         make_folder(spark, place)
     for name in stale:

@@ -163,7 +163,8 @@ class Table:
 
     def adopt(self, data: str, schema: StructType | None = None) -> None:
         """Start from existing files in the table's format, which are never moved or modified."""
-        schema = schema or self.spark.read.load(data, self.file_format, recursiveFileLookup=True).schema
+        if schema is None:
+            schema = self.spark.read.load(data, self.file_format, recursiveFileLookup=True).schema
         folders = self._contents(files.absolute(self.spark, data))
         self._publish(replace(self._empty, schema=schema, folders=folders))
 

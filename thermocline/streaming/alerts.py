@@ -84,7 +84,9 @@ class OverheatAlerts(StreamJob):
 
 def _changes(stale: DataFrame, fresh: DataFrame) -> DataFrame:
     """New and altered alerts, and a row without figures for each one that is gone."""
-    both = stale.withColumn("is_fresh", F.lit(False)).union(fresh.withColumn("is_fresh", F.lit(True)))
+    both = stale.withColumn("is_fresh", F.lit(False)).union(
+        fresh.withColumn("is_fresh", F.lit(True))
+    )
     figures = F.struct(*fresh.drop(*_ALERT_KEY).columns)
     versions = both.groupBy(*_ALERT_KEY).agg(
         F.max(F.when(~F.col("is_fresh"), figures)).alias("old"),

@@ -1,8 +1,8 @@
 """From a landing folder of CSV files to bronze, each file exactly once.
 
-Gateways' files are read as lines of text and split with built-in functions. Spark's CSV reader would
-skip a line of tabs and fail on one with too many fields; this way no line is lost, none fails the
-stream, and a large file is still shared among tasks.
+Gateways' files are read as lines of text and split with built-in functions. Spark's CSV reader
+would skip a line of tabs and fail on one with too many fields; this way no line is lost, none fails
+the stream, and a large file is still shared among tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,7 +71,9 @@ def bronze_rows(lines: DataFrame) -> DataFrame:
     headers = materialize(first.select("file", "place.*"))
     data = lookup(filled, headers, headers.columns, "anti")
     fields = computed_once(csv_fields(F.col("line"), len(RAW_COLUMNS)).alias("fields"))
-    values = (F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(RAW_COLUMNS))
+    values = (
+        F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(RAW_COLUMNS)
+    )
     return data.select(fields, *LINEAGE).select(*values, *LINEAGE)
 
 

@@ -13,7 +13,7 @@ from thermocline.operators.skew import KeySet
 from thermocline.plans.gold import hourly_metrics
 from thermocline.plans.incremental import touched_hours
 from thermocline.plans.silver import parse_identified, survivors
-from thermocline.schema import BRONZE_SCHEMA, GOLD_KEY
+from thermocline.schema import BRONZE_SCHEMA, GOLD_KEY, KEY
 from thermocline.session import materialize
 from thermocline.streaming.job import StreamJob
 from thermocline.streaming.landing import bronze_rows
@@ -35,12 +35,16 @@ class SilverStream(StreamJob):
         self.store(winners, self.lake.silver.days_in(winners), batch_id)
 
     def store(self, winners: DataFrame, days: set[str], batch_id: int) -> None:
-        keys = winners.select(F.col("machine_id").alias("_machine"), F.col("timestamp").alias("_time"))
-        same_key = [F.col("machine_id") == F.col("_machine"), F.col("timestamp").eqNullSafe(F.col("_time"))]
-        rivals = self.lake.withdrawals.read(days, only=lambda rows: rows.join(keys, same_key, "semi"))
+        withdrawals = self.lake.withdrawals
+        hashes = winners.select(F.xxhash64(*KEY).alias("_key"))
+
+        def contested(stored: DataFrame) -> DataFrame:
+            return stored.join(hashes, F.xxhash64(*KEY) == F.col("_key"), "semi")
+
+        rivals = withdrawals.read(days, only=contested)
         contenders = winners.unionByName(rivals, allowMissingColumns=True)
         self.amend_once(self.lake.silver, contenders, batch_id)
-        self.amend_once(self.lake.withdrawals, winners.where("temperature_celsius IS NULL"), batch_id)
+        self.amend_once(withdrawals, winners.where("temperature_celsius IS NULL"), batch_id)
 
     def result(self) -> DataFrame:
         return self.lake.silver.read()
@@ -52,8 +56,8 @@ class GoldStream(SilverStream):
     name = "gold"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        metrics = hourly_metrics(parse_identified(self.lake.spark.createDataFrame([], BRONZE_SCHEMA)))
-        self.lake.gold.create(stamp(metrics, "aggregated_at").schema)
+        no_readings = parse_identified(self.lake.spark.createDataFrame([], BRONZE_SCHEMA))
+        self.lake.gold.create(stamp(hourly_metrics(no_readings), "aggregated_at").schema)
         return stream
 
     def store(self, winners: DataFrame, days: set[str], batch_id: int) -> None:
@@ -62,15 +66,18 @@ class GoldStream(SilverStream):
         if not self.has_applied(gold, batch_id):
             # The latest version of an hour wins, so this time must rise even if a clock does not.
             micros = max(to_micros(now()), (gold.mark("aggregated_at") or 0) + 1)
-            hours = stamp(self._recompute(touched_hours(winners), days), "aggregated_at", from_micros(micros))
-            gold.amend(hours, {**self.marks(batch_id), "aggregated_at": micros})
+            marks = {**self.marks(batch_id), "aggregated_at": micros}
+            hours = self._recompute(touched_hours(winners), days)
+            gold.amend(stamp(hours, "aggregated_at", from_micros(micros)), marks)
 
     def result(self) -> DataFrame:
         return self.lake.gold.read()
 
     def _recompute(self, touched: KeySet, days: set[str]) -> DataFrame:
         """A row for every touched hour; one without metrics deletes its hour."""
-        readings = self.lake.silver.read(days, only=lambda rows: touched.among(rows, hour=utc_hour()))
+        readings = self.lake.silver.read(
+            days, only=lambda rows: touched.among(rows, hour=utc_hour())
+        )
         hours = hourly_metrics(readings).unionByName(touched.keys, allowMissingColumns=True)
         return keep_greatest(hours, GOLD_KEY, ["reading_count"])
 

@@ -29,7 +29,7 @@ from thermocline.streaming.job import StreamJob
 
 
 class _FoldedByDay(StreamJob):
-    """A job whose whole state is one table of partial aggregates, to which each batch adds its own."""
+    """A job whose whole state is one table of partial aggregates, which each batch amends."""
 
     partials: Table
 
