@@ -35,7 +35,8 @@ def test_odd_vectors_and_ties_match_a_full_scan(spark, k):
     unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0], [1e30]]
     table = [*rows, *zip(range(1_000, 1_050, 10), unusable), (None, [9.0] * 8)]
 
-    with configured(spark, {search.FILE_COMPONENTS.key: "250"}):
+    limits = {search.FILE_COMPONENTS.key: "250", search.QUERY_COMPONENTS.key: str(60 * k)}
+    with configured(spark, limits):
         usable = search.quantise(with_clashes(small_frame(spark, table, EMBEDDINGS)))
         found = search.top_k(search.build_index(usable), usable.where("vec_id % 10 = 0"), k)
         assert sorted(map(tuple, found.collect())) == full_scan(rows, k)
@@ -51,9 +52,9 @@ def test_few_exact_vectors_are_read(spark):
     index = search.build_index(
         small_frame(spark, enumerate(vectors), "vec_id long, vector array<long>")
     )
-    file = search.ApproximationFile(index.files.toArrow())
-    file.search(pa.table({"vec_id": range(20), "vector": vectors[:20]}), k=10)
-    assert index.count == 1 and file.reads < 0.03 * 20 * len(vectors)
+    file = search.ApproximationFile(index.toArrow())
+    search.Shortlists(pa.table({"vec_id": range(20), "vector": vectors[:20]}), k=10).search(file)
+    assert index.count() == 1 and file.reads < 0.03 * 20 * len(vectors)
 
 
 def test_query_matches_sql(spark, sample_dir):

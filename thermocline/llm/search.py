@@ -5,43 +5,42 @@ Similarity-Search Methods in High-Dimensional Spaces" (1998). Each vector is app
 grid cell that it lies in, and a scan of the cells bounds every score from both sides. Exact vectors
 are then read, the most promising first, until no unread one can reach the k-th score.
 
+The files are stored once and never shuffled: queries travel to them in blocks of bounded size.
 Vectors are whole numbers, so scores and ties are exact. Shorter vectors are padded with zeros.
 """
 
 import math
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline.llm import ragged
 from thermocline.session import materialize, shuffle_partitions
 from thermocline.settings import Setting
 
-# The components in one approximation file or one block of queries, on average.
-FILE_COMPONENTS = Setting("spark.thermocline.llm.fileComponents", 1 << 20)
+# The components in one approximation file, on average.
+FILE_COMPONENTS = Setting("spark.thermocline.llm.fileComponents", 1 << 19)
+
+# The components of the queries that one scan serves, with two more for each of their results.
+QUERY_COMPONENTS = Setting("spark.thermocline.llm.queryComponents", 1 << 23)
 
 _CELLS = 64
 _LEAST_FILE_VECTORS = 1024
-_BOUNDS_AT_ONCE = 1 << 20
+_NUMBERS_AT_ONCE = 1 << 20
 
 # By Cauchy-Schwarz, vectors below this squared length have inner products that fit 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
+_NO_SCORE = -np.iinfo(np.int64).max
 
-_FILE = "file long, ids array<long>, edges array<long>, cells binary, exact binary"
+_FILE = "ids array<long>, edges array<long>, cells binary, exact binary"
 _HITS = "query_id long, vec_id long, score long"
 
 
-class Index(NamedTuple):
-    """A stored row for each of ``count`` approximation files."""
-
-    files: DataFrame
-    count: int
-
-
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
@@ -55,8 +54,8 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def build_index(vectors: DataFrame) -> Index:
-    """Deal the vectors into files of bounded size, each with a grid fitted to its own vectors."""
+def build_index(vectors: DataFrame) -> DataFrame:
+    """Store the vectors as files of bounded size, one per row, each with a grid of its own."""
 
     def approximate(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
@@ -68,7 +67,6 @@ def build_index(vectors: DataFrame) -> Index:
             cells[:, axis] = np.searchsorted(edges[:, axis], exact[:, axis], "right") - 1
         return pa.table(
             {
-                "file": rows["file"][:1],
                 "ids": [ragged.numbers(rows["vec_id"])],
                 "edges": [edges.ravel()],
                 "cells": [cells.tobytes()],
@@ -76,46 +74,35 @@ def build_index(vectors: DataFrame) -> Index:
             }
         )
 
-    count = _block_count(vectors)
-    dealt = vectors.select(
-        "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("file")
-    )
-    return Index(materialize(dealt.groupBy("file").applyInArrow(approximate, _FILE)), count)
+    spark, (rows, components) = vectors.sparkSession, _measure(vectors)
+    needed = math.ceil((rows + components + 1) / FILE_COMPONENTS.of(spark))
+    files = max(needed, min(rows // _LEAST_FILE_VECTORS, shuffle_partitions(spark)))
+    file = F.pmod(F.xxhash64("vec_id"), F.lit(files)).alias("file")
+    dealt = vectors.select("vec_id", "vector", file).groupBy("file")
+    return materialize(dealt.applyInArrow(approximate, _FILE))
 
 
-def top_k(index: Index, queries: DataFrame, k: int = 10) -> DataFrame:
+def top_k(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For each query, its ``k`` best rows of the index, or all if there are fewer.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id,
     and rows with the query's own id are passed over. Repeated rows of the index each take a rank,
-    and queries that share an id are ranked together. Every block of queries meets every file once.
+    and queries that share an id are ranked together.
     """
-
-    def search(file: pa.Table, block: pa.Table) -> pa.Table:
-        hits = [np.empty((3, 0), np.int64)]
-        if len(file) and len(block):
-            hits += ApproximationFile(file).search(block, k)
-        return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
-
     if k < 1:
         raise ValueError("k must be at least 1")
-    blocks = _block_count(queries)
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
-    asked = queries.select("vec_id", "vector", block, each_of(index.count).alias("file"))
-    files = index.files.withColumn("block", each_of(blocks))
-    tiles = files.groupBy("file", "block").cogroup(asked.groupBy("file", "block"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = tiles.applyInArrow(search, _HITS).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    queries = materialize(queries.select("vec_id", "vector"))
+    rows, components = _measure(queries)
+    blocks = math.ceil((components + 2 * k * rows + 1) / QUERY_COMPONENTS.of(index.sparkSession))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    answers = (_scan(index, queries.where(block == at).toArrow(), k) for at in range(blocks))
+    return reduce(DataFrame.union, answers)
 
 
 class ApproximationFile:
     """One row of an index. ``reads`` counts the exact vectors that searches have needed."""
 
-    def __init__(self, row: pa.Table):
+    def __init__(self, row: pa.RecordBatch):
         self.ids, self.reads = ragged.flat(row["ids"]), 0
         edges = ragged.flat(row["edges"]).reshape(_CELLS + 1, -1)
         cells = np.frombuffer(row["cells"][0].as_buffer(), np.uint8).reshape(len(self.ids), -1)
@@ -126,49 +113,93 @@ class ApproximationFile:
         self._radii = (high - low) / 2 * (1 + 1e-9) + 1e-9 * np.abs(self._centres)
         self._exact = np.frombuffer(row["exact"][0].as_buffer(), "<i4").reshape(cells.shape)
 
-    def search(self, queries: pa.Table, k: int) -> list[np.ndarray]:
-        """For each query, three rows: its id, its best ids here, and their scores."""
-        ids, vectors = ragged.numbers(queries["vec_id"]), _matrix(
-            queries["vector"], self._exact.shape[1]
-        )
-        hits, step = [], max(_BOUNDS_AT_ONCE // len(self.ids), 1)
-        for start in range(0, len(ids), step):
-            part = slice(start, start + step)
-            middles, slacks = vectors[part] @ self._centres.T, np.abs(vectors[part]) @ self._radii.T
-            for own, vector, middle, slack in zip(ids[part], vectors[part], middles, slacks):
-                others = np.flatnonzero(self.ids != own)
-                rows, scores = self._refine(vector, others, middle - slack, middle + slack, k)
-                hits.append(np.vstack([np.full(len(rows), own), self.ids[rows], scores]))
-        return hits
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the most that each query can score with each row, from the cells alone."""
+        width = min(queries.shape[1], self._exact.shape[1])
+        middle = queries[:, :width] @ self._centres[:, :width].T
+        slack = np.abs(queries[:, :width]) @ self._radii[:, :width].T
+        return middle - slack, middle + slack
+
+    def scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The exact score of each query with the row in the same place."""
+        width = min(queries.shape[1], self._exact.shape[1])
+        self.reads += len(rows)
+        return np.einsum("ij,ij->i", queries[:, :width], self._exact[rows, :width])
+
+
+class Shortlists:
+    """Each query's best rows so far. What earlier files yielded rules out most of the next one."""
+
+    def __init__(self, queries: pa.Table, k: int):
+        self._own, self._vectors = ragged.numbers(queries["vec_id"]), _matrix(queries["vector"])
+        self._k, self._ids = k, np.zeros((len(queries), k), np.int64)
+        self._scores = np.full((len(queries), k), _NO_SCORE)
+
+    def search(self, file: ApproximationFile) -> None:
+        queries, step = np.arange(len(self._own)), _NUMBERS_AT_ONCE // len(file.ids) + 1
+        for start in range(0, len(queries), step):
+            self._refine(file, *self._candidates(file, queries[start : start + step]))
+
+    def hits(self) -> pa.RecordBatch:
+        found = np.nonzero(self._scores != _NO_SCORE)
+        columns = self._own[found[0]], self._ids[found], self._scores[found]
+        return pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
+
+    def _candidates(self, file: ApproximationFile, queries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Query, row and highest possible score of the pairs that the cells cannot rule out."""
+        least, most = file.bounds(self._vectors[queries])
+        itself = self._own[queries, None] == file.ids
+        least[itself] = most[itself] = -np.inf
+        assured = self._scores[queries, -1].astype(float)
+        if len(file.ids) >= self._k and np.any(assured == _NO_SCORE):
+            assured = np.maximum(assured, np.partition(least, -self._k)[:, -self._k])
+        asking, rows = np.nonzero(most >= assured[:, None])
+        order = np.lexsort((-most[asking, rows], asking))
+        return queries[asking[order]], rows[order], most[asking, rows][order]
 
     def _refine(
-        self, vector: np.ndarray, rows: np.ndarray, least: np.ndarray, most: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Read exact vectors by falling bound on their score. Rows are in the order of their ids."""
-        if len(rows) > k:
-            rows = rows[most[rows] >= np.partition(least[rows], -k)[-k]]
-        unread = rows[np.argsort(-most[rows], kind="stable")]
-        best, scores, step = rows[:0], np.empty(0, np.int64), k
+        self, file: ApproximationFile, queries: np.ndarray, rows: np.ndarray, most: np.ndarray
+    ) -> None:
+        """Read each query's candidates in order, in doubling portions, while they can still win."""
+        turns, reach = ragged.ranges(0, np.diff(ragged.run_bounds(queries))), self._k
+        unread, step = np.arange(len(rows)), _NUMBERS_AT_ONCE // self._vectors.shape[1] + 1
         while len(unread):
-            read, unread = unread[:step], unread[step:]
-            self.reads += len(read)
-            best, scores = np.append(best, read), np.append(scores, self._exact[read] @ vector)
-            top = np.lexsort((best, -scores))[:k]
-            best, scores, step = best[top], scores[top], 2 * step
-            unread = unread[most[unread] >= scores[-1]]
-        return best, scores
+            due, unread = unread[turns[unread] < reach], unread[turns[unread] >= reach]
+            for read in np.split(due, range(step, len(due), step)):
+                scores = file.scores(self._vectors[queries[read]], rows[read])
+                self._admit(queries[read], file.ids[rows[read]], scores)
+            unread, reach = unread[most[unread] >= self._scores[queries[unread], -1]], 2 * reach
+
+    def _admit(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        touched = np.unique(queries)
+        queries = np.append(np.repeat(touched, self._k), queries)
+        ids, scores = np.append(self._ids[touched], ids), np.append(self._scores[touched], scores)
+        order = np.lexsort((ids, -scores, queries))
+        best = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(self._k)]
+        self._ids[touched], self._scores[touched] = ids[best], scores[best]
+
+
+def _scan(index: DataFrame, queries: pa.Table, k: int) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shortlists = Shortlists(queries, k)
+        for batch in batches:
+            for row in range(len(batch)):
+                shortlists.search(ApproximationFile(batch.slice(row, 1)))
+        yield shortlists.hits()
+
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = index.mapInArrow(search, _HITS).withColumn("rank", rank).where(F.col("rank") <= k)
+    return materialize(best.select("query_id", "rank", "vec_id", "score"))
 
 
-def _block_count(vectors: DataFrame) -> int:
-    """Enough blocks to bound their size, and more, while they stay worthwhile, to use all tasks."""
-    rows, components = vectors.agg(F.count("*"), F.sum(F.size("vector").cast("long") + 1)).first()
-    needed = math.ceil((components or 1) / FILE_COMPONENTS.of(vectors.sparkSession))
-    return max(needed, min(rows // _LEAST_FILE_VECTORS, shuffle_partitions(vectors.sparkSession)))
+def _measure(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and of their components."""
+    return vectors.agg(F.count("*"), F.zeroifnull(F.sum(F.size("vector")))).first()
 
 
-def _matrix(vectors: ragged.Column, width: int | None = None) -> np.ndarray:
-    """Vectors as rows, padded with zeros to the longest, or padded and cut to ``width``."""
+def _matrix(vectors: ragged.Column) -> np.ndarray:
+    """Vectors as rows, padded with zeros to the longest."""
     lengths = ragged.numbers(pc.list_value_length(vectors))
-    matrix = np.zeros((len(lengths), max(lengths.max(), width or 1)), np.int64)
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
     matrix[ragged.owners(lengths), ragged.ranges(0, lengths)] = ragged.flat(vectors)
-    return matrix[:, :width]
+    return matrix
