@@ -2,7 +2,7 @@
 
 The SVD follows Halko, Martinsson and Tropp, "Finding Structure with Randomness" (2011). Spark
 multiplies the passage matrix with a thin basis, and only that basis, whose size is fixed by the
-number of hashed terms, is orthogonalised on the driver.
+number of hashed terms, is collected and orthogonalised.
 """
 
 from dataclasses import dataclass

@@ -28,7 +28,7 @@ class Vocabulary:
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> "Vocabulary":
-        """Take the pieces and scores of a model file, which the driver reads.
+        """Take the pieces and scores of a model file at a local path.
 
         A unigram model stores log probabilities. A BPE model stores negated merge ranks, which
         become probabilities by Zipf's law. Bytes that the file lacks get its lowest score.

@@ -25,7 +25,7 @@ def shuffle_into_shards(
     """Add ``shard``, from 0, and ``slot``, the gapless place in it; such columns are replaced.
 
     The result depends on the keys and the seed, not on how ``rows`` is partitioned, so retried
-    tasks agree. ``max_partitions`` bounds both sides of the matrix, which is drawn on the driver
+    tasks agree. ``max_partitions`` bounds both sides of the matrix, which is drawn in one place
     and broadcast. All rows are kept as they are, with null or repeated keys too; rows that share a
     key start in one partition and are ordered by their content. ``rows`` is evaluated twice.
     """

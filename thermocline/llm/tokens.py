@@ -91,7 +91,7 @@ class Encoder:
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize every ``text``, close it with ``end_id``, and cut it if it exceeds ``capacity``.
 
-    ``tokenizer`` is a JSON file that the driver can read. Returns ``doc_id``, ``piece`` (from 0),
+    ``tokenizer`` is the local path of a JSON definition. Returns ``doc_id``, ``piece`` (from 0),
     ``start`` (the document's ids before the piece), ``length``, and ``ids`` as little-endian
     unsigned 32-bit numbers. All pieces but a document's first are full. A null text is empty and
     gives the end id alone. Every row is cut on its own, whatever its ``doc_id``; other columns are
