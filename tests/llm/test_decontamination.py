@@ -44,10 +44,13 @@ def test_subsequences_match_the_full_table(first, second):
 def test_the_randomised_svd_keeps_as_much_as_the_exact_one(spark):
     texts = [f"{prose(seed % 6, 12)} {prose(100 + seed, 4)}" for seed in range(90)]
     frame = small_frame(spark, [(text,) for text in texts], "text string")
-    idf = latent.inverse_frequencies(latent.passage_frequencies(frame, 16))
-    space = latent.fit_space(frame, 16, idf, rank=6)
+    cut = latent.Cut(16, 8)
+    idf = latent.inverse_frequencies(latent.passage_frequencies(frame, cut))
+    terms = latent.terms_in(frame, cut)
+    directions = latent.leading_directions(frame, cut, idf, terms, rank=6, scans=3)
+    space = latent.LatentSpace.of(idf, terms, directions)
 
-    passages = latent.Passages.of(latent.Spelling.of(pa.array(texts)), 16)
+    passages = latent.Passages.of(latent.Spelling.of(pa.array(texts)), cut)
     matrix = np.zeros((len(texts), len(space.basis)))
     np.put_along_axis(matrix, space.columns[passages.terms], idf[passages.terms], axis=1)
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -91,6 +94,16 @@ def test_planted_items_are_found_and_the_rest_is_left_alone(spark, block_bytes):
     assert leaks == {key: [key] for key in [*planted, 7]} | {None: [8]}
 
 
+def test_an_item_that_a_third_of_the_corpus_holds_is_still_found(spark):
+    items = [(key, prose(key, 30), None) for key in range(300)]
+    rows = [
+        (n, f"{prose(1_000 + n, n % 40)} {items[0][1] if n % 3 == 0 else ''} {prose(2_000 + n, 9)}")
+        for n in range(600)
+    ]
+    found = find_leaks(documents(spark, rows), small_frame(spark, items, ITEMS))
+    assert {row.doc_id for row in found.where("contaminated").collect()} == set(range(0, 600, 3))
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     found = find_leaks(documents(spark, [(1, prose(1, 50))]), small_frame(spark, [], ITEMS))
     assert tuple(found.first()) == (1, False, [])

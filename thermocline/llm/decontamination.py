@@ -1,9 +1,10 @@
 """Find documents that contain benchmark items, verbatim, in part or paraphrased.
 
 Documents and items are cut into overlapping passages, weighted by TF-IDF over the whole corpus. The
-latent space is fitted to the items' passages, because only their directions can make a cosine with
-an item large. Every passage of the corpus is projected into it and compared with theirs. The text
-around each close passage is then checked word by word. Documents are only scanned, never shuffled.
+latent space starts with the leading singular directions of all the corpus' passages, which account
+for the common words, and goes on with those of the items' passages. Every passage of the corpus is
+projected into it and compared with theirs. The text around each close passage is then checked word
+by word. Documents are only scanned, never shuffled.
 """
 
 import math
@@ -21,12 +22,14 @@ from pyspark.sql.types import DataType
 
 from thermocline.llm.batches import ROW_BYTES, doc_id, map_slices, valid_text
 from thermocline.llm.latent import (
+    Cut,
     LatentSpace,
     Passages,
     Spelling,
-    fit_space,
     inverse_frequencies,
+    leading_directions,
     passage_frequencies,
+    terms_in,
 )
 from thermocline.llm.subsequences import common_subsequence, longest_common_run
 from thermocline.session import materialize
@@ -34,12 +37,13 @@ from thermocline.settings import Setting
 
 # A latent space can tell only so many passages apart, so each block of this much benchmark text
 # gets its own. The spaces that travel to the tasks at once are bounded, and more take another scan.
-BENCHMARK_BYTES = Setting("spark.thermocline.llm.benchmarkBytes", 80 << 10)
+BENCHMARK_BYTES = Setting("spark.thermocline.llm.benchmarkBytes", 256 << 10)
 _SPACES_PER_SCAN = 16
 
 # Documents' passages are twice as long as items', so a copied one lies wholly within one of them.
-_ITEM_WORDS = 16
-_DOCUMENT_WORDS = 2 * _ITEM_WORDS
+_ITEM, _DOCUMENT = Cut(width=16, stride=8), Cut(width=32, stride=16)
+
+_CORPUS_RANK = 8
 
 _CLOSING_WORDS = 4
 _COSINES_AT_ONCE = 1 << 18
@@ -87,7 +91,9 @@ def find_leaks(
     texts = docs.select(doc_id(), valid_text())
     answer = valid_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), valid_text(), answer)
-    idf = inverse_frequencies(passage_frequencies(texts, _DOCUMENT_WORDS))
+    idf = inverse_frequencies(passage_frequencies(texts, _DOCUMENT))
+    vocabulary, abutting = terms_in(items, _ITEM), Cut(_DOCUMENT.width, _DOCUMENT.width)
+    common = leading_directions(texts, abutting, idf, vocabulary, rank=_CORPUS_RANK, scans=2)
 
     row_bytes = F.octet_length("text").cast("long") + F.octet_length("answer") + ROW_BYTES
     (size,) = items.agg(F.sum(row_bytes)).first()
@@ -95,7 +101,10 @@ def find_leaks(
 
     def matcher(number: int) -> _Matcher:
         block = items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == number).distinct()
-        return _Matcher(block.toArrow(), fit_space(block, _ITEM_WORDS, idf, rank), evidence)
+        terms = terms_in(block, _ITEM)
+        given = common[np.searchsorted(vocabulary, terms)]
+        directions = leading_directions(block, _ITEM, idf, terms, rank=rank, scans=3, given=given)
+        return _Matcher(block.toArrow(), LatentSpace.of(idf, terms, directions), evidence)
 
     scans = []
     for first in range(0, blocks, _SPACES_PER_SCAN):
@@ -125,12 +134,15 @@ class _Matcher:
     def __init__(self, items: pa.Table, space: LatentSpace, evidence: Evidence):
         self._space, self._evidence, self._ids = space, evidence, items["item_id"].to_pylist()
         self._items, self._answers = Spelling.of(items["text"]), Spelling.of(items["answer"])
-        self._passages = Passages.of(self._items, _ITEM_WORDS)
+        self._passages = Passages.of(self._items, _ITEM)
         self._lengths = space.lengths(self._passages)
-        # Scaled so that a verbatim copy scores 1, however much of a passage the space retains.
-        vectors = space.embed(self._passages)
-        retained = np.maximum(np.square(vectors).sum(1, keepdims=True), np.float32(1e-12))
-        self._probes = np.ascontiguousarray((vectors / retained).T)
+        # The items' own directions stand in for all that the space drops, so that a verbatim copy
+        # scores 1. Scaling up the common directions too would make ordinary text look close.
+        vectors, squares = space.embed(self._passages), self._lengths[:, None] ** 2
+        common, own = vectors[:, :_CORPUS_RANK], vectors[:, _CORPUS_RANK:]
+        missing = squares - np.square(common).sum(1, keepdims=True)
+        own *= missing / np.maximum(np.square(own).sum(1, keepdims=True), squares / 1000)
+        self._probes = np.ascontiguousarray((vectors / squares).T)
 
     def match(self, spelling: Spelling) -> list[list[dict]]:
         found: list[dict[int, dict]] = [{} for _ in spelling.bounds[1:]]
@@ -144,7 +156,7 @@ class _Matcher:
 
     def _candidates(self, spelling: Spelling) -> Iterator[tuple[int, int, int, int, float]]:
         """Row, item, the range of words where the whole item would lie, and cosine; best first."""
-        passages = Passages.of(spelling, _DOCUMENT_WORDS)
+        passages = Passages.of(spelling, _DOCUMENT)
         vectors, probes = self._space.embed(passages), self._probes.shape[1]
         step = max(_COSINES_AT_ONCE // max(probes, 1), 64)
         cells, scores = [np.empty(0, np.int64)], [np.empty(0)]
@@ -159,10 +171,10 @@ class _Matcher:
         cosines = np.minimum(np.concatenate(scores) * self._lengths[probe] / lengths, 1)
         items = self._passages.rows[probe]
         before = self._passages.starts[probe]
-        after = np.maximum(np.diff(self._items.bounds)[items] - before - _ITEM_WORDS, 0)
+        after = np.maximum(np.diff(self._items.bounds)[items] - before - _ITEM.width, 0)
         # A paraphrase may be a quarter longer, and may stick out of the passage that was hit.
-        starts = np.maximum(passages.starts[passage] - before * 5 // 4 - _ITEM_WORDS // 2, 0)
-        stops = passages.starts[passage] + _DOCUMENT_WORDS + after * 5 // 4 + _ITEM_WORDS // 2
+        starts = np.maximum(passages.starts[passage] - before * 5 // 4 - _ITEM.stride, 0)
+        stops = passages.starts[passage] + _DOCUMENT.width + after * 5 // 4 + _ITEM.stride
         order = np.argsort(-cosines, kind="stable")
         columns = passages.rows[passage], items, starts, stops, cosines
         return zip(*(column[order].tolist() for column in columns), strict=True)

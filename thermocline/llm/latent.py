@@ -21,9 +21,15 @@ from thermocline.llm.words import Words, alphanumeric
 # Words hash to the terms from 1 up to this. Term 0 fills the unused places of a passage.
 TERMS = 1 << 18
 
-_OVERSAMPLING = 16
-_POWER_STEPS = 2
-_CACHED_ROWS = 256
+_OVERSAMPLING = 8
+_CACHED_NUMBERS = 1 << 16
+
+
+class Cut(NamedTuple):
+    """A passage has ``width`` words, and one starts every ``stride`` words."""
+
+    width: int
+    stride: int
 
 
 class Spelling(NamedTuple):
@@ -49,9 +55,9 @@ class Passages(NamedTuple):
     terms: np.ndarray
 
     @classmethod
-    def of(cls, spelling: Spelling, width: int) -> "Passages":
-        """Passages overlap by half, and the last of a text ends with it."""
-        lengths, stride = np.diff(spelling.bounds), width // 2
+    def of(cls, spelling: Spelling, cut: Cut) -> "Passages":
+        """The last passage of a text ends with it."""
+        (width, stride), lengths = cut, np.diff(spelling.bounds)
         last = np.maximum(lengths - width, 0)
         counts = np.where(lengths > 0, -(-last // stride) + 1, 0)
         rows = ragged.owners(counts)
@@ -72,6 +78,13 @@ class LatentSpace:
     columns: np.ndarray
     basis: np.ndarray
 
+    @classmethod
+    def of(cls, idf: np.ndarray, terms: np.ndarray, directions: np.ndarray) -> "LatentSpace":
+        """``directions`` has a row for each of the ``terms``, the first of which is 0."""
+        columns = np.zeros(TERMS + 1, np.int32)
+        columns[terms] = np.arange(len(terms))
+        return cls(idf, columns, (idf[terms, None] * directions).astype(np.float32))
+
     def embed(self, passages: Passages) -> np.ndarray:
         return _add_rows(self.basis, self.columns[passages.terms])
 
@@ -81,11 +94,11 @@ class LatentSpace:
         return np.sqrt(np.einsum("ij,ij->i", weights, weights))
 
 
-def passage_frequencies(texts: DataFrame, width: int) -> np.ndarray:
+def passage_frequencies(texts: DataFrame, cut: Cut) -> np.ndarray:
     """In how many passages each term occurs, with the number of all passages in place 0."""
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        passages = Passages.of(Spelling.of(batch["text"]), width)
+        passages = Passages.of(Spelling.of(batch["text"]), cut)
         counts = np.bincount(passages.terms.ravel(), minlength=TERMS + 1)
         counts[0] = len(passages.rows)
         return counts
@@ -99,34 +112,50 @@ def inverse_frequencies(frequencies: np.ndarray) -> np.ndarray:
     return idf
 
 
-def fit_space(texts: DataFrame, width: int, idf: np.ndarray, rank: int) -> LatentSpace:
-    """The ``rank`` leading right singular vectors of the unit TF-IDF vectors of all passages.
+def terms_in(texts: DataFrame, cut: Cut) -> np.ndarray:
+    """Term 0, and then every term that occurs, in order."""
+    return np.append(0, 1 + np.flatnonzero(passage_frequencies(texts, cut)[1:]))
 
-    A term counts once per passage, as suits passages of a few dozen words.
+
+def leading_directions(
+    texts: DataFrame,
+    cut: Cut,
+    idf: np.ndarray,
+    terms: np.ndarray,
+    *,
+    rank: int,
+    scans: int,
+    given: np.ndarray | None = None,
+) -> np.ndarray:
+    """Leading right singular vectors of all passages' unit TF-IDF vectors, over some ``terms``.
+
+    Returns orthonormal columns: first those that span the ``given`` ones, then up to ``rank`` that
+    explain most of what is left. A term counts once per passage, as suits a few dozen words.
     """
-    terms = np.append(0, 1 + np.flatnonzero(passage_frequencies(texts, width)[1:]))
-    columns = np.zeros(TERMS + 1, np.int32)
-    columns[terms] = np.arange(len(terms))
-    weights = idf[terms, None]
 
     def times_gram_matrix(basis: np.ndarray) -> np.ndarray:
-        space = LatentSpace(idf, columns, (weights * basis).astype(np.float32))
+        space = LatentSpace.of(idf, terms, basis)
 
         def multiply(batch: pa.RecordBatch) -> np.ndarray:
-            passages = Passages.of(Spelling.of(batch["text"]), width)
-            images = space.embed(passages) / space.lengths(passages)[:, None] ** 2
-            places = columns[passages.terms].ravel()
-            sums = [np.bincount(places, np.repeat(image, width), len(terms)) for image in images.T]
+            passages = Passages.of(Spelling.of(batch["text"]), cut)
+            images = space.embed(passages) / space.lengths(passages)[:, None].astype(float) ** 2
+            places = space.columns[passages.terms].astype(np.intp)
+            rows, places = np.nonzero(places)[0], places[places > 0]
+            sums = [np.bincount(places, image.take(rows), len(terms)) for image in images.T]
             return np.column_stack(sums)
 
-        return weights * sum_slices(texts.select("text"), multiply, basis.shape)
+        return idf[terms, None] * sum_slices(texts.select("text"), multiply, basis.shape)
+
+    given = np.linalg.qr(np.empty((len(terms), 0)) if given is None else given).Q
+
+    def beyond_given(vectors: np.ndarray) -> np.ndarray:
+        return vectors - given @ (given.T @ vectors)
 
-    product = np.random.default_rng(0).standard_normal((len(terms), rank + _OVERSAMPLING))
-    for _ in range(_POWER_STEPS + 1):
-        basis = np.linalg.qr(product).Q
-        product = times_gram_matrix(basis)
-    rotation = np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
-    return LatentSpace(idf, columns, (weights * (basis @ rotation)).astype(np.float32))
+    sketch = beyond_given(np.random.default_rng(0).normal(size=(len(terms), rank + _OVERSAMPLING)))
+    for _ in range(scans):
+        sketch = beyond_given(times_gram_matrix(np.linalg.qr(sketch).Q))
+    found = np.linalg.svd(sketch, full_matrices=False).U[:, :rank]
+    return np.linalg.qr(np.hstack([given, found])).Q
 
 
 def _add_rows(table: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -135,8 +164,9 @@ def _add_rows(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     used = np.count_nonzero(places, axis=1)
     order = np.argsort(used, kind="stable")
     sums = np.zeros((len(places), table.shape[1]), table.dtype)
-    for start in range(0, len(order), _CACHED_ROWS):
-        rows = order[start : start + _CACHED_ROWS]
+    step = _CACHED_NUMBERS // table.shape[1] + 1
+    for start in range(0, len(order), step):
+        rows = order[start : start + step]
         total = sums[rows]
         for column in places[rows, places.shape[1] - used[rows[-1]] :].T:
             total += table.take(column, axis=0)
