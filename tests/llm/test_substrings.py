@@ -83,6 +83,20 @@ def test_spacing_nulls_and_repeated_rows(spark):
     ]
 
 
+def test_extra_columns_of_any_type_pass_through(spark):
+    extras = {
+        "a.b": F.struct(F.lit(1).alias("n"), F.array(F.lit("x")).alias("tags")),
+        "seen": F.timestamp_seconds("doc_id"),
+        "notes": F.create_map(F.lit("k"), F.lit(1.5).cast("decimal(4, 1)")),
+        "nothing": F.lit(None),
+    }
+    with configured(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+        docs = documents(spark, [(1, "a b"), (2, "c d")]).withColumns(extras)
+        assert sorted(remove_repeats(docs, 2).collect()) == [
+            (*doc, 2, 0, []) for doc in docs.collect()
+        ]
+
+
 def test_texts_are_shuffled_once(spark, sample_dir):
     result = queries.substring_dedup(spark, sample_dir)
     result.collect()

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from thermocline.llm import ragged
@@ -51,7 +52,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     symbols = blocks.shared_keys(partial(_anchor_symbols, window))
     repeats = blocks.shared_keys(partial(_suspect_windows, window), symbols)
     schema = StructType([*rows.schema, *findings]).toNullable()
-    cut = blocks.apply(lambda block, shared: _cut(window, block, shared), schema, repeats)
+    layout = to_arrow_schema(schema)
+    cut = blocks.apply(lambda block, keys: _cut(window, block, keys).cast(layout), schema, repeats)
     return cut.toDF("doc_id", "text", *others, *findings.names).select(
         *map(named, kept), *findings.names
     )
