@@ -129,6 +129,7 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = 5_000) -> DataFra
     pass. Repeated rows are each returned, and other columns are not read.
     """
     described = describe(docs)
+    labels = labels.select(doc_id(), "quality").join(described.dropna(), "doc_id", "semi")
     ranked = strengths(described, learn_weights(described, preferences_from(labels, sample)))
     return judge(ranked, cut_by_labels(ranked, labels))
 
