@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from thermocline.functions.times import utc_hour
+from thermocline.functions.times import DAY, truncate, utc_hour
 from thermocline.operators.rows import named, require, stamp
 from thermocline.operators.skew import KeySet
 from thermocline.plans.gold import hourly_metrics
@@ -49,7 +49,7 @@ def merge_into_silver(lake: Lake, bronze: DataFrame, at: datetime | None = None)
     Silver does not remember a withdrawn key, so runs must be merged in the order of their
     ingestion; ``streaming.layers`` has a merge without that condition.
     """
-    touched = touched_hours(parse_identified(bronze))
+    touched = _touched_in_stored_days(lake, parse_identified(bronze))
     days = lake.gold.days_in(touched.keys)
     stored = lake.silver.read(days)
     if touched.is_small:
@@ -108,6 +108,14 @@ def merge_since(lake: Lake, since: datetime) -> MergeCounts:
     return counts
 
 
+def _touched_in_stored_days(lake: Lake, readings: DataFrame) -> KeySet:
+    """A day that silver lacks has no rivals to look for, so a single key stands for all of it."""
+    is_stored = lake.silver.may_hold_day()
+    hour = F.when(is_stored, utc_hour()).otherwise(truncate("timestamp", DAY))
+    machine = F.when(is_stored, F.col("machine_id"))
+    return KeySet(readings.select(machine.alias("machine_id"), hour.alias("hour")))
+
+
 def _contest(silver: DataFrame, bronze: DataFrame, at: datetime | None = None) -> DataFrame:
     """Per key, the ``stored`` values, the ``winner`` among all copies, and the ``change_type``.
 

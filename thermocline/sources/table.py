@@ -141,6 +141,11 @@ class Table:
         """The days of this table that ``rows`` belong to."""
         return {day for (day,) in rows.select(self._day_name()).distinct().collect()}
 
+    def may_hold_day(self) -> Column:
+        """A condition that is false for rows of days on which the table has nothing."""
+        stored = self._manifest().folders
+        return F.lit(True) if _ANY_DAY in stored else self._day_name().isin(list(stored))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, and of a write that is running right now."""
         live = {name for names in self._manifest().folders.values() for name in names}
