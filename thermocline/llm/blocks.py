@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,8 +25,10 @@ from thermocline.settings import Setting
 # The text in a block of documents, on average.
 BLOCK_BYTES = Setting("spark.thermocline.llm.blockBytes", 6 << 20)
 
-_SENT = "bucket long, keys array<long>, firsts array<long>, several array<boolean>, block long"
-_SHARED = "block long, keys array<long>, firsts array<long>"
+_MOST_BLOCKS_PER_TASK = 64
+
+_SENT = "bucket int, keys array<long>, firsts array<long>, several array<boolean>, block int"
+_SHARED = "block int, keys array<long>, firsts array<long>"
 
 
 class Holdings(NamedTuple):
@@ -48,17 +50,18 @@ class Blocks:
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
         (size,) = rows.agg(F.sum(row_bytes)).first()
         needed = math.ceil((size or 0) / BLOCK_BYTES.of(rows.sparkSession))
-        count = max(needed, shuffle_partitions(rows.sparkSession))
-        self._buckets = max(needed // 2, shuffle_partitions(rows.sparkSession))
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+        self._tasks = max(shuffle_partitions(rows.sparkSession), needed // _MOST_BLOCKS_PER_TASK)
+        self._buckets = self._per_task(needed // 2) * self._tasks
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(self._per_task(needed) * self._tasks))
+        self._rows = rows.withColumn("block", block.cast("int"))
 
     def apply(
         self, kernel: Callable[..., pa.Table], schema: str | StructType, shared: DataFrame | None
     ) -> DataFrame:
         """Call ``kernel(block)``, or ``kernel(block, its shared keys)``, for every block."""
-        blocks = self._rows.groupBy("block")
+        blocks = self._dealt(self._rows, "block")
         if shared is not None:
-            blocks = blocks.cogroup(shared.groupBy("block"))
+            blocks = blocks.cogroup(self._dealt(shared, "block"))
         return blocks.applyInArrow(kernel, schema)
 
     def shared_keys(
@@ -77,7 +80,14 @@ class Blocks:
             return _send(block, holdings(block, known), buckets)
 
         sent = self.apply(send if shared is None else send_again, _SENT, shared)
-        return sent.groupBy("bucket").applyInArrow(_answer, _SHARED)
+        return self._dealt(sent, "bucket").applyInArrow(_answer, _SHARED)
+
+    def _per_task(self, groups: int) -> int:
+        return max(math.ceil(groups / self._tasks), 1)
+
+    def _dealt(self, rows: DataFrame, group: str) -> GroupedData:
+        """Give every task equally many groups; hashing so few would overload some tasks."""
+        return rows.repartitionById(self._tasks, group).groupBy(group)
 
 
 def first_holders(keys: np.ndarray, shared: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +99,7 @@ def first_holders(keys: np.ndarray, shared: pa.Table) -> tuple[np.ndarray, np.nd
 
 def _send(block: pa.Table, held: Holdings, buckets: int) -> pa.Table:
     keys, codes, firsts, several = _by_key(held.keys.view(np.int64), held.doc_ids)
-    bucket = np.empty(len(keys), np.int64)
+    bucket = np.empty(len(keys), np.int32)
     bucket[codes] = (held.routes >> 16) % buckets
     sent = _packed("bucket", bucket, keys=keys, firsts=firsts, several=several)
     return sent.append_column("block", pa.repeat(block["block"][0], len(sent)))
