@@ -9,6 +9,7 @@ What becomes of a word depends only on the words nearby. Each symbol records tha
 symbols at every level, wherever they stand.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,9 @@ from thermocline.llm.words import mix, pair_names
 # interior to too few windows each.
 _REACH_SHARE = 0.65
 
+# Anchors do not depend on their surroundings, so long texts are recompressed in stretches.
+_WORDS_AT_ONCE = 1 << 15
+
 # An arbitrary odd base for polynomial fingerprints modulo 2**64.
 _BASE = 0xD1342543DE82EF95
 
@@ -69,7 +73,16 @@ def anchors(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
 
     Equal windows get equal keys, and neighbouring windows mostly share one. The key covers the
     symbol's whole reach, which makes a chance match far rarer than the symbol alone would.
+    ``starts`` must rise.
     """
+    keys = np.empty(len(starts), np.uint64)
+    for first, stop in pairwise(ragged.run_bounds(starts // _WORDS_AT_ONCE)):
+        low, high = starts[first], starts[stop - 1] + window
+        keys[first:stop] = _anchors(words[low:high], starts[first:stop] - low, window)
+    return keys
+
+
+def _anchors(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     fingerprints = Fingerprints(words)
     keys = np.empty(len(starts), np.uint64)
     pending = np.arange(len(starts))
