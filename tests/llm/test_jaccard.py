@@ -75,7 +75,8 @@ def test_the_threshold_itself_links():
 
 
 @pytest.mark.parametrize(
-    ("similarity", "limits"), [(Similarity(3, 90), TINY_TILES), (Similarity(5, 80), {})]
+    ("similarity", "limits"),
+    [(Similarity(3, 90), TINY_TILES), (Similarity(5, 80), {TILE_SHINGLES.key: "100000"})],
 )
 def test_groups_match_brute_force(spark, similarity, limits):
     rows = tangled_corpus()
@@ -94,7 +95,9 @@ def test_pairs_are_all_links_between_representatives(spark):
     texts = dict(rows)
     assert all(shingles(texts[a], 3) == shingles(texts[b], 3) for a, b in representatives.items())
     chosen = [row for row in rows if representatives[row[0]] == row[0]]
-    assert sorted((row.left_id, row.right_id) for row in found) == sorted(all_links(chosen, similarity))
+    assert sorted(
+        (row.left_id, row.right_id) for row in found
+    ) == sorted(all_links(chosen, similarity))
     assert all(0.9 <= row.jaccard < 1 for row in found)
 
 

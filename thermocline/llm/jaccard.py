@@ -3,9 +3,9 @@
 Documents are compared in tiles of bounded size, within bands of set size. In a tile, the bit counts
 of hashed bitmaps bound each overlap from above, and the remaining pairs are intersected exactly.
 
-Tiling a whole corpus would be quadratic, so two lossless steps come first. Equal sets are reduced to
-one representative. Representatives are then divided into pools by signatures that any linked pair
-must share; most documents share none and are never compared.
+Tiling a whole corpus would be quadratic, so two lossless steps come first. Equal sets are reduced
+to one representative. Representatives are then divided into pools by signatures that any linked
+pair must share; most documents share none and are never compared.
 
 In every result, rows without a ``doc_id`` are left out, and rows that share one count as a single
 document with the greatest of their texts. A null, empty or blank text has no shingles and links
@@ -36,6 +36,9 @@ TILE_SHINGLES = Setting("spark.thermocline.llm.tileShingles", 1_000_000)
 # Each document weighs this many shingles more, which bounds the pairs in a tile of short texts.
 _ROW_WEIGHT = 256
 
+# Overlapping tiles are this many times smaller, since more of them copy no more text.
+_OVERLAPPING_SHRINK = 16
+
 _PROFILE = "doc_id long, n_shingles long, digest binary, hubs array<long>"
 
 
@@ -134,16 +137,16 @@ def _pool_members(texts: DataFrame, profiles: DataFrame) -> DataFrame:
     spokes = suspects.select("doc_id", F.explode("hubs").alias("hub"))
     pools = connected_components(spokes, "doc_id", "hub").toDF("doc_id", "pool")
     members = materialize(suspects.select("doc_id", "n_shingles").join(pools, "doc_id"))
-    sizes = materialize(members.groupBy("pool").agg(_slices(members)))
+    sizes = materialize(members.groupBy("pool").agg(_slices(members, _OVERLAPPING_SHRINK)))
     found = lookup(lookup(texts, members, ["doc_id"]), sizes, ["pool"])
     found = found.groupBy("doc_id", "n_shingles", "pool", "slices").agg(F.max("text").alias("text"))
     return materialize(found).withColumn("label", F.col("doc_id"))
 
 
-def _slices(members: DataFrame) -> Column:
+def _slices(members: DataFrame, shrink: int = 1) -> Column:
     """The number of tile sides that a group of members fills."""
     weight = F.sum(F.col("n_shingles") + _ROW_WEIGHT)
-    return F.ceil(weight / TILE_SHINGLES.of(members.sparkSession)).alias("slices")
+    return F.ceil(weight * shrink / TILE_SHINGLES.of(members.sparkSession)).alias("slices")
 
 
 def _slice(draw: int) -> Column:
