@@ -12,10 +12,11 @@ from tests.conftest import configured
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, prose, words_of
 from thermocline.llm import queries, sql
 from thermocline.llm.jaccard import TILE_SHINGLES, similar_pairs, similarity_groups
+from thermocline.llm.links import TASK_LINKS
 from thermocline.llm.shingles import ShingleSets, Similarity
 from thermocline.settings import BROADCAST_BYTES
 
-TINY_TILES = {TILE_SHINGLES.key: "2500", BROADCAST_BYTES.key: "0"}
+TINY_TILES = {TILE_SHINGLES.key: "2500", TASK_LINKS.key: "100", BROADCAST_BYTES.key: "0"}
 
 
 def shingles(text: str | None, length: int) -> frozenset:

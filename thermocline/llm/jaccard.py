@@ -13,7 +13,7 @@ with nothing. Letters A to Z are lower-cased. Other columns are not read.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from thermocline.llm import ragged
 from thermocline.llm.batches import doc_id
 from thermocline.llm.blocks import Blocks, Holdings, first_holders
+from thermocline.llm.links import components
 from thermocline.llm.shingles import ShingleSets, Similarity
-from thermocline.operators.components import connected_components
 from thermocline.operators.rows import require
 from thermocline.operators.skew import lookup
 from thermocline.session import materialize
@@ -49,15 +49,18 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     texts = _texts(docs)
     profiles = _profiles(texts, similarity)
-    members = _pool_members(texts, profiles)
-    labels = _components(_compare(_overlapping_tiles(members), similarity, spanning=True))
-    labelled = _relabel(profiles.withColumn("label", F.col("representative")), labels)
-
+    suspects = _suspects(profiles)
+    members = _pool_members(texts, suspects)
+    merges = [_connect(_overlapping_tiles(members), similarity)]
     divided = members.where(F.col("slices") > 1)
     if not divided.isEmpty():
-        tiles = _banded_tiles(_mark_settled(_relabel(divided, labels)), similarity)
-        labelled = _relabel(labelled, _components(_compare(tiles, similarity, spanning=True)))
-    return labelled.select("doc_id", "n_shingles", F.col("label").alias("component_id"))
+        divided = materialize(_relabel(divided, merges[0]))
+        merges.append(_connect(_banded_tiles(divided, similarity), similarity))
+
+    labels = reduce(_relabel, merges, suspects.select("digest", F.col("doc_id").alias("label")))
+    labelled = lookup(profiles, materialize(labels), ["digest"], "left")
+    component = F.coalesce("label", "doc_id").alias("component_id")
+    return labelled.select("doc_id", "n_shingles", component)
 
 
 def similar_pairs(
@@ -71,9 +74,12 @@ def similar_pairs(
     """
     texts = _texts(docs)
     profiles = _profiles(texts, similarity)
-    members = _pool_members(texts, profiles).withColumn("settled", F.lit(False))
-    links = _compare(_banded_tiles(members, similarity), similarity, spanning=False)
-    return links.distinct(), profiles.select("doc_id", "representative")
+    suspects = _suspects(profiles)
+    tiles = _banded_tiles(_pool_members(texts, suspects), similarity)
+    firsts = suspects.select("digest", F.col("doc_id").alias("first"))
+    representative = F.coalesce("first", "doc_id").alias("representative")
+    membership = lookup(profiles, firsts, ["digest"], "left").select("doc_id", representative)
+    return _compare(tiles, similarity, spanning=False).distinct(), membership
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -81,17 +87,17 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's set size, representative and hubs. Linked documents have a hub in common."""
+    """Each document's set size, set digest and hubs. Linked documents have a hub in common."""
     blocks = Blocks(texts)
     shared = blocks.shared_keys(partial(_signatures, similarity))
     profiles = blocks.apply(lambda block, keys: _profile(similarity, block, keys), _PROFILE, shared)
-    profiles = materialize(profiles)
-    sets = profiles.where(F.col("n_shingles") > 0).groupBy("digest")
-    copied = sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copied = materialize(copied.where(F.col("copies") > 1).drop("copies"))
-    return lookup(profiles, copied, ["digest"], "left").select(
-        "doc_id", "n_shingles", "hubs", F.coalesce("first", "doc_id").alias("representative")
-    )
+    return materialize(profiles)
+
+
+def _suspects(profiles: DataFrame) -> DataFrame:
+    """The representative of every set that has a copy or may have a link."""
+    sets = profiles.where(F.size("hubs") > 0).groupBy("digest", "n_shingles", "hubs")
+    return materialize(sets.agg(F.min("doc_id").alias("doc_id")))
 
 
 def _sets(similarity: Similarity, block: pa.Table) -> tuple[np.ndarray, ShingleSets]:
@@ -131,26 +137,21 @@ def _profile(similarity: Similarity, block: pa.Table, shared: pa.Table) -> pa.Ta
     )
 
 
-def _pool_members(texts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The representatives that may have a link, with their texts, pools and the pools' sizes."""
-    suspects = profiles.where((F.col("doc_id") == F.col("representative")) & (F.size("hubs") > 0))
-    spokes = suspects.select("doc_id", F.explode("hubs").alias("hub"))
-    pools = connected_components(spokes, "doc_id", "hub").toDF("doc_id", "pool")
-    members = materialize(suspects.select("doc_id", "n_shingles").join(pools, "doc_id"))
-    sizes = materialize(members.groupBy("pool").agg(_slices(members, _OVERLAPPING_SHRINK)))
+def _pool_members(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The suspects that share a pool, with their texts and the ``slices`` that the pool fills."""
+    pools = components(suspects.select("doc_id", F.explode("hubs"))).toDF("doc_id", "pool")
+    share = (F.col("n_shingles") + _ROW_WEIGHT) / TILE_SHINGLES.of(texts.sparkSession)
+    members = suspects.select("doc_id", "n_shingles", share.alias("share")).join(pools, "doc_id")
+    members = materialize(members)
+    slices = F.ceil(F.sum("share") * _OVERLAPPING_SHRINK).alias("slices")
+    sizes = materialize(members.groupBy("pool").agg(slices))
     found = lookup(lookup(texts, members, ["doc_id"]), sizes, ["pool"])
-    found = found.groupBy("doc_id", "n_shingles", "pool", "slices").agg(F.max("text").alias("text"))
+    found = found.groupBy(*members.columns, "slices").agg(F.max("text").alias("text"))
     return materialize(found).withColumn("label", F.col("doc_id"))
 
 
-def _slices(members: DataFrame, shrink: int = 1) -> Column:
-    """The number of tile sides that a group of members fills."""
-    weight = F.sum(F.col("n_shingles") + _ROW_WEIGHT)
-    return F.ceil(weight * shrink / TILE_SHINGLES.of(members.sparkSession)).alias("slices")
-
-
-def _slice(draw: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(draw), "doc_id"), F.col("slices"))
+def _slice(draw: int, slices: Column | str = "slices") -> Column:
+    return F.pmod(F.xxhash64(F.lit(draw), "doc_id"), slices)
 
 
 def _overlapping_tiles(members: DataFrame) -> DataFrame:
@@ -162,32 +163,44 @@ def _overlapping_tiles(members: DataFrame) -> DataFrame:
     return members.withColumn("slice", slices).withColumn("tile", F.xxhash64("pool", "slice"))
 
 
-def _mark_settled(members: DataFrame) -> DataFrame:
-    """The members of a pool's largest component need not be compared with each other."""
-    sizes = members.groupBy("pool", "label").count()
-    main = sizes.groupBy("pool").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    members = lookup(members, materialize(main), ["pool"])
-    return members.withColumn("settled", F.col("label") == F.col("main"))
-
-
 def _banded_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which every unsettled member meets all of its pool that are close to it in size."""
+    """Tiles in which all members of a pool meet that are close in size and not yet connected.
+
+    A band's members are cut into sides, and a tile is two sides of the same or adjacent bands. A
+    component that fills much of a side is a *family* with sides of its own, which need not meet.
+    """
     band_width = math.log(100 / similarity.percent) + 0.01
-    band = ["pool", "band", "settled"]
-    members = members.drop("slices").withColumn("band", F.floor(F.log("n_shingles") / band_width))
-    members = lookup(members, materialize(members.groupBy(band).agg(_slices(members))), band)
-    members = members.withColumn("side", F.xxhash64(*band, _slice(0)))
-
-    sides = materialize(members.select(*band, "side").distinct())
-    neighbours = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band")
-    asking = sides.where(~F.col("settled")).select("pool", neighbours, F.col("side").alias("asker"))
-    meetings = asking.join(sides, ["pool", "band"])
-    meetings = meetings.where(F.col("settled") | (F.col("asker") <= F.col("side")))
-    seats = meetings.select(
-        F.xxhash64("asker", "side").alias("tile"),
-        F.explode(F.array_distinct(F.array("asker", "side"))).alias("side"),
+    members = members.withColumn("band", F.floor(F.log("n_shingles") / band_width))
+    shares = members.groupBy("pool", "band", "label").agg(F.sum("share").alias("share"))
+    family = F.when(F.col("share") >= 1 / 4, F.col("label")).alias("family")
+    groups = shares.groupBy("pool", "band", family).agg(F.ceil(F.sum("share")).alias("sides"))
+    groups = materialize(groups)
+
+    families = require(groups, "family").withColumn("label", F.col("family"))
+    loose = groups.where(F.col("family").isNull()).drop("family").toDF("pool", "band", "loose")
+    members = lookup(members, families, ["pool", "band", "label"], "left")
+    members = lookup(members, loose, ["pool", "band"], "left")
+    members = members.withColumn("slice", _slice(0, F.coalesce("sides", "loose")))
+    return members.withColumn("side", _side()).join(_seats(groups), "side")
+
+
+def _seats(groups: DataFrame) -> DataFrame:
+    """Each ``tile`` with each ``side`` that it holds."""
+    slices = F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1))
+    sides = groups.withColumn("slice", slices).withColumn("side", _side())
+    nearby = F.explode(F.array("band", F.col("band") + 1))
+    hosts = sides.select("pool", nearby, F.struct("band", "family", "side"))
+    host, in_order = F.col("host"), F.struct("band", "family", "side")
+    is_one_family = (host["family"] == F.col("family")).eqNullSafe(True)
+    meetings = hosts.toDF("pool", "band", "host").join(sides, ["pool", "band"])
+    return meetings.where((host <= in_order) & ~is_one_family).select(
+        F.xxhash64(host["side"], "side").alias("tile"),
+        F.explode(F.array_distinct(F.array(host["side"], "side"))).alias("side"),
     )
-    return members.join(seats, "side")
+
+
+def _side() -> Column:
+    return F.xxhash64("pool", "band", "slice", "family")
 
 
 def _compare(tiles: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
@@ -204,10 +217,12 @@ def _compare(tiles: DataFrame, similarity: Similarity, spanning: bool) -> DataFr
     return grouped.applyInArrow(compare, "left_id long, right_id long, jaccard double")
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links, "left_id", "right_id").toDF("label", "root"))
+def _connect(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``label`` that the tiles link with another, and the ``root`` that replaces it."""
+    links = _compare(tiles, similarity, spanning=True)
+    return components(links.select("left_id", "right_id")).toDF("label", "root")
 
 
-def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
-    rows = lookup(rows, components, ["label"], "left")
+def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    rows = lookup(rows, merges, ["label"], "left")
     return rows.withColumn("label", F.coalesce("root", "label")).drop("root")
