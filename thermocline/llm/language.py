@@ -27,6 +27,9 @@ MAX_LANGUAGES = 8192
 _GRAM_BITS = 44
 _GRAM_MASK = (1 << _GRAM_BITS) - 1
 
+# A language's n-grams compete in this many heats first, so that no task ranks all of them.
+_HEATS = 32
+
 # Slices this small keep the sorts within the processor's cache.
 _SLICE_BYTES = 128 << 10
 
@@ -56,9 +59,10 @@ def learn_profiles(docs: DataFrame, size: int = 400, longest: int = 4) -> Profil
 
     labelled = require(docs.select(F.col("lang").cast("string"), valid_text()), "lang")
     counts = map_slices(labelled, count, "lang string, gram long, count long", 8 * _SLICE_BYTES)
-    totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    top = totals.withColumn("rank", rank).where(F.col("rank") <= size)
+    top = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    for heat in (["lang", F.col("gram") % _HEATS], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(heat).orderBy(F.desc("count"), "gram"))
+        top = top.withColumn("rank", rank).where(F.col("rank") <= size)
     ordered = F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"]
     profiles = top.groupBy("lang").agg(ordered).orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(profiles) > MAX_LANGUAGES:
