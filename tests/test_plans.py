@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import configured
 from thermocline.analytics import cells, fleet, incidents, series
 from thermocline.plans import gold, incremental, silver
-from thermocline.quality import deliveries
+from thermocline.quality import deliveries, discards
 from thermocline.sources.datasets import lake_over, load
 from thermocline.sources.table import Table
 
@@ -46,6 +46,11 @@ def test_rows_without_a_machine_are_filtered_at_the_scan(plan):
     assert "PushedFilters: [IsNotNull(machine_id)]" in plan(silver.clean, "bronze_readings")
 
 
+def test_copies_are_ranked_once_and_rows_without_a_machine_stay_apart(plan):
+    text = plan(discards.reconcile_files, "bronze_readings")
+    assert len(shuffles(text)) == 3 and sum("apart" in keys for keys in shuffles(text)) == 1
+
+
 def test_gold_does_not_read_lineage(plan):
     assert "source_file" not in plan(gold.hourly_metrics, "silver_readings")
 

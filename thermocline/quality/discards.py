@@ -99,8 +99,8 @@ def reconcile_files(bronze: DataFrame) -> DataFrame:
     precedence = map(F.desc, ("ingested_at", "best", "source_file"))
     # Rows without a machine need no rank, and would all meet if they left their files.
     apart = F.when(F.col("machine_id").isNull(), F.xxhash64(*LINEAGE))
-    best_first = Window.partitionBy(*KEY, apart).orderBy(*precedence)
-    ranked = per_file.withColumns(
+    best_first = Window.partitionBy(*KEY, "apart").orderBy(*precedence)
+    ranked = per_file.withColumn("apart", apart).withColumns(
         {
             "survivors": (F.row_number().over(best_first) == 1).cast("long"),
             "is_latest": F.col("ingested_at") == F.first("ingested_at").over(best_first),
