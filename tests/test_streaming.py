@@ -13,6 +13,7 @@ from thermocline.plans import sql as plans_sql
 from thermocline.quality.deliveries import audit_lines
 from thermocline.schema import RAW_COLUMNS
 from thermocline.session import small_frame
+from thermocline.settings import AMENDMENTS
 from thermocline.sources.datasets import load
 from thermocline.streaming import sql
 from thermocline.streaming.alerts import OverheatAlerts, raise_alerts
@@ -96,6 +97,25 @@ def test_machine_state_survives_a_crash(spark, lake, awkward_dir, tmp_path):
     assert_same_rows(MachineState(lake).result(), run_sql(awkward_dir, sql.MACHINE_STATES))
 
 
+def test_machine_state_writes_only_changed_machines_until_it_is_settled(spark, lake):
+    job, first = MachineState(lake), readings(spark, (0, 60))
+    fleet = first.withColumn("machine_id", F.explode(F.lit(["A", "B", "C"])))
+
+    def written() -> int:
+        return spark.read.parquet(f"{job.states.location}/data", recursiveFileLookup=True).count()
+
+    def counts() -> dict[str, int]:
+        return dict(job.result().select("machine_id", "reading_count").collect())
+
+    with configured(spark, {AMENDMENTS.key: "2"}):
+        job.apply(job.prepare(fleet), 0)
+        job.apply(job.prepare(readings(spark, (0, 60), (5, 60))), 1)
+        assert written() == 3 + 1 and counts() == {"A": 2, "B": 1, "C": 1}
+        job.apply(job.prepare(readings(spark, (0, 60), (5, 60), (10, 60))), 2)
+    assert len(job.states.unused_folders()) == 3 and job.result().count() == 3
+    assert counts() == {"A": 3, "B": 1, "C": 1}
+
+
 def test_an_hour_is_published_once_and_later_readings_are_diverted(spark, lake, monkeypatch):
     job = ClosedHours(lake)
 

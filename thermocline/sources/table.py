@@ -184,7 +184,7 @@ class Table:
         """Append new versions of rows, which readers ``resolve`` against the earlier ones.
 
         The cost is that of ``rows`` alone, except that a day is rewritten when it has gathered
-        ``AMENDMENTS`` writes.
+        ``AMENDMENTS`` writes. A table that is not divided counts as one day.
         """
         manifest, rows = self._conform(self._manifest(), rows)
         count, written = self._write(rows)
@@ -262,7 +262,7 @@ class Table:
 
     def _divided(self, manifest: _Manifest) -> _Manifest:
         """File adopted rows by day; this happens once, before the first change to single days."""
-        if _ANY_DAY not in manifest.folders:
+        if self.day_of is None or _ANY_DAY not in manifest.folders:
             return manifest
         adopted = self._scan(manifest, [_ANY_DAY])
         return manifest.without([_ANY_DAY]).plus(self._write(self.arrange(adopted))[1])
@@ -318,6 +318,8 @@ class Table:
         }
 
     def _day_name(self) -> Column:
+        if self.day_of is None:
+            return F.lit(_ANY_DAY)
         return F.coalesce(utc_day(self.day_of).cast("string"), F.lit(NO_DAY))
 
     def _locate(self, name: str) -> str:

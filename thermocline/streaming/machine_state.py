@@ -15,6 +15,8 @@ class MachineState(StreamJob):
     """Each machine's latest reading, last error and reading count, and whether it fell silent.
 
     The state is one row per machine and does not grow with time, so Spark's state store holds it.
+    A batch writes only the machines that it changed.
+
     Readings from the future are ignored: one wrong clock would otherwise stay the latest for years.
     """
 
@@ -24,7 +26,7 @@ class MachineState(StreamJob):
     def __init__(self, lake: Lake, silent_after: int = 6 * HOUR):
         super().__init__(lake)
         self.silent_after = silent_after
-        self.states = lake.table("machine_state")
+        self.states = lake.table("machine_state", resolve=_newest_states)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         time = F.col("timestamp")
@@ -40,12 +42,15 @@ class MachineState(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.states.create(batch.schema)
-        # A machine's count only rises, so its greatest row is its newest, even in a repeated batch.
-        both = self.states.read().unionByName(batch)
-        self.states.overwrite(keep_greatest(both, ["machine_id"], ["reading_count"]))
+        # A repeated batch is written again, since Spark commits its state only once it is read.
+        self.states.amend(batch)
 
     def result(self) -> DataFrame:
         states = self.states.read()
         newest = states.agg(F.max("last_seen")).scalar()
         return states.withColumn("silent", elapsed("last_seen", newest) > self.silent_after)
+
+
+def _newest_states(versions: DataFrame) -> DataFrame:
+    """A machine's count only rises, so its greatest row is its newest."""
+    return keep_greatest(versions, ["machine_id"], ["reading_count"])
