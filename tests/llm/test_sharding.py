@@ -40,7 +40,7 @@ def test_the_matrix_is_exact_for_trillions_of_rows():
 def test_the_order_is_mixed_and_depends_on_the_seed_alone(spark):
     def places(partitions: int, seed: int) -> list:
         rows = spark.range(6_000, numPartitions=partitions)
-        return sorted(shuffle_into_shards(rows, 5, key="id", seed=seed).collect())
+        return sorted(shuffle_into_shards(rows, 5, seed=seed).collect())
 
     first, again, other = places(2, seed=0), places(7, seed=0), places(2, seed=1)
     assert first == again != other
@@ -50,6 +50,18 @@ def test_the_order_is_mixed_and_depends_on_the_seed_alone(spark):
     assert ((cells - 60) ** 2 / 60).sum() < 120
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_third_of_the_rows_with_one_id_is_spread_over_shards_and_slots(spark, hot_id):
+    doc_id = F.when(F.col("id") < 2_000, hot_id).otherwise(F.col("id"))
+    rows = spark.range(6_000).select(doc_id.alias("doc_id"), F.hex("id").alias("text"))
+    found = shuffle_into_shards(rows, 5).collect()
+    assert_even_and_gapless(found, 5)
+    hot = [row.shard * 4 + row.slot // 300 for row in found if row.doc_id == hot_id]
+    assert ((np.bincount(hot, minlength=20) - 100) ** 2 / 100).sum() < 40
+    in_order = [row.doc_id == hot_id for row in sorted(found, key=lambda row: row[2:])]
+    assert np.diff(in_order).mean() == pytest.approx(2 * (1 / 3) * (2 / 3), abs=0.03)
+
+
 @pytest.mark.parametrize("shards", [1, 24])
 def test_odd_rows_pass_through_unchanged(spark, shards):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (3, "other"), (None, "a"), (None, "b" * 2_000_000)]
@@ -64,10 +76,9 @@ def test_the_query_lists_every_document_without_python(spark, sample_dir):
     result = queries.document_shards(spark, sample_dir)
     found, docs = result.collect(), load(spark, sample_dir, "documents").collect()
     assert_even_and_gapless(found, 24)
+    texts = {doc.doc_id: doc.text.encode() for doc in docs}
     assert sorted(row[:4] for row in found) == sorted(
-        (
-            doc.doc_id, len(doc.text.encode()) + 8, zlib.crc32(doc.text.encode()), "rows"
-        ) for doc in docs
+        (doc_id, len(text) + 8, zlib.crc32(text), "rows") for doc_id, text in texts.items()
     )
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|RDD|SinglePartition", plan)

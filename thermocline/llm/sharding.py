@@ -20,19 +20,23 @@ from thermocline.operators.rows import named
 
 
 def shuffle_into_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", seed: int = 0, max_partitions: int = 1024
+    rows: DataFrame, shards: int, seed: int = 0, max_partitions: int = 1024
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the gapless place in it; such columns are replaced.
 
-    The result depends on the keys and the seed, not on how ``rows`` is partitioned, so retried
-    tasks agree. ``max_partitions`` bounds both sides of the matrix, which is drawn in one place
-    and broadcast. All rows are kept as they are, with null or repeated keys too; rows that share a
-    key start in one partition and are ordered by their content. ``rows`` is evaluated twice.
+    Draws depend on the seed and the whole row, not on how ``rows`` is partitioned. So retried tasks
+    agree, and rows that share an id, a source or a text are spread like any others. All rows are
+    kept as they are, nulls and repeats included; only rows equal in every column travel together.
+
+    ``max_partitions`` bounds both sides of the matrix, which is drawn in one place and broadcast.
+    ``rows`` is evaluated twice, and an empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     kept = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
-    lane = F.pmod(ticket(f"{seed}/source", named(key)), F.lit(max_partitions))
+    rows = rows.select(F.struct(*map(named, kept)).alias("row"))
+    rows = rows.withColumn("content", _content(rows))
+    lane = F.pmod(ticket(f"{seed}/source", "content"), F.lit(max_partitions))
     lanes = dict(rows.groupBy(lane).count().collect())
     total = sum(lanes.values())
 
@@ -45,12 +49,12 @@ def shuffle_into_shards(
     target_sizes = np.array([_even_split(size, per_shard) for size in _even_split(total, shards)])
     matrix = communication_matrix(source_sizes, target_sizes.ravel(), np.random.default_rng(seed))
 
-    dealt = rows.select(F.struct(*map(named, kept)).alias("row"), (lane % sources).alias("source"))
-    sent = _choose_targets(_permute(dealt, "source", key, f"{seed}/before"), matrix)
+    dealt = rows.withColumn("source", lane % sources)
+    sent = _choose_targets(_permute(dealt, "source", f"{seed}/before"), matrix)
     first_slots = (target_sizes.cumsum(1) - target_sizes).ravel()
     starts = _literal_rows(rows.sparkSession, first_slots, "target", "first_slot")
     return (
-        _permute(sent, "target", key, f"{seed}/after")
+        _permute(sent, "target", f"{seed}/after")
         .join(F.broadcast(starts), "target")
         .select(
             "row.*",
@@ -90,20 +94,23 @@ def _even_split(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
-def _permute(rows: DataFrame, partition: str, key: str, seed: str) -> DataFrame:
+def _permute(rows: DataFrame, partition: str, seed: str) -> DataFrame:
     """Number each partition's rows from 0 in a random order."""
-    own_key = F.col("row")[key]
-    order = Window.partitionBy(partition).orderBy(ticket(seed, own_key), own_key, _content(rows))
+    order = Window.partitionBy(partition).orderBy(ticket(seed, "content"), "content")
     return rows.withColumn("rank", F.row_number().over(order).cast("long") - 1)
 
 
 def _content(rows: DataFrame) -> Column:
-    """A hash of the whole row. Spark hashes no maps, so fields that hold one are read as text."""
+    """A 128-bit hash of the whole row, and of where its nulls are, which Spark would skip.
+
+    Spark hashes no maps, so fields that hold one are read as text.
+    """
     values = []
     for field in rows.schema["row"].dataType:
         value = F.col("row")[field.name]
         values.append(value.cast("string") if "map<" in field.simpleString() else value)
-    return F.xxhash64(*values)
+        values.append(value.isNull())
+    return F.struct(*(F.xxhash64(F.lit(half), *values) for half in range(2)))
 
 
 def _choose_targets(ranked: DataFrame, matrix: np.ndarray) -> DataFrame:
@@ -114,7 +121,7 @@ def _choose_targets(ranked: DataFrame, matrix: np.ndarray) -> DataFrame:
         further = F.col("target") + (1 << power)
         passed = F.get("totals", further - 1) <= F.col("rank")
         rows = rows.withColumn("target", F.when(passed, further).otherwise(F.col("target")))
-    return rows.select("row", "target")
+    return rows.select("row", "content", "target")
 
 
 def _literal_rows(spark: SparkSession, values: np.ndarray, index: str, name: str) -> DataFrame:
