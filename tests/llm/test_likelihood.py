@@ -115,3 +115,12 @@ def test_the_query_counts_exactly_and_prefers_good_text(spark, sample_dir):
     labels = load(spark, sample_dir, "labels").collect()
     bad, good = ([per_token[row.doc_id] for row in labels if row.quality == q] for q in (0, 1))
     assert np.median(good) > np.median(bad)
+
+
+def test_a_long_word_stays_out_of_the_join_if_it_is_frequent_for_its_length(spark):
+    ruler, blob = "-" * 72, "x" * 2_400
+    texts = [f"the word{n} {ruler * (n % 3 == 0)} {blob * (n % 3 == 1)}" for n in range(30)]
+    counts = likelihood.count_words(documents(spark, list(enumerate(texts))), F.lit(True))
+    with configured(spark, {likelihood.COMMON_WORDS.key: "40"}):
+        common = counts.table.where(counts.is_common()).collect()
+    assert {row.text.decode() for row in common} == {"the", ruler}

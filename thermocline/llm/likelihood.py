@@ -25,7 +25,7 @@ from thermocline.session import materialize
 from thermocline.settings import Setting
 
 # A word that makes up more than one in this many of all words travels to every task, so fewer than
-# this many do. The others meet their scores in a join.
+# this many do. A long word counts as several. The others meet their scores in a join.
 COMMON_WORDS = Setting("spark.thermocline.llm.commonWords", 1 << 22)
 _COMMON_WORD_BYTES = 24
 
@@ -50,6 +50,15 @@ class WordCounts:
     def training_tokens(self) -> int:
         return self.training_words + self.training_docs
 
+    def is_common(self) -> Column:
+        """Whether a word of ``table`` travels to every task.
+
+        A long word has to be more frequent in proportion. That bounds the bytes that travel, and
+        still keeps a widespread address or ruler line from becoming a hot key of the join.
+        """
+        weight = F.greatest(F.length("text") / _COMMON_WORD_BYTES, F.lit(1.0))
+        return F.col("uses") > weight * (self.uses / COMMON_WORDS.of(self.table.sparkSession))
+
     def baseline(self, count: Column) -> Column:
         """The smoothed log10 probability of a token with this training count."""
         types = self.training_types + (self.training_docs > 0)
@@ -113,9 +122,7 @@ def score(docs: DataFrame, counts: WordCounts, model: SubwordModel) -> DataFrame
     probabilities: ``base_score`` by word counts and ``score`` by the lattice. Rows that are equal
     in ``doc_id`` and text give one result, and a null ``doc_id`` is an id like any other.
     """
-    scored = materialize(_score_words(counts, model))
-    frequent = F.col("uses") > counts.uses / COMMON_WORDS.of(docs.sparkSession)
-    is_common = frequent & (F.length("text") <= _COMMON_WORD_BYTES)
+    scored, is_common = materialize(_score_words(counts, model)), counts.is_common()
     identity = ["doc_id", "version"]
     texts = docs.select(doc_id(), F.xxhash64("text").alias("version"), _text())
     partial = materialize(_sum_common_words(texts, scored.where(is_common).toArrow()))
