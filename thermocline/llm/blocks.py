@@ -4,10 +4,15 @@ Documents are dealt into blocks of a few megabytes by a hash of their id. A bloc
 distinct keys once, packed into arrays, and gets the shared ones back. So a key that a third of the
 corpus holds costs one entry per block, and no positions travel: a block finds them again in its
 text. All steps of one query read the same shuffle of the texts.
+
+Equal keys meet in a bucket. With millions of blocks and buckets, every array would hold a single
+key, and a widespread key would flood its bucket. Keys then travel through a butterfly of relays,
+each of which hears from few senders, merges their equal keys and passes them to few receivers.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +30,9 @@ from thermocline.settings import Setting
 # The text in a block of documents, on average.
 BLOCK_BYTES = Setting("spark.thermocline.llm.blockBytes", 6 << 20)
 
+# The most receivers of one block or relay. The default takes one hop to 50 GB, and two to 200 TB.
+FAN_OUT = Setting("spark.thermocline.llm.fanOut", 4096)
+
 _MOST_BLOCKS_PER_TASK = 64
 
 _SENT = "bucket int, keys array<long>, firsts array<long>, several array<boolean>, block int"
@@ -43,15 +51,64 @@ class Holdings(NamedTuple):
     routes: np.ndarray
 
 
+@dataclass(frozen=True)
+class Hop:
+    """A shuffle that moves each key, within a range of ``span`` numbers, towards its bucket.
+
+    The receiver agrees with the key's bucket modulo ``span``, so the last hop, whose span covers
+    all ``buckets``, arrives. A relay signs what it sends as a ``block`` of its own number.
+    """
+
+    span: int
+    buckets: int
+
+    @classmethod
+    def route(cls, buckets: int, fan_out: int) -> list["Hop"]:
+        """The fewest hops that reach at least this many buckets."""
+        if fan_out < 2:
+            raise ValueError(f"{FAN_OUT.key} must be at least 2")
+        hops = 1
+        while fan_out**hops < buckets:
+            hops += 1
+        radix = next(radix for radix in range(1, fan_out + 1) if radix**hops >= buckets)
+        return [cls(radix**hop, radix**hops) for hop in range(1, hops + 1)]
+
+    @property
+    def arrives(self) -> bool:
+        return self.span == self.buckets
+
+    @property
+    def schema(self) -> str:
+        return _SENT if self.arrives else f"{_SENT}, targets array<int>"
+
+    def send(self, block: pa.Table, held: Holdings) -> pa.Table:
+        merged = _by_key(held.keys.view(np.int64), held.doc_ids)
+        return self._address(block["block"][0], merged, (held.routes >> 16) % self.buckets)
+
+    def relay(self, sent: pa.Table) -> pa.Table:
+        return self._address(sent["bucket"][0], _merge(sent), ragged.flat(sent["targets"]))
+
+    def _address(self, sender: pa.Scalar, merged: "_Merged", targets: np.ndarray) -> pa.Table:
+        target = np.empty(len(merged.keys), np.int32)
+        target[merged.codes] = targets
+        lists = {"keys": merged.keys, "firsts": merged.firsts, "several": merged.several}
+        if not self.arrives:
+            lists["targets"] = target
+        lowest = sender.as_py() % self.buckets // self.span * self.span
+        sent = _packed("bucket", lowest + target % self.span, **lists)
+        return sent.append_column("block", pa.repeat(sender, len(sent)))
+
+
 class Blocks:
     """Rows with a non-null ``doc_id`` and a ``text``, dealt into blocks by their measured size."""
 
     def __init__(self, rows: DataFrame):
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
         (size,) = rows.agg(F.sum(row_bytes)).first()
-        needed = math.ceil((size or 0) / BLOCK_BYTES.of(rows.sparkSession))
-        self._tasks = max(shuffle_partitions(rows.sparkSession), needed // _MOST_BLOCKS_PER_TASK)
-        self._buckets = self._per_task(needed // 2) * self._tasks
+        spark = rows.sparkSession
+        needed = math.ceil((size or 0) / BLOCK_BYTES.of(spark))
+        self._tasks = max(shuffle_partitions(spark), needed // _MOST_BLOCKS_PER_TASK)
+        self._hops = Hop.route(self._per_task(needed // 2) * self._tasks, FAN_OUT.of(spark))
         block = F.pmod(F.xxhash64("doc_id"), F.lit(self._per_task(needed) * self._tasks))
         self._rows = rows.withColumn("block", block.cast("int"))
 
@@ -71,16 +128,23 @@ class Blocks:
 
         ``holdings`` is called like a kernel of ``apply``.
         """
-        buckets = self._buckets
+        first, *further = self._hops
 
         def send(block: pa.Table) -> pa.Table:
-            return _send(block, holdings(block), buckets)
+            return first.send(block, holdings(block))
 
         def send_again(block: pa.Table, known: pa.Table) -> pa.Table:
-            return _send(block, holdings(block, known), buckets)
+            return first.send(block, holdings(block, known))
+
+        sent = self.apply(send if shared is None else send_again, first.schema, shared)
+        inboxes = [self._dealt(sent, "bucket")]
+        for hop in further:
+            inboxes.append(self._dealt(_relayed(inboxes[-1], hop), "bucket"))
 
-        sent = self.apply(send if shared is None else send_again, _SENT, shared)
-        return self._dealt(sent, "bucket").applyInArrow(_answer, _SHARED)
+        answers = inboxes.pop().applyInArrow(_answer, _SHARED)
+        for inbox in reversed(inboxes):
+            answers = inbox.cogroup(self._dealt(answers, "block")).applyInArrow(_pass_back, _SHARED)
+        return answers
 
     def _per_task(self, groups: int) -> int:
         return max(math.ceil(groups / self._tasks), 1)
@@ -97,32 +161,51 @@ def first_holders(keys: np.ndarray, shared: pa.Table) -> tuple[np.ndarray, np.nd
     return positions, ragged.flat(shared["firsts"])[ragged.numbers(found.drop_null())]
 
 
-def _send(block: pa.Table, held: Holdings, buckets: int) -> pa.Table:
-    keys, codes, firsts, several = _by_key(held.keys.view(np.int64), held.doc_ids)
-    bucket = np.empty(len(keys), np.int32)
-    bucket[codes] = (held.routes >> 16) % buckets
-    sent = _packed("bucket", bucket, keys=keys, firsts=firsts, several=several)
-    return sent.append_column("block", pa.repeat(block["block"][0], len(sent)))
+class _Merged(NamedTuple):
+    """Distinct keys, each entry's place among them, their first holders, and who has more."""
+
+    keys: np.ndarray
+    codes: np.ndarray
+    firsts: np.ndarray
+    several: np.ndarray
+
+
+def _relayed(inbox: GroupedData, hop: Hop) -> DataFrame:
+    return inbox.applyInArrow(lambda sent: hop.relay(sent), hop.schema)
 
 
 def _answer(sent: pa.Table) -> pa.Table:
-    keys, codes, firsts, several = _by_key(ragged.flat(sent["keys"]), ragged.flat(sent["firsts"]))
-    several[codes[ragged.flat(sent["several"])]] = True
-    lengths = ragged.numbers(pc.list_value_length(sent["keys"]))
-    senders = np.repeat(ragged.numbers(sent["block"]), lengths)[several[codes]]
-    shared = codes[several[codes]]
+    keys, codes, firsts, several = _merge(sent)
+    senders, shared = _senders(sent)[several[codes]], codes[several[codes]]
     return _packed("block", senders, keys=keys[shared], firsts=firsts[shared])
 
 
-def _by_key(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys, each entry's place among them, their first holders, and who has more."""
+def _pass_back(sent: pa.Table, answers: pa.Table) -> pa.Table:
+    """Hand the answers that a relay got to everyone who sent it those keys."""
+    keys = ragged.flat(sent["keys"])
+    shared, firsts = first_holders(keys, answers)
+    return _packed("block", _senders(sent)[shared], keys=keys[shared], firsts=firsts)
+
+
+def _senders(sent: pa.Table) -> np.ndarray:
+    lengths = ragged.numbers(pc.list_value_length(sent["keys"]))
+    return np.repeat(ragged.numbers(sent["block"]), lengths)
+
+
+def _merge(sent: pa.Table) -> _Merged:
+    merged = _by_key(ragged.flat(sent["keys"]), ragged.flat(sent["firsts"]))
+    merged.several[merged.codes[ragged.flat(sent["several"])]] = True
+    return merged
+
+
+def _by_key(keys: np.ndarray, doc_ids: np.ndarray) -> _Merged:
     encoded = pa.array(keys).dictionary_encode()
     distinct, codes = ragged.numbers(encoded.dictionary), ragged.numbers(encoded.indices)
     firsts = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(firsts, codes, doc_ids)
     several = np.zeros(len(distinct), bool)
     several[codes[doc_ids != firsts[codes]]] = True
-    return distinct, codes, firsts, several
+    return _Merged(distinct, codes, firsts, several)
 
 
 def _packed(name: str, addresses: np.ndarray, **columns: np.ndarray) -> pa.Table:
