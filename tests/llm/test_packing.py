@@ -90,9 +90,8 @@ def test_an_item_takes_the_fullest_bin_with_room():
 def test_exchanges_close_gaps(spark):
     draw = random.Random(0)
     rows = [(draw.choice([19, 23, 27, 31, 37, 44]),) for _ in range(1_500)]
-    pieces = with_clashes(
-        small_frame(spark, rows, "length long")
-    ).withColumn("offset", F.lit("old"))
+    pieces = with_clashes(small_frame(spark, rows, "length long"))
+    pieces = pieces.withColumn("offset", F.lit("old"))
     alone, exchanged = (packing.pack(pieces, 100, 150, exchanges) for exchanges in (0, 3))
     assert exchanged.lower_bound <= exchanged.sequences < alone.sequences
     placed = exchanged.pieces.collect()
@@ -100,6 +99,15 @@ def test_exchanges_close_gaps(spark):
     assert sorted((piece.length,) for piece in placed) == sorted(rows) and placed[0].item == "extra"
 
 
+@pytest.mark.parametrize(("lengths", "fewest"), [([10] * 5, 5), ([10, 6, 10, 4] * 50, 150)])
+def test_full_pieces_keep_sequences_of_their_own(spark, lengths, fewest):
+    pieces = small_frame(spark, enumerate(lengths), "number long, length long").repartition(3)
+    packed = packing.pack(pieces, 10)
+    placed = packed.pieces.collect()
+    assert count_gapless_sequences(placed, 10) == packed.sequences == fewest
+    assert sorted(piece[:2] for piece in placed) == list(enumerate(lengths))
+
+
 def test_lengths_that_cannot_be_packed_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         packing.pack(small_frame(spark, [(0,), (None,), (11,), (10,)], "length long"), 10)

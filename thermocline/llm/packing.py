@@ -8,6 +8,7 @@ worse.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,9 @@ def pack(
     """Give every row a ``sequence_id`` and its ``offset`` there, replacing columns of those names.
 
     Each row needs a ``length`` from 1 to ``capacity``; a null or any other raises ``ValueError``.
-    Only lengths take part in the rounds, and all other columns are joined back at the end. Repeated
-    rows are separate pieces. The exchanges end early once one saves no sequence.
+    A full piece is a sequence by itself and is never shuffled. Of the others only lengths take part
+    in the rounds, and their columns are joined back at the end. Repeated rows are separate pieces.
+    The exchanges end early once one saves no sequence.
     """
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     stored = materialize(pieces.select(F.struct(*map(named, kept)).alias("row")))
@@ -46,22 +48,23 @@ def pack(
     items = stored.select("item", F.col("row.length").cast("long").alias("length"))
     counts = _length_counts(items, capacity)
 
-    alone = items.withColumns({"sequence_id": F.col("item"), "offset": F.lit(0).cast("long")})
-    layout = alone.where(F.col("length") == capacity)
-    pending, waiting = alone.where(F.col("length") < capacity), int(counts[:-1].sum())
-    sequences = int(counts.sum())
+    alone = {"sequence_id": F.col("item"), "offset": F.lit(0).cast("long")}
+    full = stored.where(F.col("row.length") == capacity).withColumns(alone)
+    pending, settled = items.where(F.col("length") < capacity).withColumns(alone), []
+    waiting, sequences = int(counts[:-1].sum()), int(counts.sum())
     for number in range(exchanges + 1):
         partitions = max(math.ceil(waiting / partition_pieces), 1)
         packed = materialize(_repack(pending, capacity, partitions, number))
         waiting, saved = packed.agg(F.count_if("open"), F.sum("saved")).first()
         sequences -= saved or 0
-        layout = layout.union(packed.where(~F.col("open")).select(layout.columns))
-        pending = packed.where("open").select(layout.columns)
+        settled.append(packed.where(~F.col("open")))
+        pending = packed.where("open")
         if not waiting or not saved:
             break
 
-    places = layout.union(pending).drop("length")
-    placed = stored.join(places, "item").select("row.*", "sequence_id", "offset")
+    places = reduce(DataFrame.union, settled, pending).select("item", *alone)
+    short = stored.where(F.col("row.length") < capacity).join(places, "item")
+    placed = full.unionByName(short).select("row.*", *alone)
     return Packing(placed, sequences, lower_bound(counts))
 
 
