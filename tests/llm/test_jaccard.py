@@ -88,6 +88,20 @@ def test_groups_match_brute_force(spark, similarity, limits):
     assert {row.doc_id: row.component_id for row in found} == components(rows, similarity)
 
 
+def test_a_text_that_links_with_one_member_of_a_large_family_joins_it(spark):
+    def extended(text: str, seed: int, words: int) -> str:
+        return f"{text} {edited(prose(seed, words), seed, words)}"
+
+    base, similarity = prose(6, 100), Similarity(3, 90)
+    family = [extended(base, seed, 5) for seed in range(600)]
+    fringe = [extended(text, seed, 9) for seed, text in enumerate(family[::60], 1_000)]
+    strangers = [extended(base, seed, 8) for seed in range(2_000, 2_005)]
+    rows = list(enumerate(family + fringe + strangers))
+    with configured(spark, {TILE_SHINGLES.key: "100000"}):
+        found = similarity_groups(documents(spark, rows), similarity).collect()
+    assert [row.component_id for row in sorted(found)] == [0] * 610 + [610, 611, 612, 613, 614]
+
+
 def test_pairs_are_all_links_between_representatives(spark):
     rows, similarity = tangled_corpus(), Similarity(3, 90)
     with configured(spark, {TILE_SHINGLES.key: "8000"}):
@@ -96,9 +110,8 @@ def test_pairs_are_all_links_between_representatives(spark):
     texts = dict(rows)
     assert all(shingles(texts[a], 3) == shingles(texts[b], 3) for a, b in representatives.items())
     chosen = [row for row in rows if representatives[row[0]] == row[0]]
-    assert sorted(
-        (row.left_id, row.right_id) for row in found
-    ) == sorted(all_links(chosen, similarity))
+    pairs = sorted((row.left_id, row.right_id) for row in found)
+    assert pairs == sorted(all_links(chosen, similarity))
     assert all(0.9 <= row.jaccard < 1 for row in found)
 
 
