@@ -102,6 +102,23 @@ def test_adopted_data_is_read_by_day_and_never_modified(spark, table, tmp_path):
     assert spark.read.parquet(source).count() == 3
 
 
+@pytest.mark.parametrize("others", [(), (0, None)])
+def test_adopted_days_that_are_replaced_are_not_copied_first(spark, table, tmp_path, others):
+    events(spark, 1, *others).write.parquet(f"{tmp_path}/existing")
+    table.adopt(f"{tmp_path}/existing")
+    table.replace_days(events(spark, 1, 1), ["1970-01-02"])
+    assert stored_days(table) == sorted([1, 1, *others], key=str)
+    assert not any(list(Path(folder).rglob("*.parquet")) for folder in table.unused_folders())
+
+
+def test_amending_adopted_data_keeps_all_its_days(spark, lake, tmp_path):
+    table = lake.table("events", day_of="at", resolve=lambda rows: rows.distinct())
+    events(spark, 0, 1, None).write.parquet(f"{tmp_path}/existing")
+    table.adopt(f"{tmp_path}/existing")
+    table.amend(events(spark, 1, 2))
+    assert stored_days(table) == [0, 1, 2, None]
+
+
 def test_an_overtaken_writer_does_not_publish(spark, table):
     table.overwrite(events(spark, 0))
     with pytest.raises(FileExistsError):

@@ -234,7 +234,7 @@ class Table:
         count, written = self._write(rows if arranged else self.arrange(rows))
         if strays := sorted(written.keys() - set(days)):
             raise ValueError(f"Rows of {strays} lie outside the days to replace")
-        manifest = self._divided(manifest).without(days).plus(written)
+        manifest = self._divided(manifest, replaced=days).without(days).plus(written)
         if check:
             check(self._read(manifest, days))
         self._publish(manifest, marks)
@@ -260,11 +260,14 @@ class Table:
             return replace(manifest, schema=rows.schema), rows
         return manifest, conform(rows, manifest.schema, self.location)
 
-    def _divided(self, manifest: _Manifest) -> _Manifest:
-        """File adopted rows by day; this happens once, before the first change to single days."""
+    def _divided(self, manifest: _Manifest, replaced: Collection[str] = ()) -> _Manifest:
+        """File adopted rows by day; this happens once, before the first change to single days.
+
+        Rows of the days that are being ``replaced`` are not copied.
+        """
         if self.day_of is None or _ANY_DAY not in manifest.folders:
             return manifest
-        adopted = self._scan(manifest, [_ANY_DAY])
+        adopted = self._scan(manifest, [_ANY_DAY]).where(~self._day_name().isin(list(replaced)))
         return manifest.without([_ANY_DAY]).plus(self._write(self.arrange(adopted))[1])
 
     def _read(
