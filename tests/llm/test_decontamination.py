@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.conftest import configured
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from thermocline.llm import latent, queries
-from thermocline.llm.decontamination import BENCHMARK_BYTES, find_leaks
+from thermocline.llm.decontamination import BENCHMARK_BYTES, Evidence, find_leaks
 from thermocline.llm.subsequences import common_subsequence, longest_common_run
 from thermocline.session import small_frame
 from thermocline.sources.datasets import load
@@ -104,6 +104,62 @@ def test_an_item_that_a_third_of_the_corpus_holds_is_still_found(spark):
     assert {row.doc_id for row in found.where("contaminated").collect()} == set(range(0, 600, 3))
 
 
+@pytest.mark.parametrize("item_count", [1, 300])
+@pytest.mark.parametrize(
+    "leak",
+    [" ".join(prose(0, 40).split()[5:18]), reworded(prose(0, 40), "...x")],
+    ids=["excerpt", "paraphrase"],
+)
+def test_a_partial_leak_that_a_third_of_the_corpus_holds_is_found(spark, leak, item_count):
+    items = [(key, prose(key, 40), None) for key in range(item_count)]
+    rows = [
+        (n, f"{prose(1_000 + n, n % 40)} {leak if n % 3 == 0 else ''} {prose(2_000 + n, 9)}")
+        for n in range(600)
+    ]
+    found = find_leaks(documents(spark, rows), small_frame(spark, items, ITEMS))
+    assert {row.doc_id for row in found.where("contaminated").collect()} == set(range(0, 600, 3))
+
+
+@pytest.mark.parametrize("evidence", [Evidence(), Evidence(closeness=np.inf)])
+def test_leaks_match_a_check_of_every_stretch_at_any_closeness(spark, evidence):
+    def holds(words: list[str], item: list[str], answer: str | None) -> bool:
+        width, ending = 48 + max(len(item) - 16, 0) * 5 // 4, answer or " ".join(item[-4:])
+        return any(
+            evidence.convicts(
+                len(item),
+                common_subsequence(item, stretch),
+                longest_common_run(item, stretch),
+                f" {ending} " in f" {' '.join(stretch)} ",
+            )
+            for stretch in (words[start : start + width] for start in range(len(words)))
+        )
+
+    lengths = [1, 3, 8, 12, 13, 17, 30, 70]
+    items = [
+        (key, prose(key, length, 150), "forty two" if key % 2 else None)
+        for key, length in enumerate(lengths)
+    ]
+    # Made up for the test: items that lose words and gain others, to either side of every limit.
+    draw, rows = random.Random(0), []
+    for n in range(240):
+        kept, gap = draw.choice([0.5, 0.7, 0.9]), draw.choice([1, 2, 4, 9])
+        words = [word for word in items[n % len(items)][1].split() if draw.random() < kept]
+        fillers = (prose(draw.getrandbits(30), draw.randrange(gap), 150) for _ in words)
+        spread = list(map(" ".join, zip(words, fillers)))
+        ending = draw.choice(["", "forty two"])
+        rows.append((n, " ".join([prose(100 + n, n % 50, 150), *spread, ending])))
+
+    expected = {
+        (n, key)
+        for n, text in rows
+        for key, item, answer in items
+        if holds(text.split(), item.split(), answer)
+    }
+    found = find_leaks(documents(spark, rows), small_frame(spark, items, ITEMS), evidence).collect()
+    assert {key for _, key in expected} == set(range(len(items)))
+    assert {(row.doc_id, match.item_id) for row in found for match in row.matches} == expected
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     found = find_leaks(documents(spark, [(1, prose(1, 50))]), small_frame(spark, [], ITEMS))
     assert tuple(found.first()) == (1, False, [])

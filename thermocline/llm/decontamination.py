@@ -4,7 +4,9 @@ Documents and items are cut into overlapping passages, weighted by TF-IDF over t
 latent space starts with the leading singular directions of all the corpus' passages, which account
 for the common words, and goes on with those of the items' passages. Every passage of the corpus is
 projected into it and compared with theirs. The text around each close passage is then checked word
-by word. Documents are only scanned, never shuffled.
+by word. A leak need not be close, as when it lacks an item's rarest words, so in the same scan two
+lossless filters pass on every other stretch that could meet the checks. Documents are only scanned,
+never shuffled.
 """
 
 import math
@@ -31,6 +33,7 @@ from thermocline.llm.latent import (
     passage_frequencies,
     terms_in,
 )
+from thermocline.llm.overlaps import RunFilter, ShareFilter
 from thermocline.llm.subsequences import common_subsequence, longest_common_run
 from thermocline.session import materialize
 from thermocline.settings import Setting
@@ -58,11 +61,15 @@ _MATCHES = (
 class Evidence:
     """What counts as a leak.
 
-    A passage is a candidate if its cosine with an item's passage is at least ``closeness`` times
-    what a verbatim copy would score there. The text around it is a leak if it has ``run``
-    consecutive words of the item, or a common subsequence of the share ``shared`` of the item's
-    words, or of the share ``shared_if_answered`` together with the item's answer. A subsequence of
-    fewer than ``least_words`` words can be chance, so a shorter item has to appear unchanged.
+    A stretch of text is a leak if it has ``run`` consecutive words of the item, or a common
+    subsequence of the share ``shared`` of the item's words, or of the share ``shared_if_answered``
+    together with the item's answer. A subsequence of fewer than ``least_words`` words can be
+    chance, so a shorter item has to appear unchanged. A stretch has 48 words, and five more for
+    every four that the item has beyond 16.
+
+    The text around a passage is checked first if its cosine with an item's passage is at least
+    ``closeness`` times what a verbatim copy would score there. That decides which stretch a match
+    reports, but not whether there is a match.
     """
 
     closeness: float = 0.4
@@ -75,6 +82,11 @@ class Evidence:
         share = self.shared_if_answered if answered else self.shared
         return in_a_row >= min(self.run, words) or in_order >= max(share * words, self.least_words)
 
+    def least_in_order(self, words: np.ndarray) -> np.ndarray:
+        """The shortest common subsequence that can convict, for items of these lengths."""
+        share = min(self.shared, self.shared_if_answered)
+        return np.maximum(np.ceil(share * words).astype(np.int64), max(self.least_words, 1))
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence(), rank: int = 192
@@ -83,7 +95,7 @@ def find_leaks(
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; an item's closing words stand in
     for a missing answer. A match has the range of words that was checked, the cosine that led
-    there, and the outcome of the checks. Case and ASCII punctuation are ignored.
+    there (null if none did), and the outcome of the checks. Case and ASCII punctuation are ignored.
 
     Texts that are null or have no words match nothing, on either side. Rows that share a
     ``doc_id``, null included, give one result with the matches of all. Other columns are not read.
@@ -92,7 +104,10 @@ def find_leaks(
     answer = valid_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), valid_text(), answer)
     idf = inverse_frequencies(passage_frequencies(texts, _DOCUMENT))
-    vocabulary, abutting = terms_in(items, _ITEM), Cut(_DOCUMENT.width, _DOCUMENT.width)
+    in_items, abutting = passage_frequencies(items, _ITEM), Cut(_DOCUMENT.width, _DOCUMENT.width)
+    vocabulary = np.union1d(0, np.flatnonzero(in_items))
+    # Each copy of a leak makes its words commoner in the corpus, but not among the items.
+    idf[vocabulary] = np.maximum(idf, inverse_frequencies(in_items))[vocabulary]
     common = leading_directions(texts, abutting, idf, vocabulary, rank=_CORPUS_RANK, scans=2)
 
     row_bytes = F.octet_length("text").cast("long") + F.octet_length("answer") + ROW_BYTES
@@ -144,6 +159,13 @@ class _Matcher:
         own *= missing / np.maximum(np.square(own).sum(1, keepdims=True), squares / 1000)
         self._probes = np.ascontiguousarray((vectors / squares).T)
 
+        words = np.diff(self._items.bounds)
+        beyond = np.maximum(words - _ITEM.width, 0)
+        self._widths = _DOCUMENT.width + 2 * _ITEM.stride + beyond * 5 // 4
+        self._runs = RunFilter(self._items, self._widths, evidence.run)
+        needed = evidence.least_in_order(words)
+        self._shares = ShareFilter(self._items, self._widths, needed, space.idf)
+
     def match(self, spelling: Spelling) -> list[list[dict]]:
         found: list[dict[int, dict]] = [{} for _ in spelling.bounds[1:]]
         for row, item, start, stop, cosine in self._candidates(spelling):
@@ -152,6 +174,10 @@ class _Matcher:
                 if verdict := self._check(item, words.tolist()):
                     place = {"start": start, "stop": start + len(words), "cosine": cosine}
                     found[row][item] = {"item_id": self._ids[item]} | place | verdict
+        for row, item, *starts in chain(self._runs.leads(spelling), self._shares.leads(spelling)):
+            if item not in found[row]:
+                if leak := self._first_leak(item, spelling.words(row), *starts):
+                    found[row][item] = {"item_id": self._ids[item], "cosine": None} | leak
         return [list(matches.values()) for matches in found]
 
     def _candidates(self, spelling: Spelling) -> Iterator[tuple[int, int, int, int, float]]:
@@ -179,6 +205,17 @@ class _Matcher:
         columns = passages.rows[passage], items, starts, stops, cosines
         return zip(*(column[order].tolist() for column in columns), strict=True)
 
+    def _first_leak(self, item: int, words: np.ndarray, first: int, last: int) -> dict | None:
+        """The earliest leak that starts in a range. Stretches that fail together fail alone."""
+        together = words[first : last + self._widths[item]]
+        if not (verdict := self._check(item, together.tolist())):
+            return None
+        if len(together) <= self._widths[item]:
+            return {"start": first, "stop": first + len(together)} | verdict
+        middle = (first + last) // 2
+        earlier = self._first_leak(item, words, first, middle)
+        return earlier or self._first_leak(item, words, middle + 1, last)
+
     def _check(self, item: int, words: list[int]) -> dict | None:
         wanted = self._items.words(item).tolist()
         in_order = common_subsequence(wanted, words)

@@ -46,6 +46,9 @@ class Spelling(NamedTuple):
     def words(self, row: int) -> np.ndarray:
         return self.names[self.bounds[row] : self.bounds[row + 1]]
 
+    def terms(self) -> np.ndarray:
+        return (self.names & TERMS - 1).astype(np.int32) + 1
+
 
 class Passages(NamedTuple):
     """Stretches of texts: each one's text, its first word there, and its sorted distinct terms."""
@@ -62,7 +65,7 @@ class Passages(NamedTuple):
         counts = np.where(lengths > 0, -(-last // stride) + 1, 0)
         rows = ragged.owners(counts)
         starts = np.minimum(ragged.ranges(0, counts) * stride, last[rows])
-        in_order = np.pad((spelling.names & TERMS - 1).astype(np.int32) + 1, (0, width))
+        in_order = np.pad(spelling.terms(), (0, width))
         terms = sliding_window_view(in_order, width)[spelling.bounds[rows] + starts]
         terms[np.arange(width) >= lengths[rows, None]] = 0
         terms.sort()
