@@ -32,7 +32,7 @@ def test_odd_vectors_and_ties_match_a_full_scan(spark, k):
     vectors += [[], [-1e-9], [3.0] * 12, [1e6, -1e6], [1e6, -999_999.999]] * 4
     rows = list(zip(draw.permutation(len(vectors)).tolist(), vectors))
     rows += [(-10, [1e6, 1e6]), (-20, []), (-1, [2.0] * 8), (-1, [2.0] * 8)]
-    unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0], [1e30, -math.inf]]
     table = [*rows, *zip(range(1_000, 1_050, 10), unusable), (None, [9.0] * 8)]
 
     limits = {search.FILE_COMPONENTS.key: "250", search.QUERY_COMPONENTS.key: str(60 * k)}
@@ -42,6 +42,33 @@ def test_odd_vectors_and_ties_match_a_full_scan(spark, k):
         assert sorted(map(tuple, found.collect())) == full_scan(rows, k)
 
 
+def nearest(spark, rows: list[tuple], k: int) -> list[tuple]:
+    vectors = search.quantise(small_frame(spark, rows, EMBEDDINGS))
+    found = search.top_k(search.build_index(vectors), vectors.where("vec_id % 10 = 0"), k)
+    return sorted(map(tuple, found.collect()))
+
+
+@pytest.mark.parametrize(
+    "long_ones",
+    [
+        [(100, [3e6, 0.0]), (101, [0.0, -5e9])],
+        [(100, [1e9, 1e9]), (101, [1e9, 2 - 1e9])],
+        [(100, [1e9, 0.0]), (101, [-1e9, 0.0])],
+        [(100, [0.0, 0.0, 1 / 1024]), (101, [0.0, 0.0, 9e15]), (102, [0.0, 0.0, -9e15])],
+    ],
+    ids=["beyond 32 bits", "products cancel", "overflow ranks last", "nearly 64 bits"],
+)
+def test_long_vectors_are_queries_and_candidates(spark, long_ones):
+    rows = [*enumerate(np.random.default_rng(0).normal(size=(100, 2)).tolist()), *long_ones]
+    assert nearest(spark, rows, 10) == full_scan(rows, 10)
+
+
+@pytest.mark.parametrize("component", [1e9, -1e9, 1e30])
+def test_a_result_that_overflows_is_an_error(spark, component):
+    with pytest.raises(Exception, match="overflows 64 bits"):
+        nearest(spark, [(0, [1e9]), (1, [component]), (2, [1.0])], 10)
+
+
 def test_a_lone_vector_has_no_neighbours(spark):
     vectors = search.quantise(small_frame(spark, [(0, [1.0])], EMBEDDINGS))
     assert search.top_k(search.build_index(vectors), vectors).collect() == []

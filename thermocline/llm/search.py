@@ -16,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline.llm import ragged
@@ -33,9 +33,10 @@ _CELLS = 64
 _LEAST_FILE_VECTORS = 1024
 _NUMBERS_AT_ONCE = 1 << 20
 
-# By Cauchy-Schwarz, vectors below this squared length have inner products that fit 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
-_NO_SCORE = -np.iinfo(np.int64).max
+# Scores that overflow are held at these limits, where they still rank above or below all others.
+_TOO_HIGH = np.iinfo(np.int64).max
+_TOO_LOW = 1 - _TOO_HIGH
+_NO_SCORE = -_TOO_HIGH
 
 _FILE = "ids array<long>, edges array<long>, cells binary, exact binary"
 _HITS = "query_id long, vec_id long, score long"
@@ -44,13 +45,19 @@ _HITS = "query_id long, vec_id long, score long"
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
-    Rows take no part if their id or vector is null, a component is null or not finite, or the
-    vector is so long that a score could overflow. Other columns are not read.
+    Rows take no part if their id or vector is null, or a component is null or not finite. A finite
+    component that does not fit 64 bits once scaled fails the job. Other columns are not read.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        message = F.format_string("A component of vector %s overflows 64 bits", "vec_id")
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(message))
+
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
+    vector = F.transform("embedding", whole)
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -64,13 +71,15 @@ def build_index(vectors: DataFrame) -> DataFrame:
         edges = np.vstack([ordered[np.arange(_CELLS) * len(exact) // _CELLS], ordered[-1] + 1])
         cells = np.empty(exact.shape, np.uint8)
         for axis in range(exact.shape[1]):
-            cells[:, axis] = np.searchsorted(edges[:, axis], exact[:, axis], "right") - 1
+            cells[:, axis] = np.searchsorted(edges[:-1, axis], exact[:, axis], "right") - 1
+        narrow = exact.astype("<i4")
+        stored = narrow if np.array_equal(narrow, exact) else exact.astype("<i8")
         return pa.table(
             {
                 "ids": [ragged.numbers(rows["vec_id"])],
                 "edges": [edges.ravel()],
                 "cells": [cells.tobytes()],
-                "exact": [exact.astype("<i4").tobytes()],
+                "exact": [stored.tobytes()],
             }
         )
 
@@ -87,7 +96,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id,
     and rows with the query's own id are passed over. Repeated rows of the index each take a rank,
-    and queries that share an id are ranked together.
+    and queries that share an id are ranked together. The job fails if a score that would be
+    returned overflows 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -106,25 +116,33 @@ class ApproximationFile:
         self.ids, self.reads = ragged.flat(row["ids"]), 0
         edges = ragged.flat(row["edges"]).reshape(_CELLS + 1, -1)
         cells = np.frombuffer(row["cells"][0].as_buffer(), np.uint8).reshape(len(self.ids), -1)
-        low = np.take_along_axis(edges, cells, 0)
-        high = np.take_along_axis(edges, cells + 1, 0) - 1
+        low = np.take_along_axis(edges.astype(float), cells, 0)
+        high = np.take_along_axis((edges - 1).astype(float), cells + 1, 0)
         self._centres = (low + high) / 2
         # The small excess outweighs the rounding of the floating-point products.
         self._radii = (high - low) / 2 * (1 + 1e-9) + 1e-9 * np.abs(self._centres)
-        self._exact = np.frombuffer(row["exact"][0].as_buffer(), "<i4").reshape(cells.shape)
+        exact = row["exact"][0].as_buffer()
+        self._exact = np.frombuffer(exact, f"<i{exact.size // cells.size}").reshape(cells.shape)
 
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the most that each query can score with each row, from the cells alone."""
         width = min(queries.shape[1], self._exact.shape[1])
-        middle = queries[:, :width] @ self._centres[:, :width].T
-        slack = np.abs(queries[:, :width]) @ self._radii[:, :width].T
-        return middle - slack, middle + slack
+        queries = queries[:, :width].astype(float)
+        middle = queries @ self._centres[:, :width].T
+        slack = np.abs(queries) @ self._radii[:, :width].T
+        return middle - slack, np.maximum(middle + slack, _TOO_LOW)
 
     def scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The exact score of each query with the row in the same place."""
         width = min(queries.shape[1], self._exact.shape[1])
         self.reads += len(rows)
-        return np.einsum("ij,ij->i", queries[:, :width], self._exact[rows, :width])
+        queries, exact = queries[:, :width], self._exact[rows, :width]
+        scores = np.einsum("ij,ij->i", queries, exact)
+        # Sums that may have wrapped around are taken again with Python's unbounded integers.
+        large = np.abs(queries.astype(float) * exact).sum(1) >= 2.0**62
+        products = queries[large].astype(object) * exact[large].astype(object)
+        scores[large] = np.clip(products.sum(1), _TOO_LOW, _TOO_HIGH)
+        return scores
 
 
 class Shortlists:
@@ -189,7 +207,10 @@ def _scan(index: DataFrame, queries: pa.Table, k: int) -> DataFrame:
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     best = index.mapInArrow(search, _HITS).withColumn("rank", rank).where(F.col("rank") <= k)
-    return materialize(best.select("query_id", "rank", "vec_id", "score"))
+    message = F.format_string("The score of %s with %s overflows 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("score").isin(_TOO_LOW, _TOO_HIGH), F.raise_error(message))
+    checked = score.otherwise(F.col("score")).alias("score")
+    return materialize(best.select("query_id", "rank", "vec_id", checked))
 
 
 def _measure(vectors: DataFrame) -> tuple[int, int]:
