@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from thermocline.plans import bronze, corrections, export, gold, incremental, maintenance, silver
 from thermocline.plans.publishing import layer_path, publish_layers
 from thermocline.plans.refresh import refresh
-from thermocline.session import build_session, small_frame
+from thermocline.session import build_session, fitted_session, small_frame
 from thermocline.sources.csv_files import write_csv
-from thermocline.sources.files import require_location
+from thermocline.sources.files import require_location, stored_bytes
 from thermocline.sources.lake import Lake
 from thermocline.streaming.landing import watch_landing
 from thermocline.streaming.layers import RefreshStream
@@ -28,10 +28,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session(f"thermocline {options.command}")
-    subject = Lake(spark, options.lake, options.format) if "lake" in options else spark
+    subject = _open_lake(spark, options) if "lake" in options else spark
     print(options.run(subject, options))
 
 
+def _open_lake(spark: SparkSession, options: Options) -> Lake:
+    size = stored_bytes(spark, require_location(options.lake, "lake"))
+    return Lake(fitted_session(spark, size), options.lake, options.format)
+
+
 def _generate(spark: SparkSession, options: Options) -> str:
     """Write a dirty CSV feed for testing."""
     rows = feed.generate(spark, options.machines, options.readings, options.seed)

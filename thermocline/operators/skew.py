@@ -1,6 +1,7 @@
 """Size checks that decide what may be broadcast or gathered, and what to do beyond them."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,18 +59,46 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 class KeySet:
     """Distinct keys, stored and measured once, by which to pick rows. Nulls match nulls.
 
-    Rows hold the key in columns of the same names, or else in expressions given by those names.
+    Rows hold the key in columns of the same names and types, or else in expressions given by those
+    names. If the keys are too many to broadcast, a bitmap of their hashes is broadcast instead, and
+    only the rows that it cannot rule out are shuffled for the exact comparison.
     """
 
     def __init__(self, keys: DataFrame):
         self.keys = materialize(keys.distinct())
         self.is_small = fits_broadcast(self.keys)
+        self._words = max(1, BROADCAST_BYTES.of(keys.sparkSession) // (2 * _BYTES_PER_FIELD))
 
     def among(self, rows: DataFrame, **expressions: Column) -> DataFrame:
-        return self._join(rows, expressions, "semi")
+        likely, _ = self.screen(rows, **expressions)
+        return likely if self.is_small else self._join(likely, expressions, "semi")
 
     def outside(self, rows: DataFrame, **expressions: Column) -> DataFrame:
-        return self._join(rows, expressions, "anti")
+        likely, others = self.screen(rows, **expressions)
+        return others if self.is_small else others.union(self._join(likely, expressions, "anti"))
+
+    def screen(self, rows: DataFrame, **expressions: Column) -> tuple[DataFrame, DataFrame]:
+        """Without a shuffle, part rows into those that may have a key and those that have none."""
+        if self.is_small:
+            return self._join(rows, expressions, "semi"), self._join(rows, expressions, "anti")
+        word, bits = self._place(expressions)
+        found = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
+        bitmap = F.broadcast(self._bitmap)
+        return rows.join(bitmap, found, "semi"), rows.join(bitmap, found, "anti")
+
+    @cached_property
+    def _bitmap(self) -> DataFrame:
+        word, bits = self._place({})
+        words = self.keys.groupBy(word.alias("_word"))
+        return materialize(words.agg(F.bit_or(bits).alias("_bits")))
+
+    def _place(self, expressions: dict[str, Column]) -> tuple[Column, Column]:
+        """A key's word in a bitmap that is small enough to broadcast, and its two bits there."""
+        key = [expressions.get(name, F.col(name)) for name in self.keys.columns]
+        one, places = F.lit(1).cast("long"), F.hash(*key)
+        # A shift uses the lowest six bits of its distance.
+        first, second = (F.call_function("shiftleft", one, F.shiftright(places, n)) for n in (0, 6))
+        return F.pmod(F.xxhash64(*key), F.lit(self._words)), first.bitwiseOR(second)
 
     def _join(self, rows: DataFrame, expressions: dict[str, Column], how: str) -> DataFrame:
         names = self.keys.columns

@@ -81,12 +81,13 @@ def repair_machine_ids(lake: Lake, machines: DataFrame) -> DataFrame:
     merged = materialize(
         _merge_spellings(lookup(affected.among(stored), misspelt, ["machine_id"], "left"))
     )
-    repaired = affected.outside(stored).unionByName(merged.select(*map(named, stored.columns)))
+    moved = merged.select(*map(named, stored.columns))
+    repaired = affected.outside(stored).unionByName(moved)
 
     # Silver comes last: as long as it holds the strays, another run repeats every step.
     _replace_keys(repairs, days, affected, merged.select(*repairs.read().columns))
     replace_hours(lake, touched_hours(affected.keys), days, repaired)
-    lake.silver.replace_days(repaired, days, arranged=lake.silver.few_files(days))
+    _replace_keys(lake.silver, days, affected, moved)
     return repairs.read()
 
 
@@ -107,8 +108,12 @@ def _merge_spellings(readings: DataFrame) -> DataFrame:
 
 
 def _replace_keys(table: Table, days: set[str], keys: KeySet, rows: DataFrame) -> None:
-    content = keys.outside(table.read(days)).unionByName(rows, allowMissingColumns=True)
-    table.replace_days(content, days, arranged=table.few_files(days))
+    """Rows that plainly have other keys go straight from the scan to the new files."""
+    likely, bystanders = keys.screen(table.read(days))
+    if not keys.is_small:
+        rows = keys.outside(likely).unionByName(rows, allowMissingColumns=True)
+    content = bystanders.unionByName(table.arrange(rows), allowMissingColumns=True)
+    table.replace_days(content, days, arranged=bool(table.day_folders()) or table.few_files(days))
 
 
 def _beside(readings: DataFrame, notes: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Apply new bronze rows to stored silver and gold, rewriting only the days that they touch."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from thermocline.functions.times import DAY, truncate, utc_hour
+from thermocline.operators.daily import reduce_by_day
 from thermocline.operators.rows import named, require, stamp
 from thermocline.operators.skew import KeySet
 from thermocline.plans.gold import hourly_metrics
@@ -30,7 +32,7 @@ def change_feed(silver: DataFrame, bronze: DataFrame) -> DataFrame:
 
     A resend that brings nothing but new lineage is no change.
     """
-    changes = _contest(silver, bronze).where(F.col("change_type").isNotNull())
+    changes = _contest(_copies(silver, bronze)).where(F.col("change_type").isNotNull())
     sides = {
         "old": F.col("stored"),
         "new": F.when(F.col("change_type") != "delete", F.col("winner")),
@@ -51,17 +53,10 @@ def merge_into_silver(lake: Lake, bronze: DataFrame, at: datetime | None = None)
     """
     touched = _touched_in_stored_days(lake, parse_identified(bronze))
     days = lake.gold.days_in(touched.keys)
-    stored = lake.silver.read(days)
-    if touched.is_small:
-        # Readings of other machine-hours go straight from the scan to the new files.
-        bystanders = touched.outside(stored, hour=utc_hour())
-        stored = touched.among(stored, hour=utc_hour())
-    else:
-        bystanders = stored.limit(0)
-
-    contested = _contest(stored, bronze, at).drop("stored")
-    if not lake.silver.few_files(days):
-        contested = lake.silver.arrange(contested)
+    # Readings of other machine-hours go straight from the scan to the new files.
+    stored, bystanders = touched.screen(lake.silver.read(days), hour=utc_hour())
+
+    contested = reduce_by_day(_copies(stored, bronze, at), _contest)
     # Observed in the writing stage, where a retried task is counted only once.
     changes = Observation()
     counts = (F.count_if(F.col("change_type") == kind).alias(kind) for kind in _CHANGE_TYPES)
@@ -91,11 +86,10 @@ def replace_hours(
     Hours left without readings disappear, and untouched hours keep their ``aggregated_at``.
     Returns the number of rows in the rewritten days.
     """
-    if touched.is_small:
-        fresh = hourly_metrics(touched.among(silver, hour=utc_hour()))
-    else:
+    fresh = hourly_metrics(touched.screen(silver, hour=utc_hour())[0])
+    if not touched.is_small:
         # Summing first is cheaper than shuffling readings to find out which are wanted.
-        fresh = touched.among(hourly_metrics(silver))
+        fresh = touched.among(fresh)
     hours = touched.outside(lake.gold.read(days)).unionByName(stamp(fresh, "aggregated_at", at))
     return lake.gold.replace_days(hours, days, arranged=lake.gold.few_files(days))
 
@@ -116,19 +110,23 @@ def _touched_in_stored_days(lake: Lake, readings: DataFrame) -> KeySet:
     return KeySet(readings.select(machine.alias("machine_id"), hour.alias("hour")))
 
 
-def _contest(silver: DataFrame, bronze: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Per key, the ``stored`` values, the ``winner`` among all copies, and the ``change_type``.
-
-    A union and one aggregation stand in for an outer join, so repeated copies shrink before the
-    shuffle. A stored row wins against an identical new one and so keeps its ``processed_at``.
-    """
+def _copies(silver: DataFrame, bronze: DataFrame, at: datetime | None = None) -> DataFrame:
     incoming = conform(stamp(parse_identified(bronze), "processed_at", at), silver.schema, "Silver")
-    copies = silver.withColumn("_is_stored", F.lit(True)).unionByName(
+    return silver.withColumn("_is_stored", F.lit(True)).unionByName(
         incoming.withColumn("_is_stored", F.lit(False))
     )
-    extras = [name for name in silver.columns if name not in (*KEY, *PRECEDENCE, "processed_at")]
+
+
+def _contest(copies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per key, the ``stored`` values, the ``winner`` among all copies, and the ``change_type``.
+
+    A union and one aggregation stand in for an outer join, so that repeated copies can shrink
+    early. A stored row wins against an identical new one and so keeps its ``processed_at``.
+    """
+    known = (*KEY, *within, *PRECEDENCE, "_is_stored", "processed_at")
+    extras = [name for name in copies.columns if name not in known]
     ranking = F.struct(*PRECEDENCE, *map(named, extras), "_is_stored", "processed_at")
-    contested = copies.groupBy(*KEY).agg(
+    contested = copies.groupBy(*KEY, *within).agg(
         F.max(F.when(F.col("_is_stored"), F.struct(*VALUES))).alias("stored"),
         F.max(ranking).alias("winner"),
     )

@@ -70,7 +70,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_rerun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the layers of a new lake after each of two refreshes: only bronze may grow."""
-    lake, delivery = Lake.scratch(spark), deliver(spark, data_dir)
+    lake, delivery = lake_over(spark, data_dir), deliver(spark, data_dir)
 
     def refresh_and_count(run_no: int) -> DataFrame:
         refresh(lake, delivery, multiline=True)
@@ -142,7 +142,7 @@ def gold_restatements(
 
 def reading_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every reading's history of values and return it."""
-    table = Lake.scratch(spark).table("reading_versions")
+    table = lake_over(spark, data_dir).table("reading_versions")
     table.overwrite(history.versions(load(spark, data_dir, "bronze_readings")))
     return table.read()
 
@@ -156,7 +156,7 @@ def silver_as_of(
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a bronze layer that has separate files for every run, and describe each day."""
-    lake, appended = Lake.scratch(spark), scratch_folder(spark, "appended")
+    lake, appended = lake_over(spark, data_dir), scratch_folder(spark, "appended")
     folders = {DAY_COLUMN: utc_day("ingested_at"), "run": F.unix_micros("ingested_at")}
     rows = load(spark, data_dir, "bronze_readings")
     rows.withColumns(folders).write.partitionBy(*folders).parquet(appended)
@@ -193,9 +193,9 @@ def silver_retention(
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export silver as CSV in the raw layout and return the files' text."""
-    location = scratch_folder(spark, "export")
-    export.export_readings(load(spark, data_dir, "silver_readings"), location)
-    return read_csv(spark, location, multiline=True)
+    readings, location = load(spark, data_dir, "silver_readings"), scratch_folder(spark, "export")
+    export.export_readings(readings, location)
+    return read_csv(readings.sparkSession, location, multiline=True)
 
 
 def lake_outside_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,8 @@ def lake_format_migration(
     spark: SparkSession, data_dir: str, file_format: str = "orc"
 ) -> DataFrame:
     """Copy a lake to another format and refresh the copy; return gold before, after and as left."""
-    old, new = _built_lake(spark, data_dir), Lake(spark, scratch_folder(spark, "lake"), file_format)
+    old = _built_lake(spark, data_dir)
+    new = Lake(old.spark, scratch_folder(spark, "lake"), file_format)
 
     def gold_of(lake: Lake, stage: str) -> DataFrame:
         labels = F.lit(stage).alias("stage"), F.lit(lake.gold.file_format).alias("stored_format")
@@ -261,7 +262,7 @@ def _rows_per_machine(**tables: DataFrame) -> DataFrame:
 
 
 def _lake_with_stored_silver(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.scratch(spark)
+    lake = lake_over(spark, data_dir)
     lake.silver.overwrite(load(spark, data_dir, "silver_readings"))
     return lake
 

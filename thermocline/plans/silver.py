@@ -1,11 +1,13 @@
 """Silver: typed readings, one per machine and instant."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.functions.text import parse_instant, parse_measure
+from thermocline.operators.daily import reduce_by_day
 from thermocline.operators.rows import keep_greatest, require, stamp
 from thermocline.schema import KEY, MEASURES, PRECEDENCE
 from thermocline.sources.lake import Lake
@@ -28,26 +30,30 @@ def parse_identified(bronze: DataFrame) -> DataFrame:
     return parse(require(bronze, "machine_id"))
 
 
-def survivors(parsed: DataFrame) -> DataFrame:
+def survivors(parsed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The winning copy of each key, even if it has no temperature."""
-    return keep_greatest(parsed, KEY, PRECEDENCE)
+    return keep_greatest(parsed, [*KEY, *within], PRECEDENCE)
 
 
-def clean(bronze: DataFrame) -> DataFrame:
+def clean(bronze: DataFrame, *, by_day: bool = False) -> DataFrame:
     """Parse, deduplicate, and only then drop readings without a temperature.
 
     The order matters. Two spellings of an instant are one key, and a resend without a temperature
     withdraws the reading rather than falling back on an older copy.
+
+    ``by_day`` lays the result out for storing, for which bronze is sampled at once.
     """
-    return require(survivors(parse_identified(bronze)), "temperature_celsius")
+    parsed = parse_identified(bronze)
+    winners = reduce_by_day(parsed, survivors) if by_day else survivors(parsed)
+    return require(winners, "temperature_celsius")
 
 
 def replace_silver(
     lake: Lake, bronze: DataFrame, at: datetime | None = None, check: Check | None = None
 ) -> int:
     """Overwrite silver, schema included, with the cleaned rows, and return their number."""
-    rows, as_they_are = stamp(clean(bronze), "processed_at", at), lake.silver.few_files()
-    return lake.silver.overwrite(rows, replace_schema=True, arranged=as_they_are, check=check)
+    rows = stamp(clean(bronze, by_day=True), "processed_at", at)
+    return lake.silver.overwrite(rows, replace_schema=True, arranged=True, check=check)
 
 
 def rebuild_silver(lake: Lake, *more: DataFrame, at: datetime | None = None) -> int:

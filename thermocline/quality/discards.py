@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from thermocline.functions.readings import is_hot
 from thermocline.functions.statistics import varies
 from thermocline.operators.rows import named
-from thermocline.operators.skew import lookup
+from thermocline.operators.skew import KeySet, lookup
 from thermocline.plans.silver import parse, parse_identified, parsed_columns, replace_silver
 from thermocline.schema import KEY, LINEAGE, MEASURES, PRECEDENCE, VALUES
-from thermocline.session import materialize
 from thermocline.sources.lake import Lake
 from thermocline.sources.table import Table
 
@@ -149,4 +148,8 @@ def _copies_where(rows: DataFrame, keys: Sequence[str], condition: Column) -> Da
     """
     hashed = rows.withColumn("_key", F.xxhash64(*keys))
     wanted = hashed.groupBy("_key").agg(condition.alias("_wanted")).where("_wanted").select("_key")
-    return lookup(hashed, materialize(wanted), ["_key"], "semi").drop("_key")
+    hashes = KeySet(wanted)
+    copies, _ = hashes.screen(hashed)
+    if not hashes.is_small:
+        copies = lookup(copies, hashes.keys, ["_key"], "semi")
+    return copies.drop("_key")

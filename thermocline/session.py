@@ -1,14 +1,25 @@
 """Sessions, shared scratch space and lineage cuts."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from thermocline.settings import TASK_ROWS
+
+# Roughly what a reading takes in a columnar file and in a shuffle. In memory it takes about 150.
+_STORED_BYTES, _SHUFFLED_BYTES = 8, 24
+
+# Up to the first number of tasks Spark's own sizes will do. Beyond the second, tasks grow instead.
+_FEW_TASKS, _MOST_TASKS = 4, 50_000
+
 
 def build_session(
     name: str = "thermocline", settings: Mapping[str, str] | None = None
@@ -31,6 +42,36 @@ def build_session(
     return builder.getOrCreate()
 
 
+def fitted_session(spark: SparkSession, stored_bytes: int) -> SparkSession:
+    """A session for work on this many bytes of stored readings. ``spark`` stays as it is.
+
+    Spark sizes tasks by compressed bytes, and its usual split of 128 MB holds 20 million readings,
+    which take gigabytes to sort or group. In the returned session, scans and shuffles hand a task
+    about ``TASK_ROWS`` readings. It has the other settings of ``spark``, but not its views.
+    """
+    rows = max(TASK_ROWS.of(spark), stored_bytes // (_STORED_BYTES * _MOST_TASKS))
+    tasks = math.ceil(stored_bytes / (rows * _STORED_BYTES))
+    if tasks <= _FEW_TASKS:
+        return spark
+
+    fitted = spark.newSession()
+    for key, value in spark.conf.getAll.items() - fitted.conf.getAll.items():
+        # Spark refuses the settings that all sessions of an application share.
+        with suppress(AnalysisException):
+            fitted.conf.set(key, value)
+    ceilings = {
+        "spark.sql.files.maxPartitionBytes": rows * _STORED_BYTES,
+        "spark.sql.files.openCostInBytes": rows * _STORED_BYTES // 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": rows * _SHUFFLED_BYTES,
+    }
+    for key, ceiling in ceilings.items():
+        fitted.conf.set(key, min(ceiling, _as_bytes(fitted.conf.get(key))))
+    fitted.conf.set("spark.sql.shuffle.partitions", max(tasks, shuffle_partitions(spark)))
+    # With a file open for each of its few days, a writing task need not sort its rows by day.
+    fitted.conf.set("spark.sql.maxConcurrentOutputFileWriters", 16)
+    return fitted
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -53,6 +94,13 @@ def small_frame(spark: SparkSession, records: Iterable[tuple], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def _as_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as ``64MB`` or ``4194304b``."""
+    size = size.strip().lower().removesuffix("b")
+    number = size.rstrip("kmgtp")
+    return int(number) * 1024 ** ("", *"kmgtp").index(size.removeprefix(number))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:

@@ -22,6 +22,9 @@ SLICE_ROWS = Setting("spark.thermocline.sliceRows", 25_000)
 # The most rows of one group that may be gathered into an array.
 GROUP_ROWS = Setting("spark.thermocline.groupRows", 100_000)
 
+# About this many readings are scanned, sorted or written by one task.
+TASK_ROWS = Setting("spark.thermocline.taskRows", 500_000)
+
 # The largest measured table that may be broadcast.
 BROADCAST_BYTES = Setting("spark.thermocline.broadcastBytes", 64 * 1024 * 1024)
 

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from thermocline.settings import TASK_ROWS
 from thermocline.sources import files
 
 DIALECT = {
@@ -33,7 +34,9 @@ def read_csv(spark: SparkSession, location: str, *, multiline: bool = False) ->
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.format("csv").options(**DIALECT)
+    """Files are kept short, because one that may hold quoted line breaks is read by one task."""
+    most = TASK_ROWS.of(rows.sparkSession)
+    return rows.write.format("csv").options(**DIALECT, maxRecordsPerFile=most)
 
 
 def write_csv(rows: DataFrame, folder: str) -> int:

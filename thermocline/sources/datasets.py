@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermocline.session import scratch_folder
+from thermocline.session import fitted_session, scratch_folder
+from thermocline.sources import files
 from thermocline.sources.csv_files import write_csv
-from thermocline.sources.files import require_location
 from thermocline.sources.lake import Lake
 
+_READINGS = ("raw_readings", "raw_readings_wide", "bronze_readings", "silver_readings")
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(_locate(data_dir, table))
+    session = _session_for(spark, data_dir) if table in _READINGS else spark
+    return session.read.parquet(_locate(data_dir, table))
 
 
 def lake_over(spark: SparkSession, data_dir: str, *layers: str) -> Lake:
     """A scratch lake whose given layers start as the dataset's, without copying or changing it."""
-    lake = Lake.scratch(spark)
+    lake = Lake.scratch(_session_for(spark, data_dir))
     for layer in layers:
         lake.layers[layer].adopt(_locate(data_dir, f"{layer}_readings"))
     return lake
@@ -31,5 +34,10 @@ def deliver(spark: SparkSession, data_dir: str, table: str = "raw_readings") ->
     return folder
 
 
+def _session_for(spark: SparkSession, data_dir: str) -> SparkSession:
+    tables = (_locate(data_dir, table) for table in _READINGS)
+    return fitted_session(spark, files.stored_bytes(spark, *tables))
+
+
 def _locate(data_dir: str, table: str) -> str:
-    return f"{require_location(data_dir, 'dataset')}/{table}.parquet"
+    return f"{files.require_location(data_dir, 'dataset')}/{table}.parquet"

@@ -56,6 +56,11 @@ def usage(spark: SparkSession, *folders: str) -> Usage:
     )
 
 
+def stored_bytes(spark: SparkSession, *locations: str) -> int:
+    """The size of those locations that exist."""
+    return usage(spark, *(location for location in locations if exists(spark, location))).size
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, path = _resolve(spark, folder)
     system.mkdirs(path)

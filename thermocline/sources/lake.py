@@ -1,8 +1,11 @@
 """The lake: three layers, and the side tables of other jobs, under one location."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermocline.operators.daily import reduce_by_day
 from thermocline.operators.rows import keep_greatest, require
 from thermocline.schema import GOLD_KEY, KEY, PRECEDENCE
 from thermocline.session import scratch_folder
@@ -60,12 +63,12 @@ class Lake:
         return bronze.union(silver).union(gold)
 
 
-def _greatest_copies(copies: DataFrame) -> DataFrame:
-    return keep_greatest(copies, KEY, PRECEDENCE)
+def _greatest_copies(copies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    return keep_greatest(copies, [*KEY, *within], PRECEDENCE)
 
 
 def _winning_copies(silver: DataFrame) -> DataFrame:
-    return require(_greatest_copies(silver), "temperature_celsius")
+    return require(reduce_by_day(silver, _greatest_copies), "temperature_celsius")
 
 
 def _latest_hours(gold: DataFrame) -> DataFrame:

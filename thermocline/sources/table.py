@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermocline.functions.times import utc_day
+from thermocline.functions.times import utc_day, utc_hour
 from thermocline.operators.rows import named
 from thermocline.session import shuffle_partitions
 from thermocline.settings import AMENDMENTS
@@ -244,10 +244,11 @@ class Table:
         """Bring each day's rows together, so that not every task writes a file for every day.
 
         Spark splits a lane that is too large for one task and combines those that are too small.
+        A machine's hour stays in one lane, so that it is summed before any later shuffle.
         """
         if self.day_of is None:
             return rows
-        lane = F.pmod(F.hash(named(rows.columns[0]), self.day_of), F.lit(_LANES_PER_DAY))
+        lane = F.pmod(F.hash(named(rows.columns[0]), utc_hour(self.day_of)), F.lit(_LANES_PER_DAY))
         places = {DAY_COLUMN: utc_day(self.day_of), "_lane": lane}
         return rows.withColumns(places).hint("rebalance", *places).drop(*places)
 

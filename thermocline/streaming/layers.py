@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.functions.times import from_micros, now, to_micros, utc_hour
+from thermocline.operators.daily import reduce_by_day
 from thermocline.operators.rows import keep_greatest, stamp
 from thermocline.operators.skew import KeySet
 from thermocline.plans.gold import hourly_metrics
@@ -30,7 +31,8 @@ class SilverStream(StreamJob):
     name = "silver"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        winners = materialize(stamp(survivors(parse_identified(batch)), "processed_at"))
+        winners = reduce_by_day(parse_identified(batch), survivors)
+        winners = materialize(stamp(winners, "processed_at"))
         self.lake.withdrawals.widen(winners.schema)
         self.store(winners, self.lake.silver.days_in(winners), batch_id)
 
@@ -76,9 +78,13 @@ class GoldStream(SilverStream):
     def _recompute(self, touched: KeySet, days: set[str]) -> DataFrame:
         """A row for every touched hour; one without metrics deletes its hour."""
         readings = self.lake.silver.read(
-            days, only=lambda rows: touched.among(rows, hour=utc_hour())
+            days, only=lambda rows: touched.screen(rows, hour=utc_hour())[0]
         )
-        hours = hourly_metrics(readings).unionByName(touched.keys, allowMissingColumns=True)
+        hours = hourly_metrics(readings)
+        if not touched.is_small:
+            # The screen lets a few other hours through, whole. They are cheaper to drop as sums.
+            hours = touched.among(hours)
+        hours = hours.unionByName(touched.keys, allowMissingColumns=True)
         return keep_greatest(hours, GOLD_KEY, ["reading_count"])
 
 

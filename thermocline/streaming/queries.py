@@ -6,8 +6,7 @@ Each table is replayed in several batches, and the job is stopped and resumed be
 from pyspark.sql import DataFrame, SparkSession
 
 from thermocline.session import scratch_folder
-from thermocline.sources.datasets import load
-from thermocline.sources.lake import Lake
+from thermocline.sources.datasets import lake_over, load
 from thermocline.streaming.alerts import OverheatAlerts
 from thermocline.streaming.landing import BronzeStream, DeliveryStream, restore_files
 from thermocline.streaming.layers import GoldStream, RefreshStream, SilverStream
@@ -19,7 +18,7 @@ from thermocline.streaming.windows import ClosedHours, RunSessions, SlidingMetri
 def csv_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a landing folder of imperfect CSV files twice; the second time adds nothing."""
     landing = restore_files(load(spark, data_dir, "raw_lines"), scratch_folder(spark, "landing"))
-    job = BronzeStream(Lake.scratch(spark))
+    job = BronzeStream(lake_over(spark, data_dir))
     job.catch_up(landing)
     job.catch_up(landing)
     return job.result()
@@ -27,32 +26,33 @@ def csv_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the raw delivery has landed as waves of CSV files."""
-    return replay_as_csv(DeliveryStream(Lake.scratch(spark)), load(spark, data_dir, "raw_readings"))
+    job = DeliveryStream(lake_over(spark, data_dir))
+    return replay_as_csv(job, load(spark, data_dir, "raw_readings"))
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as kept current from the bronze stream."""
-    job = SilverStream(Lake.scratch(spark))
+    job = SilverStream(lake_over(spark, data_dir))
     return replay_runs(job, load(spark, data_dir, "bronze_readings")).drop("processed_at")
 
 
 def stream_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as kept current from the bronze stream."""
-    job = GoldStream(Lake.scratch(spark))
+    job = GoldStream(lake_over(spark, data_dir))
     return replay_runs(job, load(spark, data_dir, "bronze_readings")).drop("aggregated_at")
 
 
 def stream_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after one job has taken a landing folder of CSV files through all three layers."""
     landing = restore_files(load(spark, data_dir, "raw_lines"), scratch_folder(spark, "landing"))
-    job = RefreshStream(Lake.scratch(spark))
+    job = RefreshStream(lake_over(spark, data_dir))
     job.catch_up(landing)
     return job.result().drop("aggregated_at")
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine-hours as published once after six hours of grace."""
-    job = ClosedHours(Lake.scratch(spark))
+    job = ClosedHours(lake_over(spark, data_dir))
     replay_runs(job, load(spark, data_dir, "silver_readings"))
     job.finish()
     return job.result()
@@ -60,21 +60,23 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_overheat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overheating alerts, at most one per machine in any hour."""
-    job = OverheatAlerts(Lake.scratch(spark))
+    job = OverheatAlerts(lake_over(spark, data_dir))
     return replay_runs(job, load(spark, data_dir, "silver_readings"))
 
 
 def stream_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's last-hour metrics at every quarter hour."""
-    job = SlidingMetrics(Lake.scratch(spark))
+    job = SlidingMetrics(lake_over(spark, data_dir))
     return replay_runs(job, load(spark, data_dir, "silver_readings"))
 
 
 def stream_run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's operating runs."""
-    return replay_runs(RunSessions(Lake.scratch(spark)), load(spark, data_dir, "silver_readings"))
+    job = RunSessions(lake_over(spark, data_dir))
+    return replay_runs(job, load(spark, data_dir, "silver_readings"))
 
 
 def stream_machine_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's latest reading and last error, and whether it has fallen silent."""
-    return replay_runs(MachineState(Lake.scratch(spark)), load(spark, data_dir, "silver_readings"))
+    job = MachineState(lake_over(spark, data_dir))
+    return replay_runs(job, load(spark, data_dir, "silver_readings"))

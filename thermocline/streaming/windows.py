@@ -75,7 +75,10 @@ class SlidingMetrics(_FoldedByDay):
         return readings.groupBy("machine_id", pane).agg(*fold_rows(self.folds))
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        return partials.groupBy("machine_id", "pane").agg(*fold_pieces(self.folds))
+        # The calendar bounds a machine's day of panes. Kept in one task, they are summed into
+        # windows before the next shuffle instead of entering it once per window.
+        days = partials.withColumn("day", utc_day("pane")).repartition("machine_id", "day")
+        return days.groupBy("machine_id", "day", "pane").agg(*fold_pieces(self.folds)).drop("day")
 
     def result(self) -> DataFrame:
         window = F.window("pane", f"{self.length} microseconds", f"{self.slide} microseconds")
