@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -304,3 +305,9 @@ def test_sliding_windows_are_summed_in_bounded_tasks(spark, fleet_dir):
     windows = stream_sliding_metrics(spark, fleet_dir)
     assert windows.agg(F.sum("reading_count")).first()[0] == 4 * READINGS
     assert largest_share(windows, F.spark_partition_id()) <= ROUGHLY_TASK_ROWS
+
+
+def test_stored_and_published_layers_are_tightly_compressed(lake, deliver, tmp_path):
+    refresh(lake, deliver(ONE_LINE), publish=True)
+    footers = map(pq.read_metadata, tmp_path.glob("lake/**/*.parquet"))
+    assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 6

@@ -13,7 +13,7 @@ from thermocline.functions.times import utc_day
 from thermocline.sources import files
 from thermocline.sources.journal import Journal
 from thermocline.sources.lake import Lake
-from thermocline.sources.table import DAY_COLUMN, Table
+from thermocline.sources.table import DAY_COLUMN, Table, file_writer
 
 
 def layer_path(lake: Lake, layer: str) -> str:
@@ -39,8 +39,8 @@ def publish_layers(lake: Lake) -> None:
 
 def _mirror(table: Table, days: set[str] | None, path: str, work: str) -> None:
     spark, rows = table.spark, table.read(days)
-    by_day = rows.withColumn(DAY_COLUMN, utc_day(table.day_of)).write.partitionBy(DAY_COLUMN)
-    by_day.save(f"{work}/staged", table.file_format)
+    by_day = rows.withColumn(DAY_COLUMN, utc_day(table.day_of))
+    file_writer(by_day).partitionBy(DAY_COLUMN).save(f"{work}/staged", table.file_format)
     stale = [name for name in files.children(spark, path) if not _stays(name, days)]
     files.exchange(spark, path, stale, f"{work}/staged", f"{work}/replaced")
     if not files.children(spark, path):

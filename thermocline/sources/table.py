@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -304,10 +304,10 @@ class Table:
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if self.day_of is None:
-            rows.write.save(self._locate(name), self.file_format)
+            file_writer(rows).save(self._locate(name), self.file_format)
             return written.get["rows"], {_ANY_DAY: [name]}
         dated = rows.withColumn(DAY_COLUMN, utc_day(self.day_of))
-        dated.write.partitionBy(DAY_COLUMN).save(self._locate(name), self.file_format)
+        file_writer(dated).partitionBy(DAY_COLUMN).save(self._locate(name), self.file_format)
         return written.get["rows"], self._days_under(name)
 
     def _contents(self, name: str) -> _Folders:
@@ -346,6 +346,11 @@ class Table:
         self._manifests.add(stored, number=stored["version"])
 
 
+def file_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for the lake's files. Parquet gets Zstandard, which Spark uses for ORC already."""
+    return rows.write.option("parquet.compression", "zstd")
+
+
 def conform(rows: DataFrame, schema: StructType, target: str) -> DataFrame:
     """Lay rows out as ``schema`` does. Missing columns become null; other differences raise."""
     stored = {column.name.lower(): column.dataType.simpleString() for column in schema}
