@@ -311,3 +311,24 @@ def test_stored_and_published_layers_are_tightly_compressed(lake, deliver, tmp_p
     refresh(lake, deliver(ONE_LINE), publish=True)
     footers = map(pq.read_metadata, tmp_path.glob("lake/**/*.parquet"))
     assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 6
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_compacted_file_can_be_shared_by_many_tasks(spark, tmp_path, file_format):
+    bronze = Lake(spark, str(tmp_path), file_format).bronze
+    small = {settings.TASK_ROWS.key: str(TASK_ROWS), "spark.sql.files.maxPartitionBytes": "4k"}
+    with configured(spark, small):
+        bronze.append(made_up_bronze(spark, READINGS).repartition(3))
+        maintenance.compact(bronze)
+        assert len(bronze.read().inputFiles()) == 1
+        assert largest_share(bronze.read(), F.spark_partition_id()) <= ROUGHLY_TASK_ROWS
+
+
+def test_days_are_compacted_side_by_side_without_a_shuffle(spark, lake, writes):
+    readings = silver.parse(made_up_bronze(spark, 3 * 20, seconds_apart=86_400))
+    lake.silver.append(readings.repartition(2))
+    assert len(maintenance.compact(lake.silver)) == 3
+    assert "Exchange" not in writes["silver"][-1]
+    tasks = [re.search(r"/part-(\d+)", file)[1] for file in lake.silver.read().inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 3
+    assert_same_rows(lake.silver.read(), readings)

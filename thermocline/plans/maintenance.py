@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ from thermocline.sources.table import Check, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# With more days than this, a scan for each would make the plan too large.
+_MOST_SCANS = 64
+
 
 class ContentChanged(RuntimeError):
     """A rewrite does not hold the rows that it was made from."""
@@ -110,6 +114,18 @@ def _holds_exactly(rows: DataFrame, table: Table) -> Check:
 
 
 def _deal(rows: DataFrame, table: Table, plan: dict[str, int]) -> DataFrame:
+    """One task per planned file. Where it can, the task reads its share without a shuffle."""
+    if not table.is_divided() or len(plan) > _MOST_SCANS:
+        return _shuffle(rows, table, plan)
+    days = [table.read([day]).coalesce(count) for day, count in plan.items()]
+    # Spark runs a union of nothing but single partitions as one task; the empty part prevents that.
+    nothing = table.spark.createDataFrame(table.spark.sparkContext.emptyRDD(), rows.schema)
+    gathered = reduce(DataFrame.union, days, nothing)
+    has_enough_splits = gathered.rdd.getNumPartitions() == sum(plan.values())
+    return gathered if has_enough_splits else _shuffle(rows, table, plan)
+
+
+def _shuffle(rows: DataFrame, table: Table, plan: dict[str, int]) -> DataFrame:
     """Deal each day's input splits out to its planned number of files.
 
     Whole splits move together, which keeps neighbouring rows, and so the compression, intact.

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from thermocline.functions.times import utc_day, utc_hour
 from thermocline.operators.rows import named
 from thermocline.session import shuffle_partitions
-from thermocline.settings import AMENDMENTS
+from thermocline.settings import AMENDMENTS, TASK_ROWS
 from thermocline.sources import files
 from thermocline.sources.journal import Journal
 
@@ -137,6 +137,10 @@ class Table:
         folders = self._manifest().without([_ANY_DAY]).folders
         return {day: [self._locate(name) for name in names] for day, names in folders.items()}
 
+    def is_divided(self) -> bool:
+        """Whether every row lies in a folder of its day, which adopted rows need not."""
+        return _ANY_DAY not in self._manifest().folders
+
     def days_in(self, rows: DataFrame) -> set[str]:
         """The days of this table that ``rows`` belong to."""
         return {day for (day,) in rows.select(self._day_name()).distinct().collect()}
@@ -347,8 +351,16 @@ class Table:
 
 
 def file_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer for the lake's files. Parquet gets Zstandard, which Spark uses for ORC already."""
-    return rows.write.option("parquet.compression", "zstd")
+    """A writer for the lake's files. Parquet gets Zstandard, which Spark uses for ORC already.
+
+    One task reads a whole row group or stripe, so these are kept short however large the file is.
+    """
+    most = max(1, TASK_ROWS.of(rows.sparkSession) // 2)
+    return (
+        rows.write.option("parquet.compression", "zstd")
+        .option("parquet.block.row.count.limit", most)
+        .option("orc.stripe.row.count", most)
+    )
 
 
 def conform(rows: DataFrame, schema: StructType, target: str) -> DataFrame:
