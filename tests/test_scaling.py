@@ -21,7 +21,8 @@ from thermocline.plans.step_queries import dedup_readings
 from thermocline.quality import discards
 from thermocline.quality.queries import delivery_reconciliation
 from thermocline.schema import BRONZE_SCHEMA, RAW_COLUMNS
-from thermocline.session import fitted_session, small_frame
+from thermocline.session import fitted_session, scratch_folder, small_frame
+from thermocline.sources import files
 from thermocline.sources.csv_files import read_csv, write_csv
 from thermocline.sources.datasets import lake_over
 from thermocline.sources.table import Table
@@ -332,3 +333,17 @@ def test_days_are_compacted_side_by_side_without_a_shuffle(spark, lake, writes):
     tasks = [re.search(r"/part-(\d+)", file)[1] for file in lake.silver.read().inputFiles()]
     assert len(tasks) == len(set(tasks)) == 3
     assert_same_rows(lake.silver.read(), readings)
+
+
+def test_a_batch_is_set_aside_compressed_and_only_while_it_is_applied(spark, lake, monkeypatch):
+    shared = scratch_folder(spark, "any").rpartition("/")[0]
+    earlier, job, held = set(files.children(spark, shared)), SilverStream(lake), []
+
+    def new_bytes():
+        added = set(files.children(spark, shared)) - earlier
+        return files.stored_bytes(spark, *(f"{shared}/{name}" for name in added))
+
+    monkeypatch.setattr(job, "store", lambda rows, *_: held.append(new_bytes() / rows.count()))
+    job.apply(made_up_bronze(spark, READINGS), 0)
+    (bytes_per_reading,) = held
+    assert 0 < bytes_per_reading < 10 and new_bytes() == 0

@@ -1,13 +1,16 @@
 """Folder listings and small marker files, on whatever file system the session can reach."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from thermocline.session import scratch_folder
+
 
 class Usage(NamedTuple):
     files: int
@@ -66,6 +69,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that every executor can reach, and remove it again after use."""
+    folder = scratch_folder(spark, "temporary")
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is still free."""
     system, path = _resolve(spark, target)

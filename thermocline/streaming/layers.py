@@ -15,7 +15,9 @@ from thermocline.plans.gold import hourly_metrics
 from thermocline.plans.incremental import touched_hours
 from thermocline.plans.silver import parse_identified, survivors
 from thermocline.schema import BRONZE_SCHEMA, GOLD_KEY, KEY
-from thermocline.session import materialize
+from thermocline.session import fitted_session
+from thermocline.sources import files
+from thermocline.sources.table import file_writer
 from thermocline.streaming.job import StreamJob
 from thermocline.streaming.landing import bronze_rows
 
@@ -31,10 +33,15 @@ class SilverStream(StreamJob):
     name = "silver"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        winners = reduce_by_day(parse_identified(batch), survivors)
-        winners = materialize(stamp(winners, "processed_at"))
+        spark = self.lake.spark
+        winners = stamp(reduce_by_day(parse_identified(batch), survivors), "processed_at")
         self.lake.withdrawals.widen(winners.schema)
-        self.store(winners, self.lake.silver.days_in(winners), batch_id)
+        # The winners are read several times, and take far less room by column than in a checkpoint.
+        with files.temporary_folder(spark) as folder:
+            file_writer(winners).parquet(folder, mode="append")
+            reader = fitted_session(spark, files.stored_bytes(spark, folder)).read
+            winners = reader.schema(winners.schema).parquet(folder)
+            self.store(winners, self.lake.silver.days_in(winners), batch_id)
 
     def store(self, winners: DataFrame, days: set[str], batch_id: int) -> None:
         withdrawals = self.lake.withdrawals
