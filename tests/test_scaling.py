@@ -347,3 +347,17 @@ def test_a_batch_is_set_aside_compressed_and_only_while_it_is_applied(spark, lak
     job.apply(made_up_bronze(spark, READINGS), 0)
     (bytes_per_reading,) = held
     assert 0 < bytes_per_reading < 10 and new_bytes() == 0
+
+
+def adopt_daily_runs(lake, folder, days):
+    rows = made_up_bronze(lake.spark, days * 20, seconds_apart=86_400)
+    rows.withColumn("ingested_at", F.col("timestamp").cast("timestamp")).write.parquet(folder)
+    lake.bronze.adopt(folder)
+
+
+@pytest.mark.parametrize(("days", "expected"), [(3, 0), (20, 1)])
+def test_migration_shuffles_only_files_that_mix_many_days(lake, tmp_path, writes, days, expected):
+    adopt_daily_runs(lake, f"{tmp_path}/history", days)
+    moved = Lake(lake.spark, f"{tmp_path}/moved", "orc")
+    assert maintenance.migrate(lake, moved) == {"bronze": days * 20}
+    assert [len(shuffles(plan)) for plan in writes["bronze"]] == [expected]

@@ -66,7 +66,7 @@ def migrate(source: Lake, target: Lake) -> dict[str, int]:
         if copy.exists():
             _holds_exactly(rows, copy)(copy.read())
         else:
-            is_by_day = bool(original.day_folders())
+            is_by_day = bool(original.day_folders()) or copy.is_arranged(rows)
             counts[name] = copy.overwrite(
                 rows, arranged=is_by_day, check=_holds_exactly(rows, copy)
             )

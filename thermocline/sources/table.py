@@ -256,6 +256,11 @@ class Table:
         places = {DAY_COLUMN: utc_day(self.day_of), "_lane": lane}
         return rows.withColumns(places).hint("rebalance", *places).drop(*places)
 
+    def is_arranged(self, rows: DataFrame) -> bool:
+        """Whether every task that scans these stored rows meets only a few days."""
+        places = rows.select(F.spark_partition_id().alias("task"), self._day_name()).distinct()
+        return places.groupBy("task").count().where(F.col("count") > _FEW).isEmpty()
+
     def few_files(self, days: Collection[str] | None = None) -> bool:
         """Whether rows that come out of a shuffle may be written as they are, without another."""
         return shuffle_partitions(self.spark) <= _FEW or (days is not None and len(days) <= _FEW)
