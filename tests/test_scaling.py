@@ -361,3 +361,22 @@ def test_migration_shuffles_only_files_that_mix_many_days(lake, tmp_path, writes
     moved = Lake(lake.spark, f"{tmp_path}/moved", "orc")
     assert maintenance.migrate(lake, moved) == {"bronze": days * 20}
     assert [len(shuffles(plan)) for plan in writes["bronze"]] == [expected]
+
+
+def test_adopted_files_of_few_days_are_divided_without_a_shuffle(lake, tmp_path, writes):
+    adopt_daily_runs(lake, f"{tmp_path}/history", 3)
+    lake.bronze.replace_days(lake.bronze.read().limit(0), ["2026-01-01"], arranged=True)
+    assert not shuffles(writes["bronze"][-1])
+    assert (len(lake.bronze.day_folders()), lake.bronze.read().count()) == (2, 40)
+
+
+@pytest.mark.usefixtures("small_broadcasts")
+def test_marking_restored_readings_does_not_shuffle_the_others(spark, lake, capsys):
+    lake.silver.append(silver.parse(made_up_bronze(spark)))
+    readings = lake.silver.read()
+    withdrawn = made_up_bronze(spark, 20).withColumn("source_file", F.lit("resent.csv"))
+    marked = corrections.mark_restored(readings, withdrawn)
+    marked.explain()
+    assert not shuffles(capsys.readouterr().out.partition("FileScan")[0])
+    is_first = F.col("timestamp") == "2026-01-01"
+    assert_same_rows(marked, readings.withColumn("restored", is_first))

@@ -117,7 +117,9 @@ def _replace_keys(table: Table, days: set[str], keys: KeySet, rows: DataFrame) -
 
 
 def _beside(readings: DataFrame, notes: DataFrame) -> DataFrame:
-    """Left-join on the key, in which null times match."""
+    """Left-join on the key, in which null times match. Only likely matches are shuffled."""
+    likely, bystanders = KeySet(notes.select(*KEY)).screen(readings)
     renamed = {name: f"_{name}" for name in KEY}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return readings.join(notes.withColumnsRenamed(renamed), equal, "left").drop(*renamed.values())
+    noted = likely.join(notes.withColumnsRenamed(renamed), equal, "left").drop(*renamed.values())
+    return bystanders.unionByName(noted, allowMissingColumns=True)

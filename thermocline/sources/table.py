@@ -278,7 +278,8 @@ class Table:
         if self.day_of is None or _ANY_DAY not in manifest.folders:
             return manifest
         adopted = self._scan(manifest, [_ANY_DAY]).where(~self._day_name().isin(list(replaced)))
-        return manifest.without([_ANY_DAY]).plus(self._write(self.arrange(adopted))[1])
+        _, written = self._write(adopted if self.is_arranged(adopted) else self.arrange(adopted))
+        return manifest.without([_ANY_DAY]).plus(written)
 
     def _read(
         self, manifest: _Manifest, days: Collection[str] | None, only: Step | None = None
