@@ -380,3 +380,15 @@ def test_marking_restored_readings_does_not_shuffle_the_others(spark, lake, caps
     assert not shuffles(capsys.readouterr().out.partition("FileScan")[0])
     is_first = F.col("timestamp") == "2026-01-01"
     assert_same_rows(marked, readings.withColumn("restored", is_first))
+
+
+def test_days_with_gaps_between_them_do_not_share_the_same_tasks(spark):
+    hours = silver.parse(made_up_bronze(spark, READINGS, seconds_apart=48))
+    # Sixteen hours of readings become eight days of equal size, each twelve days after the last.
+    later = F.make_dt_interval((F.floor(F.hour("timestamp") / 2) * 12).cast("int"))
+    readings = hours.withColumn("timestamp", F.col("timestamp") + later)
+    limits = {settings.TASK_ROWS.key: "2100", settings.GROUP_ROWS.key: "400"}
+    with configured(spark, limits):
+        winners = reduce_by_day(readings, silver.survivors)
+    assert largest_share(winners, F.spark_partition_id()) <= ROUGHLY_TASK_ROWS
+    assert_same_rows(winners, readings)

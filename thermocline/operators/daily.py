@@ -7,9 +7,9 @@ many tasks those are; results do not depend on it.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.functions.times import utc_day, utc_hour
@@ -38,13 +38,14 @@ def reduce_by_day(
     is_crowded = F.col("rows") > GROUP_ROWS.of(spark)
     # One row per calendar day.
     days = (
-        hours.groupBy(utc_day("hour"))
+        hours.groupBy(_day_number("hour").alias("number"))
         .agg(F.sum("rows").alias("rows"), F.bool_or(is_crowded).alias("has_crowd"))
         .collect()
     )
 
     def deal_and_reduce(rows: DataFrame) -> DataFrame:
-        return reduce(_deal(rows, [day.rows for day in days] or [1]), [_TASK]).drop(_TASK)
+        day_sizes = {day.number: day.rows for day in days} or {0: 1}
+        return reduce(_deal(rows, day_sizes), [_TASK]).drop(_TASK)
 
     if not any(day.has_crowd for day in days):
         return deal_and_reduce(readings)
@@ -54,13 +55,22 @@ def reduce_by_day(
     return deal_and_reduce(crowded.outside(readings, hour=utc_hour())).unionByName(by_day)
 
 
-def _deal(readings: DataFrame, day_sizes: Sequence[float]) -> DataFrame:
-    """Give each day a stretch of the tasks, long enough for the largest day to half fill them."""
-    spark, total = readings.sparkSession, sum(day_sizes)
+def _deal(readings: DataFrame, day_sizes: Mapping[int, float]) -> DataFrame:
+    """Give each day a stretch of the tasks, long enough for the largest day to half fill them.
+
+    Days take their turns by size, so gaps in the calendar cannot pile large ones on the same tasks.
+    """
+    spark, total = readings.sparkSession, sum(day_sizes.values())
     busy_cores = min(spark.sparkContext.defaultParallelism, total / _LEAST_ROWS)
     tasks = math.ceil(max(total / TASK_ROWS.of(spark), busy_cores, 2))
-    lanes = min(tasks, math.ceil(2 * tasks * max(day_sizes) / total))
-    first = F.zeroifnull(F.unix_date(utc_day())).cast("long") * lanes
+    lanes = min(tasks, math.ceil(2 * tasks * max(day_sizes.values()) / total))
+    largest_first = F.lit(sorted(day_sizes, key=lambda number: (-day_sizes[number], number)))
+    day = _day_number("timestamp")
+    first = F.coalesce(F.nullifzero(F.array_position(largest_first, day)), day) * lanes
     lane = F.pmod(F.hash("machine_id", utc_hour()), F.lit(lanes))
     task = F.pmod(first + lane, F.lit(tasks)).cast("int")
     return readings.withColumn(_TASK, task).repartitionById(tasks, F.col(_TASK))
+
+
+def _day_number(instant: str) -> Column:
+    return F.zeroifnull(F.unix_date(utc_day(instant)))
