@@ -392,3 +392,15 @@ def test_days_with_gaps_between_them_do_not_share_the_same_tasks(spark):
         winners = reduce_by_day(readings, silver.survivors)
     assert largest_share(winners, F.spark_partition_id()) <= ROUGHLY_TASK_ROWS
     assert_same_rows(winners, readings)
+
+
+@pytest.mark.parametrize(("days", "expected"), [(2, 2), (17, 3)])
+def test_crowded_hours_move_twice_only_if_they_span_many_days(spark, capsys, days, expected):
+    daily = made_up_bronze(spark, days * 20, seconds_apart=86_400)
+    copies = silver.parse(daily.withColumn("machine_id", F.lit("M0"))).repartition(2)
+    copies = copies.localCheckpoint()
+    with configured(spark, {settings.GROUP_ROWS.key: "10"}):
+        winners = reduce_by_day(copies, silver.survivors)
+    winners.explain()
+    assert len(shuffles(capsys.readouterr().out)) == expected
+    assert_same_rows(winners, silver.survivors(copies))

@@ -22,6 +22,9 @@ _SAMPLED_PER_GROUP = 64
 # Fewer rows than this are not worth a task, even if a core is idle.
 _LEAST_ROWS = 10_000
 
+# A task may hold this many days, for each of which it writes a file.
+_FEW_DAYS = 16
+
 
 def reduce_by_day(
     readings: DataFrame, reduce: Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -51,8 +54,9 @@ def reduce_by_day(
         return deal_and_reduce(readings)
     crowded = KeySet(hours.where(is_crowded).drop("rows"))
     combined = reduce(crowded.among(readings, hour=utc_hour()), [])
-    by_day = combined.withColumn(_TASK, utc_day()).hint("rebalance", _TASK).drop(_TASK)
-    return deal_and_reduce(crowded.outside(readings, hour=utc_hour())).unionByName(by_day)
+    if sum(day.has_crowd for day in days) > _FEW_DAYS:
+        combined = combined.withColumn(_TASK, utc_day()).hint("rebalance", _TASK).drop(_TASK)
+    return deal_and_reduce(crowded.outside(readings, hour=utc_hour())).unionByName(combined)
 
 
 def _deal(readings: DataFrame, day_sizes: Mapping[int, float]) -> DataFrame:
