@@ -404,3 +404,18 @@ def test_crowded_hours_move_twice_only_if_they_span_many_days(spark, capsys, day
     winners.explain()
     assert len(shuffles(capsys.readouterr().out)) == expected
     assert_same_rows(winners, silver.survivors(copies))
+
+
+@pytest.mark.usefixtures("small_broadcasts")
+def test_discards_of_ordinary_keys_are_shuffled_once(spark, capsys):
+    discards.discarded(made_up_bronze(spark).union(made_up_bronze(spark, 40))).explain()
+    assert len(shuffles(capsys.readouterr().out)) == 1
+
+
+@pytest.mark.usefixtures("small_broadcasts")
+def test_crowded_and_ordinary_keys_each_keep_one_copy(spark):
+    flood = made_up_bronze(spark, 1).crossJoin(spark.range(60)).drop("id")
+    resent = made_up_bronze(spark, 40).union(flood)
+    with configured(spark, {settings.GROUP_ROWS.key: "50"}):
+        dropped = discards.discarded(made_up_bronze(spark).union(resent))
+    assert_same_rows(dropped, resent.withColumn("reason", F.lit("superseded")))

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from thermocline.functions.readings import is_hot
 from thermocline.functions.statistics import varies
-from thermocline.operators.rows import named
+from thermocline.operators.rows import named, require
 from thermocline.operators.skew import KeySet, lookup
 from thermocline.plans.silver import parse, parse_identified, parsed_columns, replace_silver
 from thermocline.schema import KEY, LINEAGE, MEASURES, PRECEDENCE, VALUES
+from thermocline.session import materialize
+from thermocline.settings import GROUP_ROWS
 from thermocline.sources.lake import Lake
 from thermocline.sources.table import Table
 
@@ -31,32 +33,31 @@ class RowsUnaccounted(RuntimeError):
 def discarded(bronze: DataFrame) -> DataFrame:
     """The rows of a stored table that cleaning drops, in their original text, with the ``reason``.
 
-    Losers are the output here, so they cannot be aggregated away. Copies compete in heats instead,
-    drawn by their place in the scan, and only the winners of the heats meet in a key's final. No
-    task therefore holds all copies of a key, even if they are identical.
+    Losers are the output here, so they cannot be aggregated away. The copies of a crowded key
+    compete in heats instead, drawn by their place in the scan, and only the winners of the heats
+    meet in its final. No task therefore holds them all, even if they are identical.
     """
     typed = parsed_columns()
     drawn = F.monotonically_increasing_id() % _HEATS
     unusable = F.col("machine_id").isNull() | typed["temperature_celsius"].isNull()
-    rows = _copies_where(
+    ordinary, crowded = _copies_by_crowding(
         bronze.withColumns({"_instant": typed["timestamp"], "_heat": drawn}),
-        ["machine_id", "_instant"],
         (F.count("*") > 1) | F.bool_or(unusable),
-    ).withColumn("_rank", F.struct(*(typed.get(name, F.col(name)) for name in PRECEDENCE)))
-
-    best_first = [F.desc(name) for name in ("_rank", "timestamp", *MEASURES)]
-    heat = Window.partitionBy("machine_id", "_instant", "_heat").orderBy(*best_first)
-    wins = F.row_number().over(heat) == 1
-    finalists = rows.withColumn("_heat", F.when(~wins, F.col("_heat")))
-    survives = F.col("_heat").isNull() & wins
+    )
+    decided = _with_wins(ordinary.drop("_heat"))
+    if crowded is not None:
+        heats, wins = _with_wins(crowded, "_heat"), F.col("_wins")
+        final = _with_wins(heats.withColumn("_heat", F.when(~wins, F.col("_heat"))), "_heat")
+        final = final.withColumn("_wins", F.col("_heat").isNull() & wins)
+        decided = decided.unionByName(final.drop("_heat"))
 
     reason = (
         F.when(F.col("machine_id").isNull(), "no_machine")
-        .when(~survives, "superseded")
+        .when(~F.col("_wins"), "superseded")
         .when(F.col("temperature_celsius").isNull(), "missing_temperature")
         .when(typed["temperature_celsius"].isNull(), "unreadable_temperature")
     )
-    decided = finalists.select(*map(named, bronze.columns), reason.alias("reason"))
+    decided = decided.select(*map(named, bronze.columns), reason.alias("reason"))
     return decided.where(F.col("reason").isNotNull())
 
 
@@ -153,3 +154,28 @@ def _copies_where(rows: DataFrame, keys: Sequence[str], condition: Column) -> Da
     if not hashes.is_small:
         copies = lookup(copies, hashes.keys, ["_key"], "semi")
     return copies.drop("_key")
+
+
+def _copies_by_crowding(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame | None]:
+    """All copies of the keys that meet a condition: of ordinary keys, and of crowded ones if any.
+
+    Only hashes of the keys are shuffled. Further keys can slip through, whole.
+    """
+    key = F.xxhash64("machine_id", "_instant")
+    is_crowded = F.count("*") > GROUP_ROWS.of(rows.sparkSession)
+    keys = rows.groupBy(key.alias("_key")).agg(F.when(condition, is_crowded).alias("_crowded"))
+    wanted = materialize(require(keys, "_crowded"))
+    copies, _ = KeySet(wanted.where("NOT _crowded").select("_key")).screen(rows, _key=key)
+    crowds = wanted.where("_crowded").select("_key")
+    if crowds.isEmpty():
+        return copies, None
+    crowded = KeySet(crowds)
+    return crowded.outside(copies, _key=key), crowded.among(rows, _key=key)
+
+
+def _with_wins(copies: DataFrame, *within: str) -> DataFrame:
+    """Mark each key's best copy. Measures are parsed after the shuffle, so only text moves."""
+    typed, rivals = parsed_columns(), ["machine_id", "_instant", *within]
+    rank = F.struct(*(typed.get(name, F.col(name)) for name in PRECEDENCE))
+    best_first = Window.partitionBy(*rivals).orderBy(*map(F.desc, (rank, "timestamp", *MEASURES)))
+    return copies.repartition(*rivals).withColumn("_wins", F.row_number().over(best_first) == 1)
