@@ -18,7 +18,7 @@ from thermocline.operators.skew import KeySet
 from thermocline.plans import corrections, gold, incremental, maintenance, queries, silver
 from thermocline.plans.refresh import refresh
 from thermocline.plans.step_queries import dedup_readings
-from thermocline.quality import discards
+from thermocline.quality import discards, profiles
 from thermocline.quality.queries import delivery_reconciliation
 from thermocline.schema import BRONZE_SCHEMA, RAW_COLUMNS
 from thermocline.session import fitted_session, scratch_folder, small_frame
@@ -419,3 +419,14 @@ def test_crowded_and_ordinary_keys_each_keep_one_copy(spark):
     with configured(spark, {settings.GROUP_ROWS.key: "50"}):
         dropped = discards.discarded(made_up_bronze(spark).union(resent))
     assert_same_rows(dropped, resent.withColumn("reason", F.lit("superseded")))
+
+
+def test_ids_are_reduced_once_per_sender_and_not_per_reading(spark, lake, capsys):
+    lake.bronze.append(made_up_bronze(spark))
+    senders = lake.bronze.read().select("machine_id").distinct()
+    machines = small_frame(spark, [("M-0",)], "machine_id string")
+    misspelt = profiles.with_intended_id(senders, machines).where("intended IS NOT NULL")
+    misspelt.explain()
+    below_distinct = capsys.readouterr().out.partition("FileScan")[0].rpartition("Aggregate")[2]
+    assert "regexp_replace" not in below_distinct
+    assert misspelt.collect() == [("M0", "M-0")]

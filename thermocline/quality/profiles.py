@@ -9,7 +9,7 @@ from thermocline.functions.readings import finite, is_finite
 from thermocline.functions.text import parse_instant, parse_measure
 from thermocline.functions.times import HOUR, SECOND, elapsed, utc_day
 from thermocline.operators.percentiles import histogram, histogram_percentiles
-from thermocline.operators.rows import require
+from thermocline.operators.rows import computed_once, require
 from thermocline.plans.silver import parse_identified
 from thermocline.schema import KEY, MEASURES, RAW_COLUMNS
 
@@ -112,4 +112,6 @@ def with_intended_id(senders: DataFrame, machines: DataFrame) -> DataFrame:
         .groupBy(bare_id.alias("bare_id"))
         .agg(F.min("machine_id").alias("intended"))
     )
-    return senders.withColumn("bare_id", bare_id).join(spellings, "bare_id", "left").drop("bare_id")
+    # Otherwise Spark derives a filter from the join, and reduces the id of every single reading.
+    reduced = senders.select("*", computed_once(bare_id.alias("bare_id")))
+    return reduced.join(spellings, "bare_id", "left").drop("bare_id")
