@@ -28,6 +28,7 @@ from thermocline.sources.datasets import lake_over
 from thermocline.sources.table import Table
 from thermocline.streaming.layers import GoldStream, SilverStream
 from thermocline.streaming.queries import stream_sliding_metrics
+from thermocline.streaming.replay import replay_runs
 
 READINGS = 24_000
 TASK_ROWS = 2_000
@@ -430,3 +431,21 @@ def test_ids_are_reduced_once_per_sender_and_not_per_reading(spark, lake, capsys
     below_distinct = capsys.readouterr().out.partition("FileScan")[0].rpartition("Aggregate")[2]
     assert "regexp_replace" not in below_distinct
     assert misspelt.collect() == [("M0", "M-0")]
+
+
+def test_withdrawals_are_looked_up_only_for_days_that_have_some(spark, lake, writes):
+    job, rows = SilverStream(lake), made_up_bronze(spark, 3 * 20, seconds_apart=86_400)
+    blank = {"temperature_celsius": F.lit("n/a"), "ingested_at": F.expr("TIMESTAMP '2026-01-21'")}
+    job.apply(made_up_bronze(spark, 1).withColumns(blank), 0)
+    job.apply(rows, 1)
+    assert re.search(r"AS _key.*\n.*Filter.*2026-01-01", writes["silver"][-1])
+    assert job.result().count() == 3 * 20 - 1
+
+
+def test_replayed_runs_are_tightly_compressed(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(
+        "thermocline.streaming.replay.scratch_folder", lambda _, label: f"{tmp_path}/{label}"
+    )
+    assert replay_runs(SilverStream(lake), made_up_bronze(spark), batches=1).count() == 480
+    footers = map(pq.read_metadata, tmp_path.glob("landing/**/*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}

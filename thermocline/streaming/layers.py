@@ -45,7 +45,8 @@ class SilverStream(StreamJob):
 
     def store(self, winners: DataFrame, days: set[str], batch_id: int) -> None:
         withdrawals = self.lake.withdrawals
-        hashes = winners.select(F.xxhash64(*KEY).alias("_key"))
+        # Most of a batch lies in new days, where there is no withdrawal to look for.
+        hashes = winners.where(withdrawals.may_hold_day()).select(F.xxhash64(*KEY).alias("_key"))
 
         def contested(stored: DataFrame) -> DataFrame:
             return stored.join(hashes, F.xxhash64(*KEY) == F.col("_key"), "semi")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thermocline.session import scratch_folder
 from thermocline.sources import files
 from thermocline.sources.csv_files import csv_writer
+from thermocline.sources.table import file_writer
 from thermocline.streaming.job import StreamJob
 from thermocline.streaming.landing import watch_deliveries
 
@@ -31,7 +32,7 @@ def replay_runs(job: StreamJob, rows: DataFrame, batches: int = BATCHES) -> Data
 
     def writer(staged: DataFrame) -> DataFrameWriter:
         # Small row groups let every core share a batch, even if it has only a few files.
-        return staged.write.format("parquet").option("parquet.block.row.count.limit", 30_000)
+        return file_writer(staged).format("parquet").option("parquet.block.row.count.limit", 30_000)
 
     return _replay(job, rows, part, writer, watch)
 
