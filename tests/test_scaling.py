@@ -449,3 +449,9 @@ def test_replayed_runs_are_tightly_compressed(spark, lake, tmp_path, monkeypatch
     assert replay_runs(SilverStream(lake), made_up_bronze(spark), batches=1).count() == 480
     footers = map(pq.read_metadata, tmp_path.glob("landing/**/*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_silver_files_of_few_days_are_stored_without_a_shuffle(spark, fleet_tables, writes):
+    hours = queries.gold_incremental_update(spark, fleet_tables)
+    assert not shuffles(writes["silver"][0])
+    assert hours.agg(F.sum("reading_count")).first()[0] == READINGS

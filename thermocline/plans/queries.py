@@ -262,8 +262,8 @@ def _rows_per_machine(**tables: DataFrame) -> DataFrame:
 
 
 def _lake_with_stored_silver(spark: SparkSession, data_dir: str) -> Lake:
-    lake = lake_over(spark, data_dir)
-    lake.silver.overwrite(load(spark, data_dir, "silver_readings"))
+    lake, readings = lake_over(spark, data_dir), load(spark, data_dir, "silver_readings")
+    lake.silver.overwrite(readings, arranged=lake.silver.is_arranged(readings))
     return lake
 
 
